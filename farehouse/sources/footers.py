@@ -1,0 +1,60 @@
+"""Reads the footers of many Parquet files on the executors.
+
+Spark can merge the schemas of files but not tell which file has which, nor which one is damaged.
+"""
+
+import hashlib
+import sys
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A Parquet file ends with its footer, the footer's length in four bytes, and this mark.
+_END_MARK = b"PAR1"
+_TAIL_BYTES = 8
+
+
+def with_footers(files: DataFrame, root: str) -> DataFrame:
+    """Add ``layout``, ``row_count`` and ``problem`` to a frame of paths relative to ``root``.
+
+    Files with equal columns and types have the same layout. A damaged file has only a problem.
+    """
+
+    @F.pandas_udf("layout string, row_count bigint, problem string")
+    def footer(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        filesystem, base = FileSystem.from_uri(quote(root.replace("s3a://", "s3://"), safe=":/@"))
+        for paths in batches:
+            facts = [_describe(_footer_bytes(filesystem, f"{base}/{path}")) for path in paths]
+            yield pd.DataFrame(facts, columns=["layout", "row_count", "problem"], dtype=object)
+
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    return spread.withColumn("footer", footer("file_path")).select(*files.columns, "footer.*")
+
+
+def _footer_bytes(filesystem: FileSystem, path: str) -> bytes:
+    """The end of a file. Storage errors fail the task, so an outage is not taken for damage."""
+    with filesystem.open_input_file(path) as file:
+        size = file.size()
+        tail = file.read_at(min(_TAIL_BYTES, size), max(size - _TAIL_BYTES, 0))
+        length = int.from_bytes(tail[:4], "little") + _TAIL_BYTES
+        if not tail.endswith(_END_MARK) or length > size:
+            return tail
+        return file.read_at(length, size - length)
+
+
+def _describe(footer: bytes) -> tuple[str | None, int | None, str | None]:
+    try:
+        metadata = pq.read_metadata(pa.BufferReader(footer))
+    except (pa.ArrowException, OSError) as error:
+        return None, None, f"unreadable footer: {error}"
+    columns = sorted(f"{c.path} {c.physical_type} {c.logical_type}" for c in metadata.schema)
+    return hashlib.sha256("\n".join(columns).encode()).hexdigest()[:16], metadata.num_rows, None

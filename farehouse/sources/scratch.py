@@ -1,0 +1,54 @@
+"""Intermediate results, kept where every executor can read them and none can lose them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from farehouse.functions.literals import ddl
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new location inside the shared folder that ``spark.checkpoint.dir`` names."""
+    context = spark.sparkContext
+    shared = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="farehouse-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/farehouse/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a frame once into a scratch table, for results that are read several times."""
+    spark = frame.sparkSession
+    location = scratch_folder(spark, purpose)
+    frame.write.parquet(location)
+    return spark.read.schema(frame.schema).parquet(location)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for a block of work; what one of them loses is recomputed."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
+) -> DataFrame:
+    """A frame of a few computed rows. Going through Arrow spares it a job on Python workers."""
+    schema = StructType.fromDDL(ddl(columns))
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
