@@ -9,7 +9,9 @@ def identifier(name: str) -> str:
 
 
 def text_literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Any text, unchanged. Left as it is, ``${name}`` would be replaced by a setting's value."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
 
 
 def double_literal(value: float) -> str:

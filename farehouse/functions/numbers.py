@@ -12,8 +12,12 @@ def finite_sum(value: str) -> str:
 
 
 def to_cents(amount: str) -> str:
-    """Two decimals, halves away from zero, as the metric tables show amounts."""
-    return f"round({amount}, 2)"
+    """Two decimals, halves away from zero, as the metric tables show amounts.
+
+    The last digits of a sum depend on the order of its terms. They are dropped first, so that a
+    mean of exactly 5.165 shows as 5.17 however the rows were partitioned or batched.
+    """
+    return f"round(round({amount}, 9), 2)"
 
 
 def to_even_cents(amount: str) -> str:

@@ -2,18 +2,24 @@
 
 from farehouse.plans.silver.sql import IS_NEWEST_LOAD, WITH_CLEAN
 
+
+def _cents(columns: str) -> str:
+    """Rounds halves away from zero, also those that a double misses by a hair."""
+    return f"round({columns} + sign({columns}) * 5e-10, 2)"
+
+
 # The three metric tables as one, over a relation named clean.
-METRICS = """memberships AS (
+METRICS = f"""memberships AS (
     SELECT *,
         unnest(['hourly', 'daily', 'payment']) AS metric_table,
         unnest([pickup_hour, pickup_day_of_week, payment_type]) AS group_key,
-        unnest([NULL, dayname(tpep_pickup_datetime), MAP {
+        unnest([NULL, dayname(tpep_pickup_datetime), MAP {{
             1: 'Credit Card', 2: 'Cash', 3: 'No Charge', 4: 'Dispute', 5: 'Unknown', 6: 'Voided'
-        }[try_cast(payment_type AS INTEGER)]]) AS group_name
+        }}[try_cast(payment_type AS INTEGER)]]) AS group_name
     FROM clean
 ),
 metrics AS (
-    SELECT metric_table, group_key, group_name, total_trips, round(COLUMNS('avg_|revenue'), 2)
+    SELECT metric_table, group_key, group_name, total_trips, {_cents("COLUMNS('avg_|revenue')")}
     FROM (
         SELECT metric_table, group_key, group_name,
             count(*) AS total_trips,
@@ -117,7 +123,7 @@ sums AS (
     FROM clean GROUP BY pickup_month, payment_type
 )
 SELECT pickup_month, payment_type, total_trips,
-    round(COLUMNS(* EXCLUDE (pickup_month, payment_type, total_trips)), 2)
+    {_cents("COLUMNS(* EXCLUDE (pickup_month, payment_type, total_trips))")}
 FROM sums
 """
 
