@@ -134,7 +134,7 @@ def stream_stage(spark: SparkSession, args: Arguments) -> None:
     """Follow arriving stage files, which must have the usual layout."""
     staged = FolderStage(spark, args.stage, SOURCE_LAYOUT).stream(args.pattern)
     streams = Streams(_lake(spark, args), args.every)
-    await_all(*(_STAGE_STREAMS[name](streams, staged, args.pattern) for name in args.names))
+    await_all(*(_STAGE_STREAMS[name](streams, staged) for name in args.names))
 
 
 def stream_bronze(spark: SparkSession, args: Arguments) -> None:

@@ -56,15 +56,20 @@ def _nearest_bigint(value: str) -> str:
 
 
 def _from_text(text: str, target: str) -> str:
-    if target != "bigint":
-        pattern = NUMERAL if target == "double" else WALL_CLOCK_TIME
-        return f"if({matches_whole(text, pattern)}, try_cast({text} AS {target}), NULL)"
-    # Plain digits take the short way. The decimal cast is exact but would spell out an exponent
-    # such as 1e-999999999, so the value's rough size screens those out first.
+    cast = f"try_cast({text} AS {target})"
+    if target == "timestamp_ntz":
+        return f"if({matches_whole(text, WALL_CLOCK_TIME)}, {cast}, NULL)"
+    # Nearly all numerals are plain, and trimming their digits shows that faster than the pattern.
+    rest = f"btrim({text}, '0123456789')"
+    is_numeral = matches_whole(text, NUMERAL)
+    if target == "double":
+        return f"if({text} >= '0' AND {rest} IN ('.', '') OR {is_numeral}, {cast}, NULL)"
+    # The decimal cast is exact but would spell out an exponent such as 1e-999999999, so the
+    # value's rough size screens those out first.
     size = f"abs(try_cast({text} AS double))"
     return f"""CASE
-        WHEN {matches_whole(text, "[0-9]{1,18}")} THEN try_cast({text} AS bigint)
-        WHEN NOT {matches_whole(text, NUMERAL)} THEN NULL
+        WHEN {rest} = '' THEN {cast}
+        WHEN NOT {is_numeral} THEN NULL
         WHEN {size} < 0.25D THEN 0
         WHEN {size} < 1e19D THEN {_nearest_bigint(text)}
     END"""

@@ -1,5 +1,6 @@
 """Path matching, code labels and display text."""
 
+import re
 from collections.abc import Mapping
 
 from farehouse.functions.literals import text_literal
@@ -8,7 +9,8 @@ from farehouse.functions.numbers import is_finite
 
 def matches_whole(text: str, pattern: str) -> str:
     """True if the regular expression matches all of the text; case matters."""
-    anchored = rf"(?d)\A(?:{pattern})\z"
+    # A reluctant leading wildcard matches the same texts without running to the end and back.
+    anchored = r"(?d)\A(?:" + re.sub(r"\A\.\*(?![?+])", ".*?", pattern) + r")\z"
     return f"({text} RLIKE {text_literal(anchored)})"
 
 

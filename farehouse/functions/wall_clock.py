@@ -13,7 +13,7 @@ def epoch_minute(time: str) -> str:
     """
     return (
         f"if({time} >= timestamp_ntz'1970-01-01', unix_timestamp({time}) div 60, "
-        f"unix_date({date_of(time)}) * 1440L + hour({time}) * 60 + minute({time}))"
+        f"unix_date(date({time})) * 1440L + hour({time}) * 60 + minute({time}))"
     )
 
 
@@ -32,7 +32,7 @@ def day_of_week(time: str) -> str:
 
 
 def date_of(time: str) -> str:
-    return f"cast({time} AS date)"
+    return f"date_from_unix_date(int(floor({epoch_minute(time)} / 1440)))"
 
 
 def month_start(time: str) -> str:

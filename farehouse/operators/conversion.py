@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from farehouse.functions.casts import can_fail, failure_reason, strict_cast
 from farehouse.functions.literals import identifier, text_literal
+from farehouse.operators.grouping import computed_once
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ def error_entry(column_name: str, raw_value: str, reason: str) -> str:
 
 
 def convert(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row: the ``keep`` columns, the typed fields, ``is_rejected`` and ``errors``.
+    """For every row, the ``keep`` columns, the typed fields, ``is_rejected`` and ``errors``.
 
     Fields are found by name in any case. An absent field gives null and is no error. A value that
     is there but does not convert rejects its row, and ``errors`` lists those values in field order.
@@ -54,6 +55,6 @@ def convert(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ())
     return rows.selectExpr(*kept, *typed).selectExpr(
         *kept,
         *(identifier(field.target) for field in fields),
-        f"{' OR '.join(failures) or 'false'} AS is_rejected",
+        f"{computed_once(' OR '.join(failures) or 'false')} AS is_rejected",
         f"array_compact(array({', '.join(errors) or no_error})) AS errors",
     )

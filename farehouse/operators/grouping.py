@@ -18,6 +18,15 @@ def stacked(records: Iterable[Mapping[str, str]]) -> str:
     return "inline(array(" + ", ".join(f"named_struct({fields})" for fields in structs) + "))"
 
 
+def computed_once(sql: str) -> str:
+    """A generator of one row with this value, for costly values that are filtered on.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, so they
+    run again for every mention. It cannot push a filter below the generator that makes its column.
+    """
+    return f"explode(array({sql}))"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -16,10 +16,12 @@ def join_on_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A join on columns of the same name in which null equals null; the left keys are kept."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{identifier(a)} <=> {identifier(b)}" for a, b in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
+    names = [identifier(key) for key in keys]
+    condition = " AND ".join(f"_left.{name} <=> _right.{name}" for name in names)
+    joined = left.alias("_left").join(right.alias("_right"), F.expr(condition), how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    return joined.selectExpr("_left.*", f"_right.* EXCEPT ({', '.join(names)})")
 
 
 def look_up(

@@ -74,7 +74,7 @@ def field_census(records: DataFrame) -> DataFrame:
     Records that are no JSON object are counted under a null name as 'unreadable'.
     """
     fields = (
-        parse_records(records)
+        parse_records(records, "map<string, variant>")
         .where("fields IS NULL OR size(fields) > 0")
         .selectExpr("file_path", "explode_outer(fields) AS (field_name, value)")
     )

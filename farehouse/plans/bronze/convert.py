@@ -8,12 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from farehouse.functions.literals import ddl
 from farehouse.operators.conversion import convert, error_entry
-from farehouse.operators.grouping import union_all
+from farehouse.operators.grouping import computed_once, union_all
 from farehouse.schemas import LINEAGE_COLUMNS, TRIP_FIELDS
 from farehouse.tables import LOAD_REJECTS
 
-_END = "end of record"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def convert_rows(layouts: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
@@ -43,19 +44,17 @@ def accepted_rows(converted: DataFrame) -> DataFrame:
     return converted.where("NOT is_rejected").selectExpr("* EXCEPT (is_rejected, errors)", stamp)
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Add ``fields``, a map of each top-level name to its value; null unless it is a JSON object.
+def parse_records(records: DataFrame, object_type: str) -> DataFrame:
+    """Add ``fields``: the record as this map or struct type; null unless it is one JSON object.
 
-    Spark's parser stops at the end of the first value, so the text is parsed inside an array with
-    a closing mark, which trailing junk displaces. The one-element ``explode`` keeps the optimizer
-    from copying the parser into every filter that looks at a field.
+    Spark's parser stops at the end of the first value. So the text is parsed as the first of two
+    elements of an array, which junk after the object breaks or lengthens.
     """
-    parsed = f"""try_parse_json(concat('[', record_json, ',"{_END}"]'))"""
-    is_whole = f"try_variant_get(parsed, '$[1]', 'string') = '{_END}'"
-    fields = f"if({is_whole}, try_variant_get(parsed, '$[0]', 'map<string, variant>'), NULL)"
+    parsed = f"from_json(concat('[', record_json, ',null]'), 'array<{object_type}>', {_STRICT_JSON})"
+    fields = computed_once("if(size(parsed) = 2 AND parsed[1] IS NULL, parsed[0], NULL)")
     return (
         records.selectExpr("*", f"{parsed} AS parsed")
-        .selectExpr("*", f"explode(array({fields})) AS fields")
+        .selectExpr("*", f"{fields} AS fields")
         .drop("parsed")
     )
 
@@ -64,20 +63,20 @@ def convert_records(records: DataFrame) -> DataFrame:
     """Convert JSON records by looking up each field under its exact name; ``record`` is the text.
 
     Numbers may come as JSON numbers or as text. Read as text, a boolean, array or object is no
-    numeral and no time, so only text fields need a check of the JSON type.
+    numeral and no time, so only text fields need to keep their JSON type for a check.
     """
-    faults = [("fields IS NULL", error_entry("NULL", "record_json", "'not_an_object'"))]
-    for field in TRIP_FIELDS:
-        if field.sql_type == "string":
-            value = f"fields['{field.source}']"
-            is_other = f"schema_of_variant({value}) NOT IN ('STRING', 'VOID')"
-            faults.append((is_other, error_entry(f"'{field.source}'", value, "'not_text'")))
-    first_fault = " ".join(f"WHEN {test} THEN {entry}" for test, entry in faults)
-    texts = parse_records(records).selectExpr(
+    text_fields = [field.source for field in TRIP_FIELDS if field.sql_type == "string"]
+    read_as = {field.source: "string" for field in TRIP_FIELDS} | dict.fromkeys(text_fields, "variant")
+    faults = {"fields IS NULL": error_entry("NULL", "record_json", "'not_an_object'")}
+    for name in text_fields:
+        is_other = f"schema_of_variant(fields.{name}) NOT IN ('STRING', 'VOID')"
+        faults[is_other] = error_entry(f"'{name}'", f"fields.{name}", "'not_text'")
+    cases = " ".join(f"WHEN {test} THEN {entry}" for test, entry in faults.items())
+    texts = parse_records(records, f"struct<{ddl(read_as)}>").selectExpr(
         *LINEAGE_COLUMNS,
         "cast(record_json AS variant) AS record",
-        f"CASE {first_fault} END AS fault",
-        *(f"string(fields['{field.source}']) AS {field.source}" for field in TRIP_FIELDS),
+        f"CASE {cases} END AS fault",
+        *(f"string(fields.{name}) AS {name}" for name in read_as),
     )
     return convert_rows([texts], ["record", "fault"]).selectExpr(
         "* EXCEPT (fault, is_rejected, errors)",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from farehouse.functions.wall_clock import date_of
 from farehouse.operators.effects_regression import fit_effects
 from farehouse.operators.joins import join_on_equal, look_up
 from farehouse.operators.regression import Regression, solve_groups
@@ -13,7 +14,7 @@ from farehouse.sources.scratch import cached, materialize, small_frame
 from farehouse.tables import PARAMETER_COLUMNS
 
 # Whole days are held out, so that a model is never tested on the traffic it was trained on.
-IS_TEST_DAY = f"(day({PICKUP}) % 5 = 0)"
+IS_TEST_DAY = f"(day({date_of(PICKUP)}) % 5 = 0)"
 
 METERED = Regression(("trip_distance", "passenger_count", "trip_duration_minutes"), FARE.label)
 CATEGORIES = (

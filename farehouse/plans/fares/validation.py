@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.wall_clock import month_start
+from farehouse.functions.wall_clock import date_of, month_start
 from farehouse.operators.normal_equations import solve, squared_error
 from farehouse.operators.profiling import pairwise_correlations
 from farehouse.plans.fares.model import FARE, MODEL_COLUMNS
@@ -26,7 +26,7 @@ def feature_correlations(trips: DataFrame) -> DataFrame:
 
 def cross_validation(trips: DataFrame, folds: int = 5) -> DataFrame:
     """Score each fold under the fit on all others. A fold is every ``folds``-th day of the year."""
-    trips = trips.selectExpr("*", f"bigint(dayofyear({PICKUP}) % {folds}) AS fold")
+    trips = trips.selectExpr("*", f"bigint(dayofyear({date_of(PICKUP)}) % {folds}) AS fold")
     moments = _moments_by(trips, "fold")
     others = {fold: [moments[other] for other in moments if other != fold] for fold in moments}
     training = {fold: sum(rest) for fold, rest in others.items() if rest}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.literals import double_literal
-from farehouse.functions.wall_clock import date_of, month_start
+from farehouse.functions.wall_clock import date_of
 from farehouse.operators.grouping import aggregate, stacked, with_total
 from farehouse.plans.gold.breakdowns import HAS_ROUTE, ROUTE
 from farehouse.schemas import PICKUP
@@ -15,7 +15,7 @@ QUANTILE_MEASURES = ("fare_amount", "trip_distance", "trip_duration_minutes")
 
 
 def hourly_quantiles(
-    trips: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 5_000
+    trips: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2_500
 ) -> DataFrame:
     """Percentiles of fare, distance and duration by hour, off by at most 1/``accuracy`` in rank."""
     shares = ", ".join(double_literal(percent / 100) for percent in percents)
@@ -56,7 +56,7 @@ def distinct_routes(trips: DataFrame, sketch_bits: int = 15) -> DataFrame:
         f"hll_sketch_agg({route}, {sketch_bits}) AS sketch",
     )
     periods = (
-        days.selectExpr("*", f"{month_start('day')} AS month")
+        days.selectExpr("*", "trunc(day, 'month') AS month")
         .rollup("month", "day")
         .agg(F.expr("sum(trips) AS trips"), F.expr("hll_union_agg(sketch) AS sketch"))
     )

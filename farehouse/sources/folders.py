@@ -15,6 +15,10 @@ class Folder:
         """The folder's absolute location, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The absolute location, percent-encoded as in a scan's ``_metadata.file_path``."""
+        return self._new_path(self.qualified()).toUri().toString()
+
     def create(self, child: str) -> None:
         self._fs.mkdirs(self._child(child))
 

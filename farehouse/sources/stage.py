@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.literals import ddl
+from farehouse.functions.literals import ddl, identifier
 from farehouse.functions.text import matches_whole
 from farehouse.sources.folders import Folder
 from farehouse.sources.footers import with_footers
@@ -19,9 +20,6 @@ from farehouse.sources.scratch import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
-# The scheme and host with which a file's location begins.
-_ORIGIN = "^[^:/]+:(//[^/]*)?"
-
 
 class Stage(Protocol):
     """What a load needs to know about delivered files."""
@@ -59,29 +57,29 @@ class FolderStage:
     ):
         if layout and verify:
             raise ValueError("files with a declared layout are not inspected, so not verified")
+        folder = Folder(spark, root)
         self.spark = spark
-        self.root = Folder(spark, root).qualified().rstrip("/")
+        self.root = folder.qualified().rstrip("/")
         self.layout = layout
         self.verify = verify
+        self._uri = folder.uri().rstrip("/")
 
     def files(self) -> DataFrame:
         """The listing. No content is read: the hash covers a file's size and change time."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         tree = reader.load(_literal_path(self.root))
         filled = tree.coalesce(self.spark.sparkContext.defaultParallelism).selectExpr(
-            f"{self._relative('_metadata.file_path')} AS file_path", "length", "modificationTime"
+            f"{self._file_path} AS file_path", "length", "modificationTime"
         )
         # A scan passes over empty files, but a delivery cut off at zero bytes must be reported.
-        every = small_frame(self.spark, ([uri] for uri in tree.inputFiles()), {"uri": "string"})
-        return (
-            every.selectExpr(f"{self._relative('uri')} AS file_path")
-            .join(filled, "file_path", "left")
-            .selectExpr(
-                "file_path",
-                "coalesce(length, 0) AS size_bytes",
-                "md5(concat_ws(':', length, unix_millis(modificationTime))) AS content_hash",
-                "cast(modificationTime AS timestamp_ntz) AS last_modified",
-            )
+        start = len(urlsplit(self._uri).path) + 1
+        paths = ([unquote(urlsplit(uri).path[start:])] for uri in tree.inputFiles())
+        every = small_frame(self.spark, paths, {"file_path": "string"})
+        return every.join(filled, "file_path", "left").selectExpr(
+            "file_path",
+            "coalesce(length, 0) AS size_bytes",
+            "md5(concat_ws(':', length, unix_millis(modificationTime))) AS content_hash",
+            "cast(modificationTime AS timestamp_ntz) AS last_modified",
         )
 
     def inspect(self, files: DataFrame) -> DataFrame:
@@ -102,8 +100,7 @@ class FolderStage:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file that is over a week older than the newest it has seen.
         rows = reader.option("maxFileAge", "36500d").parquet(_literal_path(self.root))
-        chosen = matches_whole(self._relative("_metadata.file_path"), pattern)
-        return self._with_lineage(rows.where(chosen))
+        return self._with_lineage(rows.where(matches_whole(self._file_path, pattern)))
 
     def _scans(self, inspected: DataFrame, skip_damage: bool) -> list[DataFrame]:
         """A scan per layout. Only paths are fetched, which Spark needs to plan any file scan."""
@@ -120,9 +117,8 @@ class FolderStage:
 
     def _verified(self, inspected: DataFrame) -> DataFrame:
         """Give a problem to each file that yields fewer rows than its footer announces."""
-        path = f"{self._relative('_metadata.file_path')} AS file_path"
         decoded = [
-            rows.selectExpr(path, "length(to_json(struct(*))) AS width")
+            rows.selectExpr(f"{self._file_path} AS file_path", f"{_null_count(rows)} AS nulls")
             for rows in self._scans(inspected, skip_damage=True)
         ]
         if not decoded:
@@ -130,7 +126,7 @@ class FolderStage:
         counts = (
             reduce(DataFrame.union, decoded)
             .groupBy("file_path")
-            .agg(F.expr("count_if(width > 0) AS decoded_rows"))
+            .agg(F.expr("count_if(nulls >= 0) AS decoded_rows"))
         )
         problem = "if(coalesce(decoded_rows, 0) < row_count, 'unreadable data pages', problem)"
         checked = inspected.join(counts, "file_path", "left")
@@ -140,15 +136,15 @@ class FolderStage:
         """Repacked files that name each row's original file and place keep those."""
         if {"file_path", "file_row"} <= set(rows.columns):
             return rows
-        path = self._relative("_metadata.file_path")
-        return rows.withColumns(
-            {"file_path": F.expr(path), "file_row": F.expr("_metadata.row_index")}
-        )
+        lineage = {"file_path": F.expr(self._file_path), "file_row": F.expr("_metadata.row_index")}
+        return rows.withColumns(lineage)
 
-    def _relative(self, uri: str) -> str:
-        """SQL for the path below the root, given a file's percent-encoded location."""
-        decoded = f"url_decode(replace(regexp_replace({uri}, '{_ORIGIN}', ''), '+', '%2B'))"
-        return f"substring({decoded}, {len(re.sub(_ORIGIN, '', self.root)) + 2})"
+    @property
+    def _file_path(self) -> str:
+        """SQL for the path below the root of the file that a scan is reading."""
+        path = f"substring(_metadata.file_path, {len(self._uri) + 2})"
+        decoded = f"url_decode(replace({path}, '+', '%2B'))"
+        return f"if(contains(_metadata.file_path, '%'), {decoded}, {path})"
 
 
 @dataclass(frozen=True)
@@ -187,6 +183,11 @@ def _taken_on_trust(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", "'declared' AS layout", "string(NULL) AS problem")
 
 
+def _null_count(rows: DataFrame) -> str:
+    """SQL that depends on every column, whatever its type, and so makes a scan decode them all."""
+    return " + ".join(f"int({identifier(name)} IS NULL)" for name in rows.columns)
+
+
 def _literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

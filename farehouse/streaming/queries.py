@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import tables
+from farehouse.plans.bronze.load import YEAR_PATTERN
 from farehouse.plans.fares.queries import read_models
 from farehouse.plans.gold.metrics import all_metrics
 from farehouse.sources.exports import stream_export
 from farehouse.sources.lakehouse import Lakehouse
+from farehouse.sources.stage import matching
 from farehouse.streaming import clock_hours, fares, layers, trips_once
 from farehouse.streaming.sinks import Streams, await_all
 
@@ -21,7 +23,7 @@ def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stage_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three gold metric tables current from arriving stage files."""
     lake = Lakehouse.scratch(spark)
-    staged = stream_export(spark, data_dir, "staged_trips")
+    staged = matching(stream_export(spark, data_dir, "staged_trips"), YEAR_PATTERN)
     await_all(layers.start_stage_to_gold(Streams(lake), staged))
     shown = ["metric_table", "group_key", "total_trips", "avg_fare", "total_revenue"]
     return all_metrics(lake).select(*shown)

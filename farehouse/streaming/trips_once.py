@@ -42,7 +42,7 @@ def unseen_trips(
     touched = f"pickup_date IN ({', '.join(dates)})" if dates else "false"
     candidates = known.where(f"{touched} OR pickup_date IS NULL" if None in days else touched)
     if sum(days.values()) <= broadcast_rows:
-        trip_hash = f"{row_hash(TRIP_COLUMNS)} AS trip_hash"
-        hashes = F.broadcast(trips.selectExpr(trip_hash))
-        candidates = candidates.selectExpr("*", trip_hash).join(hashes, "trip_hash", "left_semi")
+        trip_hash = row_hash(TRIP_COLUMNS)
+        hashes = F.broadcast(trips.selectExpr(f"{trip_hash} AS arrived"))
+        candidates = candidates.join(hashes, F.expr(f"{trip_hash} = arrived"), "left_semi")
     return join_on_equal(trips.distinct(), candidates, list(TRIP_COLUMNS), "left_anti")

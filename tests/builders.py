@@ -137,6 +137,7 @@ def awkward_records() -> list[dict]:
     """Exported JSON records, many of them corrupted on purpose."""
     texts = [
         *(None, "", "null", "{}", " {} ", "[]", "7", record()[:-1], record() + " x", record() * 2),
+        *(f"{record()},{record()}", f"[{record()}]", '""', "{'extra': 1}", '{"log": [1', "{}]"),
         *(record(vendorID=value) for value in (2.5, " 2 ", "", True, [1], {"a": 1}, 1e30, None)),
         *(record(storeAndFwdFlag=value) for value in (1, False, ["N"], "", " y", None)),
         *(
