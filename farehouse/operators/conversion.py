@@ -9,6 +9,8 @@ from farehouse.functions.casts import can_fail, failure_reason, strict_cast
 from farehouse.functions.literals import identifier, text_literal
 from farehouse.operators.grouping import computed_once
 
+ERRORS_TYPE = "array<struct<column_name: string, raw_value: string, reason: string>>"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -50,11 +52,10 @@ def convert(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ())
             entry = error_entry(text_literal(column.name), raw, failure_reason(raw, field.sql_type))
             typed.append(f"string({source}) AS {raw}")
             failures.append(failed)
-            errors.append(f"if({failed}, {entry}, NULL)")
-    no_error = f"if(false, {error_entry('NULL', 'NULL', 'NULL')}, NULL)"
+            errors.append(f"if({failed}, array({entry}), array())")
     return rows.selectExpr(*kept, *typed).selectExpr(
         *kept,
         *(identifier(field.target) for field in fields),
         f"{computed_once(' OR '.join(failures) or 'false')} AS is_rejected",
-        f"array_compact(array({', '.join(errors) or no_error})) AS errors",
+        f"cast(concat({', '.join(errors) or 'array()'}) AS {ERRORS_TYPE}) AS errors",
     )

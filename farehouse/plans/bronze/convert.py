@@ -12,7 +12,6 @@ from farehouse.functions.literals import ddl
 from farehouse.operators.conversion import convert, error_entry
 from farehouse.operators.grouping import computed_once, union_all
 from farehouse.schemas import LINEAGE_COLUMNS, TRIP_FIELDS
-from farehouse.tables import LOAD_REJECTS
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -28,8 +27,13 @@ def rejected_rows(layouts: Sequence[DataFrame]) -> DataFrame:
     ``record`` is the whole row, unchanged and with its own types. As a variant it fits one table
     whatever layout the row came in.
     """
-    whole = [rows.selectExpr("*", "to_variant_object(struct(*)) AS record") for rows in layouts]
-    return convert_rows(whole, ["record"]).where("is_rejected").selectExpr(*LOAD_REJECTS.columns)
+    whole = [rows.selectExpr("*", "struct(*) AS source_row") for rows in layouts]
+    return union_all(
+        convert_rows([rows], ["source_row"])
+        .where("is_rejected")
+        .selectExpr(*LINEAGE_COLUMNS, "to_variant_object(source_row) AS record", "errors")
+        for rows in whole
+    )
 
 
 def bad_values(rejected: DataFrame) -> DataFrame:

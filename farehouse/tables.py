@@ -1,5 +1,6 @@
 """Every table that the jobs keep, with its layer and declared columns."""
 
+from farehouse.operators.conversion import ERRORS_TYPE
 from farehouse.schemas import FEATURE_COLUMNS, LINEAGE_COLUMNS, PICKUP, TRIP_COLUMNS
 from farehouse.sources.lakehouse import TableSpec
 
@@ -32,13 +33,7 @@ LOAD_LOG = TableSpec(
 )
 
 LOAD_REJECTS = TableSpec(
-    "bronze",
-    "load_rejects",
-    LINEAGE_COLUMNS
-    | {
-        "record": "variant",
-        "errors": "array<struct<column_name: string, raw_value: string, reason: string>>",
-    },
+    "bronze", "load_rejects", LINEAGE_COLUMNS | {"record": "variant", "errors": ERRORS_TYPE}
 )
 
 DISTINCT_TRIPS = TableSpec("bronze", "distinct_trips", TRIP_COLUMNS | {"pickup_date": "date"})
