@@ -23,7 +23,7 @@ from farehouse.sources.catalog import publish_views
 from farehouse.sources.lakehouse import Lakehouse, MissingTableError
 from farehouse.sources.stage import FolderStage, matching
 from farehouse.streaming import clock_hours, fares, layers, trips_once
-from farehouse.streaming.sinks import Streams, await_all
+from farehouse.streaming.sinks import ReplacedTableError, Streams, await_all
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("farehouse").getOrCreate()
     try:
         result = args.command(spark, args)
-    except (MissingTableError, ReconciliationError) as error:
+    except (MissingTableError, ReconciliationError, ReplacedTableError) as error:
         print(f"farehouse: {error}", file=sys.stderr)
         return 1
     if result is not None and args.output:
@@ -140,7 +140,8 @@ def stream_stage(spark: SparkSession, args: Arguments) -> None:
 def stream_bronze(spark: SparkSession, args: Arguments) -> None:
     """Follow the rows that are appended to bronze."""
     lake = _lake(spark, args)
-    streams, bronze = Streams(lake, args.every), lake[tables.BRONZE_TRIPS].stream()
+    streams = Streams(lake, args.every)
+    bronze = streams.follow(tables.BRONZE_TRIPS)
     await_all(
         *(
             _BRONZE_STREAMS[name](streams, bronze)

@@ -5,10 +5,11 @@ from collections.abc import Iterable
 from farehouse.functions.literals import identifier
 
 
-def row_hash(columns: Iterable[str], seed: int = 0) -> str:
+def row_hash(columns: Iterable[str], *seeds: int) -> str:
     """A 64-bit hash that is equal for rows that ``GROUP BY`` would put together.
 
     ``xxhash64`` skips nulls, so without the markers (1, null) and (null, 1) would collide.
     """
-    parts = ", ".join(f"{name} IS NULL, {name}" for name in map(identifier, columns))
-    return f"xxhash64({seed}L, {parts})"
+    parts = [f"{seed}L" for seed in seeds]
+    parts += [f"{name} IS NULL, {name}" for name in map(identifier, columns)]
+    return f"xxhash64({', '.join(parts)})"

@@ -9,7 +9,12 @@ from farehouse.functions.literals import identifier
 from farehouse.sources.scratch import materialize
 
 # The most rows of a few numbers each that are sent to every executor.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored frame of a few numbers per row for broadcast, if its count allows that."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def join_on_equal(

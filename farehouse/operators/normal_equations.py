@@ -11,6 +11,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark import cloudpickle
 
+# Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Variables are summed in hundredths. Values with two decimals then add up as whole numbers,

@@ -6,50 +6,55 @@ drawn separately, and a retried task or a differently partitioned input draws th
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farehouse.functions.hashing import row_hash
-from farehouse.functions.literals import identifier
+from farehouse.functions.literals import double_literal, identifier
 from farehouse.operators.grouping import aggregate
-from farehouse.operators.joins import BROADCAST_ROWS
+from farehouse.operators.joins import broadcast_if_small
 from farehouse.sources.scratch import materialize
 
 _TICKET_BITS = 63
 _HISTOGRAM_BITS = 10
 # The most tickets that are put in order in one place.
-_SORTED_TICKETS = 100_000
+_SORTED_TICKETS = 200_000
 # The most copies of one row that are numbered in one go.
 _COPY_BLOCK = 65_536
-_FINGERPRINT = ["_high", "_low"]
+# Rows are screened before a draw if fewer than this share of them enter it.
+_SCREENING_CHANCE = 0.1
+# Where 60 sightings are to be expected, fewer than 10 occur with a chance below 1e-15.
+_EXPECTED_SIGHTINGS, _NEEDED_SIGHTINGS = 60, 10
 
 
 def exact_sample(rows: DataFrame, size: int, seed: int, total: int | None = None) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement.
 
-    ``total`` is the number of rows, if the caller knows it. For a sample small enough to
-    broadcast, the lottery runs on 16-byte fingerprints and only the winning rows are shuffled.
+    ``total`` is the number of rows, if the caller knows it. Each row first enters the lottery with
+    a chance that lets in a few more than ``size``, so only that many tickets are sorted. For any
+    content, the number of its first copy to enter is drawn directly, from the geometric
+    distribution. Nearly all rows have too few copies to reach it, and are never shuffled.
     """
     if size < 0:
         raise ValueError(f"the size of a sample cannot be negative: {size}")
     total = rows.count() if total is None else total
     if total <= size:
         return rows
-    if size > BROADCAST_ROWS:
+    # Fewer than `size` rows enter with a chance below 1e-21.
+    chance = (size + 10 * math.sqrt(size) + 100) / total
+    if chance >= 1 or size > _SORTED_TICKETS:
         return _mark_winners(rows, lambda _: size, seed, "_drawn").where("_drawn").drop("_drawn")
 
-    marked = rows.selectExpr("*", *_fingerprint(rows.columns))
-    tickets = _tickets(aggregate(marked, _FINGERPRINT, "count(*) AS _copies"), seed)
-    # Only tickets that can win are sorted. Fewer than `size` pass with a chance below 1e-21.
-    share = Fraction(size + 10 * math.isqrt(size) + 110, total)
-    ceiling = min(int(share * 2**_TICKET_BITS), 2**_TICKET_BITS - 1)
-    winners = tickets.where(f"_ticket <= {ceiling}L").orderBy("_ticket", "_tiebreak").limit(size)
-    wins = F.broadcast(aggregate(winners, _FINGERPRINT, "count(*) AS _wins"))
-    drawn = marked.join(wins, _FINGERPRINT).drop(*_FINGERPRINT).distinct()
-    return drawn.selectExpr("*", "explode(sequence(1L, _wins)) AS _win").drop("_wins", "_win")
+    skipped = f"floor(ln({_uniform('_high')}) / {double_literal(math.log1p(-chance))})"
+    hopefuls = _fingerprinted(rows, seed).selectExpr("*", f"{skipped} + 1 AS _entrant")
+    if chance < _SCREENING_CHANCE:
+        hopefuls = _screened(hopefuls)
+    enters_later = f"_copy > _entrant AND {_uniform('_low, _copy')} <= {double_literal(chance)}"
+    entrants = _tickets(_counted(hopefuls)).where(f"_copy = _entrant OR {enters_later}")
+    winners = entrants.orderBy("_ticket", "_tiebreak").limit(size)
+    return winners.selectExpr(*map(identifier, rows.columns))
 
 
 def exact_split(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
@@ -62,12 +67,38 @@ def exact_split(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
     return marked.selectExpr("* EXCEPT (_test)", "if(_test, 'test', 'train') AS split_name")
 
 
-def _fingerprint(columns: Sequence[str]) -> list[str]:
-    return [f"{row_hash(columns, half)} AS {name}" for half, name in enumerate(_FINGERPRINT)]
+def _uniform(values: str) -> str:
+    """SQL for a number above 0 and up to 1 that looks random but follows from the values."""
+    return f"((shiftrightunsigned(xxhash64({values}), 11) + 1) / {2**53}D)"
 
 
-def _tickets(distinct: DataFrame, seed: int) -> DataFrame:
-    """Repeat each row ``_copies`` times, each copy with its own ticket.
+def _fingerprinted(rows: DataFrame, seed: int) -> DataFrame:
+    """Add a 128-bit hash of the seed and the row's content."""
+    content = [name for name in rows.columns if name != "_copies"]
+    high, low = row_hash(content, seed, 0), row_hash(content, seed, 1)
+    return rows.selectExpr("*", f"{high} AS _high", f"{low} AS _low")
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return aggregate(rows, map(identifier, rows.columns), "count(*) AS _copies")
+
+
+def _screened(hopefuls: DataFrame) -> DataFrame:
+    """Drop most of the rows that have fewer than ``_entrant`` copies, and none of the others.
+
+    Each row is sighted at random, the more rarely the more copies it needs, and only sightings are
+    counted. Their number grows with the sample, but only with the logarithm of the input.
+    """
+    sighted = hopefuls.selectExpr("_high", "_entrant").where(
+        f"rand() * _entrant < {_EXPECTED_SIGHTINGS}"
+    )
+    enough = f"count(*) >= least(_entrant, {_NEEDED_SIGHTINGS}) AS enough"
+    likely = aggregate(sighted, ["_high", "_entrant"], enough).where("enough").select("_high")
+    return hopefuls.join(broadcast_if_small(materialize(likely, "hopefuls")), "_high", "left_semi")
+
+
+def _tickets(distinct: DataFrame) -> DataFrame:
+    """Repeat each row ``_copies`` times, each ``_copy`` with its own ticket.
 
     A row with very many copies is first cut into blocks, which are spread over the cluster.
     """
@@ -80,11 +111,10 @@ def _tickets(distinct: DataFrame, seed: int) -> DataFrame:
     )
     last = f"least(_first + {_COPY_BLOCK - 1}, _copies)"
     copies = whole.union(cut).selectExpr("*", f"explode(sequence(_first, {last})) AS _copy")
-    identity = f"{seed}L, _high, _low, _copy"
     return copies.selectExpr(
-        "* EXCEPT (_copies, _first, _copy)",
-        f"shiftrightunsigned(xxhash64({identity}), {64 - _TICKET_BITS}) AS _ticket",
-        f"hash({identity}) AS _tiebreak",
+        "*",
+        f"shiftrightunsigned(xxhash64(_high, _low, _copy), {64 - _TICKET_BITS}) AS _ticket",
+        "hash(_high, _low, _copy) AS _tiebreak",
     )
 
 
@@ -93,9 +123,8 @@ def _mark_winners(
 ) -> DataFrame:
     """All rows, with ``flag`` true for as many as ``winners_among`` makes of their number."""
     columns = [identifier(name) for name in rows.columns]
-    distinct = aggregate(rows, columns, "count(*) AS _copies")
-    tickets = _tickets(distinct.selectExpr("*", *_fingerprint(rows.columns)), seed)
-    tickets = materialize(tickets.drop(*_FINGERPRINT), "tickets")
+    tickets = _tickets(_fingerprinted(_counted(rows), seed))
+    tickets = materialize(tickets.selectExpr(*columns, "_ticket", "_tiebreak"), "tickets")
     return tickets.selectExpr(*columns, f"{_winning(tickets, winners_among)} AS {flag}")
 
 

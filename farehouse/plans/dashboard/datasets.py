@@ -24,10 +24,6 @@ class Chart:
     table: MetricTable
     series: tuple[str, ...]
 
-    @property
-    def axis(self) -> str:
-        return self.table.name_column or self.table.key
-
 
 CHARTS = (
     Chart("trips_by_hour", HOURLY, ("total_trips",)),
@@ -38,16 +34,23 @@ CHARTS = (
 
 
 def dashboard(lake: Lakehouse) -> dict[str, DataFrame]:
-    """All datasets of the four tabs by name, from the stored gold tables.
+    """All datasets of the four tabs by name, from the stored gold tables."""
+    return {"headline_figures": headline_figures(lake)} | metric_tabs(lake) | model_tab(lake)
 
-    The model tab's datasets are empty until a model has been trained.
-    """
-    charts = {c.name: c.table.read(lake).select(c.axis, *c.series) for c in CHARTS}
-    preview = prediction_preview(lake[TAXI_PREDICTIONS].read_or_empty())
-    return charts | {
-        "headline_figures": headline_figures(lake),
+
+def metric_tabs(lake: Lakehouse) -> dict[str, DataFrame]:
+    """The charts and tables of the hourly, daily and payment tabs."""
+    return {
+        "chart_points": chart_points(lake),
         "daily_table": DAILY.read(lake),
         "payment_table": PAYMENT.read(lake),
+    }
+
+
+def model_tab(lake: Lakehouse) -> dict[str, DataFrame]:
+    """The model's card, scatter plot and sample table; all empty until a model is trained."""
+    preview = prediction_preview(lake[TAXI_PREDICTIONS].read_or_empty())
+    return {
         "model_card": model_card(lake),
         "prediction_scatter": preview.select("actual_fare", "predicted_fare"),
         "prediction_sample": preview.where("in_sample_table").select(*TAXI_PREDICTIONS.columns),
@@ -64,7 +67,7 @@ def chart_points(lake: Lakehouse) -> DataFrame:
             f"{chart.table.order[0]} AS point_place",
             f"'{chart.name}' AS chart",
             f"{chart.table.key} AS group_key",
-            f"string({chart.axis}) AS label",
+            f"string({chart.table.name_column or chart.table.key}) AS label",
             stacked({"series": f"'{name}'", "value": f"double({name})"} for name in chart.series),
         )
 

@@ -17,7 +17,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart series of the hourly, daily and payment tabs."""
     lake = Lakehouse.scratch(spark)
     rebuild_gold(lake, read_clean_trips(spark, data_dir))
-    return datasets.chart_points(lake)
+    return datasets.metric_tabs(lake)["chart_points"]
 
 
 def dashboard_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

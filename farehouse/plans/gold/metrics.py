@@ -1,7 +1,9 @@
 """The three gold metric tables: by hour of day, by day of week and by payment type."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,15 +80,23 @@ def merge_into_gold(lake: Lakehouse, new_trips: DataFrame, label: str) -> None:
 
 
 def publish_gold(lake: Lakehouse) -> None:
-    """Rewrite those of the three tables that are behind the stored totals."""
+    """Rewrite those of the three tables that are behind the stored totals, side by side."""
     totals = lake[TRIP_TOTALS]
-    label = totals.last_write().stamp
-    stored = totals.read()
-    for table in METRIC_TABLES:
+    label, stored = totals.last_write().stamp, totals.read()
+
+    def publish(table: MetricTable) -> None:
         target = lake[table.spec]
         if target.last_label() != label:
             target.replace(table.rows(add_up(stored, [table.key])), label)
 
+    with ThreadPoolExecutor() as pool:
+        jobs = [
+            pool.submit(inheritable_thread_target(lake.spark)(publish), table)
+            for table in METRIC_TABLES
+        ]
+    for job in jobs:
+        job.result()
+
 
 def all_metrics(lake: Lakehouse) -> DataFrame:
     """The three stored tables as one, by ``metric_table``, ``group_key`` and ``group_name``."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from farehouse.operators.grouping import union_all
 from farehouse.plans.bronze.load import YEAR_PATTERN, load_new_files, load_stage
 from farehouse.plans.fares.training import train_fare_model
+from farehouse.plans.gold.by_date import backfill_dates, rebuild_dates
 from farehouse.plans.gold.metrics import merge_into_gold, publish_gold, rebuild_gold
 from farehouse.plans.silver.clean import append_to_silver, rebuild_silver
 from farehouse.sources.lakehouse import Lakehouse, TableSpec
@@ -18,6 +19,7 @@ from farehouse.sources.stage import Stage
 from farehouse.tables import (
     BRONZE_TRIPS,
     DAILY_METRICS,
+    DATE_METRICS,
     HOURLY_METRICS,
     MODEL_METRICS,
     PAYMENT_METRICS,
@@ -58,6 +60,12 @@ def catch_up(lake: Lakehouse, train: bool = True) -> None:
         train_fare_model(lake, label=stamp)
 
 
+def catch_up_dates(lake: Lakehouse) -> DataFrame:
+    """Bring the metrics by calendar date up to date with silver; returns them as stored."""
+    _follow(lake, SILVER_TRIPS, DATE_METRICS, rebuild_dates, backfill_dates)
+    return lake[DATE_METRICS].read()
+
+
 def refresh(lake: Lakehouse, bronze: DataFrame | None = None) -> None:
     """Rebuild silver and the three gold tables from the stored bronze table, or from another."""
     if bronze is None:

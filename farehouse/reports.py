@@ -11,6 +11,7 @@ from farehouse.plans.bronze.load import load_history, quarantined_rows
 from farehouse.plans.dashboard.datasets import fare_density
 from farehouse.plans.fares import challengers, scoring, training, validation
 from farehouse.plans.gold import breakdowns, estimates
+from farehouse.plans.medallion.run import catch_up_dates
 from farehouse.plans.silver.clean import rebuild_quarantine
 from farehouse.plans.silver.reports import cleaning_report, growth_by_month, yield_by_load
 from farehouse.sources.lakehouse import Lakehouse
@@ -49,6 +50,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "cleaning-yield": lambda given: yield_by_load(given.bronze()),
     "quarantine": lambda given: rebuild_quarantine(given.lake, given.bronze()),
     "silver-growth": lambda given: growth_by_month(given.lake),
+    "dates": lambda given: catch_up_dates(given.lake),
     "zones": lambda given: breakdowns.rebuild_zone_metrics(given.lake, given.silver()),
     "top-routes": lambda given: breakdowns.top_routes(given.silver()),
     "metrics-cube": lambda given: breakdowns.metrics_cube(given.silver()),

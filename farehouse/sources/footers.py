@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A Parquet file ends with its footer, the footer's length in four bytes, and this mark.
@@ -57,4 +58,6 @@ def _describe(footer: bytes) -> tuple[str | None, int | None, str | None]:
     except (pa.ArrowException, OSError) as error:
         return None, None, f"unreadable footer: {error}"
     columns = sorted(f"{c.path} {c.physical_type} {c.logical_type}" for c in metadata.schema)
+    if any("timeUnit=nanoseconds" in column for column in columns):
+        return None, None, "times in nanoseconds, which Spark cannot read"
     return hashlib.sha256("\n".join(columns).encode()).hexdigest()[:16], metadata.num_rows, None

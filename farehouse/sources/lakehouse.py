@@ -116,10 +116,7 @@ class Table:
         return self.read(self.writes())
 
     def stream(self) -> DataFrame:
-        """The table's rows, and then each later append, as a stream.
-
-        A stream cannot take rows back, so after a replace its consumers must start afresh.
-        """
+        """The table's rows and later appends as a stream, which sees no later replace."""
         first = self._required_writes()[0]
         reader = self.spark.readStream.schema(ddl(self.spec.columns))
         rows = reader.parquet(f"{self.location}/{{{first.folder},*-append-*}}")

@@ -6,7 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.sources.lakehouse import Lakehouse
+from farehouse.sources.folders import Folder
+from farehouse.sources.lakehouse import Lakehouse, TableSpec
+
+
+class ReplacedTableError(RuntimeError):
+    """Streams hold rows of a table that has been replaced since."""
 
 
 @dataclass(frozen=True)
@@ -20,6 +25,20 @@ class Streams:
     lake: Lakehouse
     every: str | None = None
 
+    def follow(self, spec: TableSpec) -> DataFrame:
+        """A table's rows, and then each later append, as a stream.
+
+        A stream cannot take rows back. If the table was replaced since streams first followed it,
+        they would count its rows twice, so this raises ``ReplacedTableError`` instead.
+        """
+        table = self.lake[spec]
+        rows, first = table.stream(), table.writes()[0].folder
+        followed = Folder(self.lake.spark, self.lake.stream_checkpoint(str(spec)))
+        if followed.names() not in ([], [first]):
+            raise ReplacedTableError(f"{spec} was replaced after streams began to follow it")
+        followed.create(first)
+        return rows
+
     def append(
         self, name: str, rows: DataFrame, store: Callable[[DataFrame, str], object]
     ) -> StreamingQuery:

@@ -22,6 +22,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
     "timestamp": pa.timestamp("us", "UTC"),
+    "nanos": pa.timestamp("ns"),
 }
 
 JANUARY_FILE = "yellow/puYear=2019/puMonth=1/trips.parquet"

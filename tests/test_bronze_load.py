@@ -116,6 +116,7 @@ def test_damaged_files_are_named_and_skipped_whole(spark, lake, root, caplog):
     (root / MARCH / "cut.parquet").write_bytes(sound[:200])
     (root / MARCH / "footer.parquet").write_bytes(sound[:-4000] + b"\xff" * 3992 + sound[-8:])
     write_file(root / MARCH / "no rows.parquet", [])
+    write_file(root / MARCH / "nanos.parquet", [source_row()], {"tpepPickupDateTime": "nanos"})
     rows = [source_row(vendorID="7", storeAndFwdFlag=flag) for flag in ("N", "N", "marked")]
     options = {"row_group_size": 2, "compression": "none", "use_dictionary": False}
     pages = write_file(root / MARCH / "pages.parquet", rows, **options)
@@ -126,7 +127,7 @@ def test_damaged_files_are_named_and_skipped_whole(spark, lake, root, caplog):
 
     load = load_stage(lake, FolderStage(spark, str(root), verify=True), lineage=True)
 
-    damaged = [f"{MARCH}/{name}.parquet" for name in ("empty", "cut", "footer", "pages")]
+    damaged = [f"{MARCH}/{name}.parquet" for name in ("empty", "cut", "footer", "nanos", "pages")]
     assert_same_rows(
         load.file_counts().select("file_path", "outcome", "rows_loaded"),
         [

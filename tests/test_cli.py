@@ -30,7 +30,7 @@ def places(spark, tmp_path_factory):
 def test_the_dashboard_is_printed_as_json(places, capsys):
     assert main(["dashboard", *places[1]]) == 0
     tabs = json.loads(capsys.readouterr().out)
-    assert tabs["trips_by_hour"] == [{"pickup_hour": 10, "total_trips": 4}]
+    assert [(day["day_name"], day["total_trips"]) for day in tabs["daily_table"]] == [("Sunday", 4)]
     assert tabs["headline_figures"][0]["avg_fare_text"] == "$14.00"
     assert tabs["model_card"][0]["r2_score"] is None
 

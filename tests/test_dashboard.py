@@ -30,15 +30,23 @@ def test_the_tabs_come_in_display_order_also_before_any_training(spark, lake):
     saturday = trip("2019-01-12 09:00", payment_type=2, fare_amount=20.0)
     rebuild_gold(lake, clean_trips(frame(spark, [saturday, saturday, trip("2019-01-06 10:00")])))
     tabs = {name: rows_of(dataset) for name, dataset in datasets.dashboard(lake).items()}
-    assert tabs["trips_by_hour"] == [(9, 2), (10, 1)]
-    assert tabs["fare_tip_by_hour"] == [(9, 20.0, 2.0), (10, 10.0, 2.0)]
-    assert tabs["by_day"] == [("Sunday", 1, 10.0), ("Saturday", 2, 20.0)]
-    assert tabs["by_payment"] == [("Cash", 2), ("Credit Card", 1)]
+    assert tabs["chart_points"] == [
+        ("trips_by_hour", "total_trips", 9, "9", 2),
+        ("trips_by_hour", "total_trips", 10, "10", 1),
+        ("fare_tip_by_hour", "avg_fare", 9, "9", 20),
+        ("fare_tip_by_hour", "avg_fare", 10, "10", 10),
+        ("fare_tip_by_hour", "avg_tip", 9, "9", 2),
+        ("fare_tip_by_hour", "avg_tip", 10, "10", 2),
+        ("by_day", "avg_fare", 0, "Sunday", 10),
+        ("by_day", "avg_fare", 6, "Saturday", 20),
+        ("by_day", "total_trips", 0, "Sunday", 1),
+        ("by_day", "total_trips", 6, "Saturday", 2),
+        ("by_payment", "total_trips", 2, "Cash", 2),
+        ("by_payment", "total_trips", 1, "Credit Card", 1),
+    ]
     assert [row[0] for row in tabs["daily_table"]] == [0, 6]
     assert [row[0] for row in tabs["payment_table"]] == [2, 1]
     assert tabs["model_card"] == tabs["prediction_scatter"] == tabs["prediction_sample"] == []
-    labels = [row.label for row in datasets.chart_points(lake).collect()]
-    assert labels == ["9", "10"] * 3 + ["Sunday", "Saturday"] * 2 + ["Cash", "Credit Card"]
 
 
 def test_the_model_card_shows_the_stored_figures(spark, lake):

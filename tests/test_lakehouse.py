@@ -5,7 +5,7 @@ import pytest
 from farehouse.sources.catalog import publish_views
 from farehouse.sources.lakehouse import LAYERS, MissingTableError, TableSpec
 from farehouse.sources.scratch import scratch_folder, small_frame
-from farehouse.streaming.sinks import Streams, await_all
+from farehouse.streaming.sinks import ReplacedTableError, Streams, await_all
 from tests.compare import assert_same_rows
 
 NUMBERS = TableSpec("silver", "numbers", {"id": "bigint"})
@@ -103,6 +103,16 @@ def test_a_stream_sees_neither_superseded_nor_unfinished_writes(spark, lake, sto
     assert ids(lake[COPY].read()) == [0, 1]
 
 
+def test_streams_refuse_to_follow_a_table_that_was_replaced(spark, lake):
+    lake[NUMBERS].replace(spark.range(1))
+    Streams(lake).follow(NUMBERS)
+    lake[NUMBERS].append(spark.range(1), "more")
+    assert Streams(lake).follow(NUMBERS).isStreaming
+    lake[NUMBERS].replace(spark.range(1))
+    with pytest.raises(ReplacedTableError, match="silver.numbers"):
+        Streams(lake).follow(NUMBERS)
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -41,13 +41,27 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_order(rows):
     assert Counter(rows_of(exact_sample(rows, 500, seed=2))) != drawn
 
 
-def test_the_ways_for_large_inputs_draw_the_same_rows(rows, monkeypatch):
-    drawn = rows_of(exact_sample(rows, 6_000, seed=1))
+def test_screening_and_cutting_copies_into_blocks_change_no_draw(spark, monkeypatch):
+    """The rows have from one to 100,000 copies."""
+    rows = spark.range(200_000).selectExpr("if(id % 2 = 0, 0, 10000000 div id) AS number")
+    screened = rows_of(exact_sample(rows, 300, seed=1))
     monkeypatch.setattr(sampling, "_COPY_BLOCK", 999)
-    assert_same_rows(exact_sample(rows, 6_000, seed=1), drawn)
-    monkeypatch.setattr(sampling, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(sampling, "_SCREENING_CHANCE", 0)
+    assert_same_rows(exact_sample(rows, 300, seed=1), screened)
+
+
+def test_a_sample_too_large_to_sort_is_exact_and_uniform_too(rows, monkeypatch):
     monkeypatch.setattr(sampling, "_SORTED_TICKETS", 3)
-    assert_same_rows(exact_sample(rows, 6_000, seed=1), drawn)
+    drawn = Counter(rows_of(exact_sample(rows, 6_000, seed=1)))
+    assert drawn.total() == 6_000 and drawn <= Counter(rows_of(rows))
+    assert drawn[COPY] == pytest.approx(2_000, abs=150)
+
+
+def test_rows_are_equally_likely_however_many_copies_they_have(spark):
+    quarters = spark.range(400_000).selectExpr("id", "bigint(pow(20, id div 100000)) AS copies")
+    drawn = rows_of(exact_sample(quarters.selectExpr("copies", "id div copies"), 8_000, seed=1))
+    shares = Counter(copies for copies, _ in drawn)
+    assert shares == pytest.approx(dict.fromkeys([1, 20, 400, 8_000], 2_000), abs=160)
 
 
 def test_a_split_keeps_every_row_and_ignores_the_order(rows):
