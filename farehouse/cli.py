@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import tables
 from farehouse.plans.bronze import load
+from farehouse.plans.bronze.convert import convert_rows
 from farehouse.plans.dashboard.datasets import dashboard
 from farehouse.plans.fares import scoring, training
 from farehouse.plans.medallion import run
 from farehouse.plans.medallion.reconciliation import ReconciliationError, reconcile
-from farehouse.reports import REPORTS, ReportInputs
+from farehouse.reports import REPORTS, STAGE_REPORTS, ReportInputs
 from farehouse.schemas import SOURCE_LAYOUT
 from farehouse.sources.catalog import publish_views
 from farehouse.sources.lakehouse import Lakehouse, MissingTableError
@@ -61,6 +62,13 @@ def list_stage(spark: SparkSession, args: Arguments) -> DataFrame:
     return matching(_stage(spark, args).files(), args.pattern).orderBy("file_path")
 
 
+def audit_stage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report on the staged files that match the pattern, without loading them."""
+    stage = _stage(spark, args)
+    inspected = stage.inspect(matching(stage.files(), args.pattern))
+    return STAGE_REPORTS[args.name](convert_rows(load.staged_layouts(stage, inspected)))
+
+
 def load_bronze(spark: SparkSession, args: Arguments) -> None:
     """Load the stage into bronze."""
     job = load.load_new_files if args.only_new else load.load_stage
@@ -201,6 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     updating = add("update", update, target, stage, inspect, pattern)
     updating.add_argument("--no-training", action="store_true", help="leave the model as it is")
     add("list", list_stage, stage, pattern, shown).set_defaults(inspect="none")
+    auditing = add("audit", audit_stage, stage, inspect, pattern, shown)
+    auditing.add_argument("name", choices=STAGE_REPORTS)
     loading = add("load", load_bronze, target, stage, inspect, pattern, quarantine)
     loading.add_argument("--only-new", action="store_true", help="append the files that are due")
     records = add("load-records", load_records, target, pattern, quarantine)

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from farehouse.functions.hashing import row_hash
+from farehouse.functions.wall_clock import date_of
 from farehouse.operators.grouping import aggregate
+from farehouse.operators.joins import join_on_equal
 from farehouse.operators.profiling import numeric_profile
 from farehouse.plans.bronze.convert import bad_values, parse_records
-from farehouse.schemas import TRIP_COLUMNS, TRIP_FIELDS
+from farehouse.schemas import PICKUP, TRIP_COLUMNS, TRIP_FIELDS
 
 
 def file_report(converted: DataFrame) -> DataFrame:
@@ -43,9 +46,17 @@ def fault_summary(rejected: DataFrame) -> DataFrame:
     )
 
 
-def folder_audit(staged: DataFrame) -> DataFrame:
+def with_folders(staged: DataFrame) -> DataFrame:
+    """Add ``puyear`` and ``pumonth`` as the rows' paths name them; null outside such folders."""
+    numbers = (
+        f"try_cast(regexp_extract(file_path, '{key}=([0-9]+)/') AS int) AS {key.lower()}"
+        for key in ("puYear", "puMonth")
+    )
+    return staged.selectExpr("*", *numbers)
+
+
+def folder_audit(staged: DataFrame, pickup: str = PICKUP) -> DataFrame:
     """For each year and month folder, how many of its trips were picked up in another month."""
-    pickup = "tpeppickupdatetime"
     picked_up = f"named_struct('year', year({pickup}), 'month', month({pickup}))"
     folder = "named_struct('year', puyear, 'month', pumonth)"
     placement = f"""CASE
@@ -68,6 +79,23 @@ def folder_audit(staged: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_files(converted: DataFrame) -> DataFrame:
+    """The files that hold the same trips as another, in any order; a load would take them twice.
+
+    ``same_as`` is the first of the equal files by path. Files are compared by their row count and
+    two sums of 64-bit row hashes, so only one row per file and task is shuffled.
+    """
+    digest = ["row_count", "first_sum", "second_sum"]
+    hashes = (f"cast({row_hash(TRIP_COLUMNS, seed)} AS decimal(20, 0))" for seed in (1, 2))
+    sums = (f"sum({value}) AS {name}" for value, name in zip(hashes, digest[1:]))
+    files = aggregate(
+        converted.where("NOT is_rejected"), ["file_path"], "count(*) AS row_count", *sums
+    )
+    firsts = aggregate(files, digest, "min(file_path) AS same_as")
+    copies = join_on_equal(files, firsts, digest).where("NOT file_path <=> same_as")
+    return copies.select("file_path", "same_as", "row_count")
+
+
 def field_census(records: DataFrame) -> DataFrame:
     """Which top-level fields each file's JSON records have, with which types and how often.
 
@@ -109,3 +137,15 @@ def repeated_trips(bronze: DataFrame) -> DataFrame:
         "min(load_timestamp) AS first_load",
         "max(load_timestamp) AS last_load",
     ).where("copies > 1")
+
+
+def arrival_delays(bronze: DataFrame) -> DataFrame:
+    """How many calendar days after pickup trips are loaded, and the share that has come by then.
+
+    This shows how long a period must stay open before its metrics can be trusted. Wrong clocks show
+    as negative or very long delays. The window sees one row per delay, which the calendar bounds.
+    """
+    delay = f"bigint(datediff({date_of('load_timestamp')}, {date_of(PICKUP)})) AS delay_days"
+    delays = aggregate(bronze.where(f"{PICKUP} IS NOT NULL"), [delay], "count(*) AS trips")
+    share = "sum(trips) OVER (ORDER BY delay_days) / sum(trips) OVER () AS share_arrived"
+    return delays.selectExpr("*", share)

@@ -23,7 +23,12 @@ def stage_file_listing(
 
 def stage_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips lie in another month's folder; a load goes by path and takes them along."""
-    return audits.folder_audit(read_export(spark, data_dir, "staged_trips"))
+    return audits.folder_audit(read_export(spark, data_dir, "staged_trips"), "tpeppickupdatetime")
+
+
+def stage_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen files that deliver the same trips as another file."""
+    return audits.duplicate_files(convert_rows([_chosen_rows(spark, data_dir)]))
 
 
 def record_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +82,10 @@ def bronze_repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_trips(read_export(spark, data_dir, "bronze_trips"))
 
 
+def bronze_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after pickup trips reach bronze."""
+    return audits.arrival_delays(read_export(spark, data_dir, "bronze_trips"))
+
+
 def _chosen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching(read_export(spark, data_dir, "staged_trips"), YEAR_PATTERN)

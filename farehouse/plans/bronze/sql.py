@@ -94,6 +94,15 @@ SELECT file_path, reason, count(*) AS rows_appended
 FROM bronze JOIN due USING (file_path) GROUP BY ALL
 """
 
+DUPLICATE_FILES = f"""{WITH_LOADED},
+contents AS (
+    SELECT file_path, count(*) AS row_count, list(trip ORDER BY trip) AS trips
+    FROM (SELECT file_path, ({", ".join(TRIP_COLUMNS)}) AS trip FROM bronze) GROUP BY file_path
+)
+SELECT file_path, min(file_path) OVER (PARTITION BY trips) AS same_as, row_count
+FROM contents QUALIFY file_path != same_as
+"""
+
 JANUARY_FILES = r"""
 FROM stage_files WHERE regexp_full_match(file_path, '.*puYear=2019/puMonth=1/.*\.parquet')
 """
@@ -194,3 +203,13 @@ SELECT * EXCLUDE (load_timestamp),
     max(load_timestamp) AS last_load
 FROM bronze_trips GROUP BY ALL HAVING copies > 1
 """
+
+ARRIVAL_DELAYS = """
+SELECT delay_days, count(*) AS trips, max(share) AS share_arrived
+FROM (
+    SELECT date_diff('day', tpep_pickup_datetime::DATE, load_timestamp::DATE) AS delay_days,
+        cume_dist() OVER (ORDER BY delay_days) AS share
+    FROM bronze_trips WHERE tpep_pickup_datetime IS NOT NULL
+)
+GROUP BY delay_days
+"""

@@ -37,6 +37,11 @@ def silver_yield_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.yield_by_load(read_bronze(spark, data_dir))
 
 
+def silver_refunded_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month, the revenue of clean trips whose refunds cleaning has dropped."""
+    return reports.refunded_revenue(read_bronze(spark, data_dir))
+
+
 def silver_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from the older loads, then append the newest; returns the growth by month.
 

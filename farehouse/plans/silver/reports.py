@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from farehouse.functions.numbers import to_cents
 from farehouse.functions.wall_clock import month_start
 from farehouse.operators.grouping import aggregate
 from farehouse.operators.rules import passes_all, rule_report
 from farehouse.plans.silver.clean import CLEANING_RULES, with_time_features
-from farehouse.schemas import PICKUP
+from farehouse.schemas import DROPOFF, PICKUP
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.tables import SILVER_TRIPS
 
@@ -27,6 +28,28 @@ def yield_by_load(bronze: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "(bronze_rows - silver_rows) / bronze_rows AS dropped_share")
 
 
+def refunded_revenue(bronze: DataFrame) -> DataFrame:
+    """By pickup month, the clean trips that were refunded and the revenue they still add to gold.
+
+    A refund repeats a trip with negated amounts. Cleaning drops it for its negative fare but keeps
+    the trip. Each refund cancels one trip, which counting both per ride settles without pairing.
+    """
+    ride = ["vendor_id", PICKUP, DROPOFF, "pu_location_id", "do_location_id"]
+    is_refund = "fare_amount < 0"
+    entries = with_time_features(bronze).where(f"{passes_all(CLEANING_RULES)} OR {is_refund}")
+    rides = aggregate(
+        entries,
+        [*ride, "abs(fare_amount) AS fare", "total_amount * sign(fare_amount) AS total"],
+        f"least(count_if({is_refund}), count_if(NOT {is_refund})) AS refunds",
+    )
+    return aggregate(
+        rides.where("refunds > 0"),
+        [f"{month_start(PICKUP)} AS pickup_month"],
+        "sum(refunds) AS refunded_trips",
+        f"{to_cents('sum(refunds * total)')} AS refunded_revenue",
+    )
+
+
 def growth_by_month(lake: Lakehouse) -> DataFrame:
     """The stored silver rows of each pickup month, before and after the table's last write."""
     silver = lake[SILVER_TRIPS]

@@ -62,6 +62,19 @@ SELECT load_timestamp, vendor_id,
 FROM verdicts GROUP BY load_timestamp, vendor_id
 """
 
+_RIDE = "vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, pu_location_id, do_location_id"
+
+REFUNDED_REVENUE = f"""{WITH_CLEAN}
+SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month,
+    count(*) AS refunded_trips, round(sum(total_amount), 2) AS refunded_revenue
+FROM (
+    SELECT {_RIDE}, fare_amount, total_amount FROM clean
+    INTERSECT ALL
+    SELECT {_RIDE}, -fare_amount, -total_amount FROM bronze
+)
+GROUP BY pickup_month
+"""
+
 GROWTH_BY_MONTH = f"""{WITH_CLEAN}
 SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month,
     count(*) FILTER (NOT {IS_NEWEST_LOAD}) AS rows_before,

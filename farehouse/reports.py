@@ -1,4 +1,4 @@
-"""The reports that can be run on a lakehouse's stored tables, by name."""
+"""The reports that can be run on a stage or on a lakehouse's stored tables, by name."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,8 +12,8 @@ from farehouse.plans.dashboard.datasets import fare_density
 from farehouse.plans.fares import challengers, scoring, training, validation
 from farehouse.plans.gold import breakdowns, estimates
 from farehouse.plans.medallion.run import catch_up_dates
+from farehouse.plans.silver import reports as silver_reports
 from farehouse.plans.silver.clean import rebuild_quarantine
-from farehouse.plans.silver.reports import cleaning_report, growth_by_month, yield_by_load
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.tables import BRONZE_TRIPS, SILVER_TRIPS
 
@@ -40,16 +40,26 @@ class ReportInputs:
         return scoring.predict(self.silver(), self.models())
 
 
+# Each takes the stage's converted rows.
+STAGE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "files": audits.file_report,
+    "faults": lambda converted: audits.fault_summary(converted.where("is_rejected")),
+    "folders": lambda converted: audits.folder_audit(audits.with_folders(converted)),
+    "duplicates": audits.duplicate_files,
+}
+
 REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "load-history": lambda given: load_history(given.lake),
     "load-rejects": lambda given: bad_values(quarantined_rows(given.lake)),
     "load-faults": lambda given: audits.fault_summary(quarantined_rows(given.lake)),
     "column-profile": lambda given: audits.column_profile(given.bronze()),
     "repeated-trips": lambda given: audits.repeated_trips(given.bronze()),
-    "cleaning-rules": lambda given: cleaning_report(given.bronze()),
-    "cleaning-yield": lambda given: yield_by_load(given.bronze()),
+    "arrival-delays": lambda given: audits.arrival_delays(given.bronze()),
+    "cleaning-rules": lambda given: silver_reports.cleaning_report(given.bronze()),
+    "cleaning-yield": lambda given: silver_reports.yield_by_load(given.bronze()),
+    "refunds": lambda given: silver_reports.refunded_revenue(given.bronze()),
     "quarantine": lambda given: rebuild_quarantine(given.lake, given.bronze()),
-    "silver-growth": lambda given: growth_by_month(given.lake),
+    "silver-growth": lambda given: silver_reports.growth_by_month(given.lake),
     "dates": lambda given: catch_up_dates(given.lake),
     "zones": lambda given: breakdowns.rebuild_zone_metrics(given.lake, given.silver()),
     "top-routes": lambda given: breakdowns.top_routes(given.silver()),

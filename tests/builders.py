@@ -107,6 +107,7 @@ def awkward_trips() -> list[dict]:
         trip(extra=0.0, tolls_amount=nan),
         trip(extra=-0.0, tolls_amount=nan, load_timestamp=at("2019-09-01 04:00:00")),
         trip(store_and_fwd_flag="n "),
+        *[trip(vendor_id=None, fare_amount=-10.0, total_amount=-13.3)] * 2,
         *[trip("2019-02-01 08:00:00", load_timestamp=at("2020-06-01 00:00:00"))] * 30,
         trip("2018-07-04 12:00:00", payment_type=88, load_timestamp=at("2020-06-01 00:00:00")),
         trip("2019-01-01 00:59:59", load_timestamp=at("2019-01-15 01:00:00")),

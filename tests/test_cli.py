@@ -6,7 +6,7 @@ import pytest
 
 from farehouse import tables
 from farehouse.cli import main
-from farehouse.reports import REPORTS
+from farehouse.reports import REPORTS, STAGE_REPORTS
 from farehouse.sources.exports import EXPORTS
 from tests.builders import JANUARY_FILE, record, source_row, write_file
 
@@ -56,6 +56,12 @@ def test_every_report_runs_on_the_stored_tables(places, capsys, name):
     assert capsys.readouterr().out.startswith("+-")
 
 
+@pytest.mark.parametrize("name", STAGE_REPORTS)
+def test_every_audit_runs_on_the_stage(places, capsys, name):
+    assert main(["audit", name, *places[0]]) == 0
+    assert capsys.readouterr().out.startswith("+-")
+
+
 def test_the_steps_one_by_one(lake, tmp_path, capsys):
     target = ["--target", lake.root]
     assert main(["refresh", *target]) == 1

@@ -28,6 +28,7 @@ ORDERED = {
 UNORDERED = {
     bronze.stage_file_listing: bronze_sql.JANUARY_FILES,
     bronze.stage_folder_audit: bronze_sql.FOLDER_AUDIT,
+    bronze.stage_duplicate_files: bronze_sql.DUPLICATE_FILES,
     bronze.record_field_census: bronze_sql.FIELD_CENSUS,
     bronze.bronze_incremental_load: bronze_sql.DUE_FILE_COUNTS,
     bronze.bronze_load_dynamic_records: bronze_sql.LOADED_RECORDS,
@@ -36,10 +37,12 @@ UNORDERED = {
     bronze.bronze_load_file_report: bronze_sql.FILE_REPORT,
     bronze.bronze_column_profile: bronze_sql.COLUMN_PROFILE,
     bronze.bronze_repeated_trips: bronze_sql.REPEATED_TRIPS,
+    bronze.bronze_arrival_delays: bronze_sql.ARRIVAL_DELAYS,
     silver.silver_clean: silver_sql.CLEAN_TRIPS,
     silver.silver_quarantine: silver_sql.QUARANTINED_TRIPS,
     silver.silver_rule_report: silver_sql.RULE_REPORT,
     silver.silver_yield_by_load: silver_sql.YIELD_BY_LOAD,
+    silver.silver_refunded_revenue: silver_sql.REFUNDED_REVENUE,
     silver.silver_incremental_append: silver_sql.GROWTH_BY_MONTH,
     gold.gold_incremental_merge: gold_sql.MERGED_METRICS,
     gold.gold_date_backfill: gold_sql.DATE_METRICS,
