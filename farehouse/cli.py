@@ -138,6 +138,14 @@ def run_sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.sql(args.query)
 
 
+def list_superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of replaced writes, which may be expired."""
+    lake = _lake(spark, args)
+    for spec in tables.ALL_TABLES:
+        for folder in lake[spec].superseded_folders():
+            print(folder)
+
+
 def stream_stage(spark: SparkSession, args: Arguments) -> None:
     """Follow arriving stage files, which must have the usual layout."""
     staged = FolderStage(spark, args.stage, SOURCE_LAYOUT).stream(args.pattern)
@@ -191,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         help="regular expression for whole paths below the stage (default: %(default)s)",
     )
     quarantine.add_argument("--quarantine", action="store_true", help="keep the skipped rows")
-    models.add_argument("--models", help="Parquet table of saved models (default: the last trained)")
+    models.add_argument("--models", help="table of saved models (default: the last trained)")
     every.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     shown.add_argument("--rows", type=int, default=50, help="rows to print (default: %(default)s)")
     shown.add_argument("--output", help="write the whole result to this new Parquet folder instead")
@@ -228,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     querying = add("sql", run_sql, target, shown)
     querying.add_argument("query")
     querying.add_argument("--prefix", default="", help="put this before the database names")
+    add("superseded", list_superseded, target)
     following = add("stream-stage", stream_stage, target, stage, pattern, every)
     following.add_argument("names", nargs="+", choices=_STAGE_STREAMS)
     following = add("stream-bronze", stream_bronze, target, models, every)

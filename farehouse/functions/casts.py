@@ -68,7 +68,7 @@ def _from_text(text: str, target: str) -> str:
     # value's rough size screens those out first.
     size = f"abs(try_cast({text} AS double))"
     return f"""CASE
-        WHEN {rest} = '' THEN {cast}
+        WHEN {text} >= '0' AND {rest} = '' THEN {cast}
         WHEN NOT {is_numeral} THEN NULL
         WHEN {size} < 0.25D THEN 0
         WHEN {size} < 1e19D THEN {_nearest_bigint(text)}

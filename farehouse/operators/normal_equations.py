@@ -18,14 +18,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # without the rounding error that would otherwise grow with the number of rows.
 SCALE = 100
 
-# A direction in which the features vary less than this, relative to their size, counts as constant.
-_RANK_TOLERANCE = 1e-10
 
-
-def solve(moments: Sequence[float], used: Sequence[int] | None = None) -> np.ndarray:
+def solve(
+    moments: Sequence[float], used: Sequence[int] | None = None, tolerance: float = 1e-10
+) -> np.ndarray:
     """The intercept and coefficients; among equally good fits, the shortest coefficient vector.
 
-    ``used`` restricts the fit to the features at these places; the others get 0.
+    ``used`` restricts the fit to the features at these places; the others get 0. A direction in
+    which the features vary less than ``tolerance``, relative to their size, counts as constant.
     """
     count, means, scatter = _centered(moments)
     means, scatter = means.astype(float), scatter.astype(float)
@@ -34,7 +34,7 @@ def solve(moments: Sequence[float], used: Sequence[int] | None = None) -> np.nda
     sizes[sizes == 0] = math.sqrt(count)
     spreads, axes = np.linalg.eigh(scatter[np.ix_(used, used)] / np.outer(sizes, sizes))
     axes /= sizes[:, None]
-    varying = spreads > _RANK_TOLERANCE
+    varying = spreads > tolerance
     slopes = axes[:, varying] @ (axes[:, varying].T @ scatter[used, -1] / spreads[varying])
     constant_axes, _ = np.linalg.qr(axes[:, ~varying])
     coefficients = np.zeros(len(means) - 1)

@@ -44,9 +44,9 @@ class Regression:
         [[moments]] = self.moments(rows, weight=weight).collect()
         return None if moments[0] is None else np.array(moments)
 
-    def fit(self, rows: DataFrame, weight: str = "1D") -> np.ndarray | None:
+    def fit(self, rows: DataFrame) -> np.ndarray | None:
         """The least-squares parameters; None if there are no rows."""
-        moments = self.total_moments(rows, weight)
+        moments = self.total_moments(rows)
         return None if moments is None else solve(moments)
 
     def each_moment(self, template: str) -> str:

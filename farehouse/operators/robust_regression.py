@@ -79,11 +79,9 @@ def least_absolute_fit(
     smoothing = max(0.1 * math.sqrt(squared_error(moments, current) / moments[0]), _MIN_SMOOTHING)
     best_mae, lower_bound = math.inf, 0.0
     for iteration in range(1, max_iterations + 1):
-        errors = rows.selectExpr("*", f"{regression.residual(current)} AS _error").selectExpr(
-            "*", f"sqrt(1 + _error * _error / {double_literal(smoothing**2)}) AS _stretch"
-        )
-        newton = replace(regression, label="_error * _stretch * _stretch")
-        direction = newton.fit(errors, weight="1 / (_stretch * _stretch * _stretch)")
+        errors = _with_derivatives(rows, regression.residual(current), smoothing)
+        newton = replace(regression, label="_slope / _curvature")
+        direction = solve(newton.total_moments(errors, weight="_curvature"), tolerance=1e-14)
         losses, maes, bound = _try_steps(errors, regression.prediction(direction), smoothing)
 
         lower_bound = max(lower_bound, bound)
@@ -99,18 +97,35 @@ def least_absolute_fit(
     raise ArithmeticError(f"the error is {best_mae}, but may be as low as {lower_bound}")
 
 
+def _with_derivatives(rows: DataFrame, residual: str, smoothing: float) -> DataFrame:
+    """Add each row's ``_error``, and the ``_slope`` and ``_curvature`` of the smooth loss there.
+
+    The curvature is raised a little. Else a few rows with many copies could outweigh all the others
+    so far that the Newton step loses sight of them.
+    """
+    square = double_literal(smoothing**2)
+    return (
+        rows.selectExpr("*", f"{residual} AS _error")
+        .selectExpr("*", f"sqrt(_error * _error + {square}) AS _loss")
+        .selectExpr(
+            "*",
+            "_error / _loss AS _slope",
+            f"({square} / (_loss * _loss) + 0.001D) / _loss AS _curvature",
+        )
+    )
+
+
 def _try_steps(
     errors: DataFrame, shift: str, smoothing: float
 ) -> tuple[list[float], list[float], float]:
     """The smooth loss and mean absolute error after each step length, and the dual bound."""
     width = double_literal(smoothing)
-    dual = f"(_error / _stretch - _shift / (_stretch * _stretch * _stretch)) / {width}"
     after = [f"(_error - {double_literal(step)} * _shift)" for step in _STEPS]
     losses = ", ".join(f"avg(sqrt({error} * {error} + {width} * {width}))" for error in after)
     maes = ", ".join(f"avg(abs({error}))" for error in after)
     [summary] = (
-        errors.selectExpr("_error", "_stretch", f"{shift} AS _shift")
-        .selectExpr("_error", "_shift", f"{dual} AS _dual")
+        errors.selectExpr("*", f"{shift} AS _shift")
+        .selectExpr("_error", "_shift", "_slope - _curvature * _shift AS _dual")
         .selectExpr(
             f"array({losses}) AS losses",
             f"array({maes}) AS maes",

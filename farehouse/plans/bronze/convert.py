@@ -54,7 +54,8 @@ def parse_records(records: DataFrame, object_type: str) -> DataFrame:
     Spark's parser stops at the end of the first value. So the text is parsed as the first of two
     elements of an array, which junk after the object breaks or lengthens.
     """
-    parsed = f"from_json(concat('[', record_json, ',null]'), 'array<{object_type}>', {_STRICT_JSON})"
+    wrapped = "concat('[', record_json, ',null]')"
+    parsed = f"from_json({wrapped}, 'array<{object_type}>', {_STRICT_JSON})"
     fields = computed_once("if(size(parsed) = 2 AND parsed[1] IS NULL, parsed[0], NULL)")
     return (
         records.selectExpr("*", f"{parsed} AS parsed")
@@ -70,7 +71,8 @@ def convert_records(records: DataFrame) -> DataFrame:
     numeral and no time, so only text fields need to keep their JSON type for a check.
     """
     text_fields = [field.source for field in TRIP_FIELDS if field.sql_type == "string"]
-    read_as = {field.source: "string" for field in TRIP_FIELDS} | dict.fromkeys(text_fields, "variant")
+    read_as = {field.source: "string" for field in TRIP_FIELDS}
+    read_as |= dict.fromkeys(text_fields, "variant")
     faults = {"fields IS NULL": error_entry("NULL", "record_json", "'not_an_object'")}
     for name in text_fields:
         is_other = f"schema_of_variant(fields.{name}) NOT IN ('STRING', 'VOID')"

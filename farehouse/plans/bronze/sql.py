@@ -4,7 +4,8 @@ from farehouse.schemas import TRIP_COLUMNS, TRIP_FIELDS
 
 IS_CHOSEN = r"regexp_full_match(file_path, '.*puYear=2019/.*\.parquet')"
 
-_IS_NUMERAL = r"regexp_full_match(raw_value, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
+_IS_NUMERAL = r"""regexp_full_match(raw_value,
+    ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"""
 _IS_TIME = r"""regexp_full_match(raw_value,
     '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')"""
 

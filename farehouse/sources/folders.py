@@ -7,7 +7,8 @@ class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,7 +27,11 @@ class Folder:
         """The names of the folder's entries; none if it doesn't exist."""
         if not self._fs.exists(self._path):
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        # Joined in the JVM, since a stream's table has thousands of entries and each call is slow.
+        to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_sequence = getattr(self._jvm, "scala.Predef").genericWrapArray
+        listing = as_sequence(to_paths(self._fs.listStatus(self._path))).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def rename(self, child: str, new_name: str) -> None:
         if not self._fs.rename(self._child(child), self._child(new_name)):

@@ -48,6 +48,10 @@ SILVER_QUARANTINE = TableSpec(
     "silver", "quarantine", BRONZE_TRIPS.columns | {"failed_rules": "string"}
 )
 
+LATE_TRIPS = TableSpec(
+    "silver", "late_trips", BRONZE_TRIPS.columns | {"hour_start": "timestamp_ntz"}
+)
+
 # Each measure, as the metric names call it, and the silver column behind it.
 MEASURES = {
     "fare": "fare_amount",
@@ -116,8 +120,6 @@ CLOCK_HOUR_METRICS = TableSpec(
     | _doubles("avg_fare", "total_revenue"),
 )
 
-LATE_TRIPS = TableSpec("silver", "late_trips", BRONZE_TRIPS.columns | {"hour_start": "timestamp_ntz"})
-
 TAXI_PREDICTIONS = TableSpec(
     "gold",
     "taxi_predictions",

@@ -96,7 +96,7 @@ def test_files_of_different_layouts_load_into_one_schema(spark, lake, root):
     )
     utc_pickup = pickup.replace(tzinfo=timezone.utc)
     write_file(root / MARCH / "c.parquet", [source_row(tpepPickupDateTime=utc_pickup)], zoned)
-    write_file(root / MARCH / "d.parquet", [source_row(shared=True)], reduced | {"shared": "boolean"})
+    write_file(root / MARCH / "d.parquet", [source_row(pool=True)], reduced | {"pool": "boolean"})
 
     load = load_stage(lake, FolderStage(spark, str(root)), lineage=True)
 

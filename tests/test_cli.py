@@ -41,6 +41,13 @@ def test_sql_reaches_the_tables_by_name(spark, places, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).collect() == [(5, 4)]
 
 
+def test_only_replaced_writes_are_offered_for_expiry(places, capsys):
+    assert main(["superseded", *places[1]]) == 0
+    folders = capsys.readouterr().out
+    assert "hourly_trip_metrics/00000001" in folders
+    assert "/00000002" not in folders and "/trips/" not in folders
+
+
 def test_listing_and_reconciliation(places, capsys):
     stage, target = places
     assert main(["list", *stage]) == 0

@@ -226,8 +226,9 @@ def test_without_a_model_nothing_is_scored(spark, lake):
 
 
 def test_a_model_with_an_unknown_feature_is_refused(spark):
+    models = saved_models(spark, (1, 0.0, {"WEATHER": 1}))
     with pytest.raises(ValueError, match="WEATHER"):
-        scoring.predict(clean_trips(frame(spark, [])), saved_models(spark, (1, 0.0, {"WEATHER": 1})))
+        scoring.predict(clean_trips(frame(spark, [])), models)
 
 
 def test_more_models_than_one_pass_takes_are_all_ranked(spark):

@@ -76,10 +76,8 @@ def test_text_to_bigint(spark):
 
 def test_text_to_bigint_rounds_like_exact_decimals(spark):
     chance = random.Random(2)
-    texts = [
-        f"{chance.randint(-(10**12), 10**12)}.{chance.choice([5, 49, 500])}e{chance.randint(-13, 6)}"
-        for _ in range(500)
-    ]
+    wholes = (chance.randint(-(10**12), 10**12) for _ in range(500))
+    texts = [f"{whole}.{chance.choice([5, 49, 500])}e{chance.randint(-13, 6)}" for whole in wholes]
     cases = {text: int(Decimal(text).quantize(1, ROUND_HALF_UP)) for text in texts}
     check_cast(spark, "string", "bigint", cases)
 

@@ -26,7 +26,11 @@ def test_payment_metrics_name_codes_skip_nulls_and_carry_nan(spark, lake):
     ]
     assert_same_rows(
         metrics.PAYMENT.rebuild(lake, trips(spark, *rows)),
-        [(None, None, 3, 10.0, 1.5, 39.9), (2, "Cash", 2, 10.13, None, 26.6), (9, None, 1, 10, 2, nan)],
+        [
+            (None, None, 3, 10.0, 1.5, 39.9),
+            (2, "Cash", 2, 10.13, None, 26.6),
+            (9, None, 1, 10.0, 2.0, nan),
+        ],
         ordered=True,
     )
 

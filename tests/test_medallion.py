@@ -84,5 +84,6 @@ def test_reconciliation_balances_until_a_trip_is_added_on_the_side(spark, lake,
     run.update(lake, stage, train=False)
     assert [line.trips for line in ledger(lake, stage).collect()] == [5, 0, 1, 4, 1, 3, 3, 3, 3]
     append_to_silver(lake, frame(spark, [trip()]), "on_the_side")
-    with pytest.raises(ReconciliationError, match=r"bronze has 4 trips, but filtered \+ silver has 5"):
+    gap = r"bronze has 4 trips, but filtered \+ silver has 5"
+    with pytest.raises(ReconciliationError, match=gap):
         ledger(lake, stage)

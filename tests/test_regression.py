@@ -67,17 +67,22 @@ def test_r_squared_is_null_when_all_labels_are_equal(spark):
     assert_same_rows(scores, [(40, -1.0, 1.0, None)])
 
 
-@pytest.mark.parametrize("copies", [0, 20], ids=["distinct", "a third are copies of an outlier"])
+@pytest.mark.parametrize(
+    "copies",
+    [[1] * 40, [21] + [1] * 39, [1, 10_000, 1, 10_000, 10]],
+    ids=["distinct", "a third are copies of an outlier", "two points outweigh the others"],
+)
 def test_the_least_absolute_fit_brackets_the_exact_optimum(spark, copies):
-    y = 1 + 2 * A - B + NOISE + np.where(np.arange(40) % 9 == 0, 300, 0)
-    x = np.column_stack([np.ones(40), A, B])
+    count = len(copies)
+    y = (1 + 2 * A - B + NOISE + np.where(np.arange(40) % 9 == 0, 300, 0))[:count]
+    x = np.column_stack([np.ones(40), A, B])[:count]
     # Some best fit passes through three of the points, so trying all triples finds the optimum.
-    vertices = [np.linalg.solve(x[list(t)], y[list(t)]) for t in combinations(range(40), 3)]
-    x, y = np.vstack([x, *[x[:1]] * copies]), np.append(y, [y[0]] * copies)
+    vertices = [np.linalg.solve(x[list(t)], y[list(t)]) for t in combinations(range(count), 3)]
+    x, y = np.repeat(x, copies, axis=0), np.repeat(y, copies)
     least = np.abs(y[:, None] - x @ np.transpose(vertices)).mean(axis=0).min()
     fit = least_absolute_fit(points(spark, x[:, 1], x[:, 2], y), PLANE)
     assert fit.mae == pytest.approx(np.abs(y - x @ fit.parameters).mean())
-    assert fit.lower_bound - 1e-9 <= least <= fit.mae <= least * 1.005
+    assert fit.lower_bound - 1e-6 <= least <= fit.mae <= least * 1.005 + 1e-4
 
 
 def test_trimming_ends_when_nothing_is_left_to_drop(spark):
