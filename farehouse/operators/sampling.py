@@ -89,9 +89,8 @@ def _screened(hopefuls: DataFrame) -> DataFrame:
     Each row is sighted at random, the more rarely the more copies it needs, and only sightings are
     counted. Their number grows with the sample, but only with the logarithm of the input.
     """
-    sighted = hopefuls.selectExpr("_high", "_entrant").where(
-        f"rand() * _entrant < {_EXPECTED_SIGHTINGS}"
-    )
+    lucks = hopefuls.selectExpr("_high", "_entrant", "rand() AS _luck")
+    sighted = lucks.where(f"_luck * _entrant < {_EXPECTED_SIGHTINGS}")
     enough = f"count(*) >= least(_entrant, {_NEEDED_SIGHTINGS}) AS enough"
     likely = aggregate(sighted, ["_high", "_entrant"], enough).where("enough").select("_high")
     return hopefuls.join(broadcast_if_small(materialize(likely, "hopefuls")), "_high", "left_semi")

@@ -1,6 +1,7 @@
 """Reports on what the source delivered and on what reached bronze."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.functions.hashing import row_hash
 from farehouse.functions.wall_clock import date_of
@@ -9,6 +10,7 @@ from farehouse.operators.joins import join_on_equal
 from farehouse.operators.profiling import numeric_profile
 from farehouse.plans.bronze.convert import bad_values, parse_records
 from farehouse.schemas import PICKUP, TRIP_COLUMNS, TRIP_FIELDS
+from farehouse.sources.scratch import small_frame
 
 
 def file_report(converted: DataFrame) -> DataFrame:
@@ -126,14 +128,30 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     return numeric_profile(bronze, numeric)
 
 
-def repeated_trips(bronze: DataFrame) -> DataFrame:
-    """The trips that bronze holds more than once, with their copies and the loads they came in."""
-    per_load = aggregate(bronze, [*TRIP_COLUMNS, "load_timestamp"], "count(*) AS n")
+def repeated_trips(bronze: DataFrame, bitmap_loads: int = 512) -> DataFrame:
+    """The trips that bronze holds more than once, with their copies and the loads they came in.
+
+    A distinct count of loads shuffles all trips twice. Up to ``bitmap_loads`` loads, each gets a
+    bit instead, and one shuffle is enough.
+    """
+    load_count = "count(DISTINCT load_timestamp)"
+    loads = bronze.select("load_timestamp").distinct().take(bitmap_loads + 1)
+    if len(loads) <= bitmap_loads:
+        bits = small_frame(
+            bronze.sparkSession,
+            ((load, *divmod(number, 64)) for number, (load,) in enumerate(loads)),
+            {"load_timestamp": "timestamp_ntz", "word": "int", "bit": "int"},
+        )
+        bronze = bronze.join(F.broadcast(bits), "load_timestamp")
+        load_count = " + ".join(
+            f"bit_count(bit_or(if(word = {word}, shiftleft(1L, bit), 0)))"
+            for word in range(len(loads) // 64 + 1)
+        )
     return aggregate(
-        per_load,
+        bronze,
         TRIP_COLUMNS,
-        "sum(n) AS copies",
-        "count(*) AS loads",
+        "count(*) AS copies",
+        f"bigint({load_count}) AS loads",
         "min(load_timestamp) AS first_load",
         "max(load_timestamp) AS last_load",
     ).where("copies > 1")
