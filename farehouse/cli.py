@@ -148,7 +148,8 @@ def list_superseded(spark: SparkSession, args: Arguments) -> None:
 
 def stream_stage(spark: SparkSession, args: Arguments) -> None:
     """Follow arriving stage files, which must have the usual layout."""
-    staged = FolderStage(spark, args.stage, SOURCE_LAYOUT).stream(args.pattern)
+    stage = FolderStage(spark, args.stage, SOURCE_LAYOUT)
+    staged = stage.stream(args.pattern, args.files_per_batch)
     streams = Streams(_lake(spark, args), args.every)
     await_all(*(_STAGE_STREAMS[name](streams, staged) for name in args.names))
 
@@ -239,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     add("superseded", list_superseded, target)
     following = add("stream-stage", stream_stage, target, stage, pattern, every)
     following.add_argument("names", nargs="+", choices=_STAGE_STREAMS)
+    following.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
     following = add("stream-bronze", stream_bronze, target, models, every)
     following.add_argument("names", nargs="+", choices=_BRONZE_STREAMS | _MODEL_STREAMS)
     return parser

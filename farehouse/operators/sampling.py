@@ -1,12 +1,12 @@
 """Random samples and splits of an exact size that don't depend on the order of the rows.
 
-Every row gets a lottery ticket, and the lowest tickets win. The ticket is a hash of the seed, the
-row's content and its number among the rows with that content. So no row id is needed, copies are
-drawn separately, and a retried task or a differently partitioned input draws the same rows.
+Rows get lottery tickets, and the lowest tickets win. A ticket is a hash of the seed, the row's
+content and its number among the rows with that content. So no row id is needed, copies are drawn
+separately, and a retried task or a differently partitioned input draws the same rows.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -17,13 +17,14 @@ from farehouse.operators.grouping import aggregate
 from farehouse.operators.joins import broadcast_if_small
 from farehouse.sources.scratch import materialize
 
+_TICKET = ("_ticket", "_tiebreak")
 _TICKET_BITS = 63
 _HISTOGRAM_BITS = 10
 # The most tickets that are put in order in one place.
-_SORTED_TICKETS = 200_000
+_SORTED_TICKETS = 100_000
 # The most copies of one row that are numbered in one go.
 _COPY_BLOCK = 65_536
-# Rows are screened before a draw if fewer than this share of them enter it.
+# Rows are screened before a lottery if fewer than this share of them enter it.
 _SCREENING_CHANCE = 0.1
 # Where 60 sightings are to be expected, fewer than 10 occur with a chance below 1e-15.
 _EXPECTED_SIGHTINGS, _NEEDED_SIGHTINGS = 60, 10
@@ -32,55 +33,94 @@ _EXPECTED_SIGHTINGS, _NEEDED_SIGHTINGS = 60, 10
 def exact_sample(rows: DataFrame, size: int, seed: int, total: int | None = None) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement.
 
-    ``total`` is the number of rows, if the caller knows it. Each row first enters the lottery with
-    a chance that lets in a few more than ``size``, so only that many tickets are sorted. For any
-    content, the number of its first copy to enter is drawn directly, from the geometric
-    distribution. Nearly all rows have too few copies to reach it, and are never shuffled.
+    ``total`` is the number of rows, if the caller knows it.
     """
-    if size < 0:
-        raise ValueError(f"the size of a sample cannot be negative: {size}")
     total = rows.count() if total is None else total
     if total <= size:
         return rows
-    # Fewer than `size` rows enter with a chance below 1e-21.
-    chance = (size + 10 * math.sqrt(size) + 100) / total
-    if chance >= 1 or size > _SORTED_TICKETS:
-        return _mark_winners(rows, lambda _: size, seed, "_drawn").where("_drawn").drop("_drawn")
-
-    skipped = f"floor(ln({_uniform('_high')}) / {double_literal(math.log1p(-chance))})"
-    hopefuls = _fingerprinted(rows, seed).selectExpr("*", f"{skipped} + 1 AS _entrant")
-    if chance < _SCREENING_CHANCE:
-        hopefuls = _screened(hopefuls)
-    enters_later = f"_copy > _entrant AND {_uniform('_low, _copy')} <= {double_literal(chance)}"
-    entrants = _tickets(_counted(hopefuls)).where(f"_copy = _entrant OR {enters_later}")
-    winners = entrants.orderBy("_ticket", "_tiebreak").limit(size)
-    return winners.selectExpr(*map(identifier, rows.columns))
-
-
-def exact_split(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
-    """All rows with a ``split_name``: 'test' for exactly the share, rounded up, else 'train'."""
+    lottery = _Lottery(_entrants(rows, _entry_chance(size, total), seed))
+    return lottery.tickets.where(lottery.is_among_lowest(size)).drop(*_TICKET)
+
+
+def exact_split(
+    rows: DataFrame, test_share: float, seed: int, sample_size: int | None = None
+) -> DataFrame:
+    """The rows with a ``split_name``: 'test' for exactly the share, rounded up, else 'train'.
+
+    With a ``sample_size``, only the rows that ``exact_sample`` would draw are kept and split.
+    """
     if not 0 <= test_share <= 1:
         raise ValueError(f"the test share must lie between 0 and 1: {test_share}")
-    share = Fraction(str(test_share))
-    # Inverting the seed keeps a split independent of a sample that was drawn with the same seed.
-    marked = _mark_winners(rows, lambda total: math.ceil(total * share), ~seed, "_test")
-    return marked.selectExpr("* EXCEPT (_test)", "if(_test, 'test', 'train') AS split_name")
+    chance = 1 if sample_size is None else _entry_chance(sample_size, rows.count())
+    lottery = _Lottery(_entrants(rows, chance, seed))
+    kept = lottery.size if sample_size is None else min(sample_size, lottery.size)
+    is_test = lottery.is_among_lowest(math.ceil(kept * Fraction(str(test_share))))
+    drawn = lottery.tickets.where(lottery.is_among_lowest(kept))
+    return drawn.selectExpr("*", f"if({is_test}, 'test', 'train') AS split_name").drop(*_TICKET)
+
+
+class _Lottery:
+    """Stored tickets, among which the lowest are found without sorting them all."""
+
+    def __init__(self, tickets: DataFrame):
+        self.tickets = materialize(tickets, "tickets")
+        self._histogram = _histogram(self.tickets, _TICKET_BITS - _HISTOGRAM_BITS)
+        self.size = sum(count for _, count in self._histogram)
+
+    def is_among_lowest(self, rank: int) -> str:
+        """The condition that exactly the ``rank`` lowest tickets meet.
+
+        Histograms of the leading bits narrow down the range that holds the last of them, a
+        thousandfold per pass, until few enough tickets are left in it to sort.
+        """
+        if rank in (0, self.size):
+            return "true" if rank else "false"
+        tickets, histogram, shift = self.tickets, self._histogram, _TICKET_BITS - _HISTOGRAM_BITS
+        while True:
+            for prefix, count in histogram:
+                if rank <= count:
+                    break
+                rank -= count
+            tickets = tickets.where(f"shiftright(_ticket, {shift}) = {prefix}L")
+            if count <= _SORTED_TICKETS or shift < _HISTOGRAM_BITS:
+                break
+            shift -= _HISTOGRAM_BITS
+            histogram = _histogram(tickets, shift)
+        lowest = tickets.select(*_TICKET).orderBy(*_TICKET).limit(rank)
+        [[(ticket, tiebreak)]] = lowest.selectExpr("max(struct(_ticket, _tiebreak))").collect()
+        return f"(_ticket < {ticket}L OR _ticket = {ticket}L AND _tiebreak <= {tiebreak})"
 
 
-def _uniform(values: str) -> str:
-    """SQL for a number above 0 and up to 1 that looks random but follows from the values."""
-    return f"((shiftrightunsigned(xxhash64({values}), 11) + 1) / {2**53}D)"
+def _histogram(tickets: DataFrame, shift: int) -> list[tuple[int, int]]:
+    counts = aggregate(tickets, [f"shiftright(_ticket, {shift}) AS prefix"], "count(*)")
+    return sorted(counts.collect())
 
 
-def _fingerprinted(rows: DataFrame, seed: int) -> DataFrame:
-    """Add a 128-bit hash of the seed and the row's content."""
-    content = [name for name in rows.columns if name != "_copies"]
-    high, low = row_hash(content, seed, 0), row_hash(content, seed, 1)
-    return rows.selectExpr("*", f"{high} AS _high", f"{low} AS _low")
+def _entry_chance(size: int, total: int) -> float:
+    """A chance with which at least ``size`` of the rows enter, but for once in 1e21 draws."""
+    if size < 0:
+        raise ValueError(f"the size of a sample cannot be negative: {size}")
+    return (size + 10 * math.sqrt(size) + 100) / max(total, 1)
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, map(identifier, rows.columns), "count(*) AS _copies")
+def _entrants(rows: DataFrame, chance: float, seed: int) -> DataFrame:
+    """Let each row enter with the given chance; returns those that do, with their tickets.
+
+    For any content, the number of its first copy to enter, ``_entrant``, is drawn directly from the
+    geometric distribution. With a small chance, nearly all rows have too few copies to reach it,
+    and are screened out before copies are counted.
+    """
+    if chance >= 1:
+        tickets = _tickets(_fingerprinted(_counted(rows), rows.columns, seed))
+    else:
+        skipped = f"floor(ln({_uniform('_high')}) / {double_literal(math.log1p(-chance))})"
+        hopefuls = _fingerprinted(rows, rows.columns, seed)
+        hopefuls = hopefuls.selectExpr("*", f"{skipped} + 1 AS _entrant")
+        if chance < _SCREENING_CHANCE:
+            hopefuls = _screened(hopefuls)
+        later = f"_copy > _entrant AND {_uniform('_low, _copy')} <= {double_literal(chance)}"
+        tickets = _tickets(_counted(hopefuls)).where(f"_copy = _entrant OR {later}")
+    return tickets.selectExpr(*map(identifier, rows.columns), *_TICKET)
 
 
 def _screened(hopefuls: DataFrame) -> DataFrame:
@@ -117,42 +157,16 @@ def _tickets(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _mark_winners(
-    rows: DataFrame, winners_among: Callable[[int], int], seed: int, flag: str
-) -> DataFrame:
-    """All rows, with ``flag`` true for as many as ``winners_among`` makes of their number."""
-    columns = [identifier(name) for name in rows.columns]
-    tickets = _tickets(_fingerprinted(_counted(rows), seed))
-    tickets = materialize(tickets.selectExpr(*columns, "_ticket", "_tiebreak"), "tickets")
-    return tickets.selectExpr(*columns, f"{_winning(tickets, winners_among)} AS {flag}")
-
+def _fingerprinted(rows: DataFrame, content: Sequence[str], seed: int) -> DataFrame:
+    """Add a 128-bit hash of the seed and the content columns."""
+    high, low = row_hash(content, seed, 0), row_hash(content, seed, 1)
+    return rows.selectExpr("*", f"{high} AS _high", f"{low} AS _low")
 
-def _winning(tickets: DataFrame, winners_among: Callable[[int], int]) -> str:
-    """The condition that the lowest tickets meet, found without sorting them all.
 
-    Histograms of the leading bits narrow down the range that holds the last winner, a
-    thousandfold per pass, until few enough tickets are left in it to sort.
-    """
-    shift = _TICKET_BITS - _HISTOGRAM_BITS
-    histogram = _histogram(tickets, shift)
-    rank = winners_among(sum(count for _, count in histogram))
-    if rank == 0:
-        return "false"
-    while True:
-        for prefix, count in histogram:
-            if rank <= count:
-                break
-            rank -= count
-        tickets = tickets.where(f"shiftright(_ticket, {shift}) = {prefix}L")
-        if count <= _SORTED_TICKETS or shift < _HISTOGRAM_BITS:
-            break
-        shift -= _HISTOGRAM_BITS
-        histogram = _histogram(tickets, shift)
-    lowest = tickets.select("_ticket", "_tiebreak").orderBy("_ticket", "_tiebreak").limit(rank)
-    [[(ticket, tiebreak)]] = lowest.selectExpr("max(struct(_ticket, _tiebreak))").collect()
-    return f"(_ticket < {ticket}L OR _ticket = {ticket}L AND _tiebreak <= {tiebreak})"
+def _counted(rows: DataFrame) -> DataFrame:
+    return aggregate(rows, map(identifier, rows.columns), "count(*) AS _copies")
 
 
-def _histogram(tickets: DataFrame, shift: int) -> list[tuple[int, int]]:
-    counts = aggregate(tickets, [f"shiftright(_ticket, {shift}) AS prefix"], "count(*)")
-    return sorted(counts.collect())
+def _uniform(values: str) -> str:
+    """SQL for a number above 0 and up to 1 that looks random but follows from the values."""
+    return f"((shiftrightunsigned(xxhash64({values}), 11) + 1) / {2**53}D)"

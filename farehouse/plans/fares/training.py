@@ -46,16 +46,15 @@ class HeldOutFit:
 
 
 def training_sample(
-    trips: DataFrame, size: int | None = SAMPLE_SIZE, seed: int = SEED, total: int | None = None
+    trips: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, total: int | None = None
 ) -> DataFrame:
-    """The model's columns of a repeatable sample of the trips, or of all if ``size`` is None."""
-    rows = trips.selectExpr(*MODEL_COLUMNS)
-    return rows if size is None else exact_sample(rows, size, seed, total)
+    """The model's columns of the very trips that training draws, both sides together."""
+    return exact_sample(trips.selectExpr(*MODEL_COLUMNS), size, seed, total)
 
 
-def fit_held_out(rows: DataFrame, seed: int = SEED) -> HeldOutFit | None:
-    """Split the rows, fit on one side and score on both; None below two rows."""
-    split = exact_split(rows, TEST_SHARE, seed)
+def fit_held_out(trips: DataFrame, sample_size: int | None, seed: int = SEED) -> HeldOutFit | None:
+    """Split a sample, or all trips, then fit on one side and score both; None below two trips."""
+    split = exact_split(trips.selectExpr(*MODEL_COLUMNS), TEST_SHARE, seed, sample_size)
     parameters = FARE.fit(split.where("split_name = 'train'"))
     if parameters is None:
         return None
@@ -78,7 +77,7 @@ def train_fare_model(
     scores and the parameters. Below two trips both are left empty.
     """
     trips = lake[SILVER_TRIPS].read() if trips is None else trips
-    fit = fit_held_out(training_sample(trips, sample_size, seed), seed)
+    fit = fit_held_out(trips, sample_size, seed)
     if fit is None:
         predictions, metrics = small_frame(lake.spark, [], TAXI_PREDICTIONS.columns), []
     else:
@@ -98,7 +97,7 @@ def trained_models(lake: Lakehouse) -> DataFrame:
 
 def train_test_report(trips: DataFrame, seed: int = SEED) -> DataFrame:
     """Split all trips and show the fit's scores on both sides; a wide gap means overfitting."""
-    fit = fit_held_out(training_sample(trips, size=None), seed)
+    fit = fit_held_out(trips, sample_size=None, seed=seed)
     sides = {"train": fit.train, "test": fit.test} if fit else {}
     columns = {"split_name": "string", "row_count": "bigint", "mae": "double", "r2_score": "double"}
     return small_frame(

@@ -5,7 +5,6 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 from urllib.parse import unquote, urlsplit
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.literals import ddl, identifier
 from farehouse.functions.text import matches_whole
+from farehouse.operators.grouping import aggregate, union_all
 from farehouse.sources.folders import Folder
 from farehouse.sources.footers import with_footers
 from farehouse.sources.scratch import materialize, small_frame
@@ -123,14 +123,10 @@ class FolderStage:
         ]
         if not decoded:
             return inspected
-        counts = (
-            reduce(DataFrame.union, decoded)
-            .groupBy("file_path")
-            .agg(F.expr("count_if(nulls >= 0) AS decoded_rows"))
-        )
-        problem = "if(coalesce(decoded_rows, 0) < row_count, 'unreadable data pages', problem)"
+        counts = aggregate(union_all(decoded), ["file_path"], "count_if(nulls >= 0) AS decoded")
+        problem = "if(coalesce(decoded, 0) < row_count, 'unreadable data pages', problem)"
         checked = inspected.join(counts, "file_path", "left")
-        return checked.withColumn("problem", F.expr(problem)).drop("decoded_rows")
+        return checked.withColumn("problem", F.expr(problem)).drop("decoded")
 
     def _with_lineage(self, rows: DataFrame) -> DataFrame:
         """Repacked files that name each row's original file and place keep those."""

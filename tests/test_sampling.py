@@ -50,11 +50,10 @@ def test_screening_and_cutting_copies_into_blocks_change_no_draw(spark, monkeypa
     assert_same_rows(exact_sample(rows, 300, seed=1), screened)
 
 
-def test_a_sample_too_large_to_sort_is_exact_and_uniform_too(rows, monkeypatch):
-    monkeypatch.setattr(sampling, "_SORTED_TICKETS", 3)
-    drawn = Counter(rows_of(exact_sample(rows, 6_000, seed=1)))
-    assert drawn.total() == 6_000 and drawn <= Counter(rows_of(rows))
-    assert drawn[COPY] == pytest.approx(2_000, abs=150)
+def test_narrowing_the_tickets_further_changes_no_draw(rows, monkeypatch):
+    drawn = rows_of(exact_sample(rows, 6_000, seed=1))
+    monkeypatch.setattr(sampling, "_SORTED_TICKETS", 1)
+    assert_same_rows(exact_sample(rows, 6_000, seed=1), drawn)
 
 
 def test_rows_are_equally_likely_however_many_copies_they_have(spark):
@@ -80,10 +79,12 @@ def test_the_test_side_is_the_share_rounded_up(spark, count, share, tests):
     assert (sides["test"], sides["train"]) == (tests, count - tests)
 
 
-def test_a_split_is_independent_of_a_sample_with_the_same_seed(rows):
-    split = rows_of(exact_split(exact_sample(rows, 3_000, seed=42), 0.2, seed=42))
-    copies = [row[-1] for row in split if row[:-1] == COPY]
-    assert copies.count("test") / len(copies) == pytest.approx(0.2, abs=0.05)
+def test_a_sample_splits_evenly_in_one_step_or_in_two_with_the_same_seed(rows):
+    sample = exact_sample(rows, 3_000, seed=42)
+    for split in (exact_split(rows, 0.2, 42, sample_size=3_000), exact_split(sample, 0.2, 42)):
+        assert_same_rows(split.drop("split_name"), sample)
+        copies = [row[-1] for row in rows_of(split) if row[:-1] == COPY]
+        assert copies.count("test") / len(copies) == pytest.approx(0.2, abs=0.05)
 
 
 def test_impossible_sizes_are_refused(rows):
