@@ -139,7 +139,7 @@ def run_sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def list_superseded(spark: SparkSession, args: Arguments) -> None:
-    """Print the folders of replaced writes, which may be expired."""
+    """Print the folders of replaced and abandoned writes, which may be expired."""
     lake = _lake(spark, args)
     for spec in tables.ALL_TABLES:
         for folder in lake[spec].superseded_folders():

@@ -90,7 +90,7 @@ def train_fare_model(
 
 
 def trained_models(lake: Lakehouse) -> DataFrame:
-    """The stored metrics row as a table of saved models; its ``model_id`` counts the trainings."""
+    """The stored metrics as a table of saved models; each training raises its ``model_id``."""
     table = lake[MODEL_METRICS]
     return table.read().selectExpr(f"{table.last_write().number}L AS model_id", "*")
 

@@ -6,14 +6,13 @@ when a job is repeated. So every write goes to a hidden folder, which is renamed
     silver/trips/00000001-replace-full/       superseded
     silver/trips/00000002-replace-full/       the table is this write ...
     silver/trips/00000003-append-week_02/     ... and the appends after it
-    silver/trips/_unfinished-4be1.../         never read
+    silver/trips/_00000004-append-week_03/    unfinished, so never read
 
-Nothing is ever deleted. Like Spark's streaming checkpoints, this needs a file system that renames
-atomically, and one writer per table at a time.
+A write counts only when its hidden folder is gone. That also holds on object stores, which rename
+by copying file after file. No table data is ever deleted. Each table takes one writer at a time.
 """
 
 import re
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,7 +25,7 @@ from farehouse.sources.scratch import scratch_folder, small_frame
 
 LAYERS = ("bronze", "silver", "gold")
 
-_WRITE_FOLDER = re.compile(r"(\d{8})-(replace|append)-(\w+)", re.ASCII)
+_WRITE_FOLDER = re.compile(r"_?(\d{8})-(replace|append)-(\w+)", re.ASCII)
 
 
 class MissingTableError(LookupError):
@@ -56,7 +55,7 @@ class TableSpec:
 
 @dataclass(frozen=True, order=True)
 class Write:
-    """One finished write. Its label says what it holds: a load, a batch or an upstream write."""
+    """One write. Its label says what it holds: a load, a batch or an upstream write."""
 
     number: int
     kind: str
@@ -83,9 +82,10 @@ class Table:
 
     def writes(self) -> list[Write]:
         """The writes that make up the table now, oldest first; none if it doesn't exist."""
-        history = self._history()
-        replaces = [place for place, write in enumerate(history) if write.kind == "replace"]
-        return history[max(replaces, default=0) :]
+        folders = self._folders()
+        finished = sorted(write for write in folders.values() if f"_{write.folder}" not in folders)
+        replaces = [place for place, write in enumerate(finished) if write.kind == "replace"]
+        return finished[max(replaces, default=0) :]
 
     def last_write(self) -> Write:
         return self._required_writes()[-1]
@@ -95,10 +95,14 @@ class Table:
         return writes[-1].label if writes else None
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a later replace has made obsolete, for a retention policy to expire."""
-        history = self._history()
-        first = max((write.number for write in history if write.kind == "replace"), default=0)
-        return [self._path(write) for write in history if write.number < first]
+        """The folders of replaced and of abandoned writes, for a retention policy to expire."""
+        current = set(self.writes())
+        newest = max((write.number for write in current), default=0)
+        return [
+            f"{self.location}/{name}"
+            for name, write in sorted(self._folders().items())
+            if write.number < newest and write not in current
+        ]
 
     def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
         """The table's rows, or those of some writes. Later writes don't change the frame."""
@@ -119,32 +123,32 @@ class Table:
         """The table's rows and later appends as a stream, which sees no later replace."""
         first = self._required_writes()[0]
         reader = self.spark.readStream.schema(ddl(self.spec.columns))
-        rows = reader.parquet(f"{self.location}/{{{first.folder},*-append-*}}")
+        rows = reader.parquet(f"{self.location}/{{{first.folder},[0-9]*-append-*}}")
         return rows.where(f"split_part(_metadata.file_path, '/', -2) >= '{first.folder}'")
 
     def replace(self, rows: DataFrame, label: str = "full") -> Write:
         """Create the table, or put these rows in place of all it holds."""
-        return self._write(rows, "replace", label, self.writes())
+        return self._write(rows, "replace", label)
 
     def append(self, rows: DataFrame, label: str) -> Write:
         """Add the rows, unless the table already holds a write with this label."""
-        writes = self.writes()
-        done = next((write for write in writes if write.label == label), None)
-        return done or self._write(rows, "append", label, writes)
+        done = next((write for write in self.writes() if write.label == label), None)
+        return done or self._write(rows, "append", label)
 
-    def _write(self, rows: DataFrame, kind: str, label: str, earlier: list[Write]) -> Write:
-        write = Write(earlier[-1].number + 1 if earlier else 1, kind, label)
+    def _write(self, rows: DataFrame, kind: str, label: str) -> Write:
+        number = 1 + max((write.number for write in self._folders().values()), default=0)
+        write = Write(number, kind, label)
         if not _WRITE_FOLDER.fullmatch(write.folder):
             raise ValueError(f"a label takes letters, digits and underscores only: {label!r}")
         declared = [f"cast({name} AS {to}) AS {name}" for name, to in self.spec.columns.items()]
-        hidden = f"_unfinished-{uuid.uuid4().hex}"
-        rows.selectExpr(*declared).write.parquet(f"{self.location}/{hidden}")
-        self._folder.rename(hidden, write.folder)
+        rows.selectExpr(*declared).write.parquet(f"{self.location}/_{write.folder}")
+        self._folder.rename(f"_{write.folder}", write.folder)
         return write
 
-    def _history(self) -> list[Write]:
+    def _folders(self) -> dict[str, Write]:
+        """Each write that was begun, by the name of its folder."""
         matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
-        return sorted(Write(int(match[1]), match[2], match[3]) for match in matches)
+        return {match[0]: Write(int(match[1]), match[2], match[3]) for match in matches}
 
     def _required_writes(self) -> list[Write]:
         writes = self.writes()

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,22 @@ def test_a_failed_write_leaves_the_old_table(spark, lake, stop_before):
     assert ids(table.read()) == [0, 1, 2]
 
 
+def test_a_rename_that_stopped_halfway_counts_for_nothing(spark, lake, stop_before):
+    table = lake[NUMBERS]
+    table.replace(spark.range(1))
+    stop_before(NUMBERS)
+    with pytest.raises(OSError, match="simulated stop"):
+        table.append(spark.range(1, 3, numPartitions=2), "more")
+    # An object store would have copied some of the files by then.
+    hidden, visible = (Path(table.location, f"{mark}00000002-append-more") for mark in ("_", ""))
+    visible.mkdir()
+    shutil.copy(next(hidden.glob("part-*")), visible)
+    assert ids(table.read()) == [0]
+    table.append(spark.range(1, 3), "more")
+    assert ids(table.read()) == [0, 1, 2]
+    assert table.superseded_folders() == [str(visible), str(hidden)]
+
+
 def test_a_label_cannot_leave_the_table_folder(spark, lake):
     with pytest.raises(ValueError, match="label"):
         lake[NUMBERS].append(spark.range(1), "../elsewhere")
