@@ -19,7 +19,7 @@ from farehouse.functions.literals import double_literal
 from farehouse.operators.grouping import aggregate, stacked
 from farehouse.operators.joins import join_on_equal, look_up
 from farehouse.operators.regression import Regression
-from farehouse.sources.scratch import materialize, small_frame
+from farehouse.operators.scratch import materialize, small_frame
 
 # Up to this many unknowns (a 32 MB matrix), the equations are solved directly.
 DENSE_UNKNOWNS = 2_000

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.literals import identifier
-from farehouse.sources.scratch import materialize
+from farehouse.operators.scratch import materialize
 
 # The most rows of a few numbers each that are sent to every executor.
 BROADCAST_ROWS = 1_000_000

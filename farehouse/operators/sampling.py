@@ -15,7 +15,7 @@ from farehouse.functions.hashing import row_hash
 from farehouse.functions.literals import double_literal, identifier
 from farehouse.operators.grouping import aggregate
 from farehouse.operators.joins import broadcast_if_small
-from farehouse.sources.scratch import materialize
+from farehouse.operators.scratch import materialize
 
 _TICKET = ("_ticket", "_tiebreak")
 _TICKET_BITS = 63

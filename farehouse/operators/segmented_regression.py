@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.joins import join_on_equal
 from farehouse.operators.normal_equations import solve
 from farehouse.operators.regression import Regression
-from farehouse.sources.scratch import small_frame
+from farehouse.operators.scratch import small_frame
 
 _SEGMENT = ["_category", "_band"]
 

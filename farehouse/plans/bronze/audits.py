@@ -8,9 +8,9 @@ from farehouse.functions.wall_clock import date_of
 from farehouse.operators.grouping import aggregate
 from farehouse.operators.joins import join_on_equal
 from farehouse.operators.profiling import numeric_profile
+from farehouse.operators.scratch import small_frame
 from farehouse.plans.bronze.convert import bad_values, parse_records
 from farehouse.schemas import PICKUP, TRIP_COLUMNS, TRIP_FIELDS
-from farehouse.sources.scratch import small_frame
 
 
 def file_report(converted: DataFrame) -> DataFrame:

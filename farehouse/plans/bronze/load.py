@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from farehouse.operators.grouping import aggregate
+from farehouse.operators.scratch import small_frame
 from farehouse.plans.bronze.convert import (
     accepted_rows,
     convert_records,
@@ -20,7 +21,6 @@ from farehouse.plans.bronze.convert import (
 )
 from farehouse.schemas import LINEAGE_COLUMNS
 from farehouse.sources.lakehouse import Lakehouse, Table, TableSpec
-from farehouse.sources.scratch import small_frame
 from farehouse.sources.stage import Stage, matching
 from farehouse.tables import BRONZE_TRIPS, LOAD_LOG, LOAD_REJECTS, TRACED_BRONZE_TRIPS
 

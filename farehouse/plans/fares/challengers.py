@@ -7,10 +7,10 @@ from farehouse.operators.effects_regression import fit_effects
 from farehouse.operators.joins import join_on_equal, look_up
 from farehouse.operators.regression import Regression, solve_groups
 from farehouse.operators.robust_regression import least_absolute_fit, trimmed_fits
+from farehouse.operators.scratch import cached, materialize, small_frame
 from farehouse.operators.segmented_regression import Segmentation, fit_segmented
 from farehouse.plans.fares.model import FARE, MODEL_COLUMNS, UNPACKED_PARAMETERS
 from farehouse.schemas import PICKUP
-from farehouse.sources.scratch import cached, materialize, small_frame
 from farehouse.tables import PARAMETER_COLUMNS
 
 # Whole days are held out, so that a model is never tested on the traffic it was trained on.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from farehouse.functions.literals import text_literal
 from farehouse.operators.grouping import stacked, top_per_group, union_all
+from farehouse.operators.scratch import small_frame
 from farehouse.plans.fares.model import (
     FARE,
     SavedModel,
@@ -16,7 +17,6 @@ from farehouse.plans.fares.model import (
 )
 from farehouse.schemas import DROPOFF, PICKUP
 from farehouse.sources.lakehouse import Lakehouse
-from farehouse.sources.scratch import small_frame
 from farehouse.tables import SCORED_TRIPS
 
 RESIDUAL = "(fare_amount - prediction)"

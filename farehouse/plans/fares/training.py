@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from farehouse.operators.sampling import exact_sample, exact_split
+from farehouse.operators.scratch import small_frame
 from farehouse.plans.fares.model import (
     FARE,
     FEATURE_NAMES,
@@ -16,7 +17,6 @@ from farehouse.plans.fares.model import (
     with_rounded_fares,
 )
 from farehouse.sources.lakehouse import Lakehouse
-from farehouse.sources.scratch import small_frame
 from farehouse.tables import MODEL_METRICS, PARAMETER_COLUMNS, SILVER_TRIPS, TAXI_PREDICTIONS
 
 log = logging.getLogger(__name__)

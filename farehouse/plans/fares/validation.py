@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from farehouse.functions.wall_clock import date_of, month_start
 from farehouse.operators.normal_equations import solve, squared_error
 from farehouse.operators.profiling import pairwise_correlations
+from farehouse.operators.scratch import small_frame
 from farehouse.plans.fares.model import FARE, MODEL_COLUMNS
 from farehouse.schemas import PICKUP
-from farehouse.sources.scratch import small_frame
 
 # Squared errors this close to the least count as a tie, which the earlier feature wins.
 _TIE = 1e-9

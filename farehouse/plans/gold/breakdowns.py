@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from farehouse.functions.numbers import to_cents
 from farehouse.functions.wall_clock import month_start
 from farehouse.operators.grouping import aggregate, top_per_group, with_total
+from farehouse.operators.scratch import cached
 from farehouse.plans.gold.metrics import shared_totals
 from farehouse.plans.gold.totals import SUMMED_TOTALS, add_up, select_metrics, trip_totals
 from farehouse.schemas import PICKUP
 from farehouse.sources.lakehouse import Lakehouse
-from farehouse.sources.scratch import cached
 from farehouse.tables import ZONE_METRICS
 
 ROUTE = ("pu_location_id", "do_location_id")

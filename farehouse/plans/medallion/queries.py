@@ -29,6 +29,19 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return HOURLY.read(restarted)
 
 
+def medallion_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers from the files that the history knows, then carry the others through.
+
+    Returns the three gold tables, which equal those of a single run over all files.
+    """
+    staged = read_export(spark, data_dir, "staged_trips")
+    known = staged.join(read_export(spark, data_dir, "load_history"), "file_path", "left_semi")
+    lake = Lakehouse.scratch(spark)
+    run.update(lake, TableStage(known), train=False)
+    run.update(lake, TableStage(staged), train=False)
+    return all_metrics(lake)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the stage to gold, then account for every row and dollar on the way."""
     staged = read_export(spark, data_dir, "staged_trips")

@@ -8,12 +8,12 @@ from farehouse.functions.numbers import finite_sum
 from farehouse.functions.text import matches_whole
 from farehouse.operators.grouping import aggregate, union_all
 from farehouse.operators.rules import passes_all
+from farehouse.operators.scratch import small_frame
 from farehouse.plans.bronze.convert import convert_rows
 from farehouse.plans.bronze.load import YEAR_PATTERN
 from farehouse.plans.gold.metrics import METRIC_TABLES, all_metrics
 from farehouse.plans.silver.clean import CLEANING_RULES, with_time_features
 from farehouse.sources.lakehouse import Lakehouse
-from farehouse.sources.scratch import small_frame
 from farehouse.tables import BRONZE_TRIPS, SILVER_TRIPS
 
 _GOLD_LAYERS = tuple(f"gold_{table.title}" for table in METRIC_TABLES)

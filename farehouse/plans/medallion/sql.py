@@ -7,7 +7,7 @@ from farehouse.plans.silver.sql import CLEAN
 # Every layer, from the staged rows on.
 WITH_ALL_LAYERS = f"{WITH_LOADED}, {CLEAN}, {METRICS}"
 
-ALL_METRICS = f"""{WITH_METRICS}
+_SHOWN_METRICS = """
 SELECT * REPLACE (
     if(metric_table = 'payment', NULL, avg_distance) AS avg_distance,
     if(metric_table = 'daily', NULL, avg_tip) AS avg_tip,
@@ -17,6 +17,10 @@ SELECT * REPLACE (
 FROM metrics
 """
 
+ALL_METRICS = WITH_METRICS + _SHOWN_METRICS
+
+ALL_STAGED_METRICS = WITH_ALL_LAYERS + _SHOWN_METRICS
+
 STAGED_HOURLY_METRICS = f"""{WITH_ALL_LAYERS}
 SELECT group_key AS pickup_hour, total_trips, avg_fare, avg_distance, avg_tip,
     avg_duration_minutes, total_revenue

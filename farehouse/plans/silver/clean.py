@@ -23,6 +23,7 @@ CLEANING_RULES = (
 
 
 def with_time_features(bronze: DataFrame) -> DataFrame:
+    """Add the pickup's hour and weekday, and the minute boundaries that the trip crossed."""
     return bronze.selectExpr(
         "*",
         f"{hour_of_day(PICKUP)} AS pickup_hour",

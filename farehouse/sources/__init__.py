@@ -1 +1 @@
-"""Where data is read from and written to: the stage, the lakehouse's tables and scratch space."""
+"""Where data is read from and written to: the stage, exports and the lakehouse's tables."""

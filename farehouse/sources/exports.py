@@ -43,6 +43,7 @@ EXPORTS = {
 
 
 def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The export, read with its declared columns."""
     return spark.read.schema(ddl(EXPORTS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.literals import ddl
+from farehouse.operators.scratch import scratch_folder, small_frame
 from farehouse.sources.folders import Folder
-from farehouse.sources.scratch import scratch_folder, small_frame
 
 LAYERS = ("bronze", "silver", "gold")
 

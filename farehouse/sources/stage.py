@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from farehouse.functions.literals import ddl, identifier
 from farehouse.functions.text import matches_whole
 from farehouse.operators.grouping import aggregate, union_all
+from farehouse.operators.scratch import materialize, small_frame
 from farehouse.sources.folders import Folder
 from farehouse.sources.footers import with_footers
-from farehouse.sources.scratch import materialize, small_frame
 
 log = logging.getLogger(__name__)
 

@@ -19,11 +19,13 @@ class Streams:
     """Starts streams into a lakehouse. A stream resumes where the last of its name stopped.
 
     With an interval in ``every``, such as '1 minute', streams run until stopped. Without one, they
-    work off what has arrived and then end.
+    work off what has arrived and then end. ``state_partitions`` defaults to one per core, at least
+    eight, and is fixed at a stream's first start.
     """
 
     lake: Lakehouse
     every: str | None = None
+    state_partitions: int | None = None
 
     def follow(self, spec: TableSpec) -> DataFrame:
         """A table's rows, and then each later append, as a stream.
@@ -55,7 +57,15 @@ class Streams:
 
         Spark merges each batch into its checkpointed state once, so a replay stores the same rows.
         """
-        return self._start(name, groups, "complete", lambda batch, _: store(batch))
+        # Each state partition writes a file per batch, so the session's setting for large shuffles
+        # is far too many for a few thousand groups. A stream copies the settings as it starts.
+        spark, setting = groups.sparkSession, "spark.sql.shuffle.partitions"
+        usual, cores = spark.conf.get(setting), spark.sparkContext.defaultParallelism
+        spark.conf.set(setting, self.state_partitions or max(cores, 8))
+        try:
+            return self._start(name, groups, "complete", lambda batch, _: store(batch))
+        finally:
+            spark.conf.set(setting, usual)
 
     def _start(
         self, name: str, frame: DataFrame, mode: str, handle: Callable[[DataFrame, int], object]

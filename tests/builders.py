@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.operators.scratch import small_frame
 from farehouse.schemas import DROPOFF, PICKUP, SOURCE_LAYOUT, TRIP_FIELDS
-from farehouse.sources.scratch import small_frame
 from farehouse.tables import BRONZE_TRIPS
 
 ARROW_TYPES = {

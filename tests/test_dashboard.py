@@ -1,11 +1,11 @@
 from collections import Counter
 from math import nan
 
+from farehouse.operators.scratch import small_frame
 from farehouse.plans.dashboard import datasets, queries
 from farehouse.plans.fares.sql import SCORED_TRIPS
 from farehouse.plans.gold.metrics import HOURLY, rebuild_gold
 from farehouse.plans.silver.clean import clean_trips
-from farehouse.sources.scratch import small_frame
 from farehouse.tables import MODEL_METRICS, TAXI_PREDICTIONS
 from tests.builders import frame, trip
 from tests.compare import assert_same_rows, rows_of, run_sql

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from farehouse.operators.scratch import small_frame
 from farehouse.plans.fares import challengers, queries, scoring, training, validation
 from farehouse.plans.fares.model import FEATURE_NAMES
 from farehouse.plans.silver.clean import clean_trips
@@ -15,7 +16,6 @@ from farehouse.plans.silver.queries import read_clean_trips
 from farehouse.plans.silver.sql import CLEAN_TRIPS
 from farehouse.schemas import PICKUP
 from farehouse.sources.exports import EXPORTS
-from farehouse.sources.scratch import small_frame
 from farehouse.tables import MODEL_METRICS, TAXI_PREDICTIONS
 from tests.brute_force import FEATURES, clean_table, errors, fit, ridge_errors, scores
 from tests.builders import frame, trip

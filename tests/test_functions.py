@@ -11,7 +11,7 @@ from farehouse.functions.hashing import row_hash
 from farehouse.functions.literals import double_literal, text_literal
 from farehouse.functions.numbers import to_cents, to_even_cents
 from farehouse.functions.text import code_label, display_number, matches_whole
-from farehouse.sources.scratch import small_frame
+from farehouse.operators.scratch import small_frame
 from tests.builders import at
 from tests.compare import assert_same_rows, rows_of
 

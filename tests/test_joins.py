@@ -1,7 +1,7 @@
 import pytest
 
 from farehouse.operators.joins import look_up
-from farehouse.sources.scratch import small_frame
+from farehouse.operators.scratch import small_frame
 from tests.compare import assert_same_rows
 
 

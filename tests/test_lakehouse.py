@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from farehouse.operators.scratch import scratch_folder, small_frame
 from farehouse.sources.catalog import publish_views
 from farehouse.sources.lakehouse import LAYERS, MissingTableError, TableSpec
-from farehouse.sources.scratch import scratch_folder, small_frame
 from farehouse.streaming.sinks import ReplacedTableError, Streams, await_all
 from tests.compare import assert_same_rows
 

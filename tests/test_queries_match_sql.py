@@ -60,6 +60,7 @@ UNORDERED = {
     dashboard.dashboard_hourly_kpis: dashboard_sql.HEADLINE_FIGURES,
     dashboard.dashboard_fare_density: dashboard_sql.FARE_DENSITY,
     medallion.silver_gold_refresh: medallion_sql.ALL_METRICS,
+    medallion.medallion_incremental_update: medallion_sql.ALL_STAGED_METRICS,
     medallion.layer_reconciliation: medallion_sql.LEDGER,
     streaming.stream_silver_clean: silver_sql.CLEAN_TRIPS,
     streaming.stream_stage_to_gold: streaming_sql.STAGED_METRICS,

@@ -10,8 +10,8 @@ from farehouse.operators.effects_regression import fit_effects
 from farehouse.operators.normal_equations import solve, squared_error
 from farehouse.operators.regression import Regression
 from farehouse.operators.robust_regression import least_absolute_fit, trimmed_fits
+from farehouse.operators.scratch import small_frame
 from farehouse.operators.segmented_regression import Segmentation, fit_segmented
-from farehouse.sources.scratch import small_frame
 from tests.brute_force import least_squares, ridge_errors
 from tests.compare import assert_same_rows
 

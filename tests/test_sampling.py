@@ -6,7 +6,7 @@ import pytest
 
 from farehouse.operators import sampling
 from farehouse.operators.sampling import exact_sample, exact_split
-from farehouse.sources.scratch import small_frame
+from farehouse.operators.scratch import small_frame
 from tests.compare import assert_same_rows, rows_of
 
 ROWS = 30_000
