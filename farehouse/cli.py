@@ -39,8 +39,34 @@ _BRONZE_STREAMS = {
 }
 _MODEL_STREAMS = {"scoring": fares.start_scoring, "error-monitor": fares.start_error_monitor}
 
+_OPTIONS = {
+    "target": {"required": True, "help": "root folder of the three layers"},
+    "stage": {"required": True, "help": "root folder of the staged Parquet files"},
+    "inspect": {
+        "choices": ["none", "footers", "data"],
+        "default": "footers",
+        "help": "how far files are checked for layout and damage first (default: %(default)s)",
+    },
+    "pattern": {
+        "default": load.YEAR_PATTERN,
+        "help": "regular expression for whole paths below the stage (default: %(default)s)",
+    },
+    "quarantine": {"action": "store_true", "help": "keep the rows that the load skips"},
+    "only-new": {"action": "store_true", "help": "append the files that are due"},
+    "no-training": {"action": "store_true", "help": "leave the fare model as it is"},
+    "sample-size": {"type": int, "default": training.SAMPLE_SIZE, "help": "0 takes all trips"},
+    "seed": {"type": int, "default": training.SEED, "help": "decides the sample and the split"},
+    "models": {"help": "Parquet table of saved models (default: the last trained model)"},
+    "prefix": {"default": "", "help": "put this before the database names"},
+    "every": {"help": "keep running at this interval, such as '1 minute'"},
+    "files-per-batch": {"type": int, "help": "work off a backlog in steps of this many files"},
+    "rows": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},
+    "output": {"help": "write the whole result to this new Parquet folder instead"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and show or store its result. Returns the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farehouse").setLevel(logging.INFO)
@@ -59,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def list_stage(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the staged files that match the pattern."""
-    return matching(_stage(spark, args).files(), args.pattern).orderBy("file_path")
+    return matching(FolderStage(spark, args.stage).files(), args.pattern).orderBy("file_path")
 
 
 def audit_stage(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -101,12 +127,14 @@ def score(spark: SparkSession, args: Arguments) -> None:
 
 def run_all(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace every table, from the stage to the fare model."""
-    return run.run_all(_lake(spark, args), _stage(spark, args), args.pattern)
+    lake, stage = _lake(spark, args), _stage(spark, args)
+    return run.run_all(lake, stage, args.pattern, quarantine=args.quarantine)
 
 
 def update(spark: SparkSession, args: Arguments) -> None:
     """Carry new files through all layers, or resume a run that stopped."""
-    run.update(_lake(spark, args), _stage(spark, args), args.pattern, train=not args.no_training)
+    lake, stage = _lake(spark, args), _stage(spark, args)
+    run.update(lake, stage, args.pattern, quarantine=args.quarantine, train=not args.no_training)
 
 
 def reconcile_layers(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -183,64 +211,36 @@ def _inputs(lake: Lakehouse, args: Arguments) -> ReportInputs:
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, stage, inspect, pattern, quarantine, models, every, shown = (
-        argparse.ArgumentParser(add_help=False) for _ in range(8)
-    )
-    target.add_argument("--target", required=True, help="root folder of the three layers")
-    stage.add_argument("--stage", required=True, help="root folder of the staged Parquet files")
-    inspect.add_argument(
-        "--inspect",
-        choices=["none", "footers", "data"],
-        default="footers",
-        help="how far files are checked for layout and damage first (default: %(default)s)",
-    )
-    pattern.add_argument(
-        "--pattern",
-        default=load.YEAR_PATTERN,
-        help="regular expression for whole paths below the stage (default: %(default)s)",
-    )
-    quarantine.add_argument("--quarantine", action="store_true", help="keep the skipped rows")
-    models.add_argument("--models", help="table of saved models (default: the last trained)")
-    every.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    shown.add_argument("--rows", type=int, default=50, help="rows to print (default: %(default)s)")
-    shown.add_argument("--output", help="write the whole result to this new Parquet folder instead")
-
     parser = argparse.ArgumentParser(prog="farehouse", description="Cab-trip analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *options: argparse.ArgumentParser):
-        text = command.__doc__
-        added = commands.add_parser(name, parents=options, help=text, description=text)
+    def add(name: str, command: Command, *options: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
+        for option in options:
+            added.add_argument(f"--{option}", **_OPTIONS[option])
         return added
 
-    add("run", run_all, target, stage, inspect, pattern, shown)
-    updating = add("update", update, target, stage, inspect, pattern)
-    updating.add_argument("--no-training", action="store_true", help="leave the model as it is")
-    add("list", list_stage, stage, pattern, shown).set_defaults(inspect="none")
-    auditing = add("audit", audit_stage, stage, inspect, pattern, shown)
-    auditing.add_argument("name", choices=STAGE_REPORTS)
-    loading = add("load", load_bronze, target, stage, inspect, pattern, quarantine)
-    loading.add_argument("--only-new", action="store_true", help="append the files that are due")
-    records = add("load-records", load_records, target, pattern, quarantine)
+    staged, shown = ("stage", "inspect", "pattern"), ("rows", "output")
+    add("run", run_all, "target", *staged, "quarantine", *shown)
+    add("update", update, "target", *staged, "quarantine", "no-training")
+    add("list", list_stage, "stage", "pattern", *shown)
+    add("audit", audit_stage, *staged, *shown).add_argument("name", choices=STAGE_REPORTS)
+    add("load", load_bronze, "target", *staged, "quarantine", "only-new")
+    records = add("load-records", load_records, "target", "pattern", "quarantine")
     records.add_argument("records", help="Parquet table of file_path, file_row and record_json")
-    add("refresh", refresh, target)
-    fitting = add("train", train, target, shown)
-    fitting.add_argument(
-        "--sample-size", type=int, default=training.SAMPLE_SIZE, help="0 takes all trips"
+    add("refresh", refresh, "target")
+    add("train", train, "target", "sample-size", "seed", *shown)
+    add("score", score, "target", "models")
+    add("reconcile", reconcile_layers, "target", *staged, *shown)
+    add("dashboard", export_dashboard, "target")
+    add("report", report, "target", "models", *shown).add_argument("name", choices=REPORTS)
+    add("sql", run_sql, "target", "prefix", *shown).add_argument("query")
+    add("superseded", list_superseded, "target")
+    from_stage = add(
+        "stream-stage", stream_stage, "target", "stage", "pattern", "every", "files-per-batch"
     )
-    fitting.add_argument("--seed", type=int, default=training.SEED)
-    add("score", score, target, models)
-    add("reconcile", reconcile_layers, target, stage, inspect, pattern, shown)
-    add("dashboard", export_dashboard, target)
-    add("report", report, target, models, shown).add_argument("name", choices=REPORTS)
-    querying = add("sql", run_sql, target, shown)
-    querying.add_argument("query")
-    querying.add_argument("--prefix", default="", help="put this before the database names")
-    add("superseded", list_superseded, target)
-    following = add("stream-stage", stream_stage, target, stage, pattern, every)
-    following.add_argument("names", nargs="+", choices=_STAGE_STREAMS)
-    following.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
-    following = add("stream-bronze", stream_bronze, target, models, every)
-    following.add_argument("names", nargs="+", choices=_BRONZE_STREAMS | _MODEL_STREAMS)
+    from_stage.add_argument("names", nargs="+", choices=_STAGE_STREAMS)
+    from_bronze = add("stream-bronze", stream_bronze, "target", "models", "every")
+    from_bronze.add_argument("names", nargs="+", choices=_BRONZE_STREAMS | _MODEL_STREAMS)
     return parser

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -67,12 +66,12 @@ def fit_effects(
     ``dense_unknowns`` unknowns, the equations stay on the executors and are solved iteratively.
     """
     entries = materialize(_equations(rows, regression, categories, penalty), "equations")
-    diagonal = entries.where("equation = unknown")
-    names = diagonal.selectExpr("unknown.*", "string(unknown) AS text").take(dense_unknowns + 1)
-    if not names:
+    diagonal = entries.where("equation = unknown").select("unknown.*")
+    unknowns = diagonal.take(dense_unknowns + 1)
+    if not unknowns:
         return None
-    is_small = len(names) <= dense_unknowns
-    solution = _solve_directly(entries, names) if is_small else _solve_iteratively(entries)
+    is_small = len(unknowns) <= dense_unknowns
+    solution = _solve_directly(entries, unknowns) if is_small else _solve_iteratively(entries)
     numeric = sorted(solution.where(f"factor = {_NUMERIC}").select("level", "value").collect())
     parameters = np.array([value for _, value in numeric])
     return EffectsModel(regression, categories, parameters, solution, is_small)
@@ -134,19 +133,25 @@ def _co_occurrences(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     return counts.selectExpr(stacked([_cell(first, second, "n"), _cell(second, first, "n")]))
 
 
-def _solve_directly(entries: DataFrame, names: list[Row]) -> DataFrame:
-    """``names`` holds each unknown's ``factor``, ``level`` and ``text``, its name as a string."""
-    cells = entries.selectExpr("string(equation)", "string(unknown)", "value").toArrow().to_pandas()
-    places = pd.Index([name.text for name in names])
-    system = np.zeros((len(names), len(names) + 1))
-    # The right side is no unknown, so its place is -1: the last column.
-    system[places.get_indexer(cells.equation), places.get_indexer(cells.unknown)] = cells.value
+def _solve_directly(entries: DataFrame, unknowns: list[Row]) -> DataFrame:
+    """Fetch the equations, one row each, and solve them as a dense system."""
+    spark = entries.sparkSession
+    columns = {"name": "struct<factor: int, level: bigint>", "place": "int"}
+    places = small_frame(spark, ((name.asDict(), n) for n, name in enumerate(unknowns)), columns)
+    cells = entries.join(F.broadcast(places.toDF("equation", "line")), "equation").join(
+        F.broadcast(places.toDF("unknown", "place")), "unknown", "left"
+    )
+    # The right side is no unknown, and takes the last column.
+    gathered = ["collect_list(coalesce(place, -1))", "collect_list(value)"]
+    system = np.zeros((len(unknowns), len(unknowns) + 1))
+    for line, filled, values in aggregate(cells, ["line"], *gathered).collect():
+        system[line, filled] = values
     matrix, right = system[:, :-1], system[:, -1]
     scale = np.sqrt(np.where(np.diag(matrix) > 0, np.diag(matrix), 1))
     scaled, *_ = np.linalg.lstsq(matrix / np.outer(scale, scale), right / scale, rcond=1e-13)
     return small_frame(
-        entries.sparkSession,
-        ((name.factor, name.level, value) for name, value in zip(names, scaled / scale)),
+        spark,
+        ((*name, value) for name, value in zip(unknowns, scaled / scale)),
         {"factor": "int", "level": "bigint", "value": "double"},
     )
 

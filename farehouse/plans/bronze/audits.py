@@ -88,7 +88,7 @@ def duplicate_files(converted: DataFrame) -> DataFrame:
     two sums of 64-bit row hashes, so only one row per file and task is shuffled.
     """
     digest = ["row_count", "first_sum", "second_sum"]
-    hashes = (f"cast({row_hash(TRIP_COLUMNS, seed)} AS decimal(20, 0))" for seed in (1, 2))
+    hashes = (f"cast({row_hash(TRIP_COLUMNS, seed)} AS decimal(28, 0))" for seed in (1, 2))
     sums = (f"sum({value}) AS {name}" for value, name in zip(hashes, digest[1:]))
     files = aggregate(
         converted.where("NOT is_rejected"), ["file_path"], "count(*) AS row_count", *sums

@@ -37,16 +37,25 @@ _REPORTED_TABLES = {"bronze": BRONZE_TRIPS, "silver": SILVER_TRIPS} | {
 }
 
 
-def run_all(lake: Lakehouse, stage: Stage, pattern: str = YEAR_PATTERN) -> DataFrame:
+def run_all(
+    lake: Lakehouse, stage: Stage, pattern: str = YEAR_PATTERN, *, quarantine: bool = False
+) -> DataFrame:
     """Replace every table from the staged files on; returns the tables' row counts."""
-    load_stage(lake, stage, pattern)
+    load_stage(lake, stage, pattern, quarantine=quarantine)
     catch_up(lake)
     return row_counts(lake)
 
 
-def update(lake: Lakehouse, stage: Stage, pattern: str = YEAR_PATTERN, train: bool = True) -> None:
+def update(
+    lake: Lakehouse,
+    stage: Stage,
+    pattern: str = YEAR_PATTERN,
+    *,
+    quarantine: bool = False,
+    train: bool = True,
+) -> None:
     """Load the files that are due and carry them through; also resumes a run that stopped."""
-    load_new_files(lake, stage, pattern)
+    load_new_files(lake, stage, pattern, quarantine=quarantine)
     catch_up(lake, train)
 
 
