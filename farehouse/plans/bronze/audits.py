@@ -103,10 +103,11 @@ def field_census(records: DataFrame) -> DataFrame:
 
     Records that are no JSON object are counted under a null name as 'unreadable'.
     """
+    entries = "explode_outer(cast(fields AS map<string, variant>)) AS (field_name, value)"
     fields = (
-        parse_records(records, "map<string, variant>")
-        .where("fields IS NULL OR size(fields) > 0")
-        .selectExpr("file_path", "explode_outer(fields) AS (field_name, value)")
+        parse_records(records)
+        .selectExpr("file_path", "fields IS NULL AS is_unreadable", entries)
+        .where("is_unreadable OR field_name IS NOT NULL")
     )
     # Nested types and precisions are cut off, so that a field has only a few kinds.
     kind = "substring_index(substring_index(schema_of_variant(value), '<', 1), '(', 1) AS kind"

@@ -9,12 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from farehouse.functions.literals import ddl
-from farehouse.operators.conversion import convert, error_entry
+from farehouse.operators.conversion import Field, convert, error_entry
 from farehouse.operators.grouping import computed_once, union_all
 from farehouse.schemas import LINEAGE_COLUMNS, TRIP_FIELDS
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
 
 def convert_rows(layouts: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """Convert staged rows; each frame may have its own columns and column types."""
@@ -48,15 +46,16 @@ def accepted_rows(converted: DataFrame) -> DataFrame:
     return converted.where("NOT is_rejected").selectExpr("* EXCEPT (is_rejected, errors)", stamp)
 
 
-def parse_records(records: DataFrame, object_type: str) -> DataFrame:
-    """Add ``fields``: the record as this map or struct type; null unless it is one JSON object.
+def parse_records(records: DataFrame) -> DataFrame:
+    """Add ``fields``: the record as a variant; null unless it is one well-formed JSON object.
 
-    Spark's parser stops at the end of the first value. So the text is parsed as the first of two
-    elements of an array, which junk after the object breaks or lengthens.
+    ``from_json`` would patch up some malformed text, and even ``try_parse_json`` stops at the end
+    of the first value. So the text is parsed as the first of two elements of an array, which junk
+    after the object breaks or lengthens.
     """
-    wrapped = "concat('[', record_json, ',null]')"
-    parsed = f"from_json({wrapped}, 'array<{object_type}>', {_STRICT_JSON})"
-    fields = computed_once("if(size(parsed) = 2 AND parsed[1] IS NULL, parsed[0], NULL)")
+    parsed = "try_cast(try_parse_json(concat('[', record_json, ',null]')) AS array<variant>)"
+    is_object = "size(parsed) = 2 AND try_cast(parsed[0] AS struct<>) IS NOT NULL"
+    fields = computed_once(f"if({is_object}, parsed[0], NULL)")
     return (
         records.selectExpr("*", f"{parsed} AS parsed")
         .selectExpr("*", f"{fields} AS fields")
@@ -68,24 +67,39 @@ def convert_records(records: DataFrame) -> DataFrame:
     """Convert JSON records by looking up each field under its exact name; ``record`` is the text.
 
     Numbers may come as JSON numbers or as text. Read as text, a boolean, array or object is no
-    numeral and no time, so only text fields need to keep their JSON type for a check.
+    numeral and no time, so only text fields need a check of their JSON type.
     """
-    text_fields = [field.source for field in TRIP_FIELDS if field.sql_type == "string"]
-    read_as = {field.source: "string" for field in TRIP_FIELDS}
-    read_as |= dict.fromkeys(text_fields, "variant")
     faults = {"fields IS NULL": error_entry("NULL", "record_json", "'not_an_object'")}
-    for name in text_fields:
-        is_other = f"schema_of_variant(fields.{name}) NOT IN ('STRING', 'VOID')"
-        faults[is_other] = error_entry(f"'{name}'", f"fields.{name}", "'not_text'")
+    for name in (field.source for field in TRIP_FIELDS if field.sql_type == "string"):
+        is_other = f"{_json_type(name)} NOT IN ('STRING', 'VOID')"
+        faults[is_other] = error_entry(f"'{name}'", f"texts.{name}", "'not_text'")
     cases = " ".join(f"WHEN {test} THEN {entry}" for test, entry in faults.items())
-    texts = parse_records(records, f"struct<{ddl(read_as)}>").selectExpr(
-        *LINEAGE_COLUMNS,
-        "cast(record_json AS variant) AS record",
-        f"CASE {cases} END AS fault",
-        *(f"string(fields.{name}) AS {name}" for name in read_as),
+    all_text = ddl({field.source: "string" for field in TRIP_FIELDS})
+    texts = (
+        parse_records(records)
+        .selectExpr("*", f"cast(fields AS struct<{all_text}>) AS texts")
+        .selectExpr(
+            *LINEAGE_COLUMNS,
+            "cast(record_json AS variant) AS record",
+            f"CASE {cases} END AS fault",
+            *(f"{_field_text(field)} AS {field.source}" for field in TRIP_FIELDS),
+        )
     )
     return convert_rows([texts], ["record", "fault"]).selectExpr(
         "* EXCEPT (fault, is_rejected, errors)",
         "fault IS NOT NULL OR is_rejected AS is_rejected",
         "if(fault IS NULL, errors, array_append(errors, fault)) AS errors",
     )
+
+
+def _json_type(name: str) -> str:
+    return f"schema_of_variant(variant_get(fields, '$.{name}'))"
+
+
+def _field_text(field: Field) -> str:
+    """A field's text. A JSON number too large for a double is spelt as a numeral again."""
+    text = f"texts.{field.source}"
+    if field.sql_type != "double":
+        return text
+    overflowed = f"endswith({text}, 'Infinity') AND {_json_type(field.source)} = 'DOUBLE'"
+    return f"if({overflowed}, replace({text}, 'Infinity', '1e999'), {text})"

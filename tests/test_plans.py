@@ -78,4 +78,4 @@ def test_each_task_sends_only_its_own_largest_residuals(static, awkward_dir, pla
 
 
 def test_each_record_is_parsed_once(static, awkward_dir, plan_of):
-    assert plan_of(bronze.bronze_record_faults(static, awkward_dir)).count("from_json(") == 1
+    assert plan_of(bronze.bronze_record_faults(static, awkward_dir)).count("parseJson(") == 1
