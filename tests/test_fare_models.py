@@ -136,6 +136,23 @@ def test_a_single_day_cannot_be_both_trained_and_tested_on(spark):
     assert challengers.predict_piecewise(test_day).isEmpty()
 
 
+def test_every_model_copes_with_trips_that_differ_in_nothing(spark):
+    sundays = [trip(f"2019-01-{n} 10:00", trip_distance=1 / 3, fare_amount=9.7) for n in (13, 20)]
+    trips = clean_trips(frame(spark, sundays * 500))
+    flat = (1_000, 9.7, 0, 0, 0, 0, 0)
+    assert_same_rows(challengers.fit_all(trips), [(*flat, 0, None)])
+    assert_same_rows(challengers.fit_per_zone(trips), [(10, *flat, 0, None)])
+    assert_same_rows(challengers.fit_least_absolute(trips), [(*flat, 0, 1)])
+    assert_same_rows(challengers.refit_without_outliers(trips), [(0, *flat, 0)])
+    assert_same_rows(challengers.predict_piecewise(trips).select("predicted_fare"), [(9.7,)] * 500)
+    assert_same_rows(challengers.score_categorical(trips).drop("split_name"), [(500, 0, None)] * 2)
+    assert_same_rows(validation.cross_validation(trips).drop("fold"), [(500, 500, 0, None)] * 2)
+    steps = [(step, name, 0, None) for step, name in enumerate(FEATURES, start=1)]
+    assert_same_rows(validation.forward_selection(trips), steps)
+    moves = validation.feature_correlations(trips).select("covariance", "correlation")
+    assert_same_rows(moves, [(0, None)] * 15)
+
+
 def test_the_piecewise_model_beats_the_linear_one_on_held_out_days(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     trips = clean_table(data_dir)

@@ -1,6 +1,8 @@
 import random
+import re
 from datetime import timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 from math import inf, nan
 
 import pytest
@@ -82,6 +84,16 @@ def test_text_to_bigint_rounds_like_exact_decimals(spark):
     check_cast(spark, "string", "bigint", cases)
 
 
+def test_every_short_text_is_a_numeral_exactly_if_the_pattern_says_so(spark):
+    texts = ["".join(chars) for size in range(5) for chars in product(" +-.e05d\t", repeat=size)]
+    numeral = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *")
+    values = {text: Decimal(text) for text in texts if numeral.fullmatch(text)}
+    doubles = {text: float(value) for text, value in values.items()}
+    wholes = {t: int(v.to_integral_value(ROUND_HALF_UP)) for t, v in values.items() if v < 2**63}
+    check_cast(spark, "string", "double", dict.fromkeys(texts) | doubles)
+    check_cast(spark, "string", "bigint", dict.fromkeys(texts) | wholes)
+
+
 def test_other_casts(spark):
     check_cast(spark, "string", "double", {" .3": 0.3, "3e-1": 0.3, "NaN": None, "1f": None})
     check_cast(spark, "double", "bigint", {2.5: 3, -2.5: -3, nan: None, inf: None, 1e19: None})
