@@ -24,7 +24,7 @@ from farehouse.sources.catalog import publish_views
 from farehouse.sources.lakehouse import Lakehouse, MissingTableError
 from farehouse.sources.stage import FolderStage, matching
 from farehouse.streaming import clock_hours, fares, layers, trips_once
-from farehouse.streaming.sinks import ReplacedTableError, Streams, await_all
+from farehouse.streaming.sinks import StreamConflictError, Streams, await_all
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -73,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("farehouse").getOrCreate()
     try:
         result = args.command(spark, args)
-    except (MissingTableError, ReconciliationError, ReplacedTableError) as error:
+    except (MissingTableError, ReconciliationError, StreamConflictError) as error:
         print(f"farehouse: {error}", file=sys.stderr)
         return 1
     if result is not None and args.output:

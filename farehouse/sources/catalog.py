@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from farehouse.functions.literals import identifier
-from farehouse.sources.folders import Folder
+from farehouse.sources.folders import Folder, literal_path
 from farehouse.sources.lakehouse import LAYERS, Lakehouse, TableSpec
 
 
@@ -22,7 +22,7 @@ def publish_views(lake: Lakehouse, specs: Iterable[TableSpec], prefix: str = "")
         table = lake[spec]
         folders = ",".join(write.folder for write in table.writes())
         if folders:
-            files = f"{Folder(spark, table.location).qualified()}/{{{folders}}}"
+            files = f"{literal_path(Folder(spark, table.location).qualified())}/{{{folders}}}"
             view = f"{identifier(prefix + spec.layer)}.{spec.name}"
             spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(spec, files)}")
             published.append(f"{prefix}{spec}")

@@ -1,8 +1,15 @@
 """The few folder operations that Spark's readers and writers don't offer."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 

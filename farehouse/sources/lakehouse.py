@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.literals import ddl
 from farehouse.operators.scratch import scratch_folder, small_frame
-from farehouse.sources.folders import Folder
+from farehouse.sources.folders import Folder, literal_path
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -95,7 +95,7 @@ class Table:
         return writes[-1].label if writes else None
 
     def superseded_folders(self) -> list[str]:
-        """The folders of replaced and of abandoned writes, for a retention policy to expire."""
+        """The folders of replaced and of abandoned writes, which may be expired in this order."""
         current = set(self.writes())
         newest = max((write.number for write in current), default=0)
         return [
@@ -110,7 +110,8 @@ class Table:
             writes = self._required_writes()
         if not writes:
             return small_frame(self.spark, [], self.spec.columns)
-        rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(*map(self._path, writes))
+        paths = (literal_path(f"{self.location}/{write.folder}") for write in writes)
+        rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(*paths)
         if self.spec.key is None or len(writes) == 1:
             return rows
         newest = F.expr(f"{self.spec.newest_row} AS newest")
@@ -123,7 +124,7 @@ class Table:
         """The table's rows and later appends as a stream, which sees no later replace."""
         first = self._required_writes()[0]
         reader = self.spark.readStream.schema(ddl(self.spec.columns))
-        rows = reader.parquet(f"{self.location}/{{{first.folder},[0-9]*-append-*}}")
+        rows = reader.parquet(f"{literal_path(self.location)}/{{{first.folder},[0-9]*-append-*}}")
         return rows.where(f"split_part(_metadata.file_path, '/', -2) >= '{first.folder}'")
 
     def replace(self, rows: DataFrame, label: str = "full") -> Write:
@@ -156,9 +157,6 @@ class Table:
             raise MissingTableError(f"{self.spec} has not been written to {self.location}")
         return writes
 
-    def _path(self, write: Write) -> str:
-        return f"{self.location}/{write.folder}"
-
 
 @dataclass(frozen=True)
 class Lakehouse:

@@ -1,7 +1,6 @@
 """The stage: the files that a source has delivered and that are waiting to be loaded."""
 
 import logging
-import re
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -15,7 +14,7 @@ from farehouse.functions.literals import ddl, identifier
 from farehouse.functions.text import matches_whole
 from farehouse.operators.grouping import aggregate, union_all
 from farehouse.operators.scratch import materialize, small_frame
-from farehouse.sources.folders import Folder
+from farehouse.sources.folders import Folder, literal_path
 from farehouse.sources.footers import with_footers
 
 log = logging.getLogger(__name__)
@@ -67,7 +66,7 @@ class FolderStage:
     def files(self) -> DataFrame:
         """The listing. No content is read: the hash covers a file's size and change time."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        tree = reader.load(_literal_path(self.root))
+        tree = reader.load(literal_path(self.root))
         filled = tree.coalesce(self.spark.sparkContext.defaultParallelism).selectExpr(
             f"{self._file_path} AS file_path", "length", "modificationTime"
         )
@@ -99,7 +98,7 @@ class FolderStage:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file that is over a week older than the newest it has seen.
-        rows = reader.option("maxFileAge", "36500d").parquet(_literal_path(self.root))
+        rows = reader.option("maxFileAge", "36500d").parquet(literal_path(self.root))
         return self._with_lineage(rows.where(matches_whole(self._file_path, pattern)))
 
     def _scans(self, inspected: DataFrame, skip_damage: bool) -> list[DataFrame]:
@@ -107,7 +106,7 @@ class FolderStage:
         paths = defaultdict(list)
         for layout, path, problem in inspected.select("layout", "file_path", "problem").collect():
             if problem is None:
-                paths[layout].append(_literal_path(f"{self.root}/{path}"))
+                paths[layout].append(literal_path(f"{self.root}/{path}"))
             elif not skip_damage:
                 log.warning("skipping %s: %s", path, problem)
         reader = self.spark.read.option("ignoreCorruptFiles", skip_damage)
@@ -182,8 +181,3 @@ def _taken_on_trust(files: DataFrame) -> DataFrame:
 def _null_count(rows: DataFrame) -> str:
     """SQL that depends on every column, whatever its type, and so makes a scan decode them all."""
     return " + ".join(f"int({identifier(name)} IS NULL)" for name in rows.columns)
-
-
-def _literal_path(path: str) -> str:
-    """Escape the characters that Spark's readers would take for a glob."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

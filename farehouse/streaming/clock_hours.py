@@ -11,7 +11,7 @@ from farehouse.functions.wall_clock import hour_start
 from farehouse.operators.grouping import aggregate
 from farehouse.plans.silver.clean import clean_trips
 from farehouse.schemas import PICKUP
-from farehouse.streaming.sinks import Streams
+from farehouse.streaming.sinks import Streams, Target
 from farehouse.tables import CLOCK_HOUR_METRICS, LATE_TRIPS
 
 OPEN_DAYS = 14
@@ -37,7 +37,7 @@ def start_late_trips(
 ) -> StreamingQuery:
     """Append the late trips to a side table."""
     late = _timed_trips(bronze, open_days).where("is_late")
-    return streams.append("late_trips", late, streams.lake[LATE_TRIPS].append)
+    return streams.append("late_trips", late, Target(LATE_TRIPS))
 
 
 def _timed_trips(bronze: DataFrame, open_days: int) -> DataFrame:

@@ -10,7 +10,7 @@ from farehouse.plans.fares.model import FARE, UNPACKED_PARAMETERS, with_rounded_
 from farehouse.plans.fares.scoring import RESIDUAL, predict
 from farehouse.plans.silver.clean import clean_trips
 from farehouse.schemas import PICKUP
-from farehouse.streaming.sinks import Streams
+from farehouse.streaming.sinks import Streams, Target
 from farehouse.tables import FARE_ERROR_WINDOWS, LOAD_MOMENTS, MODEL_VERSIONS, SCORED_TRIPS
 
 
@@ -18,7 +18,7 @@ def start_scoring(streams: Streams, bronze: DataFrame, models: DataFrame) -> Str
     """Append a prediction for each clean trip, by the model that is newest at the start."""
     scored = with_rounded_fares(predict(clean_trips(bronze), models))
     rows = scored.selectExpr(*SCORED_TRIPS.columns)
-    return streams.append("fare_scoring", rows, streams.lake[SCORED_TRIPS].append)
+    return streams.append("fare_scoring", rows, Target(SCORED_TRIPS))
 
 
 def start_error_monitor(

@@ -10,8 +10,16 @@ from farehouse.sources.folders import Folder
 from farehouse.sources.lakehouse import Lakehouse, TableSpec
 
 
-class ReplacedTableError(RuntimeError):
-    """Streams hold rows of a table that has been replaced since."""
+class StreamConflictError(RuntimeError):
+    """A stream cannot go on without losing or doubling rows."""
+
+
+@dataclass(frozen=True)
+class Target:
+    """A table that a stream appends to, and what it takes of each batch: by default, all."""
+
+    spec: TableSpec
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
 
 @dataclass(frozen=True)
@@ -31,24 +39,33 @@ class Streams:
         """A table's rows, and then each later append, as a stream.
 
         A stream cannot take rows back. If the table was replaced since streams first followed it,
-        they would count its rows twice, so this raises ``ReplacedTableError`` instead.
+        they would count its rows twice, so this raises ``StreamConflictError`` instead.
         """
         table = self.lake[spec]
         rows, first = table.stream(), table.writes()[0].folder
         followed = Folder(self.lake.spark, self.lake.stream_checkpoint(str(spec)))
         if followed.names() not in ([], [first]):
-            raise ReplacedTableError(f"{spec} was replaced after streams began to follow it")
+            raise StreamConflictError(f"{spec} was replaced after streams began to follow it")
         followed.create(first)
         return rows
 
-    def append(
-        self, name: str, rows: DataFrame, store: Callable[[DataFrame, str], object]
-    ) -> StreamingQuery:
-        """Hand each batch of rows to ``store``, with a label for ``Table.append``.
+    def append(self, name: str, rows: DataFrame, *targets: Target) -> StreamingQuery:
+        """Append each batch to the targets, labelled with its number, so a replay adds nothing.
 
-        A batch that is replayed after a stop has the same label, so no table takes it twice.
+        Without its checkpoint a stream would number its batches anew, and the targets would take
+        them for replays. That raises ``StreamConflictError``.
         """
-        return self._start(name, rows, "append", lambda batch, n: store(batch, f"{name}_{n}"))
+        tables = [(self.lake[target.spec], target.rows_of) for target in targets]
+        if not Folder(self.lake.spark, self.lake.stream_checkpoint(name)).names():
+            for table, _ in tables:
+                if any(write.label.rpartition("_")[0] == name for write in table.writes()):
+                    raise StreamConflictError(f"{name} has fed {table.spec} but has no checkpoint")
+
+        def store(batch: DataFrame, number: int) -> None:
+            for table, rows_of in tables:
+                table.append(rows_of(batch), f"{name}_{number}")
+
+        return self._start(name, rows, "append", store)
 
     def keep_current(
         self, name: str, groups: DataFrame, store: Callable[[DataFrame], object]

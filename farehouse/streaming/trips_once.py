@@ -13,7 +13,7 @@ from farehouse.functions.wall_clock import date_of
 from farehouse.operators.grouping import aggregate
 from farehouse.operators.joins import BROADCAST_ROWS, join_on_equal
 from farehouse.schemas import PICKUP, TRIP_COLUMNS
-from farehouse.streaming.sinks import Streams
+from farehouse.streaming.sinks import Streams, Target
 from farehouse.tables import DISTINCT_TRIPS
 
 
@@ -21,12 +21,12 @@ def start_trips_once(streams: Streams, bronze: DataFrame) -> StreamingQuery:
     """Insert the arriving trips that the table of distinct trips doesn't hold yet."""
     table = streams.lake[DISTINCT_TRIPS]
 
-    def store(batch: DataFrame, label: str) -> None:
+    def first_copies(batch: DataFrame) -> DataFrame:
         trips = batch.selectExpr(*TRIP_COLUMNS, f"{date_of(PICKUP)} AS pickup_date")
         fresh = unseen_trips(trips, table.read()) if table.writes() else trips.distinct()
-        table.append(fresh.sortWithinPartitions("pickup_date"), label)
+        return fresh.sortWithinPartitions("pickup_date")
 
-    return streams.append("trips_once", bronze, store)
+    return streams.append("trips_once", bronze, Target(DISTINCT_TRIPS, first_copies))
 
 
 def unseen_trips(

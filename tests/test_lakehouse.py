@@ -5,8 +5,8 @@ import pytest
 
 from farehouse.operators.scratch import scratch_folder, small_frame
 from farehouse.sources.catalog import publish_views
-from farehouse.sources.lakehouse import LAYERS, MissingTableError, TableSpec
-from farehouse.streaming.sinks import ReplacedTableError, Streams, await_all
+from farehouse.sources.lakehouse import LAYERS, Lakehouse, MissingTableError, TableSpec
+from farehouse.streaming.sinks import StreamConflictError, Streams, Target, await_all
 from tests.compare import assert_same_rows
 
 NUMBERS = TableSpec("silver", "numbers", {"id": "bigint"})
@@ -111,12 +111,12 @@ def test_a_stream_sees_neither_superseded_nor_unfinished_writes(spark, lake, sto
     table = lake[NUMBERS]
     table.append(spark.range(90, 91), "superseded")
     table.replace(spark.range(0, 1))
-    await_all(Streams(lake).append("copy", table.stream(), lake[COPY].append))
+    await_all(Streams(lake).append("copy", table.stream(), Target(COPY)))
     stop_before(NUMBERS)
     with pytest.raises(OSError, match="simulated stop"):
         table.append(spark.range(91, 92), "unfinished")
     table.append(spark.range(1, 2), "more")
-    await_all(Streams(lake).append("copy", table.stream(), lake[COPY].append))
+    await_all(Streams(lake).append("copy", table.stream(), Target(COPY)))
     assert ids(lake[COPY].read()) == [0, 1]
 
 
@@ -126,10 +126,24 @@ def test_streams_refuse_to_follow_a_table_that_was_replaced(spark, lake):
     lake[NUMBERS].append(spark.range(1), "more")
     assert Streams(lake).follow(NUMBERS).isStreaming
     lake[NUMBERS].replace(spark.range(1))
-    with pytest.raises(ReplacedTableError, match="silver.numbers"):
+    with pytest.raises(StreamConflictError, match="silver.numbers"):
         Streams(lake).follow(NUMBERS)
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_feed_the_same_table(spark, lake):
+    lake[NUMBERS].replace(spark.range(1))
+    lake[COPY].append(spark.range(1), "copy_0")
+    with pytest.raises(StreamConflictError, match="no checkpoint"):
+        Streams(lake).append("copy", lake[NUMBERS].stream(), Target(COPY))
+
+
+def test_a_root_may_look_like_a_glob(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "lake [a] {b}"))
+    lake[NUMBERS].replace(spark.range(2))
+    [view] = publish_views(lake, [NUMBERS], "glob_")
+    assert ids(lake[NUMBERS].read()) == ids(spark.table(view)) == [0, 1]
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
