@@ -166,10 +166,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, exactly as the library gives them for the whole text."""
         data, text_bounds = to_bytes(texts)
-        # The split pattern always starts a match at the last space or line feed before a word.
-        is_cut = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
-        is_cut[blanks] = ~_MAY_BEGIN_SPACE[data[blanks + 1]]
+        is_cut = _safe_cuts(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids, bounds = to_values(self._look_up(from_bytes(data, cuts)))
@@ -201,6 +198,15 @@ class Encoder:
         return from_values(ids, np.searchsorted(token_bounds, segment_bounds))
 
 
+def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where the split pattern always starts a match: at a space or line feed right before a word."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    blanks = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
+    is_cut[blanks] = ~_MAY_BEGIN_SPACE[data[blanks + 1]]
+    is_cut[text_bounds - 1] = False
+    return is_cut
+
+
 @lru_cache(maxsize=2)
 def token_table(definition: str) -> TokenTable:
     """One table per vocabulary and worker process."""
