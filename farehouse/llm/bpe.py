@@ -30,7 +30,7 @@ from farehouse.llm.batches import (
 # Bytes that may begin a white-space character in UTF-8: controls, space and four lead bytes.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _REMEMBERED_BYTES = 16 << 20
-_SEGMENTS_PER_CALL = 512
+_SEGMENTS_PER_STRING = 128
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -177,25 +177,27 @@ class Encoder:
         while self._segments.nbytes + self._segment_ids.nbytes > _REMEMBERED_BYTES:
             kept = len(self._segments) * 3 // 4
             self._segments, self._segment_ids = self._segments[:kept], self._segment_ids[:kept]
-        known = len(self._segments)
-        coded = pa.concat_arrays([self._segments, segments]).dictionary_encode()
-        ids = pa.concat_arrays([self._segment_ids, self._merge(coded.dictionary[known:])])
-        self._segments, self._segment_ids = coded.dictionary, ids
-        return ids.take(coded.indices[known:])
+        coded = segments.dictionary_encode()
+        # Probing the few distinct segments with the many known ones spares a table of the latter.
+        wanted_as = pc.index_in(self._segments, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._segments) + np.arange(len(new))
+        ids = pa.concat_arrays([self._segment_ids, self._merge(new)])
+        self._segments, self._segment_ids = pa.concat_arrays([self._segments, new]), ids
+        return ids.take(places[coded.indices.to_numpy()])
 
     def _merge(self, segments: pa.Array) -> pa.ListArray:
+        """Give the library many segments per string, joined only where it will split them again."""
+        data, bounds = to_bytes(segments)
+        joins = _safe_cuts(data, bounds)[bounds]
+        joins[::_SEGMENTS_PER_STRING] = False
         found: list[int] = []
-        strings = segments.to_numpy(zero_copy_only=False).tolist()
-        for start in range(0, len(strings), _SEGMENTS_PER_CALL):
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [strings[start : start + _SEGMENTS_PER_CALL]],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            found += encoding.ids
+        for string in from_bytes(data, bounds[~joins]).to_pylist():
+            found += self._tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
         ids = np.array(found, np.int32)
-        token_bounds, segment_bounds = bounds_of(self._byte_counts[ids]), to_bytes(segments)[1]
-        return from_values(ids, np.searchsorted(token_bounds, segment_bounds))
+        return from_values(ids, np.searchsorted(bounds_of(self._byte_counts[ids]), bounds))
 
 
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
