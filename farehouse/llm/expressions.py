@@ -1,5 +1,7 @@
 """SQL text for work on the arrays of one row."""
 
+from collections.abc import Sequence
+
 
 def let(body: str, **values: str) -> str:
     """Evaluate each value once, in order, and give it a name for the later ones and the body.
@@ -12,6 +14,11 @@ def let(body: str, **values: str) -> str:
     return body
 
 
+def number_table(numbers: Sequence[int]) -> str:
+    """A non-empty array of integers that folds into one constant, without a tree node for each."""
+    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS ARRAY<BIGINT>)"
+
+
 def total(numbers: str) -> str:
     """The sum of an array of integers; 0 if it is empty."""
     return f"aggregate({numbers}, 0L, (_sum, _number) -> _sum + _number)"

@@ -8,11 +8,25 @@ from pyspark.sql import functions as F
 
 from farehouse.llm import bpe
 from farehouse.llm.corpus import read_table, texts_of
+from farehouse.llm.expressions import words_of
+from farehouse.llm.language_id import declared_language, fit_text_model, identify_languages
+from farehouse.llm.main_text import extract_main_text, starter_extractor
+from farehouse.llm.minhash import MinHash
+from farehouse.llm.near_dedup import near_duplicates
+from farehouse.llm.packing import pack_pieces, split_documents
+from farehouse.llm.pii import PATTERN_KINDS, redact_pii, starter_tagger
 from farehouse.llm.quality import fit_quality_model, judge_quality
 from farehouse.llm.secret_scan import BASE_DETECTORS, WIDE_DETECTORS, kinds_of, scan_secrets
+from farehouse.llm.substring_dedup import remove_repeats
 from farehouse.llm.top_k import quantize, top_k
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, starter_extractor())
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of its ids and its decoded bytes."""
     vocabulary = bpe.vocabulary_path("byte_bpe_50k.tiktoken")
@@ -35,6 +49,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, model).drop("text")
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page's main text; the documents teach what each language looks like."""
+    model = fit_text_model(read_table(spark, data_dir, "documents"))
+    pages = read_table(spark, data_dir, "pages").selectExpr(
+        "page_id", "url", "html", f"{declared_language('html')} AS declared"
+    )
+    return identify_languages(extract_main_text(pages, starter_extractor()), model)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets. A source is an owner, and each of its documents a repository."""
     docs = read_table(spark, data_dir, "documents")
@@ -58,6 +81,33 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier text, and a digest of those that stay."""
+    return remove_repeats(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        f"sha2(concat_ws(' ', {words_of('text')}), 256) AS kept_sha256",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data."""
+    tagged = redact_pii(_texts(spark, data_dir), starter_tagger())
+    return tagged.selectExpr("doc_id", *_span_report("spans", PATTERN_KINDS, "span.by_pattern"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the sequences, with a checksum of its ids."""
+    pieces = split_documents(_texts(spark, data_dir), bpe.vocabulary_path("byte_bpe_50k.json"))
+    return pack_pieces(pieces.selectExpr("* EXCEPT (tokens)", "crc32(tokens) AS ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by shingles of four words."""
+    return near_duplicates(_texts(spark, data_dir), MinHash(shingle_words=4))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches among all embeddings for each one whose id is divisible by 20."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"))
@@ -68,15 +118,15 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts_of(read_table(spark, data_dir, "documents"))
 
 
-def _span_report(spans: str, base_kinds: list[str]) -> list[str]:
-    """A count for each base kind, a digest of the spans of those kinds, and all spans as text."""
+def _span_report(spans: str, base_kinds: list[str], is_base: str = "true") -> list[str]:
+    """A count for each kind of base span, a digest of those spans, and all spans as text."""
 
     def spelt(chosen: str) -> str:
         one = "concat_ws(':', span.kind, span.start, span.end)"
         return f"array_join(transform({chosen}, span -> {one}), ',')"
 
     def of_kinds(*kinds: str) -> str:
-        return f"filter({spans}, span -> span.kind IN ({', '.join(map(repr, kinds))}))"
+        return f"filter({spans}, span -> {is_base} AND span.kind IN ({', '.join(map(repr, kinds))}))"
 
     return [
         *(f"bigint(size({of_kinds(kind)})) AS n_{kind}" for kind in base_kinds),
