@@ -11,17 +11,16 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.literals import double_literal
 from farehouse.operators.grouping import aggregate, stacked
-from farehouse.operators.joins import join_on_equal, look_up
+from farehouse.operators.joins import look_up
 from farehouse.operators.regression import Regression
-from farehouse.operators.scratch import materialize, small_frame
-
-# Up to this many unknowns (a 32 MB matrix), the equations are solved directly.
-DENSE_UNKNOWNS = 2_000
+from farehouse.operators.scratch import cached, materialize
+from farehouse.operators.sparse_equations import conjugate_gradients
 
 _NUMERIC = -1
 _RIGHT_SIDE = -2
@@ -35,7 +34,6 @@ class EffectsModel:
     categories: Sequence[str]
     parameters: np.ndarray
     effects: DataFrame
-    is_small: bool
 
     def with_residual(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the label minus the prediction. A value unseen in training has no effect."""
@@ -44,37 +42,41 @@ class EffectsModel:
             lookup = self.effects.where(f"factor = {factor}").selectExpr(
                 f"level AS {category}", f"value AS {effect}"
             )
-            if self.is_small:
-                rows = join_on_equal(rows, F.broadcast(lookup), [category], "left")
-            else:
-                rows = look_up(rows, lookup, [category])
+            rows = look_up(rows, lookup, [category])
         effects = " + ".join(f"coalesce({effect}, 0)" for effect in added)
         residual = f"{self.regression.residual(self.parameters)} - ({effects})"
         return rows.withColumn(column, F.expr(residual)).drop(*added)
 
 
 def fit_effects(
-    rows: DataFrame,
-    regression: Regression,
-    categories: Sequence[str],
-    penalty: float = 1.0,
-    dense_unknowns: int = DENSE_UNKNOWNS,
+    rows: DataFrame, regression: Regression, categories: Sequence[str], penalty: float = 1.0
 ) -> EffectsModel | None:
     """Minimise the squared errors plus ``penalty`` times the squared effects; None without rows.
 
-    The intercept and the slopes are not penalised, and null is a value of its own. With more than
-    ``dense_unknowns`` unknowns, the equations stay on the executors and are solved iteratively.
+    The intercept and the slopes are not penalised, and null is a value of its own. The equations
+    stay on the executors; only vectors of the model's own size leave them.
     """
+    spark = rows.sparkSession
     entries = materialize(_equations(rows, regression, categories, penalty), "equations")
-    diagonal = entries.where("equation = unknown").select("unknown.*")
-    unknowns = diagonal.take(dense_unknowns + 1)
-    if not unknowns:
+    unknowns = aggregate(
+        entries,
+        ["equation"],
+        f"equation.factor = {_NUMERIC} AS is_numeric",
+        "sum(if(equation.factor < 0, -equation.level, value)) FILTER (WHERE unknown = equation) rank",
+        f"sum(value) FILTER (WHERE unknown.factor = {_RIGHT_SIDE}) AS right_side",
+    ).toArrow()
+    if not unknowns.num_rows:
         return None
-    is_small = len(unknowns) <= dense_unknowns
-    solution = _solve_directly(entries, unknowns) if is_small else _solve_iteratively(entries)
-    numeric = sorted(solution.where(f"factor = {_NUMERIC}").select("level", "value").collect())
-    parameters = np.array([value for _, value in numeric])
-    return EffectsModel(regression, categories, parameters, solution, is_small)
+    # The intercept, the slopes and the most frequent values lead, as they are coupled to all others.
+    unknowns = unknowns.sort_by([("is_numeric", "descending"), ("rank", "descending")])
+    names = unknowns.select(["equation"])
+    places = spark.createDataFrame(names.append_column("line", pa.array(np.arange(len(names)))))
+    matrix = entries.join(places, "equation").join(places.toDF("unknown", "place"), "unknown")
+    with cached(matrix.select("line", "place", "value")) as cells:
+        solution = conjugate_gradients(cells, unknowns["right_side"].to_numpy())
+    solved = spark.createDataFrame(names.append_column("value", pa.array(solution)))
+    effects = materialize(solved.select("equation.*", "value"), "effects")
+    return EffectsModel(regression, categories, solution[: len(regression.features) + 1], effects)
 
 
 def _name(factor: int | str, level: int | str) -> str:
@@ -131,60 +133,3 @@ def _co_occurrences(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     first, second = _name("i", "a"), _name("j", "b")
     counts = aggregate(together, ["i", "j", "a", "b"], "count(*) AS n")
     return counts.selectExpr(stacked([_cell(first, second, "n"), _cell(second, first, "n")]))
-
-
-def _solve_directly(entries: DataFrame, unknowns: list[Row]) -> DataFrame:
-    """Fetch the equations, one row each, and solve them as a dense system."""
-    spark = entries.sparkSession
-    columns = {"name": "struct<factor: int, level: bigint>", "place": "int"}
-    places = small_frame(spark, ((name.asDict(), n) for n, name in enumerate(unknowns)), columns)
-    cells = entries.join(F.broadcast(places.toDF("equation", "line")), "equation").join(
-        F.broadcast(places.toDF("unknown", "place")), "unknown", "left"
-    )
-    # The right side is no unknown, and takes the last column.
-    gathered = ["collect_list(coalesce(place, -1))", "collect_list(value)"]
-    system = np.zeros((len(unknowns), len(unknowns) + 1))
-    for line, filled, values in aggregate(cells, ["line"], *gathered).collect():
-        system[line, filled] = values
-    matrix, right = system[:, :-1], system[:, -1]
-    scale = np.sqrt(np.where(np.diag(matrix) > 0, np.diag(matrix), 1))
-    scaled, *_ = np.linalg.lstsq(matrix / np.outer(scale, scale), right / scale, rcond=1e-13)
-    return small_frame(
-        spark,
-        ((*name, value) for name, value in zip(unknowns, scaled / scale)),
-        {"factor": "int", "level": "bigint", "value": "double"},
-    )
-
-
-def _solve_iteratively(
-    entries: DataFrame, tolerance: float = 1e-11, max_iterations: int = 2_000
-) -> DataFrame:
-    """Conjugate gradients with the diagonal as preconditioner; every vector is a column."""
-    matrix = entries.where(f"unknown.factor != {_RIGHT_SIDE}")
-    state = aggregate(
-        entries,
-        ["equation"],
-        "coalesce(nullif(sum(value) FILTER (WHERE unknown = equation), 0), 1) AS diagonal",
-        f"sum(value) FILTER (WHERE unknown.factor = {_RIGHT_SIDE}) AS remainder",
-    ).selectExpr("*", "0D AS solution", "0D AS direction")
-    first_size = last_size = None
-    for _ in range(max_iterations):
-        [[size]] = state.selectExpr("sum(remainder * remainder / diagonal)").collect()
-        first_size = size if first_size is None else first_size
-        if size <= tolerance**2 * first_size:
-            return materialize(state.selectExpr("equation.*", "solution AS value"), "effects")
-        carried = f"{double_literal(size / last_size if last_size else 0)} * direction"
-        state = state.withColumn("direction", F.expr(f"remainder / diagonal + {carried}"))
-        terms = matrix.join(state.selectExpr("equation AS unknown", "direction"), "unknown")
-        image = aggregate(terms, ["equation"], "sum(value * direction) AS image")
-        state = materialize(state.join(image, "equation"), "gradients")
-        [[curvature]] = state.selectExpr("sum(direction * image)").collect()
-        step, last_size = double_literal(size / curvature), size
-        state = state.selectExpr(
-            "equation",
-            "diagonal",
-            "direction",
-            f"remainder - {step} * image AS remainder",
-            f"solution + {step} * direction AS solution",
-        )
-    raise ArithmeticError(f"the effects did not converge in {max_iterations} iterations")

@@ -6,10 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import join_on_equal
+from farehouse.functions.literals import double_literal
+from farehouse.operators.grouping import aggregate
+from farehouse.operators.joins import join_on_equal, look_up
 from farehouse.operators.normal_equations import solve
-from farehouse.operators.regression import Regression
-from farehouse.operators.scratch import small_frame
+from farehouse.operators.regression import Regression, solve_groups
+from farehouse.operators.scratch import materialize
 
 _SEGMENT = ["_category", "_band"]
 
@@ -30,20 +32,17 @@ class Segmentation:
 
 @dataclass(frozen=True)
 class SegmentedModel:
+    """``fits`` is a stored table with the ``_parameters`` of every band of each fitted category."""
+
     regression: Regression
     segmentation: Segmentation
     overall: np.ndarray
-    segments: dict[tuple[int | None, int], np.ndarray]
+    fits: DataFrame
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the prediction. A category without a fit of its own gets the overall fit."""
-        fits = small_frame(
-            rows.sparkSession,
-            ((*segment, parameters.tolist()) for segment, parameters in self.segments.items()),
-            {"_category": "bigint", "_band": "int", "_parameters": "array<double>"},
-        )
         own, overall = map(self.regression.prediction, ("_parameters", self.overall))
-        joined = join_on_equal(self.segmentation.assign(rows), F.broadcast(fits), _SEGMENT, "left")
+        joined = look_up(self.segmentation.assign(rows), self.fits, _SEGMENT)
         predicted = joined.withColumn(column, F.expr(f"coalesce({own}, {overall})"))
         return predicted.drop(*_SEGMENT, "_parameters")
 
@@ -54,39 +53,31 @@ def fit_segmented(
     segmentation: Segmentation,
     min_rows: int = 20,
     prior_rows: float = 0.1,
-    max_fits: int = 1_000,
 ) -> SegmentedModel | None:
-    """Fit the whole tree of segments in one pass; None without rows.
+    """Fit the whole tree of segments in one pass, solving on the executors; None without rows.
 
-    The ``max_fits`` largest segments with at least ``min_rows`` rows get a fit of their own, which
-    bounds the model's size. Any other uses the fit one level up, to which its rows contribute.
-    Each fit is steadied by mixing in the level above with the weight of ``prior_rows`` rows.
+    Every segment with at least ``min_rows`` rows gets a fit of its own, however many there are. A
+    smaller one uses the fit one level up, to which its rows contribute. Each fit is steadied by
+    mixing in the level above with the weight of ``prior_rows`` rows.
     """
-    tree = (
-        regression.moments(segmentation.assign(rows), _SEGMENT)
-        .rollup(*_SEGMENT)
-        .agg(
-            F.expr("grouping(_category) + grouping(_band) AS height"),
-            F.expr(f"{regression.each_moment('sum(moments[{0}])')} AS sums"),
-        )
-        .where(f"height = 2 OR sums[0] >= {min_rows}")
-        .orderBy(F.expr("-sums[0]"), F.expr("-height"), *_SEGMENT)
-        .limit(max_fits)
-        .collect()
-    )
-    if not tree:
+    bands = materialize(regression.moments(segmentation.assign(rows), _SEGMENT), "band-moments")
+    summed = f"{regression.each_moment('sum(moments[{0}])')} AS moments"
+    [[overall]] = aggregate(bands, [], summed).collect()
+    if overall[0] is None:
         return None
 
-    def steadied(sums: list[float], above: np.ndarray) -> np.ndarray:
-        return np.array(sums) + prior_rows * above / above[0]
-
-    overall = np.array(tree[0].sums)
-    bands = {(category, band): sums for category, band, height, sums in tree if height == 0}
-    segments = {}
-    for category, _, height, sums in tree:
-        if height == 1:
-            whole = steadied(sums, overall)
-            for band in range(segmentation.band_count):
-                own = bands.get((category, band))
-                segments[category, band] = solve(steadied(own, whole) if own else whole)
-    return SegmentedModel(regression, segmentation, solve(overall), segments)
+    prior = double_literal(prior_rows)
+    steadied = regression.each_moment(f"moments[{{0}}] + {prior} * above[{{0}}] / above[0]")
+    is_large = f"moments[0] >= {min_rows}"
+    categories = (
+        aggregate(bands, ["_category"], summed)
+        .where(is_large)
+        .selectExpr("*", f"array({', '.join(map(double_literal, overall))}) AS above")
+        .selectExpr("_category", f"{steadied} AS above")
+        .selectExpr("*", f"explode(sequence(0, {segmentation.band_count - 1})) AS _band")
+    )
+    segments = join_on_equal(categories, bands, _SEGMENT, "left").selectExpr(
+        *_SEGMENT, f"if({is_large}, {steadied}, above) AS moments"
+    )
+    fits = solve_groups(segments).selectExpr(*_SEGMENT, "parameters AS _parameters")
+    return SegmentedModel(regression, segmentation, solve(overall), materialize(fits, "band-fits"))

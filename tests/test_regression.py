@@ -92,24 +92,40 @@ def test_trimming_ends_when_nothing_is_left_to_drop(spark):
     assert [*fits[-1].parameters, fits[-1].rmse] == pytest.approx([1, 2, -1, 0], abs=1e-6)
 
 
-@pytest.mark.parametrize("dense_unknowns", [100, 1], ids=["directly", "iteratively"])
-def test_effects_equal_a_one_hot_ridge_fit(spark, dense_unknowns):
+def test_effects_equal_a_one_hot_ridge_fit(spark):
     columns = {"a": "double", "kind": "bigint", "zone": "bigint", "fare_amount": "double"}
     rows = [(A[n], [1, None][n % 2], int(n % 3 == 0), A[n] + n % 2 + NOISE[n]) for n in range(40)]
     unseen = [(1.0, 5, 0, 3.0), (1.0, None, None, 3.0)]
     table = pd.DataFrame(rows + unseen, columns=list(columns), dtype=object)
     table = table.astype({"a": float, "fare_amount": float})
     model = fit_effects(
-        small_frame(spark, rows, columns),
-        Regression(("a",), "fare_amount"),
-        ["kind", "zone"],
-        dense_unknowns=dense_unknowns,
+        small_frame(spark, rows, columns), Regression(("a",), "fare_amount"), ["kind", "zone"]
     )
     scored = model.with_residual(small_frame(spark, rows + unseen, columns), "error")
     expected = ridge_errors(table[:40], table, ["a"], ["kind", "zone"])
     assert_same_rows(scored.select("error"), zip(expected), tolerance=1e-7)
 
 
+def test_thousands_of_effects_equal_a_one_hot_ridge_fit(spark):
+    rows = spark.range(6_300, numPartitions=2).selectExpr(
+        "rand(1) AS a",
+        "pmod(xxhash64(id), 3) AS kind",
+        "id % 2100 AS zone",
+        "a + kind + sin(zone) + rand(2) AS fare_amount",
+    )
+    table = rows.toArrow().to_pandas()
+    model = fit_effects(rows, Regression(("a",), "fare_amount"), ["kind", "zone"])
+    expected = ridge_errors(table, table, ["a"], ["kind", "zone"])
+    assert_same_rows(model.with_residual(rows, "e").select("e"), zip(expected), True, 1e-6)
+
+
+def test_each_of_1200_flat_fares_gets_its_own_fit(spark):
+    rows = spark.range(240_000).selectExpr("id % 7 AS a", "id % 1200 AS kind", "5 + kind / 10 AS y")
+    model = fit_segmented(rows, Regression(("a",), "y"), Segmentation("kind", "0", 1))
+    assert model.fits.count() == 1_200
+    assert model.predict(rows, "p").selectExpr("max(abs(y - p))").first()[0] < 0.05
+
+
 def test_segments_get_their_own_line_and_unseen_ones_the_overall(spark):
     line = Regression(("a",), "y")
     rows = spark.range(3_000).selectExpr(
