@@ -4,6 +4,7 @@ Both give a *converted* frame: the rows' lineage, the 17 typed trip columns, ``i
 ``errors``.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,8 @@ def convert_rows(layouts: Sequence[DataFrame], keep: Sequence[str] = ()) -> Data
 def rejected_rows(layouts: Sequence[DataFrame]) -> DataFrame:
     """The staged rows that don't convert, for the quarantine.
 
-    ``record`` is the whole row, unchanged and with its own types. As a variant it fits one table
-    whatever layout the row came in.
+    ``record`` is the row as it was read, unchanged and with its own types. As a variant it fits
+    one table whatever layout the row came in.
     """
     whole = [rows.selectExpr("*", "struct(*) AS source_row") for rows in layouts]
     return union_all(
@@ -51,10 +52,14 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     ``from_json`` would patch up some malformed text, and even ``try_parse_json`` stops at the end
     of the first value. So the text is parsed as the first of two elements of an array, which junk
-    after the object breaks or lengthens.
+    after the object breaks or lengthens. The second is a random mark, so that a record cannot end
+    the array itself.
     """
-    parsed = "try_cast(try_parse_json(concat('[', record_json, ',null]')) AS array<variant>)"
-    is_object = "size(parsed) = 2 AND try_cast(parsed[0] AS struct<>) IS NOT NULL"
+    mark = uuid.uuid4().hex
+    wrapped = f"""concat('[', record_json, ',"{mark}"]')"""
+    parsed = f"try_cast(try_parse_json({wrapped}) AS array<variant>)"
+    is_whole = f"size(parsed) = 2 AND string(get(parsed, 1)) = '{mark}'"
+    is_object = f"{is_whole} AND try_cast(parsed[0] AS struct<>) IS NOT NULL"
     fields = computed_once(f"if({is_object}, parsed[0], NULL)")
     return (
         records.selectExpr("*", f"{parsed} AS parsed")

@@ -140,6 +140,7 @@ def awkward_records() -> list[dict]:
     texts = [
         *(None, "", "null", "{}", " {} ", "[]", "7", record()[:-1], record() + " x", record() * 2),
         *(f"{record()},{record()}", f"[{record()}]", '""', "{'extra': 1}", '{"log": [1', "{}]"),
+        *('{"vendorID":2},{"vendorID":3}]', '{"vendorID":4},null] junk', "]"),
         *(record(vendorID=value) for value in (2.5, " 2 ", "", True, [1], {"a": 1}, 1e30, None)),
         *(record(storeAndFwdFlag=value) for value in (1, False, ["N"], "", " y", None)),
         *(
