@@ -7,53 +7,61 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.literals import double_literal
 from farehouse.functions.wall_clock import date_of
-from farehouse.operators.grouping import aggregate, stacked, with_total
+from farehouse.operators.grouping import aggregate, with_total
+from farehouse.operators.scratch import materialize
 from farehouse.plans.gold.breakdowns import HAS_ROUTE, ROUTE
 from farehouse.schemas import PICKUP
 
 QUANTILE_MEASURES = ("fare_amount", "trip_distance", "trip_duration_minutes")
 
 
-def hourly_quantiles(
-    trips: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2_500
-) -> DataFrame:
-    """Percentiles of fare, distance and duration by hour, off by at most 1/``accuracy`` in rank."""
-    shares = ", ".join(double_literal(percent / 100) for percent in percents)
-    hours = aggregate(
-        trips,
-        ["pickup_hour"],
-        "count(*) AS trips",
-        *(
-            f"approx_percentile({measure}, array({shares}), {accuracy}) AS {measure}"
-            for measure in QUANTILE_MEASURES
-        ),
+def hourly_quantiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of fare, distance and duration by hour: the least value that reaches each share.
+
+    Values are counted first, which spreads over the cluster. Each rank is then found among whole
+    dollars, miles or minutes, and within the one that holds it, so no window sees all values.
+    """
+    series = ["pickup_hour", "measure"]
+    measures = ", ".join(f"double({measure})" for measure in QUANTILE_MEASURES)
+    values = trips.selectExpr("pickup_hour", f"posexplode(array({measures})) AS (measure, value)")
+    counts = materialize(aggregate(values, [*series, "value"], "count(*) AS n"), "value-counts")
+    counts = counts.selectExpr("*", "floor(value) AS unit")
+    own = "PARTITION BY pickup_hour, measure"
+    wanted = (
+        aggregate(counts, [*series, "unit"], "sum(n) AS size")
+        .selectExpr(
+            "*",
+            f"sum(size) OVER ({own}) AS trips",
+            f"sum(size) OVER ({own} ORDER BY unit) - size AS below",
+        )
+        .selectExpr("*", f"explode(array({', '.join(f'{p}L' for p in percents)})) AS pct")
+        .where("100 * below < pct * trips AND pct * trips <= 100 * (below + size)")
     )
-    return hours.selectExpr(
-        "pickup_hour",
-        stacked(
-            {
-                "measure_name": f"'{measure}'",
-                "pct": f"{percent}L",
-                "trips": "trips",
-                "estimate": f"double({measure}[{place}])",
-            }
-            for measure in QUANTILE_MEASURES
-            for place, percent in enumerate(percents)
-        ),
+    reached = f"below + sum(n) OVER ({own}, unit, pct ORDER BY value) AS reached"
+    return (
+        counts.join(wanted, [*series, "unit"])
+        .selectExpr("*", reached)
+        .where("100 * (reached - n) < pct * trips AND pct * trips <= 100 * reached")
+        .selectExpr(
+            "pickup_hour",
+            f"array{QUANTILE_MEASURES}[measure] AS measure_name",
+            "pct",
+            "trips",
+            "value AS estimate",
+        )
     )
 
 
 def distinct_routes(trips: DataFrame, sketch_bits: int = 15) -> DataFrame:
     """The number of different routes per day, per month and overall, to about 0.6 percent.
 
-    Only the days are sketched from trips. Months and the whole are unions of those sketches.
+    Trips are counted by day and route first, since Spark sorts the input of more than a few
+    sketches. Days are sketched from those counts; months and the whole are unions of the sketches.
     """
+    routes = aggregate(trips, [f"{date_of(PICKUP)} AS day", *ROUTE], "count(*) AS trips")
     route = f"if({HAS_ROUTE}, xxhash64({', '.join(ROUTE)}), NULL)"
     days = aggregate(
-        trips,
-        [f"{date_of(PICKUP)} AS day"],
-        "count(*) AS trips",
-        f"hll_sketch_agg({route}, {sketch_bits}) AS sketch",
+        routes, ["day"], "sum(trips) AS trips", f"hll_sketch_agg({route}, {sketch_bits}) AS sketch"
     )
     periods = (
         days.selectExpr("*", "trunc(day, 'month') AS month")

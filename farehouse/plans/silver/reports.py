@@ -1,11 +1,15 @@
 """Explains the gap between bronze and silver, and how silver grows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from farehouse.functions.hashing import row_hash
 from farehouse.functions.numbers import to_cents
 from farehouse.functions.wall_clock import month_start
 from farehouse.operators.grouping import aggregate
+from farehouse.operators.joins import BROADCAST_ROWS
 from farehouse.operators.rules import passes_all, rule_report
+from farehouse.operators.scratch import materialize
 from farehouse.plans.silver.clean import CLEANING_RULES, with_time_features
 from farehouse.schemas import DROPOFF, PICKUP
 from farehouse.sources.lakehouse import Lakehouse
@@ -28,15 +32,21 @@ def yield_by_load(bronze: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "(bronze_rows - silver_rows) / bronze_rows AS dropped_share")
 
 
-def refunded_revenue(bronze: DataFrame) -> DataFrame:
+def refunded_revenue(bronze: DataFrame, broadcast_rows: int = 20 * BROADCAST_ROWS) -> DataFrame:
     """By pickup month, the clean trips that were refunded and the revenue they still add to gold.
 
     A refund repeats a trip with negated amounts. Cleaning drops it for its negative fare but keeps
     the trip. Each refund cancels one trip, which counting both per ride settles without pairing.
+    Up to ``broadcast_rows`` refunded rides, their hashes weed out all other trips before the shuffle.
     """
     ride = ["vendor_id", PICKUP, DROPOFF, "pu_location_id", "do_location_id"]
     is_refund = "fare_amount < 0"
     entries = with_time_features(bronze).where(f"{passes_all(CLEANING_RULES)} OR {is_refund}")
+    hashes = bronze.where(is_refund).selectExpr(f"{row_hash(ride)} AS refunded").distinct()
+    hashes = materialize(hashes, "refunded-rides")
+    if hashes.count() <= broadcast_rows:
+        is_refunded = F.expr(f"{row_hash(ride)} = refunded")
+        entries = entries.join(F.broadcast(hashes), is_refunded, "left_semi")
     rides = aggregate(
         entries,
         [*ride, "abs(fare_amount) AS fare", "total_amount * sign(fare_amount) AS total"],
