@@ -12,24 +12,33 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import tables
+from farehouse.functions.casts import TIME_UNITS
 from farehouse.plans.bronze import load
 from farehouse.plans.bronze.convert import convert_rows
 from farehouse.plans.dashboard.datasets import dashboard
-from farehouse.plans.fares import scoring, training
-from farehouse.plans.medallion import run
+from farehouse.plans.fares import promotion, scoring, training
+from farehouse.plans.gold.metrics import GoldConflictError
+from farehouse.plans.medallion import backfill, retraction, run
 from farehouse.plans.medallion.reconciliation import ReconciliationError, reconcile
+from farehouse.plans.silver import compaction
 from farehouse.reports import REPORTS, STAGE_REPORTS, ReportInputs
-from farehouse.schemas import SOURCE_LAYOUT
 from farehouse.sources.catalog import publish_views
 from farehouse.sources.lakehouse import Lakehouse, MissingTableError
-from farehouse.sources.stage import FolderStage, matching
+from farehouse.sources.stage import ANY_PATH, FolderStage
 from farehouse.streaming import clock_hours, fares, layers, trips_once
 from farehouse.streaming.sinks import StreamConflictError, Streams, await_all
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
-_STAGE_STREAMS = {"bronze": layers.start_bronze_load, "stage-to-gold": layers.start_stage_to_gold}
+_REFUSALS = (
+    MissingTableError,
+    ReconciliationError,
+    StreamConflictError,
+    GoldConflictError,
+    backfill.BackfillConflictError,
+    compaction.CompactionError,
+)
 _BRONZE_STREAMS = {
     "silver": layers.start_silver_clean,
     "trips-once": trips_once.start_trips_once,
@@ -43,10 +52,16 @@ _OPTIONS = {
     "target": {"required": True, "help": "root folder of the three layers"},
     "stage": {"required": True, "help": "root folder of the staged Parquet files"},
     "inspect": {
-        "choices": ["none", "footers", "data"],
-        "default": "footers",
-        "help": "how far files are checked for layout and damage first (default: %(default)s)",
+        "choices": ["footers", "data"],
+        "default": "data",
+        "help": "how far files are checked for damage first (default: %(default)s)",
     },
+    "time-unit": {"choices": list(TIME_UNITS), "help": "unit of times stored as plain integers"},
+    "publish": {"action": "store_true", "help": "keep the tables current under their SQL names"},
+    "year": {"type": int, "default": 2019, "help": "year folder (default: %(default)s)"},
+    "month": {"type": int, "required": True, "help": "month folder, 1 to 12"},
+    "parent": {"default": "yellow/", "help": "path down to the year folders (default: %(default)s)"},
+    "file-mb": {"type": int, "default": 256, "help": "target file size (default: %(default)s)"},
     "pattern": {
         "default": load.YEAR_PATTERN,
         "help": "regular expression for whole paths below the stage (default: %(default)s)",
@@ -71,9 +86,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farehouse").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("farehouse").getOrCreate()
+    if spark.sparkContext.getCheckpointDir() is None and "target" in args:
+        spark.sparkContext.setCheckpointDir(f"{args.target}/scratch")
     try:
         result = args.command(spark, args)
-    except (MissingTableError, ReconciliationError, StreamConflictError) as error:
+    except _REFUSALS as error:
         print(f"farehouse: {error}", file=sys.stderr)
         return 1
     if result is not None and args.output:
@@ -85,13 +102,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def list_stage(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the staged files that match the pattern."""
-    return matching(FolderStage(spark, args.stage).files(), args.pattern).orderBy("file_path")
+    files = FolderStage(spark, args.stage).files(args.pattern)
+    return files.select("file_path", "size_bytes", "last_modified").orderBy("file_path")
 
 
 def audit_stage(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report on the staged files that match the pattern, without loading them."""
     stage = _stage(spark, args)
-    inspected = stage.inspect(matching(stage.files(), args.pattern))
+    inspected = stage.inspect(stage.files(args.pattern))
     return STAGE_REPORTS[args.name](convert_rows(load.staged_layouts(stage, inspected)))
 
 
@@ -137,6 +155,32 @@ def update(spark: SparkSession, args: Arguments) -> None:
     run.update(lake, stage, args.pattern, quarantine=args.quarantine, train=not args.no_training)
 
 
+def backfill_month(spark: SparkSession, args: Arguments) -> None:
+    """Load one month folder into bronze and silver, in place of an earlier backfill of it."""
+    lake, stage = _lake(spark, args), _stage(spark, args)
+    backfill.backfill_month(lake, stage, args.year, args.month, args.parent)
+
+
+def retract(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take the rows of replaced files' earlier versions out of bronze, silver and gold."""
+    lake = _lake(spark, args)
+    retraction.retract_replaced_files(lake)
+    return retraction.retraction_report(lake).orderBy("table_name", "group_key")
+
+
+def compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rewrite silver into few large files per pickup month."""
+    silver = _lake(spark, args)[tables.SILVER_TRIPS]
+    compaction.compact(silver, args.file_mb << 20)
+    return compaction.files_by_month(silver).orderBy("pickup_month")
+
+
+def promote(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Retrain the fare model, and save it for scoring if it errs less on the newest load."""
+    lake = _lake(spark, args)
+    return promotion.promote_if_better(lake, lake[tables.BRONZE_TRIPS].read())
+
+
 def reconcile_layers(spark: SparkSession, args: Arguments) -> DataFrame:
     """Account for every staged row and dollar; fails if the layers don't balance."""
     stage = _stage(spark, args)
@@ -175,18 +219,24 @@ def list_superseded(spark: SparkSession, args: Arguments) -> None:
 
 
 def stream_stage(spark: SparkSession, args: Arguments) -> None:
-    """Follow arriving stage files, which must have the usual layout."""
-    stage = FolderStage(spark, args.stage, SOURCE_LAYOUT)
-    staged = stage.stream(args.pattern, args.files_per_batch)
-    streams = Streams(_lake(spark, args), args.every)
-    await_all(*(_STAGE_STREAMS[name](streams, staged) for name in args.names))
+    """Follow arriving stage files: into bronze, or sound ones of the usual layout straight to gold."""
+    stage, streams = _stage(spark, args), Streams(_lake(spark, args), args.every)
+    chosen = args.pattern, args.files_per_batch
+    await_all(
+        *(
+            layers.start_bronze_load(streams, stage, *chosen)
+            if name == "bronze"
+            else layers.start_stage_to_gold(streams, stage.stream(*chosen))
+            for name in args.names
+        )
+    )
 
 
 def stream_bronze(spark: SparkSession, args: Arguments) -> None:
     """Follow the rows that are appended to bronze."""
     lake = _lake(spark, args)
     streams = Streams(lake, args.every)
-    bronze = streams.follow(tables.BRONZE_TRIPS)
+    bronze = streams.follow(tables.BRONZE_TRIPS, args.files_per_batch)
     await_all(
         *(
             _BRONZE_STREAMS[name](streams, bronze)
@@ -198,12 +248,12 @@ def stream_bronze(spark: SparkSession, args: Arguments) -> None:
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lakehouse:
-    return Lakehouse(spark, args.target)
+    return Lakehouse(spark, args.target, args.prefix if args.publish else None)
 
 
 def _stage(spark: SparkSession, args: Arguments) -> FolderStage:
-    layout = SOURCE_LAYOUT if args.inspect == "none" else None
-    return FolderStage(spark, args.stage, layout, verify=args.inspect == "data")
+    units = {ANY_PATH: args.time_unit} if args.time_unit else None
+    return FolderStage(spark, args.stage, verify=args.inspect == "data", time_units=units)
 
 
 def _inputs(lake: Lakehouse, args: Arguments) -> ReportInputs:
@@ -217,11 +267,11 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, command: Command, *options: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
-        for option in options:
+        for option in (*options, "publish", "prefix") if "target" in options else options:
             added.add_argument(f"--{option}", **_OPTIONS[option])
         return added
 
-    staged, shown = ("stage", "inspect", "pattern"), ("rows", "output")
+    staged, shown = ("stage", "inspect", "time-unit", "pattern"), ("rows", "output")
     add("run", run_all, "target", *staged, "quarantine", *shown)
     add("update", update, "target", *staged, "quarantine", "no-training")
     add("list", list_stage, "stage", "pattern", *shown)
@@ -229,18 +279,20 @@ def _parser() -> argparse.ArgumentParser:
     add("load", load_bronze, "target", *staged, "quarantine", "only-new")
     records = add("load-records", load_records, "target", "pattern", "quarantine")
     records.add_argument("records", help="Parquet table of file_path, file_row and record_json")
+    add("backfill", backfill_month, "target", *staged[:3], "year", "month", "parent")
+    add("retract", retract, "target", *shown)
+    add("compact", compact, "target", "file-mb", *shown)
+    add("promote", promote, "target", *shown)
     add("refresh", refresh, "target")
     add("train", train, "target", "sample-size", "seed", *shown)
     add("score", score, "target", "models")
     add("reconcile", reconcile_layers, "target", *staged, *shown)
     add("dashboard", export_dashboard, "target")
     add("report", report, "target", "models", *shown).add_argument("name", choices=REPORTS)
-    add("sql", run_sql, "target", "prefix", *shown).add_argument("query")
+    add("sql", run_sql, "target", *shown).add_argument("query")
     add("superseded", list_superseded, "target")
-    from_stage = add(
-        "stream-stage", stream_stage, "target", "stage", "pattern", "every", "files-per-batch"
-    )
-    from_stage.add_argument("names", nargs="+", choices=_STAGE_STREAMS)
-    from_bronze = add("stream-bronze", stream_bronze, "target", "models", "every")
+    from_stage = add("stream-stage", stream_stage, "target", *staged, "every", "files-per-batch")
+    from_stage.add_argument("names", nargs="+", choices=["bronze", "stage-to-gold"])
+    from_bronze = add("stream-bronze", stream_bronze, "target", "models", "every", "files-per-batch")
     from_bronze.add_argument("names", nargs="+", choices=_BRONZE_STREAMS | _MODEL_STREAMS)
     return parser

@@ -13,6 +13,15 @@ NUMERAL = r" *+[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+
 # A date, a space or T, and a time of day to the second or finer.
 WALL_CLOCK_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
+# For each unit of an integer time, SQL for the microseconds, rounded towards the past.
+TIME_UNITS = {
+    "s": "try_multiply({0}, 1000000L)",
+    "ms": "try_multiply({0}, 1000L)",
+    "us": "{0}",
+    "ns": "({0} div 1000 - int({0} % 1000 < 0))",
+}
+_FIRST_MICRO, _LAST_MICRO = -62_135_596_800_000_000, 253_402_300_799_999_999
+
 _ALWAYS_CONVERTIBLE = {
     "bigint": (T.NullType, T.IntegralType),
     "double": (T.NullType, T.NumericType),
@@ -26,13 +35,17 @@ def can_fail(source: T.DataType, target: str) -> bool:
     return not isinstance(source, _ALWAYS_CONVERTIBLE[target])
 
 
-def strict_cast(value: str, source: T.DataType, target: str) -> str:
+def strict_cast(value: str, source: T.DataType, target: str, time_unit: str | None = None) -> str:
     """The value as bigint, double, timestamp_ntz or string; null if it cannot be one.
 
-    Fractions become integers by rounding halves away from zero. Zoned times are read in UTC.
+    Fractions become integers by rounding halves away from zero. Zoned times are read in UTC. An
+    integer is a time if it has a ``time_unit``, in which it counts from 1970, in years 1 to 9999.
     """
     if isinstance(source, T.TimestampType) and target == "timestamp_ntz":
-        return f"(timestamp_ntz'1970-01-01' + unix_micros({value}) * INTERVAL '0.000001' SECOND)"
+        return _after_1970(f"unix_micros({value})")
+    if isinstance(source, T.IntegralType) and target == "timestamp_ntz" and time_unit:
+        micros = TIME_UNITS[time_unit].format(f"bigint({value})")
+        return _after_1970(f"if({micros} BETWEEN {_FIRST_MICRO} AND {_LAST_MICRO}, {micros}, NULL)")
     if not can_fail(source, target):
         return f"cast({value} AS {target})"
     if isinstance(source, (T.StringType, T.BinaryType)):
@@ -51,6 +64,12 @@ def failure_reason(text: str, target: str) -> str:
     return f"if({matches_whole(text, NUMERAL)}, 'out_of_range', 'not_a_number')"
 
 
+def _after_1970(micros: str) -> str:
+    """A decimal keeps every microsecond, where multiplying an interval would go through a double."""
+    seconds = f"cast({micros} AS decimal(19, 0)) * 0.000001BD"
+    return f"(timestamp_ntz'1970-01-01' + cast({seconds} AS INTERVAL SECOND))"
+
+
 def _nearest_bigint(value: str) -> str:
     return f"try_cast(try_cast({value} AS decimal(38, 0)) AS bigint)"
 

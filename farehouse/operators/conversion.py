@@ -34,7 +34,8 @@ def convert(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ())
 
     Fields are found by name in any case. An absent field gives null and is no error. A value that
     is there but does not convert rejects its row, and ``errors`` lists those values in field order.
-    The list is only built by queries that read it.
+    The list is only built by queries that read it. An integer time names its ``time_unit`` in the
+    column's metadata.
     """
     present = {column.name.lower(): column for column in rows.schema}
     kept = [identifier(name) for name in keep]
@@ -45,7 +46,8 @@ def convert(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ())
             typed.append(f"cast(NULL AS {field.sql_type}) AS {target}")
             continue
         source = identifier(column.name)
-        typed.append(f"{strict_cast(source, column.dataType, field.sql_type)} AS {target}")
+        unit = column.metadata.get("time_unit")
+        typed.append(f"{strict_cast(source, column.dataType, field.sql_type, unit)} AS {target}")
         if can_fail(column.dataType, field.sql_type):
             raw = identifier(f"_raw_{field.target}")
             failed = f"({raw} IS NOT NULL AND {target} IS NULL)"

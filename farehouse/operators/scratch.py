@@ -1,6 +1,5 @@
 """Intermediate results, kept where every executor can read them and none can lose them."""
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,17 +12,23 @@ from pyspark.sql.types import StructType
 from farehouse.functions.literals import ddl
 
 _SETTING = "spark.checkpoint.dir"
+_local_default: str | None = None
+
+
+def set_local_default(folder: str) -> None:
+    """Name the scratch folder for sessions in local mode that have no checkpoint folder."""
+    global _local_default
+    _local_default = folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new location inside the shared folder that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
     shared = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if not shared and context.master.partition("[")[0] == "local":
+        shared = _local_default
     if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="farehouse-"))
-        shared = context.getCheckpointDir()
+        raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
     return f"{shared.rstrip('/')}/farehouse/{purpose}-{uuid.uuid4().hex}"
 
 

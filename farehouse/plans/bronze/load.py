@@ -1,8 +1,9 @@
 """Loads staged files into bronze, each file once, skipping bad rows and damaged files.
 
-A load first logs the files it is about to take, then writes their rows under the same label. Log
-entries count only while bronze holds a write with their label. So the one atomic write to bronze
-also settles the history: a stop neither loses nor doubles a file, and replacing bronze resets it.
+A load writes its rows out of sight, logs each file's outcome under the same label, and only then
+commits the rows. Log entries count only while bronze holds a write with their label. So the one
+atomic write to bronze also settles the history: a stop neither loses nor doubles a file, and
+replacing bronze resets it.
 """
 
 import logging
@@ -10,9 +11,10 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.operators.grouping import aggregate
-from farehouse.operators.scratch import small_frame
+from farehouse.operators.scratch import materialize, small_frame
 from farehouse.plans.bronze.convert import (
     accepted_rows,
     convert_records,
@@ -20,9 +22,16 @@ from farehouse.plans.bronze.convert import (
     rejected_rows,
 )
 from farehouse.schemas import LINEAGE_COLUMNS
-from farehouse.sources.lakehouse import Lakehouse, Table, TableSpec
+from farehouse.sources.lakehouse import Lakehouse, TableSpec, Write
 from farehouse.sources.stage import Stage, matching
-from farehouse.tables import BRONZE_TRIPS, LOAD_LOG, LOAD_REJECTS, TRACED_BRONZE_TRIPS
+from farehouse.tables import (
+    BRONZE_TRIPS,
+    BRONZE_TRIPS_BY_LOAD,
+    LOAD_LOG,
+    LOAD_REJECTS,
+    RETRACTED_LOADS,
+    TRACED_BRONZE_TRIPS,
+)
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +39,9 @@ log = logging.getLogger(__name__)
 YEAR_PATTERN = r".*puYear=2019/.*\.parquet"
 JANUARY_PATTERN = r".*puYear=2019/puMonth=1/.*\.parquet"
 
+# While these stay the same, a file is taken to have the content that it had.
+_APPEARANCE = ["file_path", "size_bytes", "last_modified"]
+
 
 @dataclass(frozen=True)
 class Load:
@@ -39,11 +51,6 @@ class Load:
     rows: DataFrame
     row_count: int
 
-    def file_counts(self) -> DataFrame:
-        """The log entries with each file's ``rows_loaded``. The load must have kept lineage."""
-        counts = aggregate(self.rows, ["file_path"], "count(*) AS rows_loaded")
-        return self.files.join(counts, "file_path", "left").fillna({"rows_loaded": 0})
-
 
 def load_stage(
     lake: Lakehouse,
@@ -56,16 +63,27 @@ def load_stage(
 ) -> Load:
     """Create or replace bronze from the staged files whose whole path matches ``pattern``.
 
-    Files are chosen by path alone, whatever pickup times they hold. ``lineage`` adds each row's
-    file and place to bronze, and ``quarantine`` keeps the skipped rows in a table of their own.
+    Files are chosen by path alone, whatever pickup times they hold. ``lineage`` keeps each row's
+    place in its file, and ``quarantine`` keeps the skipped rows in a table of their own.
     """
     lake.create_layers()
-    files = stage.files()
     if probe_pattern:
-        log.info("%d staged files match %s", matching(files, probe_pattern).count(), probe_pattern)
-    chosen = matching(files, pattern).selectExpr("file_path", "content_hash", "'new' AS reason")
-    target = TRACED_BRONZE_TRIPS if lineage else BRONZE_TRIPS
-    return _load(lake, stage, chosen, target, replace=True, quarantine=quarantine)
+        log.info("%d staged files match %s", stage.files(probe_pattern).count(), probe_pattern)
+    write = lake[BRONZE_TRIPS].next_write("replace", new_label())
+    return load_files(lake, stage, stage.files(pattern), write, lineage, quarantine)
+
+
+def load_files(
+    lake: Lakehouse,
+    stage: Stage,
+    files: DataFrame,
+    write: Write,
+    lineage: bool = True,
+    quarantine: bool = False,
+) -> Load:
+    """Load listed files as one write to bronze, whatever the history says of them."""
+    inspected = materialize(stage.inspect(files).withColumn("reason", F.lit("new")), "files")
+    return _load(lake, stage, inspected, write, lineage=lineage, quarantine=quarantine)
 
 
 def load_new_files(
@@ -78,24 +96,49 @@ def load_new_files(
 ) -> Load:
     """Append the matching files that are new, replaced or not yet loaded, with lineage.
 
-    ``earlier_history`` lists attempts made before this lakehouse took over the stage. The rows of
-    a replaced file's earlier version stay in bronze.
+    ``earlier_history`` lists attempts made before this lakehouse took over the stage; they join its
+    own history. The rows of a replaced file's earlier version stay until they are retracted.
+    """
+    return load_due_files(lake, stage, stage.files(pattern), earlier_history, quarantine)
+
+
+def load_due_files(
+    lake: Lakehouse,
+    stage: Stage,
+    files: DataFrame,
+    earlier_history: DataFrame | None = None,
+    quarantine: bool = False,
+) -> Load:
+    """Append those of the listed files whose content was never loaded under their path.
+
+    A file's size and change time only decide whether its content is hashed again.
     """
-    history = load_history(lake)
+    load_log, history = lake[LOAD_LOG], load_history(lake)
+    imported = load_log.read([])
     if earlier_history is not None:
-        history = history.unionByName(earlier_history, allowMissingColumns=True)
-    due = due_files(matching(stage.files(), pattern), history)
-    if lake[BRONZE_TRIPS].writes() and due.isEmpty():
+        given = imported.unionByName(earlier_history, allowMissingColumns=True)
+        imported = given.select(*LOAD_LOG.columns).subtract(history)
+        history = history.union(imported)
+    hashed = _with_known_hashes(files, load_log.read_or_empty())
+    suspects = materialize(stage.inspect(due_files(hashed, history).drop("reason")), "files")
+    due = materialize(due_files(suspects, history), "due-files")
+    unchanged = suspects.join(due, "file_path", "left_anti")
+    if not unchanged.isEmpty():
+        # No write to bronze has this label, so these entries only spare hashing the files again.
+        entries = unchanged.selectExpr(*_APPEARANCE, "content_hash", "'UNCHANGED' AS outcome")
+        load_log.append(load_log.read([]).unionByName(entries, True), new_label("hashes"))
+    if lake[BRONZE_TRIPS].writes() and due.isEmpty() and imported.isEmpty():
         log.info("no staged file is due")
-        return Load(lake[LOAD_LOG].read([]), lake[TRACED_BRONZE_TRIPS].read([]), 0)
-    return _load(lake, stage, due, TRACED_BRONZE_TRIPS, replace=False, quarantine=quarantine)
+        return Load(load_log.read([]), lake[TRACED_BRONZE_TRIPS].read([]), 0)
+    write = lake[BRONZE_TRIPS].next_write("append", new_label())
+    return _load(lake, stage, due, write, lineage=True, quarantine=quarantine, imported=imported)
 
 
 def load_records(
     lake: Lakehouse, records: DataFrame, pattern: str = YEAR_PATTERN, *, quarantine: bool = False
 ) -> int:
     """Create or replace bronze from JSON records, with lineage. Returns the rows loaded."""
-    label, converted = _new_label(), convert_records(matching(records, pattern))
+    label, converted = new_label(), convert_records(matching(records, pattern))
     if quarantine:
         lake[LOAD_REJECTS].append(converted.where("is_rejected"), label)
     bronze = lake[TRACED_BRONZE_TRIPS]
@@ -106,7 +149,8 @@ def load_records(
 
 def load_history(lake: Lakehouse) -> DataFrame:
     """The log entries of the loads that bronze holds: one per attempt at a file."""
-    return _of_held_loads(lake, LOAD_LOG)
+    entries, retracted = _of_held_loads(lake, LOAD_LOG), lake[RETRACTED_LOADS].read_or_empty()
+    return entries.join(retracted, "load_id", "left_anti").select(*LOAD_LOG.columns)
 
 
 def quarantined_rows(lake: Lakehouse) -> DataFrame:
@@ -122,13 +166,13 @@ def due_files(files: DataFrame, history: DataFrame) -> DataFrame:
     attempts = history.selectExpr("file_path", "content_hash AS tried_hash", "outcome")
     known = aggregate(
         files.join(attempts, "file_path", "left"),
-        ["file_path", "content_hash"],
+        files.columns,
         "count(tried_hash) AS tries",
         "count_if(tried_hash = content_hash) AS same_tries",
         "count_if(tried_hash = content_hash AND outcome = 'LOADED') AS loads",
     )
     reason = "CASE WHEN tries = 0 THEN 'new' WHEN same_tries > 0 THEN 'retry' ELSE 'replaced' END"
-    return known.where("loads = 0").selectExpr("file_path", "content_hash", f"{reason} AS reason")
+    return known.where("loads = 0").selectExpr(*files.columns, f"{reason} AS reason")
 
 
 def staged_layouts(stage: Stage, inspected: DataFrame) -> list[DataFrame]:
@@ -136,37 +180,61 @@ def staged_layouts(stage: Stage, inspected: DataFrame) -> list[DataFrame]:
     return stage.read(inspected) or [small_frame(inspected.sparkSession, [], LINEAGE_COLUMNS)]
 
 
+def new_label(kind: str = "load") -> str:
+    """A label that no other write has."""
+    return f"{kind}_{uuid.uuid4().hex}"
+
+
+def _with_known_hashes(files: DataFrame, entries: DataFrame) -> DataFrame:
+    known = aggregate(entries, _APPEARANCE, "max(content_hash) AS known_hash")
+    filled = F.expr("coalesce(content_hash, known_hash)")
+    joined = files.join(known, _APPEARANCE, "left").withColumn("content_hash", filled)
+    return joined.select(*files.columns)
+
+
 def _load(
     lake: Lakehouse,
     stage: Stage,
-    files: DataFrame,
-    target: TableSpec,
+    inspected: DataFrame,
+    write: Write,
     *,
-    replace: bool,
+    lineage: bool,
     quarantine: bool,
+    imported: DataFrame | None = None,
 ) -> Load:
-    label, load_log, bronze = _new_label(), lake[LOAD_LOG], lake[target]
-    entries = stage.inspect(files).selectExpr(
-        "*",
+    layouts = staged_layouts(stage, inspected)
+    if quarantine:
+        retried = inspected.where("reason = 'retry'")
+        kept_before = quarantined_rows(lake).join(retried, "file_path", "left_semi")
+        rejected = rejected_rows(layouts).join(kept_before, list(LINEAGE_COLUMNS), "left_anti")
+        lake[LOAD_REJECTS].append(rejected, write.label)
+
+    bronze, load_id = lake[BRONZE_TRIPS_BY_LOAD], f"xxhash64('{write.label}', file_path) AS load_id"
+    accepted = accepted_rows(convert_rows(layouts)).selectExpr("*", load_id)
+    if not lineage:
+        accepted = accepted.withColumn("file_row", F.lit(None))
+    written = bronze.scan([bronze.prepare(accepted, write)])
+    counts = aggregate(written, ["file_path"], "count(*) AS accepted")
+    problem = "coalesce(problem, if(accepted IS NULL AND row_count > 0, 'all rows rejected', NULL))"
+    entries = inspected.join(counts, "file_path", "left").selectExpr(
+        "* EXCEPT (problem)",
+        f"{problem} AS problem",
+        f"if({problem} IS NULL, 'LOADED', 'FAILED') AS outcome",
+        "coalesce(accepted, 0) AS rows_loaded",
+        "coalesce(row_count - coalesce(accepted, 0), 0) AS rows_rejected",
         "localtimestamp() AS attempted_at",
-        "if(problem IS NULL, 'LOADED', 'FAILED') AS outcome",
+        load_id,
     )
-    logged = load_log.read([load_log.append(entries, label)])
-    layouts = staged_layouts(stage, logged)
-    if quarantine:
-        lake[LOAD_REJECTS].append(rejected_rows(layouts), label)
-
-    store = Table.replace if replace else Table.append
-    rows = bronze.read([store(bronze, accepted_rows(convert_rows(layouts)), label)])
+    if imported is not None:
+        entries = entries.select(*LOAD_LOG.columns).union(imported)
+    load_log = lake[LOAD_LOG]
+    logged = load_log.read([load_log.append(entries, write.label)]).where("reason IS NOT NULL")
+    rows = lake[TRACED_BRONZE_TRIPS if lineage else BRONZE_TRIPS].read([bronze.commit(write)])
     row_count = rows.count()
-    log.info("loaded %d rows into %s", row_count, target)
+    log.info("loaded %d rows into %s", row_count, bronze.spec)
     return Load(logged, rows, row_count)
 
 
-def _new_label() -> str:
-    return f"load_{uuid.uuid4().hex}"
-
-
 def _of_held_loads(lake: Lakehouse, spec: TableSpec) -> DataFrame:
     held = {write.label for write in lake[BRONZE_TRIPS].writes()}
     table = lake[spec]

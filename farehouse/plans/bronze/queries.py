@@ -43,7 +43,7 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     history = read_export(spark, data_dir, "load_history")
     load = load_new_files(Lakehouse.scratch(spark), stage, earlier_history=history)
-    appended = load.file_counts().where("rows_loaded > 0")
+    appended = load.files.where("rows_loaded > 0")
     return appended.selectExpr("file_path", "reason", "rows_loaded AS rows_appended")
 
 

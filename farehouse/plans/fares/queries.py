@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.sampling import exact_sample, exact_split
-from farehouse.plans.fares import challengers, scoring, training, validation
+from farehouse.plans.fares import challengers, promotion, scoring, training, validation
 from farehouse.plans.fares.model import MODEL_COLUMNS
-from farehouse.plans.silver.queries import read_clean_trips
+from farehouse.plans.silver.queries import read_bronze, read_clean_trips
 from farehouse.schemas import PICKUP
 from farehouse.sources.exports import read_export
 from farehouse.sources.lakehouse import Lakehouse
-from farehouse.tables import MODEL_METRICS, SILVER_TRIPS, TAXI_PREDICTIONS
+from farehouse.tables import FARE_MODELS, MODEL_METRICS, SILVER_TRIPS, TAXI_PREDICTIONS
 
 
 def read_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +124,10 @@ def fare_model_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_model_nonlinear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out days' fares as a piecewise model by tariff and speed predicts them."""
     return challengers.predict_piecewise(read_clean_trips(spark, data_dir))
+
+
+def fare_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A retrained model against the newest saved one, on the newest load; the winner is saved."""
+    lake = Lakehouse.scratch(spark)
+    lake[FARE_MODELS].replace(read_models(spark, data_dir))
+    return promotion.promote_if_better(lake, read_bronze(spark, data_dir))

@@ -92,7 +92,7 @@ def train_fare_model(
 def trained_models(lake: Lakehouse) -> DataFrame:
     """The stored metrics as a table of saved models; each training raises its ``model_id``."""
     table = lake[MODEL_METRICS]
-    return table.read().selectExpr(f"{table.last_write().number}L AS model_id", "*")
+    return table.read().selectExpr(f"{table.required_writes()[-1].number}L AS model_id", "*")
 
 
 def train_test_report(trips: DataFrame, seed: int = SEED) -> DataFrame:

@@ -11,10 +11,14 @@ from farehouse.functions.text import code_label
 from farehouse.operators.grouping import union_all
 from farehouse.plans.gold.totals import METRICS, add_up, select_metrics, trip_totals
 from farehouse.schemas import DAY_NAMES, PAYMENT_NAMES
-from farehouse.sources.lakehouse import Lakehouse, TableSpec
+from farehouse.sources.lakehouse import Lakehouse, Stamp, TableSpec
 from farehouse.tables import DAILY_METRICS, HOURLY_METRICS, PAYMENT_METRICS, TRIP_TOTALS
 
 
+class GoldConflictError(RuntimeError):
+    """A merge cannot go on without losing trips."""
+
+
 @dataclass(frozen=True)
 class MetricTable:
     """A gold table with one row per value of ``key``; its spec says which metrics it shows."""
@@ -74,7 +78,15 @@ def rebuild_gold(lake: Lakehouse, trips: DataFrame, label: str = "full") -> None
 
 
 def merge_into_gold(lake: Lakehouse, new_trips: DataFrame, label: str) -> None:
-    """Upsert new trips into the three tables, reading no older ones. A label counts only once."""
+    """Upsert new trips into the three tables, reading no older ones. A label counts only once.
+
+    A table that was rebuilt alone has no totals behind it, and would lose its older trips. That
+    raises ``GoldConflictError``.
+    """
+    for table in METRIC_TABLES:
+        built_as = lake[table.spec].last_label()
+        if built_as and not Stamp.parse(built_as):
+            raise GoldConflictError(f"{table.spec} was rebuilt alone; rebuild all three together")
     lake[TRIP_TOTALS].append(shared_totals(new_trips), label)
     publish_gold(lake)
 
@@ -82,7 +94,7 @@ def merge_into_gold(lake: Lakehouse, new_trips: DataFrame, label: str) -> None:
 def publish_gold(lake: Lakehouse) -> None:
     """Rewrite those of the three tables that are behind the stored totals, side by side."""
     totals = lake[TRIP_TOTALS]
-    label, stored = totals.last_write().stamp, totals.read()
+    label, stored = totals.stamp(), totals.read()
 
     def publish(table: MetricTable) -> None:
         target = lake[table.spec]

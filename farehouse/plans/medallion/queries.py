@@ -1,15 +1,22 @@
 """Runs through several layers, on a folder of exported tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.operators.grouping import union_all
+from farehouse.operators.scratch import materialize
 from farehouse.plans.bronze.load import load_stage
-from farehouse.plans.gold.metrics import HOURLY, all_metrics
+from farehouse.plans.bronze.newest import newest_load
+from farehouse.plans.gold.metrics import HOURLY, METRIC_TABLES, all_metrics
 from farehouse.plans.medallion import run
 from farehouse.plans.medallion.reconciliation import reconcile
+from farehouse.plans.medallion.retraction import retract_replaced_files, retraction_report
 from farehouse.plans.silver.queries import read_bronze
 from farehouse.sources.exports import read_export
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.stage import TableStage
+from farehouse.tables import BRONZE_TRIPS, BRONZE_TRIPS_BY_LOAD
 
 
 def silver_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +56,37 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     load_stage(lake, TableStage(staged), probe_pattern=None)
     run.catch_up(lake, train=False)
     return reconcile(lake, [staged])
+
+
+def bronze_retract_replaced_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers from every load, then retract the loads of files that were loaded again."""
+    lake = Lakehouse.scratch(spark)
+    trips = read_export(spark, data_dir, "loaded_trips")
+    lake[BRONZE_TRIPS_BY_LOAD].replace(trips.selectExpr("*", "NULL AS file_path", "NULL AS file_row"))
+    run.catch_up(lake, train=False)
+    retract_replaced_files(lake, read_export(spark, data_dir, "file_loads"))
+    return retraction_report(lake)
+
+
+def medallion_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL users see under the tables' names, before and after the newest load comes in.
+
+    The databases get a prefix of their own, so that no other lakehouse's names are touched.
+    """
+    prefix = f"lake_{uuid.uuid4().hex[:12]}_"
+    lake, load = Lakehouse.scratch(spark, prefix), newest_load(read_bronze(spark, data_dir))
+    gold = [table.spec for table in METRIC_TABLES]
+    sources = {layer: f"count(*) AS trips FROM {prefix}{layer}.trips" for layer in ("bronze", "silver")}
+    sources |= {spec.name: f"nvl(sum(total_trips), 0) AS trips FROM {prefix}{spec}" for spec in gold}
+    readings = []
+    for phase, rows in (("built", load.older_rows), ("updated", load.rows)):
+        lake[BRONZE_TRIPS].append(rows, phase)
+        run.catch_up(lake, train=False)
+        for spec in gold:
+            lake[spec].remove_own_superseded()
+        counts = " UNION ALL ".join(
+            f"SELECT '{phase}' AS phase, '{name}' AS table_name, count(*) AS row_count, {source}"
+            for name, source in sources.items()
+        )
+        readings.append(materialize(spark.sql(counts), "table-counts"))
+    return union_all(readings)

@@ -12,9 +12,10 @@ from farehouse.operators.grouping import union_all
 from farehouse.plans.bronze.load import YEAR_PATTERN, load_new_files, load_stage
 from farehouse.plans.fares.training import train_fare_model
 from farehouse.plans.gold.by_date import backfill_dates, rebuild_dates
-from farehouse.plans.gold.metrics import merge_into_gold, publish_gold, rebuild_gold
-from farehouse.plans.silver.clean import append_to_silver, rebuild_silver
-from farehouse.sources.lakehouse import Lakehouse, TableSpec
+from farehouse.plans.gold.metrics import merge_into_gold, publish_gold, rebuild_gold, shared_totals
+from farehouse.plans.silver.clean import append_to_silver, clean_trips, rebuild_silver
+from farehouse.sources.catalog import publish_views
+from farehouse.sources.lakehouse import Lakehouse, Stamp, TableSpec
 from farehouse.sources.stage import Stage
 from farehouse.tables import (
     BRONZE_TRIPS,
@@ -61,14 +62,22 @@ def update(
 
 def catch_up(lake: Lakehouse, train: bool = True) -> None:
     """Bring silver, gold and the model up to date with bronze, doing only what is still undone."""
-    _follow(lake, BRONZE_TRIPS, SILVER_TRIPS, rebuild_silver, append_to_silver)
-    _follow(lake, SILVER_TRIPS, TRIP_TOTALS, rebuild_gold, merge_into_gold)
+    if lake.catalog_prefix is not None:
+        # A run may have stopped between a write and the update of its table's name.
+        publish_views(lake, _REPORTED_TABLES.values(), lake.catalog_prefix)
+    catch_up_silver(lake)
+    _follow(lake, SILVER_TRIPS, TRIP_TOTALS, rebuild_gold, merge_into_gold, shared_totals)
     publish_gold(lake)
-    stamp = lake[SILVER_TRIPS].last_write().stamp
+    stamp = lake[SILVER_TRIPS].stamp()
     if train and lake[MODEL_METRICS].last_label() != stamp:
         train_fare_model(lake, label=stamp)
 
 
+def catch_up_silver(lake: Lakehouse) -> None:
+    """Bring silver up to date with bronze."""
+    _follow(lake, BRONZE_TRIPS, SILVER_TRIPS, rebuild_silver, append_to_silver, clean_trips)
+
+
 def catch_up_dates(lake: Lakehouse) -> DataFrame:
     """Bring the metrics by calendar date up to date with silver; returns them as stored."""
     _follow(lake, SILVER_TRIPS, DATE_METRICS, rebuild_dates, backfill_dates)
@@ -79,10 +88,10 @@ def refresh(lake: Lakehouse, bronze: DataFrame | None = None) -> None:
     """Rebuild silver and the three gold tables from the stored bronze table, or from another."""
     if bronze is None:
         stored = lake[BRONZE_TRIPS]
-        silver = rebuild_silver(lake, stored.read(), stored.last_write().stamp)
+        silver = rebuild_silver(lake, stored.read(), stored.stamp())
     else:
         silver = rebuild_silver(lake, bronze)
-    rebuild_gold(lake, silver, lake[SILVER_TRIPS].last_write().stamp)
+    rebuild_gold(lake, silver, lake[SILVER_TRIPS].stamp())
 
 
 def row_counts(lake: Lakehouse) -> DataFrame:
@@ -94,14 +103,29 @@ def row_counts(lake: Lakehouse) -> DataFrame:
 
 
 def _follow(
-    lake: Lakehouse, upstream: TableSpec, target: TableSpec, rebuild: Step, extend: Step
+    lake: Lakehouse,
+    upstream: TableSpec,
+    target: TableSpec,
+    rebuild: Step,
+    extend: Step,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Extend the target by the upstream appends it lacks, or rebuild it after a replace."""
-    source = lake[upstream]
-    newest, writes = source.last_write(), source.writes()
-    stamps = [write.stamp for write in writes]
-    reached = lake[target].last_label()
-    if reached not in stamps:
-        rebuild(lake, source.read(writes), newest.stamp)
-    elif reached != newest.stamp:
-        extend(lake, source.read(writes[stamps.index(reached) + 1 :]), newest.stamp)
+    """Extend the target by the upstream appends it lacks, or rebuild it after a replace.
+
+    If upstream writes were revised, ``derive`` makes the rows of just the writes that came from
+    them. Without it, the target is rebuilt.
+    """
+    source, table = lake[upstream], lake[target]
+    writes, own = source.required_writes(), table.writes()
+    now, stamps = Stamp.of(writes), [Stamp.parse(write.label) for write in own]
+    in_step = stamps and all(stamps) and stamps[-1].number in {write.number for write in writes}
+    if not in_step or derive is None and stamps[-1].revision != now.revision:
+        rebuild(lake, source.read(writes), str(now))
+        return
+    for write, stamp in zip(own, stamps):
+        covered = [earlier for earlier in writes if earlier.number <= stamp.number]
+        writes = writes[len(covered) :]
+        if any(earlier.revision > stamp.revision for earlier in covered):
+            table.revise(write, derive(source.read(covered)), str(Stamp(stamp.number, now.revision)))
+    if writes:
+        extend(lake, source.read(writes), str(now))

@@ -2,7 +2,7 @@
 
 from farehouse.plans.bronze.sql import IS_CHOSEN, WITH_LOADED
 from farehouse.plans.gold.sql import METRICS, WITH_METRICS
-from farehouse.plans.silver.sql import CLEAN
+from farehouse.plans.silver.sql import CLEAN, IS_NEWEST_LOAD
 
 # Every layer, from the staged rows on.
 WITH_ALL_LAYERS = f"{WITH_LOADED}, {CLEAN}, {METRICS}"
@@ -46,3 +46,46 @@ entries(layer, trips, amount) AS (
 SELECT layer, sum(trips)::BIGINT AS trips, sum(amount) FILTER (isfinite(amount)) AS amount
 FROM entries GROUP BY layer
 """
+
+RETRACTED_AND_REMAINING = f"""
+WITH superseded AS (
+    SELECT load_id FROM file_loads a WHERE EXISTS (
+        FROM file_loads b WHERE b.file_path = a.file_path AND b.outcome = 'LOADED'
+            AND (b.attempted_at, b.load_id) > (a.attempted_at, a.load_id)
+    )
+),
+bronze AS (SELECT *, load_id NOT IN (FROM superseded) AS stays FROM loaded_trips),
+{CLEAN},
+members(table_name, group_key, stays, fare, total) AS (
+    SELECT 'bronze', NULL, stays, NULL, NULL FROM bronze
+    UNION ALL
+    SELECT unnest(['silver', 'hourly', 'daily', 'payment']),
+        unnest([NULL, pickup_hour, pickup_day_of_week, payment_type]),
+        stays, fare_amount, total_amount
+    FROM clean
+)
+SELECT table_name, group_key,
+    count(*) FILTER (NOT stays) AS trips_removed,
+    count(*) FILTER (stays) AS total_trips,
+    round(avg(fare) FILTER (stays) + 5e-10, 2) AS avg_fare,
+    round(sum(total) FILTER (stays), 2) AS total_revenue
+FROM members GROUP BY ALL HAVING total_trips > 0
+"""
+
+ROWS_BY_PHASE = f"""
+WITH phases(phase) AS (VALUES ('built'), ('updated')),
+bronze AS (FROM bronze_trips, phases WHERE phase = 'updated' OR NOT {IS_NEWEST_LOAD}),
+{CLEAN},
+members(phase, table_name, group_key) AS (
+    SELECT phase, 'bronze', NULL FROM bronze
+    UNION ALL
+    SELECT phase,
+        unnest(['silver', 'hourly_trip_metrics', 'daily_trip_metrics', 'payment_type_metrics']),
+        unnest([NULL, [pickup_hour], [pickup_day_of_week], [payment_type]])
+    FROM clean
+)
+SELECT phase, table_name,
+    if(table_name IN ('bronze', 'silver'), count(*), count(DISTINCT group_key)) AS row_count,
+    count(*) AS trips
+FROM members GROUP BY phase, table_name
+"""

@@ -15,12 +15,12 @@ from farehouse.plans.medallion.run import catch_up_dates
 from farehouse.plans.silver import reports as silver_reports
 from farehouse.plans.silver.clean import rebuild_quarantine
 from farehouse.sources.lakehouse import Lakehouse
-from farehouse.tables import BRONZE_TRIPS, SILVER_TRIPS
+from farehouse.tables import BRONZE_TRIPS, FARE_MODELS, SILVER_TRIPS
 
 
 @dataclass(frozen=True)
 class ReportInputs:
-    """What reports read. Without a table of saved models, the last trained model is used."""
+    """What reports read. Without a table of models, the promoted or else the last trained one serves."""
 
     lake: Lakehouse
     models_path: str | None = None
@@ -32,9 +32,10 @@ class ReportInputs:
         return self.lake[SILVER_TRIPS].read()
 
     def models(self) -> DataFrame:
-        if self.models_path is None:
-            return training.trained_models(self.lake)
-        return self.lake.spark.read.parquet(self.models_path)
+        if self.models_path is not None:
+            return self.lake.spark.read.parquet(self.models_path)
+        promoted = self.lake[FARE_MODELS]
+        return promoted.read() if promoted.writes() else training.trained_models(self.lake)
 
     def predicted(self) -> DataFrame:
         return scoring.predict(self.silver(), self.models())

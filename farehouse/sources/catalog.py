@@ -2,36 +2,13 @@
 
 from collections.abc import Iterable
 
-from farehouse.functions.literals import identifier
-from farehouse.sources.folders import Folder, literal_path
-from farehouse.sources.lakehouse import LAYERS, Lakehouse, TableSpec
+from farehouse.sources.lakehouse import Lakehouse, TableSpec
 
 
 def publish_views(lake: Lakehouse, specs: Iterable[TableSpec], prefix: str = "") -> list[str]:
-    """Create a database per layer and a view per written table, such as ``silver.trips``.
+    """Create a view per written table, such as ``silver.trips``; returns their names.
 
-    A view shows its table as it is now, so SQL users see a new state only when it is published.
-    ``prefix`` goes before the database names, to keep several lakehouses apart in one catalog.
-    Returns the names of the views.
+    A view shows its table as it is now. A lakehouse with a ``catalog_prefix`` keeps it so with every
+    write. ``prefix`` goes before the database names, to keep lakehouses apart in one catalog.
     """
-    spark = lake.spark
-    for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(prefix + layer)}")
-    published = []
-    for spec in specs:
-        table = lake[spec]
-        folders = ",".join(write.folder for write in table.writes())
-        if folders:
-            files = f"{literal_path(Folder(spark, table.location).qualified())}/{{{folders}}}"
-            view = f"{identifier(prefix + spec.layer)}.{spec.name}"
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(spec, files)}")
-            published.append(f"{prefix}{spec}")
-    return published
-
-
-def _select(spec: TableSpec, files: str) -> str:
-    source = f"parquet.{identifier(files)}"
-    if spec.key is None:
-        return f"SELECT {', '.join(spec.columns)} FROM {source}"
-    newest = f"SELECT {spec.newest_row} AS newest FROM {source} GROUP BY {spec.key}"
-    return f"SELECT newest.* FROM ({newest})"
+    return [name for spec in specs if (name := lake[spec].publish(prefix))]

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.literals import ddl
 from farehouse.schemas import LINEAGE_COLUMNS, SOURCE_LAYOUT
-from farehouse.tables import BRONZE_TRIPS
+from farehouse.tables import BRONZE_TRIPS, FARE_MODELS
+
+# An earlier attempt to load a file, either LOADED or FAILED.
+_ATTEMPT_COLUMNS = {
+    "file_path": "string",
+    "content_hash": "string",
+    "attempted_at": "timestamp_ntz",
+    "outcome": "string",
+}
 
 EXPORTS = {
     # The rows of the stage's Parquet files, with each file's year and month folder.
@@ -23,22 +31,12 @@ EXPORTS = {
         "content_hash": "string",
         "last_modified": "timestamp_ntz",
     },
-    # Earlier attempts to load a file, each LOADED or FAILED.
-    "load_history": {
-        "file_path": "string",
-        "content_hash": "string",
-        "attempted_at": "timestamp_ntz",
-        "outcome": "string",
-    },
+    "load_history": _ATTEMPT_COLUMNS,
     "bronze_trips": BRONZE_TRIPS.columns,
-    # Saved linear fare models; the coefficients are a JSON object by feature name.
-    "fare_models": {
-        "model_id": "bigint",
-        "model_name": "string",
-        "features": "string",
-        "intercept": "double",
-        "coefficients": "string",
-    },
+    # Another bronze table, whose rows name the attempt in file_loads that brought them.
+    "loaded_trips": {"load_id": "bigint"} | BRONZE_TRIPS.columns,
+    "file_loads": {"load_id": "bigint"} | _ATTEMPT_COLUMNS,
+    "fare_models": FARE_MODELS.columns,
 }
 
 

@@ -27,12 +27,15 @@ class Folder:
         """The absolute location, percent-encoded as in a scan's ``_metadata.file_path``."""
         return self._new_path(self.qualified()).toUri().toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def create(self, child: str) -> None:
         self._fs.mkdirs(self._child(child))
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it doesn't exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         # Joined in the JVM, since a stream's table has thousands of entries and each call is slow.
         to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
@@ -44,5 +47,8 @@ class Folder:
         if not self._fs.rename(self._child(child), self._child(new_name)):
             raise OSError(f"could not rename {child} to {new_name} in {self.qualified()}")
 
+    def remove(self, child: str) -> None:
+        self._fs.delete(self._child(child), True)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)

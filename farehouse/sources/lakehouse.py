@@ -5,27 +5,29 @@ when a job is repeated. So every write goes to a hidden folder, which is renamed
 
     silver/trips/00000001-replace-full/       superseded
     silver/trips/00000002-replace-full/       the table is this write ...
-    silver/trips/00000003-append-week_02/     ... and the appends after it
+    silver/trips/00000003-append-week_02/     superseded by its revision ...
+    silver/trips/00000003.1-append-week_02/   ... which is the append after it
     silver/trips/_00000004-append-week_03/    unfinished, so never read
 
 A write counts only when its hidden folder is gone. That also holds on object stores, which rename
-by copying file after file. No table data is ever deleted. Each table takes one writer at a time.
+by copying file after file. Each table takes one writer at a time.
 """
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.literals import ddl
+from farehouse.functions.literals import ddl, identifier
 from farehouse.operators.scratch import scratch_folder, small_frame
 from farehouse.sources.folders import Folder, literal_path
 
 LAYERS = ("bronze", "silver", "gold")
 
-_WRITE_FOLDER = re.compile(r"_?(\d{8})-(replace|append)-(\w+)", re.ASCII)
+_WRITE_FOLDER = re.compile(r"_?(\d{8})(?:\.(\d+))?-(replace|compact|append)-(\w+)", re.ASCII)
 
 
 class MissingTableError(LookupError):
@@ -37,12 +39,16 @@ class TableSpec:
     """A table's place and declared columns.
 
     In a table with a ``key``, an appended row takes the place of an earlier row with that key.
+    Files go into folders by the ``partition`` column. Like the ``unlisted`` ones, which not every
+    write has, it is not shown under the table's name.
     """
 
     layer: str
     name: str
     columns: dict[str, str]
     key: str | None = None
+    partition: str | None = None
+    unlisted: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -58,37 +64,56 @@ class Write:
     """One write. Its label says what it holds: a load, a batch or an upstream write."""
 
     number: int
+    revision: int
     kind: str
     label: str
 
     @property
     def folder(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.label}"
+        revision = f".{self.revision}" if self.revision else ""
+        return f"{self.number:08d}{revision}-{self.kind}-{self.label}"
 
-    @property
-    def stamp(self) -> str:
-        """The label for a write downstream that takes in everything up to this one."""
-        return f"through_{self.number}"
+
+class Stamp(NamedTuple):
+    """How far a table has come. As text, it labels a write downstream that takes all that in."""
+
+    number: int
+    revision: int
+
+    @classmethod
+    def of(cls, writes: Sequence[Write]) -> "Stamp":
+        return cls(writes[-1].number, max(write.revision for write in writes))
+
+    @classmethod
+    def parse(cls, label: str) -> "Stamp | None":
+        match = re.fullmatch(r"through_(\d+)(?:_r(\d+))?", label)
+        return match and cls(int(match[1]), int(match[2] or 0))
+
+    def __str__(self) -> str:
+        return f"through_{self.number}" + (f"_r{self.revision}" if self.revision else "")
 
 
 class Table:
-    """Reads and writes one table. It keeps no state: all it knows is in the folder names."""
+    """Reads and writes one table. All it knows of the table's state is in the folder names."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, location: str):
-        self.spark = spark
+    def __init__(self, lake: "Lakehouse", spec: TableSpec):
+        self.spark = lake.spark
         self.spec = spec
-        self.location = location
-        self._folder = Folder(spark, location)
+        self.location = f"{lake.root}/{spec.layer}/{spec.name}"
+        self._lake = lake
+        self._folder = Folder(lake.spark, self.location)
 
     def writes(self) -> list[Write]:
         """The writes that make up the table now, oldest first; none if it doesn't exist."""
         folders = self._folders()
         finished = sorted(write for write in folders.values() if f"_{write.folder}" not in folders)
-        replaces = [place for place, write in enumerate(finished) if write.kind == "replace"]
-        return finished[max(replaces, default=0) :]
+        newest = list({write.number: write for write in finished}.values())
+        replaces = [place for place, write in enumerate(newest) if write.kind != "append"]
+        return newest[max(replaces, default=0) :]
 
-    def last_write(self) -> Write:
-        return self._required_writes()[-1]
+    def stamp(self) -> str:
+        """The label for a write downstream that takes in the table as it is now."""
+        return str(Stamp.of(self.required_writes()))
 
     def last_label(self) -> str | None:
         writes = self.writes()
@@ -96,22 +121,28 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced and of abandoned writes, which may be expired in this order."""
-        current = set(self.writes())
-        newest = max((write.number for write in current), default=0)
+        current = self.writes()
+        revisions = {write.number: write.revision for write in current}
         return [
             f"{self.location}/{name}"
             for name, write in sorted(self._folders().items())
-            if write.number < newest and write not in current
+            if write.number <= max(revisions, default=0)
+            and write.revision < revisions.get(write.number, write.revision + 1)
         ]
 
+    def remove_own_superseded(self) -> None:
+        """Remove the superseded folders that this run wrote. Others are left to a retention policy."""
+        for folder in self.superseded_folders():
+            if folder in self._lake.written:
+                self._folder.remove(folder.rpartition("/")[2])
+
     def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
         """The table's rows, or those of some writes. Later writes don't change the frame."""
         if writes is None:
-            writes = self._required_writes()
+            writes = self.required_writes()
         if not writes:
             return small_frame(self.spark, [], self.spec.columns)
-        paths = (literal_path(f"{self.location}/{write.folder}") for write in writes)
-        rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(*paths)
+        rows = self.scan([write.folder for write in writes])
         if self.spec.key is None or len(writes) == 1:
             return rows
         newest = F.expr(f"{self.spec.newest_row} AS newest")
@@ -120,58 +151,121 @@ class Table:
     def read_or_empty(self) -> DataFrame:
         return self.read(self.writes())
 
-    def stream(self) -> DataFrame:
-        """The table's rows and later appends as a stream, which sees no later replace."""
-        first = self._required_writes()[0]
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows below some folders of the table."""
+        option = "ignoreInvalidPartitionPaths" if self.spec.partition else "recursiveFileLookup"
+        reader = self.spark.read.schema(ddl(self.spec.columns)).option(option, True)
+        return reader.parquet(*(literal_path(f"{self.location}/{folder}") for folder in folders))
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The table's rows and later appends as a stream, which sees no replace or revision."""
+        first = self.required_writes()[0]
         reader = self.spark.readStream.schema(ddl(self.spec.columns))
-        rows = reader.parquet(f"{literal_path(self.location)}/{{{first.folder},[0-9]*-append-*}}")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        appends = "[0-9]???????-append-*"
+        rows = reader.parquet(f"{literal_path(self.location)}/{{{first.folder},{appends}}}")
         return rows.where(f"split_part(_metadata.file_path, '/', -2) >= '{first.folder}'")
 
     def replace(self, rows: DataFrame, label: str = "full") -> Write:
         """Create the table, or put these rows in place of all it holds."""
-        return self._write(rows, "replace", label)
+        return self._write(rows, self.next_write("replace", label))
 
     def append(self, rows: DataFrame, label: str) -> Write:
         """Add the rows, unless the table already holds a write with this label."""
         done = next((write for write in self.writes() if write.label == label), None)
-        return done or self._write(rows, "append", label)
+        if done:
+            self.publish(self._lake.catalog_prefix)
+        return done or self._write(rows, self.next_write("append", label))
+
+    def revise(self, write: Write, rows: DataFrame, label: str) -> Write:
+        """Put these rows in place of one write's; the other writes stay as they are."""
+        return self._write(rows, self.next_revision(write, label))
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> Write:
-        number = 1 + max((write.number for write in self._folders().values()), default=0)
-        write = Write(number, kind, label)
+    def next_write(self, kind: str, label: str) -> Write:
+        return Write(1 + max((w.number for w in self._folders().values()), default=0), 0, kind, label)
+
+    def next_revision(self, write: Write, label: str) -> Write:
+        revision = 1 + max(begun.revision for begun in self._folders().values())
+        return Write(write.number, revision, write.kind.replace("compact", "replace"), label)
+
+    def prepare(
+        self, rows: DataFrame, write: Write, partition: str | None = None, file_rows: int = 0
+    ) -> str:
+        """Write the rows to a hidden folder, whose name is returned; they count after ``commit``.
+
+        ``partition`` names a further column that sorts files into folders; ``file_rows`` bounds one.
+        """
         if not _WRITE_FOLDER.fullmatch(write.folder):
-            raise ValueError(f"a label takes letters, digits and underscores only: {label!r}")
+            raise ValueError(f"a label takes letters, digits and underscores only: {write.label!r}")
         declared = [f"cast({name} AS {to}) AS {name}" for name, to in self.spec.columns.items()]
-        rows.selectExpr(*declared).write.parquet(f"{self.location}/_{write.folder}")
+        writer = rows.selectExpr(*declared, *filter(None, [partition])).write
+        writer.option("maxRecordsPerFile", file_rows).parquet(
+            f"{self.location}/_{write.folder}", partitionBy=partition or self.spec.partition
+        )
+        return f"_{write.folder}"
+
+    def commit(self, write: Write) -> Write:
+        """Make a prepared write count."""
         self._folder.rename(f"_{write.folder}", write.folder)
+        self._lake.written.add(f"{self.location}/{write.folder}")
+        self.publish(self._lake.catalog_prefix)
         return write
 
-    def _folders(self) -> dict[str, Write]:
-        """Each write that was begun, by the name of its folder."""
-        matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
-        return {match[0]: Write(int(match[1]), match[2], match[3]) for match in matches}
-
-    def _required_writes(self) -> list[Write]:
+    def publish(self, prefix: str | None) -> str | None:
+        """Point the table's name in the catalog at its present rows; returns that name, if any."""
+        folders = ",".join(write.folder for write in self.writes()) if prefix is not None else ""
+        if not folders:
+            return None
+        files = identifier(f"{literal_path(self._folder.qualified())}/{{{folders}}}")
+        rows = f"parquet.{files} WITH ('recursiveFileLookup' = 'true')"
+        if self.spec.key is not None:
+            newest = f"SELECT {self.spec.newest_row} AS newest FROM {rows} GROUP BY {self.spec.key}"
+            rows = f"(SELECT newest.* FROM ({newest}))"
+        hidden = {self.spec.partition, *self.spec.unlisted}
+        shown = ", ".join(name for name in self.spec.columns if name not in hidden)
+        database = identifier(prefix + self.spec.layer)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        view = f"{database}.{self.spec.name}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {shown} FROM {rows}")
+        return f"{prefix}{self.spec}"
+
+    def required_writes(self) -> list[Write]:
         writes = self.writes()
         if not writes:
             raise MissingTableError(f"{self.spec} has not been written to {self.location}")
         return writes
 
+    def _write(self, rows: DataFrame, write: Write) -> Write:
+        self.prepare(rows, write)
+        return self.commit(write)
+
+    def _folders(self) -> dict[str, Write]:
+        """Each write that was begun, by the name of its folder."""
+        matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
+        return {m[0]: Write(int(m[1]), int(m[2] or 0), m[3], m[4]) for m in matches}
+
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The three layers under one root folder; ``lake[spec]`` is one of their tables."""
+    """The three layers under one root folder; ``lake[spec]`` is one of their tables.
+
+    With a ``catalog_prefix``, which may be empty, every write also leaves the table current under
+    its name in the session's catalog, such as ``gold.hourly_trip_metrics``.
+    """
 
     spark: SparkSession
     root: str
+    catalog_prefix: str | None = None
+    written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lakehouse":
+    def scratch(cls, spark: SparkSession, catalog_prefix: str | None = None) -> "Lakehouse":
         """A new, empty lakehouse in the session's shared scratch folder."""
-        return cls(spark, scratch_folder(spark, "lakehouse"))
+        return cls(spark, scratch_folder(spark, "lakehouse"), catalog_prefix)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, spec, f"{self.root}/{spec.layer}/{spec.name}")
+        return Table(self, spec)
 
     def create_layers(self) -> None:
         root = Folder(self.spark, self.root)

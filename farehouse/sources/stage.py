@@ -1,33 +1,43 @@
 """The stage: the files that a source has delivered and that are waiting to be loaded."""
 
+import json
 import logging
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from farehouse.functions.literals import ddl, identifier
+from farehouse.functions.casts import TIME_UNITS
+from farehouse.functions.literals import ddl, text_literal
 from farehouse.functions.text import matches_whole
-from farehouse.operators.grouping import aggregate, union_all
-from farehouse.operators.scratch import materialize, small_frame
+from farehouse.operators.grouping import aggregate
+from farehouse.operators.joins import broadcast_if_small
+from farehouse.schemas import SOURCE_LAYOUT
 from farehouse.sources.folders import Folder, literal_path
-from farehouse.sources.footers import with_footers
+from farehouse.sources.inspection import HIDDEN, inspect_files
+from farehouse.sources.listing import list_tree, named_partitions
 
 log = logging.getLogger(__name__)
 
+ANY_PATH = "(?s).*"
+# The listed files that Spark's own scans and streams pass over.
+IS_UNSEEN = f"(size_bytes = 0 OR file_path RLIKE {text_literal(HIDDEN.pattern)})"
+
+_NAMED_IN_WARNINGS = 20
+
 
 class Stage(Protocol):
     """What a load needs to know about delivered files."""
 
-    def files(self) -> DataFrame:
-        """One row per file: ``file_path``, ``size_bytes``, ``content_hash``, ``last_modified``."""
+    def files(self, pattern: str = ANY_PATH) -> DataFrame:
+        """Each matching ``file_path`` with ``size_bytes``, ``content_hash`` and ``last_modified``."""
 
     def inspect(self, files: DataFrame) -> DataFrame:
-        """Add each file's ``layout``, and a ``problem`` that is null if it can be read."""
+        """Fill in missing hashes; add ``row_count``, and a ``problem`` if a file cannot be read."""
 
     def read(self, inspected: DataFrame) -> list[DataFrame]:
         """The readable files' rows, with ``file_path`` and ``file_row``; a frame per layout."""
@@ -41,98 +51,112 @@ def matching(frame: DataFrame, pattern: str) -> DataFrame:
 class FolderStage:
     """Parquet files anywhere below one folder; their paths are given relative to it.
 
-    Each file's layout is taken from its footer, which also reveals most damage. ``verify`` decodes
-    every file once more before it is loaded, to find damage behind a sound footer. With a declared
-    ``layout``, files are not inspected at all, and one that differs or is damaged fails the load.
-    Names that begin with ``_`` or ``.`` are hidden, as everywhere in Spark.
+    Files are listed, hashed and inspected on the executors. Each one's layout is taken from its
+    footer, and only the source fields are ever read. ``verify`` also decodes those before the load,
+    to find damage behind a sound footer. ``time_units`` gives, by path pattern, the unit of times
+    that are stored as plain integers: 's', 'ms', 'us' or 'ns'. With ``numbered``, the files bring
+    each row's ``file_row`` themselves.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        layout: Mapping[str, str] | None = None,
-        verify: bool = False,
+        *,
+        verify: bool = True,
+        time_units: Mapping[str, str] | None = None,
+        numbered: bool = False,
     ):
-        if layout and verify:
-            raise ValueError("files with a declared layout are not inspected, so not verified")
         folder = Folder(spark, root)
         self.spark = spark
         self.root = folder.qualified().rstrip("/")
-        self.layout = layout
         self.verify = verify
+        self.time_units = time_units or {}
+        self.numbered = numbered
+        self._fields = SOURCE_LAYOUT | ({"file_row": "bigint"} if numbered else {})
         self._uri = folder.uri().rstrip("/")
+        if not set(self.time_units.values()) <= TIME_UNITS.keys():
+            raise ValueError(f"a time unit is one of {', '.join(TIME_UNITS)}")
 
-    def files(self) -> DataFrame:
-        """The listing. No content is read: the hash covers a file's size and change time."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        tree = reader.load(literal_path(self.root))
-        filled = tree.coalesce(self.spark.sparkContext.defaultParallelism).selectExpr(
-            f"{self._file_path} AS file_path", "length", "modificationTime"
-        )
-        # A scan passes over empty files, but a delivery cut off at zero bytes must be reported.
-        start = len(urlsplit(self._uri).path) + 1
-        paths = ([unquote(urlsplit(uri).path[start:])] for uri in tree.inputFiles())
-        every = small_frame(self.spark, paths, {"file_path": "string"})
-        return every.join(filled, "file_path", "left").selectExpr(
-            "file_path",
-            "coalesce(length, 0) AS size_bytes",
-            "md5(concat_ws(':', length, unix_millis(modificationTime))) AS content_hash",
-            "cast(modificationTime AS timestamp_ntz) AS last_modified",
-        )
+    def files(self, pattern: str = ANY_PATH) -> DataFrame:
+        """The listing, with change times in UTC. No file is opened, so the hashes are null.
+
+        If the pattern names a folder such as ``puYear=2019``, other years' folders are not listed.
+        """
+        if not Folder(self.spark, self.root).exists():
+            raise FileNotFoundError(f"there is no stage at {self.root}")
+        listed = list_tree(self.spark, self.root, named_partitions(pattern))
+        return matching(listed, pattern).withColumn("content_hash", F.lit(None).cast("string"))
 
     def inspect(self, files: DataFrame) -> DataFrame:
-        if self.layout:
-            return _taken_on_trust(files)
-        inspected = with_footers(files, self.root)
-        return self._verified(materialize(inspected, "footers")) if self.verify else inspected
+        unit = "string(NULL)"
+        for pattern, name in reversed(list(self.time_units.items())):
+            unit = f"if({matches_whole('file_path', pattern)}, '{name}', {unit})"
+        return inspect_files(files, self.root, self._fields, F.expr(unit), self.verify)
 
     def read(self, inspected: DataFrame) -> list[DataFrame]:
-        return [self._with_lineage(rows) for rows in self._scans(inspected, skip_damage=False)]
+        """Spark is given whole folders where it can be, and single paths only for the others."""
+        damaged = inspected.where("problem IS NOT NULL").select("file_path", "problem")
+        for path, problem in damaged.orderBy("file_path").take(_NAMED_IN_WARNINGS):
+            log.warning("skipping %s: %s", path, problem)
+        sound = inspected.where("problem IS NULL").selectExpr(
+            "*", "left(file_path, length(file_path) - length(split_part(file_path, '/', -1))) folder"
+        )
+        is_whole = "count(*) OVER (PARTITION BY layout, folder) = folder_entries"
+        scans = self._scans(sound, f"if({is_whole}, folder, file_path)")
+        # A folder that has changed since it was listed would bring rows that no log accounts for.
+        if any(_planned_bytes(scan) != listed_bytes for scan, listed_bytes in scans):
+            scans = self._scans(sound, "file_path")
+        return [self._with_lineage(scan) for scan, _ in scans]
+
+    def arrivals(self, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+        """The ``file_path`` of each matching file as it arrives. No file is opened."""
+        columns = "path string, modificationTime timestamp, length bigint, content binary"
+        reader = self.spark.readStream.format("binaryFile").schema(columns)
+        files = self._watch(reader, pattern, files_per_batch)
+        return files.selectExpr(f"{self._file_path} AS file_path")
 
     def stream(self, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of the matching files as they arrive. Other files are never opened."""
-        if not self.layout:
-            raise ValueError("a stream needs a declared layout")
-        reader = self.spark.readStream.schema(ddl(self.layout)).option("recursiveFileLookup", True)
+        """The rows of the matching files as they arrive; all must be sound and of the usual layout."""
+        reader = self.spark.readStream.format("parquet").schema(ddl(self._fields))
+        return self._with_lineage(self._watch(reader, pattern, files_per_batch))
+
+    def _scans(self, files: DataFrame, place: str) -> list[tuple[DataFrame, int]]:
+        """For each layout, a scan of the files' places and the bytes that were listed there."""
+        layouts = aggregate(
+            files.withColumn("place", F.expr(place)),
+            ["layout"],
+            "sort_array(collect_set(place))",
+            "sum(size_bytes)",
+        )
+
+        def scan(layout: str, places: list[str]) -> DataFrame:
+            schema = StructType.fromJson(json.loads(layout))
+            if any(field.metadata.get("time_unit") == "ns" for field in schema):
+                # Spark would else refuse the column. It looks at this setting only as the scan runs.
+                self.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+            paths = (literal_path(f"{self.root}/{place}") for place in places)
+            return self.spark.read.schema(schema).parquet(*paths)
+
+        return [(scan(layout, places), size) for layout, places, size in layouts.collect()]
+
+    def _watch(self, reader: DataStreamReader, pattern: str, files_per_batch: int | None) -> DataFrame:
+        """Watch only the pattern's first partition, at the depths where the stage has it by now."""
+        watched = literal_path(self.root)
+        for key, value in list(named_partitions(pattern).items())[:1]:
+            above = f"substring_index(file_path, '{key}={value}/', 1)"
+            depths = self.files(pattern).selectExpr(f"regexp_count({above}, '/')").distinct()
+            globs = [f"{'*/' * depth}*{key}={value}" for (depth,) in depths.collect()]
+            watched += f"/{{{','.join(globs)}}}" if globs else ""
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file that is over a week older than the newest it has seen.
-        rows = reader.option("maxFileAge", "36500d").parquet(literal_path(self.root))
-        return self._with_lineage(rows.where(matches_whole(self._file_path, pattern)))
-
-    def _scans(self, inspected: DataFrame, skip_damage: bool) -> list[DataFrame]:
-        """A scan per layout. Only paths are fetched, which Spark needs to plan any file scan."""
-        paths = defaultdict(list)
-        for layout, path, problem in inspected.select("layout", "file_path", "problem").collect():
-            if problem is None:
-                paths[layout].append(literal_path(f"{self.root}/{path}"))
-            elif not skip_damage:
-                log.warning("skipping %s: %s", path, problem)
-        reader = self.spark.read.option("ignoreCorruptFiles", skip_damage)
-        if self.layout:
-            reader = reader.schema(ddl(self.layout))
-        return [reader.parquet(*alike) for alike in paths.values()]
-
-    def _verified(self, inspected: DataFrame) -> DataFrame:
-        """Give a problem to each file that yields fewer rows than its footer announces."""
-        decoded = [
-            rows.selectExpr(f"{self._file_path} AS file_path", f"{_null_count(rows)} AS nulls")
-            for rows in self._scans(inspected, skip_damage=True)
-        ]
-        if not decoded:
-            return inspected
-        counts = aggregate(union_all(decoded), ["file_path"], "count_if(nulls >= 0) AS decoded")
-        problem = "if(coalesce(decoded, 0) < row_count, 'unreadable data pages', problem)"
-        checked = inspected.join(counts, "file_path", "left")
-        return checked.withColumn("problem", F.expr(problem)).drop("decoded")
+        files = reader.option("recursiveFileLookup", True).option("maxFileAge", "36500d").load(watched)
+        return files.where(matches_whole(self._file_path, pattern))
 
     def _with_lineage(self, rows: DataFrame) -> DataFrame:
-        """Repacked files that name each row's original file and place keep those."""
-        if {"file_path", "file_row"} <= set(rows.columns):
-            return rows
-        lineage = {"file_path": F.expr(self._file_path), "file_row": F.expr("_metadata.row_index")}
-        return rows.withColumns(lineage)
+        place = "file_row" if self.numbered else "_metadata.row_index"
+        return rows.withColumns({"file_path": F.expr(self._file_path), "file_row": F.expr(place)})
 
     @property
     def _file_path(self) -> str:
@@ -152,32 +176,26 @@ class TableStage:
     rows: DataFrame
     directory: DataFrame | None = None
 
-    def files(self) -> DataFrame:
+    def files(self, pattern: str = ANY_PATH) -> DataFrame:
         if self.directory is not None:
-            return self.directory
-        return (
-            self.rows.select("file_path")
-            .distinct()
-            .selectExpr(
-                "file_path",
-                "bigint(NULL) AS size_bytes",
-                "'' AS content_hash",
-                "cast(NULL AS timestamp_ntz) AS last_modified",
-            )
+            return matching(self.directory, pattern)
+        return matching(self.rows.select("file_path").distinct(), pattern).selectExpr(
+            "file_path",
+            "bigint(NULL) AS size_bytes",
+            "'' AS content_hash",
+            "cast(NULL AS timestamp_ntz) AS last_modified",
         )
 
     def inspect(self, files: DataFrame) -> DataFrame:
-        return _taken_on_trust(files)
+        counts = aggregate(self.rows, ["file_path"], "count(*) AS row_count")
+        return files.join(counts, "file_path", "left").selectExpr("*", "string(NULL) AS problem")
 
     def read(self, inspected: DataFrame) -> list[DataFrame]:
-        """Spark broadcasts the paths if they are few, and else splits a large file's partition."""
-        return [self.rows.join(inspected.select("file_path"), "file_path", "left_semi")]
-
-
-def _taken_on_trust(files: DataFrame) -> DataFrame:
-    return files.selectExpr("*", "'declared' AS layout", "string(NULL) AS problem")
+        """Beyond what can be broadcast, Spark splits a large file's partition of the join."""
+        paths = broadcast_if_small(inspected.select("file_path"))
+        return [self.rows.join(paths, "file_path", "left_semi")]
 
 
-def _null_count(rows: DataFrame) -> str:
-    """SQL that depends on every column, whatever its type, and so makes a scan decode them all."""
-    return " + ".join(f"int({identifier(name)} IS NULL)" for name in rows.columns)
+def _planned_bytes(scan: DataFrame) -> int:
+    """The size of the files that Spark found for a scan; it looks for them only once."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))

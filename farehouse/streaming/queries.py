@@ -43,7 +43,7 @@ def stream_trips_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each distinct trip once."""
     lake = Lakehouse.scratch(spark)
     await_all(trips_once.start_trips_once(Streams(lake), _bronze(spark, data_dir)))
-    return lake[tables.DISTINCT_TRIPS].read_or_empty().drop("pickup_date")
+    return lake[tables.DISTINCT_TRIPS].read_or_empty().drop("pickup_date", "pickup_month")
 
 
 def stream_fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Starts streams whose batches end in lakehouse tables exactly once."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.operators.scratch import cached
 from farehouse.sources.folders import Folder
 from farehouse.sources.lakehouse import Lakehouse, TableSpec
 
@@ -35,25 +37,29 @@ class Streams:
     every: str | None = None
     state_partitions: int | None = None
 
-    def follow(self, spec: TableSpec) -> DataFrame:
+    def follow(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A table's rows, and then each later append, as a stream.
 
-        A stream cannot take rows back. If the table was replaced since streams first followed it,
-        they would count its rows twice, so this raises ``StreamConflictError`` instead.
+        A stream cannot take rows back. If the table was revised, or replaced since streams first
+        followed it, they would miscount its rows, so this raises ``StreamConflictError`` instead.
         """
         table = self.lake[spec]
-        rows, first = table.stream(), table.writes()[0].folder
+        rows, first = table.stream(files_per_batch), table.writes()[0].folder
+        if any(write.revision or write.kind == "compact" for write in table.writes()):
+            raise StreamConflictError(f"{spec} was rewritten, which streams cannot follow")
         followed = Folder(self.lake.spark, self.lake.stream_checkpoint(str(spec)))
         if followed.names() not in ([], [first]):
             raise StreamConflictError(f"{spec} was replaced after streams began to follow it")
         followed.create(first)
         return rows
 
-    def append(self, name: str, rows: DataFrame, *targets: Target) -> StreamingQuery:
+    def append(
+        self, name: str, rows: DataFrame, *targets: Target, rereads: bool = False
+    ) -> StreamingQuery:
         """Append each batch to the targets, labelled with its number, so a replay adds nothing.
 
         Without its checkpoint a stream would number its batches anew, and the targets would take
-        them for replays. That raises ``StreamConflictError``.
+        them for replays. That raises ``StreamConflictError``. ``rereads`` caches each batch.
         """
         tables = [(self.lake[target.spec], target.rows_of) for target in targets]
         if not Folder(self.lake.spark, self.lake.stream_checkpoint(name)).names():
@@ -62,10 +68,11 @@ class Streams:
                     raise StreamConflictError(f"{name} has fed {table.spec} but has no checkpoint")
 
         def store(batch: DataFrame, number: int) -> None:
-            for table, rows_of in tables:
-                table.append(rows_of(batch), f"{name}_{number}")
+            with cached(batch) if rereads else nullcontext():
+                for table, rows_of in tables:
+                    table.append(rows_of(batch), f"{name}_{number}")
 
-        return self._start(name, rows, "append", store)
+        return self.start(name, rows, "append", store)
 
     def keep_current(
         self, name: str, groups: DataFrame, store: Callable[[DataFrame], object]
@@ -80,13 +87,14 @@ class Streams:
         usual, cores = spark.conf.get(setting), spark.sparkContext.defaultParallelism
         spark.conf.set(setting, self.state_partitions or max(cores, 8))
         try:
-            return self._start(name, groups, "complete", lambda batch, _: store(batch))
+            return self.start(name, groups, "complete", lambda batch, _: store(batch))
         finally:
             spark.conf.set(setting, usual)
 
-    def _start(
+    def start(
         self, name: str, frame: DataFrame, mode: str, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
+        """Hand each batch to a function, which must be safe to repeat."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             frame.writeStream.outputMode(mode)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.hashing import row_hash
-from farehouse.functions.wall_clock import date_of
+from farehouse.functions.wall_clock import date_of, month_start
 from farehouse.operators.grouping import aggregate
 from farehouse.operators.joins import BROADCAST_ROWS, join_on_equal
 from farehouse.schemas import PICKUP, TRIP_COLUMNS
@@ -22,11 +22,19 @@ def start_trips_once(streams: Streams, bronze: DataFrame) -> StreamingQuery:
     table = streams.lake[DISTINCT_TRIPS]
 
     def first_copies(batch: DataFrame) -> DataFrame:
-        trips = batch.selectExpr(*TRIP_COLUMNS, f"{date_of(PICKUP)} AS pickup_date")
-        fresh = unseen_trips(trips, table.read()) if table.writes() else trips.distinct()
-        return fresh.sortWithinPartitions("pickup_date")
+        fresh = unseen_trips(batch, table.read()) if table.writes() else batch.distinct()
+        # Rebalancing keeps each date in few files, and still splits a date with very many trips.
+        clustered = fresh.hint("rebalance", "pickup_date")
+        return clustered.sortWithinPartitions("pickup_month", "pickup_date")
 
-    return streams.append("trips_once", bronze, Target(DISTINCT_TRIPS, first_copies))
+    target = Target(DISTINCT_TRIPS, first_copies)
+    return streams.append("trips_once", with_dates(bronze), target, rereads=True)
+
+
+def with_dates(bronze: DataFrame) -> DataFrame:
+    """The 17 trip columns with ``pickup_date`` and ``pickup_month``."""
+    dates = f"{date_of(PICKUP)} AS pickup_date", f"{month_start(PICKUP)} AS pickup_month"
+    return bronze.selectExpr(*TRIP_COLUMNS, *dates)
 
 
 def unseen_trips(
@@ -34,13 +42,15 @@ def unseen_trips(
 ) -> DataFrame:
     """The distinct trips that are not among the known ones, compared on all 17 columns.
 
-    Known trips are stored in date order, so the scan skips the dates that the batch doesn't touch.
-    For a small batch, its hashes weed out the rest before anything known is shuffled.
+    Known trips are stored by month and in date order, so the scan skips the months and dates that
+    the batch doesn't touch. A small batch's hashes weed out the rest before any of it is shuffled.
     """
     days = dict(aggregate(trips, ["unix_date(pickup_date) AS day"], "count(*)").collect())
     dates = [f"date_from_unix_date({day})" for day in days if day is not None]
-    touched = f"pickup_date IN ({', '.join(dates)})" if dates else "false"
-    candidates = known.where(f"{touched} OR pickup_date IS NULL" if None in days else touched)
+    months = ", ".join(f"trunc({date}, 'month')" for date in dates)
+    touched = [f"pickup_month IN ({months}) AND pickup_date IN ({', '.join(dates)})"] * bool(dates)
+    touched += ["pickup_month IS NULL"] * (None in days)
+    candidates = known.where(" OR ".join(touched) or "false")
     if sum(days.values()) <= broadcast_rows:
         trip_hash = row_hash(TRIP_COLUMNS)
         hashes = F.broadcast(trips.selectExpr(f"{trip_hash} AS arrived"))

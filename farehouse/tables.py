@@ -16,7 +16,17 @@ def _bigints(*names: str) -> dict[str, str]:
 BRONZE_TRIPS = TableSpec("bronze", "trips", TRIP_COLUMNS | {"load_timestamp": "timestamp_ntz"})
 
 # The same table with each row's origin; rows loaded without lineage show nulls there.
-TRACED_BRONZE_TRIPS = TableSpec("bronze", "trips", LINEAGE_COLUMNS | BRONZE_TRIPS.columns)
+TRACED_BRONZE_TRIPS = TableSpec(
+    "bronze", "trips", LINEAGE_COLUMNS | BRONZE_TRIPS.columns, unlisted=(*LINEAGE_COLUMNS,)
+)
+
+# The same table again, also with the attempt at a file that brought each row.
+BRONZE_TRIPS_BY_LOAD = TableSpec(
+    "bronze",
+    "trips",
+    _bigints("load_id") | TRACED_BRONZE_TRIPS.columns,
+    unlisted=("load_id", *LINEAGE_COLUMNS),
+)
 
 LOAD_LOG = TableSpec(
     "bronze",
@@ -27,8 +37,12 @@ LOAD_LOG = TableSpec(
         "attempted_at": "timestamp_ntz",
         "outcome": "string",
         "reason": "string",
-        "layout": "string",
         "problem": "string",
+        "rows_loaded": "bigint",
+        "rows_rejected": "bigint",
+        "load_id": "bigint",
+        "size_bytes": "bigint",
+        "last_modified": "timestamp_ntz",
     },
 )
 
@@ -36,7 +50,16 @@ LOAD_REJECTS = TableSpec(
     "bronze", "load_rejects", LINEAGE_COLUMNS | {"record": "variant", "errors": ERRORS_TYPE}
 )
 
-DISTINCT_TRIPS = TableSpec("bronze", "distinct_trips", TRIP_COLUMNS | {"pickup_date": "date"})
+RETRACTED_LOADS = TableSpec(
+    "bronze", "retracted_loads", {"load_id": "bigint", "file_path": "string", "row_count": "bigint"}
+)
+
+DISTINCT_TRIPS = TableSpec(
+    "bronze",
+    "distinct_trips",
+    TRIP_COLUMNS | {"pickup_date": "date", "pickup_month": "date"},
+    partition="pickup_month",
+)
 
 SILVER_TRIPS = TableSpec(
     "silver",
@@ -74,6 +97,8 @@ TRIP_TOTALS = TableSpec(
     _bigints("pickup_hour", "pickup_day_of_week", "payment_type") | TOTAL_COLUMNS,
 )
 
+RETRACTED_TOTALS = TableSpec("gold", "retracted_totals", _bigints("load_id") | TRIP_TOTALS.columns)
+
 HOURLY_METRICS = TableSpec(
     "gold",
     "hourly_trip_metrics",
@@ -150,6 +175,29 @@ SCORED_TRIPS = TableSpec(
 # The parameters of a linear fare model, as reports show them.
 PARAMETER_COLUMNS = _doubles("intercept", *(f"coef_{name}" for name in FEATURE_COLUMNS))
 
+# Saved linear fare models; the coefficients are a JSON object by feature name.
+FARE_MODELS = TableSpec(
+    "gold",
+    "fare_models",
+    {
+        "model_id": "bigint",
+        "model_name": "string",
+        "features": "string",
+        "intercept": "double",
+        "coefficients": "string",
+    },
+)
+
+MODEL_PROMOTIONS = TableSpec(
+    "gold",
+    "model_promotions",
+    {"test_load": "string", "model_role": "string"}
+    | _bigints("training_rows", "test_rows")
+    | PARAMETER_COLUMNS
+    | _doubles("mae", "r2_score")
+    | {"is_current": "boolean"},
+)
+
 LOAD_MOMENTS = TableSpec(
     "gold", "fare_load_moments", {"load_timestamp": "timestamp_ntz", "moments": "array<double>"}
 )
@@ -170,11 +218,13 @@ ALL_TABLES = (
     BRONZE_TRIPS,
     LOAD_LOG,
     LOAD_REJECTS,
+    RETRACTED_LOADS,
     DISTINCT_TRIPS,
     SILVER_TRIPS,
     SILVER_QUARANTINE,
     LATE_TRIPS,
     TRIP_TOTALS,
+    RETRACTED_TOTALS,
     HOURLY_METRICS,
     DAILY_METRICS,
     PAYMENT_METRICS,
@@ -184,6 +234,8 @@ ALL_TABLES = (
     TAXI_PREDICTIONS,
     MODEL_METRICS,
     SCORED_TRIPS,
+    FARE_MODELS,
+    MODEL_PROMOTIONS,
     LOAD_MOMENTS,
     MODEL_VERSIONS,
     FARE_ERROR_WINDOWS,

@@ -1,14 +1,17 @@
 """Loads from real folders of Parquet files."""
 
+import hashlib
 import os
 from datetime import timezone
 from math import nan
 
 import pytest
 
+from farehouse.operators.scratch import materialize
 from farehouse.plans.bronze.convert import bad_values
 from farehouse.plans.bronze.load import (
     JANUARY_PATTERN,
+    YEAR_PATTERN,
     load_history,
     load_new_files,
     load_records,
@@ -17,7 +20,8 @@ from farehouse.plans.bronze.load import (
 )
 from farehouse.schemas import PICKUP, SOURCE_LAYOUT, TRIP_COLUMNS
 from farehouse.sources.exports import EXPORTS
-from farehouse.sources.stage import FolderStage, matching
+from farehouse.sources.listing import list_tree, named_partitions
+from farehouse.sources.stage import FolderStage
 from farehouse.tables import BRONZE_TRIPS, LOAD_LOG, LOAD_REJECTS
 from tests.builders import JANUARY_FILE, at, frame, record, source_row, trip, write_file
 from tests.compare import assert_same_rows
@@ -45,14 +49,41 @@ def test_the_listing_gives_path_size_and_change_time(spark, root):
     os.utime(file, (0, at("2019-02-01 17:00:00+00:00").timestamp()))
     deliver(root, "yellow/puYear=2019/puMonth=10/trips.parquet", 2)
     deliver(root, f"{JANUARY_FILE}.tmp", 3)
-    listing = matching(FolderStage(spark, str(root)).files(), JANUARY_PATTERN)
+    empty = file.with_name("_empty.parquet")
+    empty.touch()
+    os.utime(empty, (0, 60))
+    listing = FolderStage(spark, str(root)).files(JANUARY_PATTERN)
     assert_same_rows(
-        listing.drop("content_hash"), [(JANUARY_FILE, file.stat().st_size, at("2019-02-01 12:00"))]
+        listing.select("file_path", "size_bytes", "last_modified"),
+        [
+            (JANUARY_FILE, file.stat().st_size, at("2019-02-01 17:00")),
+            (str(empty.relative_to(root)), 0, at("1970-01-01 00:01")),
+        ],
+    )
+
+
+def test_other_years_and_months_are_not_even_listed(spark, root):
+    for month in range(1, 7):
+        for year in (2018, 2019):
+            deliver(root, f"yellow/puYear={year}/puMonth={month}/trips.parquet", 1)
+    year, january = (
+        list_tree(spark, f"file:{root}", named_partitions(pattern)).select("file_path").collect()
+        for pattern in (YEAR_PATTERN, JANUARY_PATTERN)
     )
+    assert len(year) == 6 and january == [(JANUARY_FILE,)]
+    assert named_partitions(r".*puYear=2019/.*|.*puYear=2018/.*") == {}
 
 
-@pytest.mark.parametrize("layout", [None, SOURCE_LAYOUT], ids=["inspected", "declared"])
-def test_a_load_goes_by_path_skips_bad_rows_and_replaces_bronze(spark, lake, root, layout):
+def test_a_file_that_arrives_during_a_load_waits_for_the_next(spark, root):
+    stage = FolderStage(spark, str(root))
+    deliver(root, f"{MARCH}/listed.parquet", 1)
+    inspected = materialize(stage.inspect(stage.files()), "test")
+    deliver(root, f"{MARCH}/late.parquet", 2)
+    [rows] = stage.read(inspected)
+    assert rows.select("vendorID").collect() == [("1",)]
+
+
+def test_a_load_goes_by_path_skips_bad_rows_and_replaces_bronze(spark, lake, root):
     deliver(root, JANUARY_FILE, 1, "n/a", "2.5", 1)
     deliver(root, f"{MARCH}/odd [name] {{a,b}} 100%+*.parquet", 4)
     stray = source_row(vendorID="5", tpepPickupDateTime=at("2008-12-31 23:00"))
@@ -60,7 +91,7 @@ def test_a_load_goes_by_path_skips_bad_rows_and_replaces_bronze(spark, lake, roo
     for ignored in ("puYear=2018/a.parquet", f"{MARCH}/a.parquet.tmp", f"{MARCH}/a.PARQUET"):
         deliver(root, ignored, 9)
     for _ in range(2):
-        load = load_stage(lake, FolderStage(spark, str(root), layout))
+        load = load_stage(lake, FolderStage(spark, str(root)))
     assert load.row_count == 5 and loaded_vendors(lake) == [1, 1, 3, 4, 5]
     assert load.rows.dtypes == list(BRONZE_TRIPS.columns.items())
     [stamp] = {row.load_timestamp for row in load.rows.collect()}
@@ -68,14 +99,14 @@ def test_a_load_goes_by_path_skips_bad_rows_and_replaces_bronze(spark, lake, roo
 
 
 def test_an_empty_stage_gives_an_empty_table(spark, lake, root):
-    assert load_stage(lake, FolderStage(spark, str(root), verify=True)).row_count == 0
+    assert load_stage(lake, FolderStage(spark, str(root))).row_count == 0
     assert loaded_vendors(lake) == []
 
 
 def test_an_unreachable_stage_leaves_bronze_alone(spark, lake, root):
     deliver(root, JANUARY_FILE, 1)
-    load_stage(lake, FolderStage(spark, str(root), SOURCE_LAYOUT))
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    load_stage(lake, FolderStage(spark, str(root)))
+    with pytest.raises(FileNotFoundError, match="misspelt"):
         load_stage(lake, FolderStage(spark, str(root / "misspelt")))
     assert loaded_vendors(lake) == [1]
 
@@ -109,6 +140,28 @@ def test_files_of_different_layouts_load_into_one_schema(spark, lake, root):
     )
 
 
+def test_times_in_any_encoding_load_and_unknown_fields_cost_nothing(spark, lake, root):
+    def deliver_times(name, kind, *times, **options):
+        rows = [{"tpepPickupDateTime": time, "received": 1} for time in times]
+        columns = {"tpepPickupDateTime": kind, "received": "nanos"}
+        write_file(root / MARCH / f"{name}.parquet", rows, columns, **options)
+
+    deliver_times("nanos", "nanos", -1, 1_999, None)
+    deliver_times("seconds", "int", 60)
+    deliver_times("micros", "bigint", 253_402_300_799_999_999, 2**62)
+    deliver_times("no unit", "bigint", 5)
+    deliver_times("legacy", "timestamp_ntz", at("2019-03-10 02:30"), use_deprecated_int96_timestamps=True)
+    stage = FolderStage(spark, str(root), time_units={".*seconds.*": "s", ".*micros.*": "us"})
+    load = load_stage(lake, stage)
+    times = ["1969-12-31 23:59:59.999999", "1970-01-01 00:00:00.000001", "1970-01-01 00:01"]
+    times += ["9999-12-31 23:59:59.999999", "2019-03-10 02:30"]
+    assert_same_rows(load.rows.select(PICKUP), zip([None, *map(at, times)]))
+    assert_same_rows(
+        load.files.where("outcome = 'FAILED'").select("file_path", "problem"),
+        [(f"{MARCH}/no unit.parquet", "all rows rejected")],
+    )
+
+
 def test_damaged_files_are_named_and_skipped_whole(spark, lake, root, caplog):
     # The files are corrupted on purpose: emptied, cut off, or overwritten in a later row group.
     sound = deliver(root, f"{MARCH}/sound.parquet", 1, 2).read_bytes()
@@ -116,7 +169,7 @@ def test_damaged_files_are_named_and_skipped_whole(spark, lake, root, caplog):
     (root / MARCH / "cut.parquet").write_bytes(sound[:200])
     (root / MARCH / "footer.parquet").write_bytes(sound[:-4000] + b"\xff" * 3992 + sound[-8:])
     write_file(root / MARCH / "no rows.parquet", [])
-    write_file(root / MARCH / "nanos.parquet", [source_row()], {"tpepPickupDateTime": "nanos"})
+    deliver(root, f"{MARCH}/_hidden.parquet", 3)
     rows = [source_row(vendorID="7", storeAndFwdFlag=flag) for flag in ("N", "N", "marked")]
     options = {"row_group_size": 2, "compression": "none", "use_dictionary": False}
     pages = write_file(root / MARCH / "pages.parquet", rows, **options)
@@ -125,11 +178,11 @@ def test_damaged_files_are_named_and_skipped_whole(spark, lake, root, caplog):
     content[mark - 30 : mark] = b"\xff" * 30
     pages.write_bytes(content)
 
-    load = load_stage(lake, FolderStage(spark, str(root), verify=True), lineage=True)
+    load = load_stage(lake, FolderStage(spark, str(root)), lineage=True)
 
-    damaged = [f"{MARCH}/{name}.parquet" for name in ("empty", "cut", "footer", "nanos", "pages")]
+    damaged = [f"{MARCH}/{name}.parquet" for name in ("empty", "cut", "footer", "_hidden", "pages")]
     assert_same_rows(
-        load.file_counts().select("file_path", "outcome", "rows_loaded"),
+        load.files.select("file_path", "outcome", "rows_loaded"),
         [
             (f"{MARCH}/sound.parquet", "LOADED", 2),
             (f"{MARCH}/no rows.parquet", "LOADED", 0),
@@ -181,7 +234,7 @@ def test_only_new_replaced_and_failed_files_are_appended(spark, lake, root):
     load = load_new_files(lake, stage)
 
     assert_same_rows(
-        load.file_counts().select("file_path", "reason", "rows_loaded"),
+        load.files.select("file_path", "reason", "rows_loaded"),
         [
             (f"{MARCH}/replaced.parquet", "replaced", 2),
             (f"{MARCH}/new.parquet", "new", 1),
@@ -192,9 +245,34 @@ def test_only_new_replaced_and_failed_files_are_appended(spark, lake, root):
     assert loaded_vendors(lake) == [1, 2, 3, 3, 4]
 
 
+def test_a_touched_or_recopied_file_is_not_loaded_again(spark, lake, root):
+    stage, file = FolderStage(spark, str(root)), deliver(root, JANUARY_FILE, 1, 2)
+    load_new_files(lake, stage)
+    file.write_bytes(file.read_bytes())
+    os.utime(file, (0, 10**9))
+    assert load_new_files(lake, stage).row_count == 0
+    log_writes = lake[LOAD_LOG].writes()
+    load_new_files(lake, stage)
+    assert loaded_vendors(lake) == [1, 2] and lake[LOAD_LOG].writes() == log_writes
+
+
+def test_imported_history_holds_for_later_loads(spark, lake, root):
+    stage, file = FolderStage(spark, str(root)), deliver(root, JANUARY_FILE, 1)
+    attempt = {
+        "file_path": JANUARY_FILE,
+        "content_hash": hashlib.md5(file.read_bytes()).hexdigest(),
+        "attempted_at": at("2019-02-01"),
+        "outcome": "LOADED",
+    }
+    load_new_files(lake, stage, earlier_history=frame(spark, [attempt], EXPORTS["load_history"]))
+    deliver(root, f"{MARCH}/new.parquet", 2)
+    load_new_files(lake, stage)
+    assert loaded_vendors(lake) == [2]
+
+
 @pytest.mark.parametrize("table", [LOAD_LOG, LOAD_REJECTS, BRONZE_TRIPS], ids=str)
 def test_a_stop_neither_loses_nor_doubles_a_file(spark, lake, root, stop_before, table):
-    stage = FolderStage(spark, str(root), SOURCE_LAYOUT)
+    stage = FolderStage(spark, str(root))
     deliver(root, f"{MARCH}/a.parquet", 1, "bad")
     stop_before(table)
     with pytest.raises(OSError, match="simulated stop"):

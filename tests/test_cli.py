@@ -78,9 +78,12 @@ def test_the_steps_one_by_one(lake, tmp_path, capsys):
     deliver(tmp_path / "stage", JANUARY_FILE, [8.0, 12.0])
     for step in (
         ["load-records", str(records)],
-        ["load", "--only-new", "--stage", str(tmp_path / "stage"), "--inspect", "none"],
+        ["load", "--only-new", "--stage", str(tmp_path / "stage"), "--inspect", "footers"],
         ["refresh"],
         ["train", "--sample-size", "0"],
+        ["compact"],
+        ["retract"],
+        ["promote"],
         ["score"],
     ):
         assert main([*step, *target]) == 0

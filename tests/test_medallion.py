@@ -6,7 +6,6 @@ from farehouse.plans.gold.metrics import PAYMENT
 from farehouse.plans.medallion import run
 from farehouse.plans.medallion.reconciliation import ReconciliationError, reconcile
 from farehouse.plans.silver.clean import append_to_silver
-from farehouse.schemas import SOURCE_LAYOUT
 from farehouse.sources.stage import FolderStage
 from tests.builders import frame, source_row, trip, write_file
 from tests.compare import assert_same_rows, rows_of
@@ -27,7 +26,7 @@ def deliver(tmp_path):
 @pytest.fixture
 def stage(spark, tmp_path, deliver):
     deliver("first", "1")
-    return FolderStage(spark, str(tmp_path / "stage"), SOURCE_LAYOUT)
+    return FolderStage(spark, str(tmp_path / "stage"))
 
 
 def all_writes(lake):

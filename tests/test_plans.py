@@ -11,6 +11,9 @@ from farehouse.plans.gold import queries as gold
 from farehouse.plans.gold.metrics import PAYMENT
 from farehouse.plans.gold.totals import trip_totals
 from farehouse.plans.silver import queries as silver
+from farehouse.streaming.trips_once import unseen_trips, with_dates
+from farehouse.tables import DISTINCT_TRIPS
+from tests.builders import frame, trip
 
 ONE_PASS_QUERIES = [
     bronze.stage_folder_audit,
@@ -21,7 +24,6 @@ ONE_PASS_QUERIES = [
     bronze.bronze_column_profile,
     silver.silver_rule_report,
     silver.silver_yield_by_load,
-    silver.silver_refunded_revenue,
     gold.gold_top_routes,
     gold.gold_metrics_cube,
     gold.gold_revenue_components,
@@ -79,3 +81,28 @@ def test_each_task_sends_only_its_own_largest_residuals(static, awkward_dir, pla
 
 def test_each_record_is_parsed_once(static, awkward_dir, plan_of):
     assert plan_of(bronze.bronze_record_faults(static, awkward_dir)).count("parseJson(") == 1
+
+
+def test_only_trips_with_a_refund_reach_the_shuffle(static, awkward_dir, plan_of):
+    plan = plan_of(silver.silver_refunded_revenue(static, awkward_dir))
+    below_shuffle = plan.rsplit("Exchange hashpartitioning", 1)[1]
+    assert re.search(r"(?s)partial_.*BroadcastHashJoin.*LeftSemi", below_shuffle)
+
+
+def test_sketches_are_fed_with_route_counts_and_never_with_trips(static, awkward_dir, plan_of):
+    over_trips = plan_of(gold.approx_distinct_routes(static, awkward_dir)).rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in over_trips and not re.search("ObjectHash|Sort", over_trips)
+
+
+def test_no_task_sorts_all_values_of_an_hour(static, awkward_dir, plan_of):
+    plan = plan_of(gold.approx_trip_quantiles(static, awkward_dir))
+    [by_value] = re.findall(r"windowspecdefinition\((.*?)value#\d+ ASC", plan)
+    assert "unit#" in by_value and "percentile" not in plan
+
+
+def test_known_trips_are_read_only_in_the_months_of_a_batch(spark, lake, plan_of):
+    table = lake[DISTINCT_TRIPS]
+    for label in ("first", "second"):
+        table.append(with_dates(frame(spark, [trip(), trip("2019-02-03 10:00")])), label)
+    plan = plan_of(unseen_trips(with_dates(frame(spark, [trip("2019-02-04 10:00")])), table.read()))
+    assert re.search(r"PartitionFilters: \[[^]]*pickup_month#\d+ = 2019-02-01", plan)
