@@ -41,7 +41,7 @@ _PART_WORDS = {
 }
 _PARTS = {word: part for part, words in _PART_WORDS.items() for word in words.split()}
 # A class such as "has-sidebar" describes the layout around the content, not a part.
-_LAYOUT_CLASS = re.compile(r"\S*\b(?:has|no|with|without)[-_]\S*")
+_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Phrases that short pieces of page furniture tend to hold.
@@ -49,6 +49,13 @@ _FURNITURE = re.compile(
     "©|advertisement|all rights reserved|cookies|log in|newsletter|privacy policy|read more"
     "|share this|sign in|sign up|sponsored|subscribe"
 )
+# Headings after which a page goes on with readers' comments or with other articles.
+_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+_APPENDIX = re.compile(
+    r"(\d+ |reader'?s?'? )?(comments|replies|responses)\W*\d*\W*|1 comment"
+    r"|leave a (comment|reply)|(more|related) (articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 
 class Block(NamedTuple):
@@ -75,12 +82,35 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.end_block()
-    clean = [place for _, place, _ in reader.blocks if place.parts == {"content"}]
-    marked, has_article = bool(clean), any("article" in place.tags for place in clean)
-    return [
-        Block(text, _place_features(place, marked, has_article) + _text_features(text, linked))
-        for text, place, linked in reader.blocks
-    ]
+    wrappers = _wrappers(reader.blocks)
+    places = [_unwrapped(place, wrappers) if wrappers else place for _, place, _ in reader.blocks]
+    clean = [place for place in places if place.parts == {"content"}]
+    page = bool(clean), any("article" in place.tags for place in clean)
+    blocks, in_appendix = [], False
+    for (text, _, linked), place in zip(reader.blocks, places):
+        if place.block_tag in _HEADINGS:
+            in_appendix = place.block_tag != "h1" and (in_appendix or bool(_APPENDIX.fullmatch(text)))
+        wording = _text_features(text, linked, in_appendix)
+        # The text counts once more where no markup tells what a block is.
+        wording += tuple(f"unmarked {name}" for name in wording if not place.parts)
+        blocks.append(Block(text, _place_features(place, *page) + wording))
+    return blocks
+
+
+def _wrappers(blocks: list[tuple[str, _Place, float]]) -> frozenset[str]:
+    """The parts that hold the title and most of the text, as a form around a whole page does."""
+    title = next((place for _, place, _ in blocks if place.block_tag == "h1"), _Place())
+
+    def share(part: str) -> float:
+        inside = sum(len(text) for text, place, _ in blocks if part in place.parts)
+        return inside / sum(len(text) for text, _, _ in blocks)
+
+    return frozenset(part for part in title.parts - {"content", "header"} if share(part) > 0.75)
+
+
+def _unwrapped(place: _Place, wrappers: frozenset[str]) -> _Place:
+    nearest = "none" if place.nearest_part in wrappers else place.nearest_part
+    return _Place(place.block_tag, place.tags - wrappers, place.parts - wrappers, nearest)
 
 
 @lru_cache(maxsize=1 << 12)
@@ -97,8 +127,9 @@ def _place_features(place: _Place, page_marks_content: bool, page_has_article: b
     )
 
 
-def _text_features(text: str, linked_share: float) -> tuple:
+def _text_features(text: str, linked_share: float, in_appendix: bool) -> tuple:
     return (
+        f"appendix={in_appendix}",
         f"length={min(len(text).bit_length(), 9)}",
         f"linked={round(4 * linked_share)}",
         f"sentence={text[-1] in '.!?。'}",
@@ -108,7 +139,9 @@ def _text_features(text: str, linked_share: float) -> tuple:
 
 @lru_cache(maxsize=1 << 12)
 def _enter(parent: _Place, tag: str, names: str, hidden: bool) -> _Place:
-    words = [] if tag in ("html", "body") else _NAME_WORD.findall(_LAYOUT_CLASS.sub("", names))
+    if tag in ("html", "body"):
+        return parent
+    words = _NAME_WORD.findall(_LAYOUT_CLASS.sub("", names))
     meant = {_PARTS.get(word.lower()) for word in (tag, *words)}
     part = next((part for part in _PART_WORDS if part in meant), None)
     return _Place(

@@ -31,7 +31,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2_000) -> Crf:
 @cache
 def starter_extractor() -> Crf:
     """A model for those who have labelled no pages yet, trained on common page layouts."""
-    return _fit(labelled_pages(400))
+    return _fit(labelled_pages(600))
 
 
 def extract_main_text(pages: DataFrame, model: Crf) -> DataFrame:

@@ -19,6 +19,7 @@ from farehouse.llm.quality import fit_quality_model, judge_quality
 from farehouse.llm.secret_scan import BASE_DETECTORS, WIDE_DETECTORS, kinds_of, scan_secrets
 from farehouse.llm.substring_dedup import remove_repeats
 from farehouse.llm.top_k import quantize, top_k
+from farehouse.operators.joins import join_on_equal
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,10 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets. A source is an owner, and each of its documents a repository."""
+    """Every document's secrets. A source is an owner, and each of its documents a repository.
+
+    Rows that share an id, null included, each report the spans of them all.
+    """
     docs = read_table(spark, data_dir, "documents")
     place = f"array_position({kinds_of(BASE_DETECTORS + WIDE_DETECTORS)}, kind) AS place"
     found = (
@@ -69,8 +73,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr(f"sort_array(collect_set(struct(start, {place}, end, kind, verdict))) AS found"))
     )
     return (
-        docs.select("doc_id")
-        .join(found, "doc_id", "left")
+        join_on_equal(docs.select("doc_id"), found, ["doc_id"], "left")
         .withColumn("found", F.expr("coalesce(found, array())"))
         .selectExpr(
             "doc_id",

@@ -40,25 +40,31 @@ def labelled_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
 class _Page:
     def __init__(self, chance: random.Random):
         self._chance = chance
-        self._style = chance.choices(["tags", "classes", "bare"], [5, 4, 1])[0]
+        self._style = chance.choices(["tags", "classes", "bare"], [4, 4, 2])[0]
+        self._marks_article = self._style != "bare" and chance.random() < 0.85
+        by_table = self._style == "bare" and chance.random() < 0.4
+        self._frame = "<table>{}</table>" if by_table else chance.choice(["{}", "<div>{}</div>"])
+        self._box = "<tr><td>{}</td></tr>" if by_table else "<div>{}</div>"
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
         before = self._some("notice", "header", "menu", "advert", "sidebar")
+        if self._marks_article and self._chance.random() < 0.3:
+            before += self._chance.choice(["<div>{}</div>", "<p>{}</p>"]).format(self._prose())
         middle = self._article() + self._some("extras", "comments", "advert", "sidebar")
         if self._style != "bare" and self._chance.random() < 0.3:
             middle = self._chance.choice(["<main>{}</main>", '<div id="main">{}</div>']).format(middle)
-        return f"<html><body>{before}{middle}{self._some('form', 'footer', 'notice')}</body></html>"
+        body = before + middle + self._some("form", "footer", "notice")
+        return f"<html><body>{self._frame.format(body)}</body></html>"
 
     def _article(self) -> str:
         title = self._main("h1", self._words(2, 10)) if self._chance.random() < 0.8 else ""
         if self._style != "bare" and self._chance.random() < 0.15:
             title = self._marked("header", f"{title}<p>{self._words(2, 6)}</p>")
         body = title + "".join(self._passage() for _ in range(self._chance.choice([1, 1, 3, 6, 12])))
-        if self._style == "bare" or self._chance.random() < 0.15:
-            return self._chance.choice(["<div>{}</div>", "{}"]).format(body)
-        stray = f"<div>{self._words(2, 15)}</div>" if self._chance.random() < 0.2 else ""
-        return stray + self._marked("content", body)
+        if not self._marks_article:
+            return self._chance.choice([self._box, self._box, "{}"]).format(body)
+        return self._marked("content", body)
 
     def _passage(self) -> str:
         kind = self._chance.choices(["p", "other", "list", "table", "inset"], [12, 3, 1, 1, 3])[0]
@@ -72,6 +78,9 @@ class _Page:
         if kind == "other":
             tag = self._chance.choice(["h2", "h3", "blockquote", "pre", "div", "section"])
             return self._main(tag, self._words(2, 8 if tag[0] == "h" else 50))
+        if self._style != "bare" and self._chance.random() < 0.1:
+            # Articles, too, carry copyright lines and write about cookies.
+            return self._main("p", self._chance.choice(self._chance.choice([*_PHRASES.values()])))
         return self._main("p", self._prose())
 
     def _main(self, tag: str, text: str) -> str:
@@ -82,16 +91,16 @@ class _Page:
         return f"<{tag}>{text}</{tag}>"
 
     def _some(self, *parts: str) -> str:
-        if self._style == "bare":
-            parts = tuple(part for part in parts if part != "comments")
         return "".join(self._furniture(part) for part in parts if self._chance.random() < 0.6)
 
     def _furniture(self, part: str) -> str:
         pick, bare = self._chance.choice, self._style == "bare"
         if part == "comments":
-            shell = pick(["<article>{}</article>", "<li>{}</li>", '<div class="content">{}</div>'])
+            named = ["<article>{}</article>", '<div class="content">{}</div>'] * (not bare)
+            shell = pick(["<li>{}</li>", "<div>{}</div>", *named])
             remarks = (shell.format(f"<p>{self._prose()}</p>") for _ in range(pick([1, 3, 5])))
-            inner = f"<h3>{self._words(1, 3)}</h3>{''.join(remarks)}"
+            heading = "Comments" if bare or self._chance.random() < 0.3 else self._words(1, 3)
+            inner = f"<h3>{heading}</h3>{''.join(remarks)}"
         elif part in _PHRASES and (bare or self._chance.random() < 0.4):
             inner = pick(["{}", "<p>{}</p>"]).format(pick(_PHRASES[part]))
         elif bare or self._chance.random() < (0.8 if part == "menu" else 0.3):
@@ -106,7 +115,7 @@ class _Page:
     def _marked(self, part: str, inner: str) -> str:
         tags, classes = (names.split() for names in _MARKINGS[part])
         if self._style == "bare":
-            return f"<div>{inner}</div>"
+            return self._box.format(inner)
         if self._style == "tags" and tags:
             tag = self._chance.choice(tags)
             return f"<{tag}>{inner}</{tag}>"
