@@ -6,7 +6,7 @@ travels with the tasks; texts are tagged where they are read.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.batches import map_column
 from farehouse.llm.crf import Crf, Example, fit_crf
 from farehouse.llm.pii_patterns import Span, pattern_spans
-from farehouse.llm.pii_segments import CLUE, MAX_TOKENS, regions
+from farehouse.llm.pii_segments import CLUE, MAX_TOKENS, candidates, regions
 from farehouse.llm.starter_pii import labelled_sentences
 
 # Each kind with the most tokens that the model lets it have. Patterns find the first four as well.
@@ -87,16 +87,25 @@ def find_spans(text: str, model: Crf) -> list[tuple[str, int, int, bool]]:
     """The spans of one text, as ``redact_pii`` lists them."""
     spans = [(*span, True) for span in pattern_spans(text)]
     taken = {position for _, start, end, _ in spans for position in range(start, end)}
-    spans += [(*s, False) for s in model_spans(text, model) if taken.isdisjoint(range(*s[1:]))]
+    for span in sorted(model_spans(text, model), key=lambda span: span.start - span.end):
+        if taken.isdisjoint(range(span.start, span.end)):
+            taken.update(range(span.start, span.end))
+            spans.append((*span, False))
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
 def model_spans(text: str, model: Crf) -> Iterator[Span]:
-    """What the model alone finds."""
-    for tokens, segments in regions(text):
-        for segment, label in model.decode(segments):
-            if label:
-                yield Span(_LABELS[label], tokens[segment.start][0], tokens[segment.end - 1][1])
+    """What the model alone finds. Where regions overlap, it may find a span or a part of it twice."""
+
+    @lru_cache(maxsize=64)
+    def decode(region: str) -> list[tuple[int, int, int]]:
+        tokens, segments = candidates(region)
+        path = model.decode(segments)
+        return [(label, tokens[s.start][0], tokens[s.end - 1][1]) for s, label in path if label]
+
+    for offset, region in regions(text):
+        for label, start, end in decode(region):
+            yield Span(_LABELS[label], offset + start, offset + end)
 
 
 def _redacted(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
@@ -112,10 +121,11 @@ def _fit(labelled: Iterable[tuple[str, list[Span]]]) -> Crf:
     examples = []
     for text, spans in labelled:
         kinds = {(span.start, span.end): span.kind for span in spans}
-        for tokens, segments in regions(text):
+        for offset, region in regions(text):
+            tokens, segments = candidates(region)
             truth, outside = {}, set(range(len(tokens)))
             for start, end, _ in segments:
-                kind = kinds.get((tokens[start][0], tokens[end - 1][1]))
+                kind = kinds.get((offset + tokens[start][0], offset + tokens[end - 1][1]))
                 if end - start <= MAX_LENGTHS.get(kind, 0) and outside >= set(range(start, end)):
                     truth[start, end] = _LABELS.index(kind)
                     outside -= set(range(start, end))

@@ -9,7 +9,6 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
-from typing import NamedTuple
 
 from farehouse.llm.crf import Segment
 from farehouse.llm.pii_patterns import EMAIL, digits_of, iban_remainder, passes_luhn
@@ -49,55 +48,52 @@ _TOKEN = re.compile(r"[^\W_]+|\S")
 # What is read on either side of a clue: up to three words of its line, each of up to 64 characters.
 _SURROUNDINGS = re.compile(r"\S{0,64}(?:[ \t]{1,4}\S{1,64}){0,3}")
 _REACH = 64 + 3 * 68
+_REGION_LENGTH = 1_000
+_MAX_WORDS = 6
 _DIGIT_RUN = re.compile("d+")
 _ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
 
-class Region(NamedTuple):
-    """A stretch of text as the (start, end) of its tokens, and the segments over those tokens."""
+def regions(text: str) -> Iterator[tuple[int, str]]:
+    """The surroundings of all clues, merged where they touch, each with its offset in the text.
 
-    tokens: list[tuple[int, int]]
-    segments: list[Segment]
-
-
-def regions(text: str) -> Iterator[Region]:
-    """The surroundings of all clues, merged where they touch."""
+    A very long stretch comes as several regions, which overlap by as many words as an entity has.
+    """
     start = end = 0
-    clues: list[tuple[int, int]] = []
     for clue in _CLUE.finditer(text):
         before = text[max(clue.start() - _REACH, 0) : clue.start()][::-1]
         first = clue.start() - _SURROUNDINGS.match(before).end()
-        if clues and first > end:
-            yield _region(text, start, end, clues)
-            clues = []
-        if not clues:
+        if first > end or first - start > _REGION_LENGTH:
+            if end:
+                yield start, text[start:end]
             start = first
         end = max(end, _SURROUNDINGS.match(text, clue.end()).end())
-        clues.append(clue.span())
-    if clues:
-        yield _region(text, start, end, clues)
+    if end:
+        yield start, text[start:end]
 
 
-def _region(text: str, start: int, end: int, clues: list[tuple[int, int]]) -> Region:
-    tokens = [match.span() for match in _TOKEN.finditer(text, start, end)]
-    words = [text[a:b] for a, b in tokens]
-    in_clue = {position for a, b in clues for position in range(a, b)}
+def candidates(region: str) -> tuple[list[tuple[int, int]], list[Segment]]:
+    """The (start, end) of a region's tokens, and the segments over those tokens."""
+    tokens = [match.span() for match in _TOKEN.finditer(region)]
+    words = [region[start:end] for start, end in tokens]
+    in_clue = {position for clue in _CLUE.finditer(region) for position in range(*clue.span())}
     clues_before = list(accumulate((not in_clue.isdisjoint(range(*t)) for t in tokens), initial=0))
     # Each token's shape comes after a blank if white space precedes it.
-    shapes = [" " * text[a - 1 : a].isspace() + _shape(w) for (a, _), w in zip(tokens, words)]
+    shapes = [" " * region[a - 1 : a].isspace() + _shape(w) for (a, _), w in zip(tokens, words)]
     cues = [_CUES.get(word.lower(), "") for word in words]
     segments = []
-    for last in range(len(tokens)):
-        for first in range(last, max(last - MAX_TOKENS, -1), -1):
-            span = text[tokens[first][0] : tokens[last][1]]
+    for end in range(1, len(tokens) + 1):
+        for start in reversed(range(max(end - MAX_TOKENS, 0), end)):
+            span = region[tokens[start][0] : tokens[end - 1][1]]
+            if span.count(" ") >= _MAX_WORDS:
+                break
             has_edges = (span[0].isalnum() or span[0] in "(+") and span[-1].isalnum()
-            if has_edges and clues_before[last + 1] > clues_before[first] and "\n" not in span:
-                cue = next(filter(None, reversed(cues[max(first - 4, 0) : first])), "")
-                features = _span_features(span, shapes, first, last + 1, cue)
-                segments.append(Segment(first, last + 1, features))
-            elif first == last:
-                segments.append(Segment(first, last + 1, ("plain",)))
-    return Region(tokens, segments)
+            if has_edges and clues_before[end] > clues_before[start]:
+                cue = next(filter(None, reversed(cues[max(start - 4, 0) : start])), "")
+                segments.append(Segment(start, end, _span_features(span, shapes, start, end, cue)))
+            elif end - start == 1:
+                segments.append(Segment(start, end, ("plain",)))
+    return tokens, segments
 
 
 def _span_features(span: str, shapes: list[str], start: int, end: int, cue: str) -> tuple[str, ...]:

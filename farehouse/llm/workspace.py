@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.scratch import scratch_folder
-from farehouse.sources.folders import literal_path
+from farehouse.sources.folders import Folder, literal_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -35,8 +35,8 @@ class Workspace:
         return self
 
     def __exit__(self, *error: object) -> None:
-        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        parent, _, name = self._folder.rpartition("/")
+        Folder(self._spark, parent).remove(name)
 
 
 def keep(frame: DataFrame, purpose: str) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from farehouse.llm.pii import find_spans, fit_tagger, model_spans, redact_pii, starter_tagger
 from farehouse.llm.pii_patterns import pattern_spans
+from farehouse.llm.pii_segments import regions
 from farehouse.llm.queries import personal_data_spans
 from farehouse.llm.starter_pii import labelled_sentences
 from farehouse.operators.scratch import small_frame
@@ -70,6 +71,13 @@ def test_the_model_adds_what_patterns_miss_and_leaves_look_alikes(text, expected
     assert [f"{kind} {text[start:end]}" for kind, start, end, _ in spans] == expected
 
 
+def test_a_long_stretch_of_clues_is_read_in_bounded_regions_without_losing_a_span():
+    text = " ".join(f"({200 + n}) 555-0143," for n in range(300))
+    assert max(len(region) for _, region in regions(text)) < 1_200
+    spans = find_spans(text, starter_tagger())
+    assert spans == [("phone", 16 * n, 16 * n + 14, False) for n in range(300)]
+
+
 def test_the_report_counts_base_spans_and_lists_all(spark, tmp_path):
     text = "🙂 10.0.0.1 or a@example.com, tel. 202-555-0143"
     rows = [(1, text), (1, text), (2, None), (None, ""), (3, "x" * 300_000 + " 7" + "1" * 300_000 + "@")]
