@@ -9,6 +9,7 @@ that towards the language of the suffix's country and of all pages. Each level l
 below it, so no page is its own evidence. Only a few numbers per page are stored and shuffled.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.literals import double_literal, text_literal
+from farehouse.functions.literals import double_literal, identifier, text_literal
 from farehouse.llm.batches import Batches, map_column, map_partitions, slices, to_bytes
 from farehouse.llm.expressions import let
 from farehouse.llm.workspace import Workspace, keep
@@ -106,20 +107,22 @@ def declared_language(html: str) -> str:
     return f"lower(coalesce({', '.join(found)}))"
 
 
-def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float = 5.0) -> DataFrame:
-    """Judge ``pages`` (page_id, url, declared, text); each prior weighs as ``prior_pages`` pages.
+def identify_languages(
+    pages: DataFrame, model: TextModel, ids: Sequence[str] = ("page_id",), prior_pages: float = 5.0
+) -> DataFrame:
+    """Judge ``pages`` (url, declared, text); each prior weighs as much as ``prior_pages`` pages.
 
-    The result has ``page_id``, ``url``, ``lang`` and its ``probability``, and what the evidence says
-    on its own: ``text_lang``, ``declared_lang`` and ``host_lang``. Ties go to the first language in
-    alphabetical order.
+    The result has the ``ids`` columns, ``url``, ``lang`` and its ``probability``, and what the
+    evidence says on its own: ``text_lang``, ``declared_lang`` and ``host_lang``. Ties go to the
+    first language in alphabetical order.
 
     A null or empty text, a null or unknown declaration and a null or hostless url are each no
-    evidence; ``text_lang`` is then null, and a page with none gets the language of most pages. Texts
-    of any length are read whole. Every row gives one row and counts as a page, also a repeated one.
-    Other columns are ignored.
+    evidence, and a page with none gets the language of most pages. Texts of any length are read
+    whole. Every row gives one row and counts as a page, also a repeated one. Other columns are
+    ignored, and no rows give no rows.
     """
     names = f"array({', '.join(map(text_literal, model.languages))})"
-    evidence = keep(_evidence(pages, model, names), "language-evidence")
+    evidence = keep(_evidence(pages, ids, model, names), "language-evidence")
     sums = ", ".join(f"sum(shares[{i}])" for i in range(len(model.languages)))
     levels = (
         "stack(4, 'declared', string(declared_as), 'host', host,"
@@ -143,7 +146,8 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float =
         _prior=f"coalesce({on_host}, {_vector(overall)})",
         _posterior=_softmax(f"transform(_prior, (p, i) -> ln(p) + scores[i] + {declared}[i])"),
     )
-    return evidence.join(hosts, "host", "left").selectExpr("page_id", "url", f"inline(array({verdict}))")
+    with_priors = evidence.join(hosts, "host", "left")
+    return with_priors.selectExpr("ids.*", "url", f"inline(array({verdict}))")
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -162,14 +166,14 @@ def _check_count(languages: int, most: int) -> None:
         raise ValueError(f"the labels name more than {most} languages")
 
 
-def _evidence(pages: DataFrame, model: TextModel, names: str) -> DataFrame:
+def _evidence(pages: DataFrame, ids: Sequence[str], model: TextModel, names: str) -> DataFrame:
     """Each page's text ``scores``, and as ``shares`` what it adds to the tally of each language."""
 
     def score(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(list(model.log_likelihoods(texts)), pa.list_(pa.float64()))]
 
     described = pages.selectExpr(
-        "page_id",
+        f"struct({', '.join(map(identifier, ids))}) AS ids",
         "url",
         f"nullif(lower(regexp_extract(trim(url), {text_literal(_HOST)})), '') AS host",
         "nullif(lower(regexp_extract(declared, '[A-Za-z]+', 0)), '') AS declared",

@@ -51,12 +51,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every page's main text; the documents teach what each language looks like."""
-    model = fit_text_model(read_table(spark, data_dir, "documents"))
+    """The language of every page's main text, and of every document; each row has one of the ids.
+
+    The documents' labels teach what each language looks like. A document has no markup, and its
+    source stands for its host.
+    """
+    docs = read_table(spark, data_dir, "documents")
     pages = read_table(spark, data_dir, "pages").selectExpr(
         "page_id", "url", "html", f"{declared_language('html')} AS declared"
     )
-    return identify_languages(extract_main_text(pages, starter_extractor()), model)
+    both = extract_main_text(pages, starter_extractor()).unionByName(
+        docs.selectExpr("doc_id", "source AS url", "text"), allowMissingColumns=True
+    )
+    return identify_languages(both, fit_text_model(docs), ids=("page_id", "doc_id"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
