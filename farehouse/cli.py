@@ -60,7 +60,7 @@ _OPTIONS = {
     "publish": {"action": "store_true", "help": "keep the tables current under their SQL names"},
     "year": {"type": int, "default": 2019, "help": "year folder (default: %(default)s)"},
     "month": {"type": int, "required": True, "help": "month folder, 1 to 12"},
-    "parent": {"default": "yellow/", "help": "path down to the year folders (default: %(default)s)"},
+    "parent": {"default": "yellow/", "help": "path above the year folders (default: %(default)s)"},
     "file-mb": {"type": int, "default": 256, "help": "target file size (default: %(default)s)"},
     "pattern": {
         "default": load.YEAR_PATTERN,
@@ -219,7 +219,7 @@ def list_superseded(spark: SparkSession, args: Arguments) -> None:
 
 
 def stream_stage(spark: SparkSession, args: Arguments) -> None:
-    """Follow arriving stage files: into bronze, or sound ones of the usual layout straight to gold."""
+    """Follow arriving stage files into bronze, or sound ones of the usual layout to gold."""
     stage, streams = _stage(spark, args), Streams(_lake(spark, args), args.every)
     chosen = args.pattern, args.files_per_batch
     await_all(
@@ -293,6 +293,8 @@ def _parser() -> argparse.ArgumentParser:
     add("superseded", list_superseded, "target")
     from_stage = add("stream-stage", stream_stage, "target", *staged, "every", "files-per-batch")
     from_stage.add_argument("names", nargs="+", choices=["bronze", "stage-to-gold"])
-    from_bronze = add("stream-bronze", stream_bronze, "target", "models", "every", "files-per-batch")
+    from_bronze = add(
+        "stream-bronze", stream_bronze, "target", "models", "every", "files-per-batch"
+    )
     from_bronze.add_argument("names", nargs="+", choices=_BRONZE_STREAMS | _MODEL_STREAMS)
     return parser

@@ -65,7 +65,7 @@ def failure_reason(text: str, target: str) -> str:
 
 
 def _after_1970(micros: str) -> str:
-    """A decimal keeps every microsecond, where multiplying an interval would go through a double."""
+    """A decimal keeps every microsecond, which multiplying an interval by a double would not."""
     seconds = f"cast({micros} AS decimal(19, 0)) * 0.000001BD"
     return f"(timestamp_ntz'1970-01-01' + cast({seconds} AS INTERVAL SECOND))"
 

@@ -58,16 +58,17 @@ def fit_effects(
     """
     spark = rows.sparkSession
     entries = materialize(_equations(rows, regression, categories, penalty), "equations")
+    importance = f"if(equation.factor = {_NUMERIC}, -equation.level, value)"
     unknowns = aggregate(
         entries,
         ["equation"],
         f"equation.factor = {_NUMERIC} AS is_numeric",
-        "sum(if(equation.factor < 0, -equation.level, value)) FILTER (WHERE unknown = equation) rank",
+        f"sum({importance}) FILTER (WHERE unknown = equation) AS rank",
         f"sum(value) FILTER (WHERE unknown.factor = {_RIGHT_SIDE}) AS right_side",
     ).toArrow()
     if not unknowns.num_rows:
         return None
-    # The intercept, the slopes and the most frequent values lead, as they are coupled to all others.
+    # The intercept, the slopes and the most frequent values lead: they are coupled to all others.
     unknowns = unknowns.sort_by([("is_numeric", "descending"), ("rank", "descending")])
     names = unknowns.select(["equation"])
     places = spark.createDataFrame(names.append_column("line", pa.array(np.arange(len(names)))))

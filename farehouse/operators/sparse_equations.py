@@ -41,7 +41,9 @@ def _product(cells: DataFrame, vector: np.ndarray) -> np.ndarray:
     return np.bincount(lines.to_numpy(), sums.to_numpy(), len(vector))
 
 
-def _preconditioner(cells: DataFrame, size: int, leading: int) -> Callable[[np.ndarray], np.ndarray]:
+def _preconditioner(
+    cells: DataFrame, size: int, leading: int
+) -> Callable[[np.ndarray], np.ndarray]:
     needed = cells.where(f"line = place OR greatest(line, place) < {leading}").toArrow()
     lines, places, values = (needed[name].to_numpy() for name in ("line", "place", "value"))
     diagonal = np.bincount(lines, values * (lines == places), size)

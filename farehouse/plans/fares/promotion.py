@@ -19,7 +19,8 @@ def promote_if_better(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
 
     The lower mean absolute error wins, and a tie keeps the incumbent. The decision is stored first
     and the model after it, both under the newest load's label, so a rerun or a restart decides
-    nothing anew and adds no second model. Without both training and test rows, there is no decision.
+    nothing anew and adds no second model. Without both training and test rows, there is no
+    decision.
     """
     load, models, decisions = newest_load(bronze), lake[FARE_MODELS], lake[MODEL_PROMOTIONS]
     incumbent = newest_model(models.read_or_empty())

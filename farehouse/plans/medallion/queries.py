@@ -62,7 +62,9 @@ def bronze_retract_replaced_file(spark: SparkSession, data_dir: str) -> DataFram
     """Build all layers from every load, then retract the loads of files that were loaded again."""
     lake = Lakehouse.scratch(spark)
     trips = read_export(spark, data_dir, "loaded_trips")
-    lake[BRONZE_TRIPS_BY_LOAD].replace(trips.selectExpr("*", "NULL AS file_path", "NULL AS file_row"))
+    lake[BRONZE_TRIPS_BY_LOAD].replace(
+        trips.selectExpr("*", "NULL AS file_path", "NULL AS file_row")
+    )
     run.catch_up(lake, train=False)
     retract_replaced_files(lake, read_export(spark, data_dir, "file_loads"))
     return retraction_report(lake)
@@ -76,8 +78,8 @@ def medallion_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     prefix = f"lake_{uuid.uuid4().hex[:12]}_"
     lake, load = Lakehouse.scratch(spark, prefix), newest_load(read_bronze(spark, data_dir))
     gold = [table.spec for table in METRIC_TABLES]
-    sources = {layer: f"count(*) AS trips FROM {prefix}{layer}.trips" for layer in ("bronze", "silver")}
-    sources |= {spec.name: f"nvl(sum(total_trips), 0) AS trips FROM {prefix}{spec}" for spec in gold}
+    sources = {name: f"count(*) trips FROM {prefix}{name}.trips" for name in ("bronze", "silver")}
+    sources |= {spec.name: f"nvl(sum(total_trips), 0) trips FROM {prefix}{spec}" for spec in gold}
     readings = []
     for phase, rows in (("built", load.older_rows), ("updated", load.rows)):
         lake[BRONZE_TRIPS].append(rows, phase)

@@ -1,7 +1,8 @@
 """Takes the rows of replaced files' earlier versions out of bronze, silver and gold.
 
-Nothing is ever subtracted, which a NaN would not survive and a restart might repeat. The writes that
-hold such rows are revised without them, and so are just the writes downstream that came from those.
+Nothing is ever subtracted, which a NaN would not survive and a restart might repeat. The writes
+that hold such rows are revised without them, and so are just the writes downstream that came from
+those.
 """
 
 from pyspark.sql import DataFrame
@@ -22,17 +23,19 @@ _FIGURES = ["total_trips", "avg_fare", "total_revenue"]
 
 
 def superseded_loads(attempts: DataFrame) -> DataFrame:
-    """The attempts at a file that a later successful one follows, by time and then by ``load_id``."""
+    """The attempts at a file that a later successful one follows, by time and ``load_id``."""
     age = "struct(attempted_at, load_id)"
     newest = aggregate(attempts.where("outcome = 'LOADED'"), ["file_path"], f"max({age}) AS newest")
-    return attempts.join(newest, "file_path").where(f"{age} < newest").select("load_id", "file_path")
+    earlier = attempts.join(newest, "file_path").where(f"{age} < newest")
+    return earlier.select("load_id", "file_path")
 
 
 def retract_replaced_files(lake: Lakehouse, attempts: DataFrame | None = None) -> None:
     """Record the superseded loads and remove their rows. A second run finds nothing to do.
 
-    ``attempts`` has ``load_id``, ``file_path``, ``attempted_at`` and ``outcome``, and defaults to the
-    lakehouse's own history. Equal trips of other loads stay, and so do loads that it doesn't list.
+    ``attempts`` has ``load_id``, ``file_path``, ``attempted_at`` and ``outcome``, and defaults to
+    the lakehouse's own history. Equal trips of other loads stay, and so do loads that it doesn't
+    list.
     """
     if attempts is None:
         attempts = load_history(lake).where("load_id IS NOT NULL")

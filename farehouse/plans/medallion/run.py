@@ -126,6 +126,8 @@ def _follow(
         covered = [earlier for earlier in writes if earlier.number <= stamp.number]
         writes = writes[len(covered) :]
         if any(earlier.revision > stamp.revision for earlier in covered):
-            table.revise(write, derive(source.read(covered)), str(Stamp(stamp.number, now.revision)))
+            table.revise(
+                write, derive(source.read(covered)), str(Stamp(stamp.number, now.revision))
+            )
     if writes:
         extend(lake, source.read(writes), str(now))

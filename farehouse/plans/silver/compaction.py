@@ -58,7 +58,9 @@ def read_month(silver: Table, month: date) -> DataFrame:
         f"{write.folder}/pickup_month={first}" if write.kind == "compact" else write.folder
         for write in silver.required_writes()
     ]
-    present = [name for name in folders if Folder(silver.spark, f"{silver.location}/{name}").exists()]
+    present = [
+        name for name in folders if Folder(silver.spark, f"{silver.location}/{name}").exists()
+    ]
     rows, start = silver.scan(present) if present else silver.read([]), f"timestamp_ntz'{first}'"
     return rows.where(f"{PICKUP} >= {start} AND {PICKUP} < {start} + INTERVAL '1' MONTH")
 
@@ -78,4 +80,5 @@ def files_by_month(silver: Table) -> DataFrame:
 
 def _fingerprint(rows: DataFrame) -> tuple:
     """The count and the sum of the rows' hashes, which no order changes."""
-    return rows.selectExpr("count(*)", f"sum(cast({row_hash(rows.columns)} AS decimal(28, 0)))").first()
+    hashes = f"cast({row_hash(rows.columns)} AS decimal(28, 0))"
+    return rows.selectExpr("count(*)", f"sum({hashes})").first()

@@ -37,7 +37,8 @@ def refunded_revenue(bronze: DataFrame, broadcast_rows: int = 20 * BROADCAST_ROW
 
     A refund repeats a trip with negated amounts. Cleaning drops it for its negative fare but keeps
     the trip. Each refund cancels one trip, which counting both per ride settles without pairing.
-    Up to ``broadcast_rows`` refunded rides, their hashes weed out all other trips before the shuffle.
+    Up to ``broadcast_rows`` refunded rides, their hashes weed out all other trips before the
+    shuffle.
     """
     ride = ["vendor_id", PICKUP, DROPOFF, "pu_location_id", "do_location_id"]
     is_refund = "fare_amount < 0"

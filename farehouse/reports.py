@@ -20,7 +20,7 @@ from farehouse.tables import BRONZE_TRIPS, FARE_MODELS, SILVER_TRIPS
 
 @dataclass(frozen=True)
 class ReportInputs:
-    """What reports read. Without a table of models, the promoted or else the last trained one serves."""
+    """What reports read. Models default to the promoted ones, else to the last trained."""
 
     lake: Lakehouse
     models_path: str | None = None

@@ -131,7 +131,7 @@ class Table:
         ]
 
     def remove_own_superseded(self) -> None:
-        """Remove the superseded folders that this run wrote. Others are left to a retention policy."""
+        """Remove the superseded folders that this run wrote, and no others."""
         for folder in self.superseded_folders():
             if folder in self._lake.written:
                 self._folder.remove(folder.rpartition("/")[2])
@@ -183,7 +183,8 @@ class Table:
         return self._write(rows, self.next_revision(write, label))
 
     def next_write(self, kind: str, label: str) -> Write:
-        return Write(1 + max((w.number for w in self._folders().values()), default=0), 0, kind, label)
+        number = 1 + max((begun.number for begun in self._folders().values()), default=0)
+        return Write(number, 0, kind, label)
 
     def next_revision(self, write: Write, label: str) -> Write:
         revision = 1 + max(begun.revision for begun in self._folders().values())
@@ -194,7 +195,8 @@ class Table:
     ) -> str:
         """Write the rows to a hidden folder, whose name is returned; they count after ``commit``.
 
-        ``partition`` names a further column that sorts files into folders; ``file_rows`` bounds one.
+        ``partition`` names a further column that sorts files into folders; ``file_rows`` bounds
+        one.
         """
         if not _WRITE_FOLDER.fullmatch(write.folder):
             raise ValueError(f"a label takes letters, digits and underscores only: {write.label!r}")

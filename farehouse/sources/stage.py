@@ -34,7 +34,7 @@ class Stage(Protocol):
     """What a load needs to know about delivered files."""
 
     def files(self, pattern: str = ANY_PATH) -> DataFrame:
-        """Each matching ``file_path`` with ``size_bytes``, ``content_hash`` and ``last_modified``."""
+        """By matching ``file_path``: ``size_bytes``, ``content_hash``, ``last_modified``."""
 
     def inspect(self, files: DataFrame) -> DataFrame:
         """Fill in missing hashes; add ``row_count``, and a ``problem`` if a file cannot be read."""
@@ -99,9 +99,8 @@ class FolderStage:
         damaged = inspected.where("problem IS NOT NULL").select("file_path", "problem")
         for path, problem in damaged.orderBy("file_path").take(_NAMED_IN_WARNINGS):
             log.warning("skipping %s: %s", path, problem)
-        sound = inspected.where("problem IS NULL").selectExpr(
-            "*", "left(file_path, length(file_path) - length(split_part(file_path, '/', -1))) folder"
-        )
+        folder = "left(file_path, length(file_path) - length(split_part(file_path, '/', -1)))"
+        sound = inspected.where("problem IS NULL").selectExpr("*", f"{folder} AS folder")
         is_whole = "count(*) OVER (PARTITION BY layout, folder) = folder_entries"
         scans = self._scans(sound, f"if({is_whole}, folder, file_path)")
         # A folder that has changed since it was listed would bring rows that no log accounts for.
@@ -117,7 +116,7 @@ class FolderStage:
         return files.selectExpr(f"{self._file_path} AS file_path")
 
     def stream(self, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of the matching files as they arrive; all must be sound and of the usual layout."""
+        """The rows of matching files as they arrive; all must be sound, in the usual layout."""
         reader = self.spark.readStream.format("parquet").schema(ddl(self._fields))
         return self._with_lineage(self._watch(reader, pattern, files_per_batch))
 
@@ -133,14 +132,16 @@ class FolderStage:
         def scan(layout: str, places: list[str]) -> DataFrame:
             schema = StructType.fromJson(json.loads(layout))
             if any(field.metadata.get("time_unit") == "ns" for field in schema):
-                # Spark would else refuse the column. It looks at this setting only as the scan runs.
+                # Spark would else refuse the column. It reads this setting as the scan runs.
                 self.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
             paths = (literal_path(f"{self.root}/{place}") for place in places)
             return self.spark.read.schema(schema).parquet(*paths)
 
         return [(scan(layout, places), size) for layout, places, size in layouts.collect()]
 
-    def _watch(self, reader: DataStreamReader, pattern: str, files_per_batch: int | None) -> DataFrame:
+    def _watch(
+        self, reader: DataStreamReader, pattern: str, files_per_batch: int | None
+    ) -> DataFrame:
         """Watch only the pattern's first partition, at the depths where the stage has it by now."""
         watched = literal_path(self.root)
         for key, value in list(named_partitions(pattern).items())[:1]:
@@ -151,7 +152,7 @@ class FolderStage:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file that is over a week older than the newest it has seen.
-        files = reader.option("recursiveFileLookup", True).option("maxFileAge", "36500d").load(watched)
+        files = reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(watched)
         return files.where(matches_whole(self._file_path, pattern))
 
     def _with_lineage(self, rows: DataFrame) -> DataFrame:

@@ -150,7 +150,9 @@ def test_times_in_any_encoding_load_and_unknown_fields_cost_nothing(spark, lake,
     deliver_times("seconds", "int", 60)
     deliver_times("micros", "bigint", 253_402_300_799_999_999, 2**62)
     deliver_times("no unit", "bigint", 5)
-    deliver_times("legacy", "timestamp_ntz", at("2019-03-10 02:30"), use_deprecated_int96_timestamps=True)
+    deliver_times(
+        "legacy", "timestamp_ntz", at("2019-03-10 02:30"), use_deprecated_int96_timestamps=True
+    )
     stage = FolderStage(spark, str(root), time_units={".*seconds.*": "s", ".*micros.*": "us"})
     load = load_stage(lake, stage)
     times = ["1969-12-31 23:59:59.999999", "1970-01-01 00:00:00.000001", "1970-01-01 00:01"]

@@ -41,7 +41,9 @@ def fares(table):
     return sorted(row.fare_amount for row in table.read().collect())
 
 
-def test_a_backfill_replaces_its_own_month_alone_even_after_a_stop(lake, stage, deliver, stop_before):
+def test_a_backfill_replaces_its_own_month_alone_even_after_a_stop(
+    lake, stage, deliver, stop_before
+):
     bronze, silver = lake[tables.BRONZE_TRIPS], lake[tables.SILVER_TRIPS]
     deliver(JANUARY_FILE, 1.0)
     deliver(FEBRUARY_FILE, 2.0, 0.0)
@@ -142,7 +144,9 @@ def test_only_a_better_candidate_is_saved_and_only_once(spark, lake, saved_fare,
     for _ in range(2):
         decision = promote_if_better(lake, bronze)
     assert_same_rows(
-        decision.select("model_role", "training_rows", "test_rows", "mae", "r2_score", "is_current"),
+        decision.select(
+            "model_role", "training_rows", "test_rows", "mae", "r2_score", "is_current"
+        ),
         [
             ("candidate", 2, 1, 2.0, None, winner == "candidate"),
             ("incumbent", None, 1, saved_fare - 12, None, winner == "incumbent"),
