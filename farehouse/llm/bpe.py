@@ -97,7 +97,7 @@ def read_vocabulary(path: str) -> str:
 
 
 def _from_ranks(content: str) -> str:
-    """Ranks merge any two neighbours that spell a token, so each way to halve a token is a merge."""
+    """Ranks merge any two neighbours that spell a token, so each split of a token is a merge."""
     spelling = dict(enumerate(byte_characters()))
     ranks = {
         base64.b64decode(token).decode("latin-1").translate(spelling): int(rank)
@@ -201,7 +201,7 @@ class Encoder:
 
 
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where the split pattern always starts a match: at a space or line feed right before a word."""
+    """Where the split pattern always starts a match: at a space or line feed before a word."""
     is_cut = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
     is_cut[blanks] = ~_MAY_BEGIN_SPACE[data[blanks + 1]]

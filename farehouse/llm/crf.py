@@ -38,7 +38,7 @@ class Example(NamedTuple):
 
 @dataclass
 class Crf:
-    """Weights by feature and label, weights from label to label, and each label's longest segment."""
+    """Weights by feature and label and from label to label, and each label's longest segment."""
 
     weights: dict[str, list[float]]
     transitions: list[list[float]]
@@ -46,7 +46,7 @@ class Crf:
     _known_scores: dict = field(default_factory=dict, repr=False, compare=False)
 
     def decode(self, segments: Sequence[Segment]) -> list[tuple[Segment, int]]:
-        """The best labelling. Segments come ordered by end, and every single item is one of them."""
+        """The best labelling. Segments come ordered by end, and include every single item."""
         labels = range(len(self.transitions))
         into = list(zip(*self.transitions))
         # By position and label: the best path that ends there, and the best way to go on from it.
@@ -110,7 +110,9 @@ class Lattice:
         segments = [segment for example in examples for segment in example.segments]
         # Many segments have the same features; each such profile is scored once.
         profiles: dict[tuple[str, ...], int] = {}
-        self._profiles = np.array([profiles.setdefault(s.features, len(profiles)) for s in segments])
+        self._profiles = np.array(
+            [profiles.setdefault(s.features, len(profiles)) for s in segments]
+        )
         names, self._features = np.unique(list(chain(*profiles)), return_inverse=True)
         self.names = names.tolist()
         self._owners = np.repeat(np.arange(len(profiles)), list(map(len, profiles)))
@@ -159,7 +161,7 @@ class Lattice:
 
 
 def _steps(positions: np.ndarray, nodes: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """For each position: its edges ordered by node, the bounds of each node's run, and the nodes."""
+    """For each position: its edges ordered by node, the bounds of their runs, and the nodes."""
     order = np.lexsort((nodes, positions))
     steps = []
     for edges in np.split(order, run_bounds(positions[order])[1:-1]):

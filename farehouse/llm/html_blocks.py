@@ -29,7 +29,7 @@ _IMPLIED_ENDS = {
 # The part of a page that a tag, or a word in a class, id or role, usually stands for.
 _PART_WORDS = {
     "comments": "comment comments commentlist discussion disqus replies reply respond responses",
-    "advert": "ad ads adsbygoogle advert advertisement advertising promo promoted sponsor sponsored",
+    "advert": "ad ads advert advertisement advertising promo promoted sponsor sponsored",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination toc toolbar",
     "extras": "byline meta recommended related share sharing social tags",
@@ -89,7 +89,8 @@ def leaf_blocks(html: str) -> list[Block]:
     blocks, in_appendix = [], False
     for (text, _, linked), place in zip(reader.blocks, places):
         if place.block_tag in _HEADINGS:
-            in_appendix = place.block_tag != "h1" and (in_appendix or bool(_APPENDIX.fullmatch(text)))
+            in_appendix |= bool(_APPENDIX.fullmatch(text))
+            in_appendix &= place.block_tag != "h1"
         wording = _text_features(text, linked, in_appendix)
         # The text counts once more where no markup tells what a block is.
         wording += tuple(f"unmarked {name}" for name in wording if not place.parts)

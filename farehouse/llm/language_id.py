@@ -187,7 +187,7 @@ def _evidence(pages: DataFrame, ids: Sequence[str], model: TextModel, names: str
 
 
 def _global_estimates(tallies: DataFrame, size: int, strength: float) -> tuple[np.ndarray, ...]:
-    """Each language's share of all pages, and P(declaration | language) with ones for none first."""
+    """Each language's share of all pages, and P(declaration | language); row 0 is for none."""
     counts = np.zeros((size + 1, size))
     for row in tallies.where("level = 'declared'").collect():
         counts[int(row.key)] = row.pages

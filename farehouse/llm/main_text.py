@@ -38,8 +38,8 @@ def extract_main_text(pages: DataFrame, model: Crf) -> DataFrame:
     """Replace ``html`` by ``text``, the main blocks joined by line feeds, and its ``n_chars``.
 
     Character references are decoded, and white space within a block becomes one space. A page that
-    is null, empty or all furniture gives an empty text. Pages of any length and depth are read whole.
-    Every row gives one row; other columns pass through, unless named like a result column.
+    is null, empty or all furniture gives an empty text. Pages of any length and depth are read
+    whole. Every row gives one row; other columns pass through, unless named like a result column.
     """
 
     def extract(pages: pa.Array) -> list[pa.Array]:
@@ -65,8 +65,12 @@ def _fit(pages: Iterable[tuple[str, str]]) -> Crf:
     examples = []
     for html, text in pages:
         blocks = leaf_blocks(html)
-        alignment = SequenceMatcher(None, [b.text for b in blocks], text.split("\n"), autojunk=False)
-        main = {start + i for start, _, size in alignment.get_matching_blocks() for i in range(size)}
+        alignment = SequenceMatcher(
+            None, [b.text for b in blocks], text.split("\n"), autojunk=False
+        )
+        main = {
+            start + i for start, _, size in alignment.get_matching_blocks() for i in range(size)
+        }
         truth = {(i, i + 1): _MAIN if i in main else _OTHER for i in range(len(blocks))}
         examples.append(Example(_chain(blocks), truth))
     return fit_crf(examples, max_lengths=(1, 1), penalty=0.3)

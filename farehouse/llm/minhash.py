@@ -73,7 +73,8 @@ class MinHash:
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each set's least value under each of the permutations; zeros for an empty set."""
         rows = self.bands * self.band_rows
-        permutations = np.random.default_rng(self.seed).integers(1 << 32, size=(rows, 2), dtype="u4")
+        chance = np.random.default_rng(self.seed)
+        permutations = chance.integers(1 << 32, size=(rows, 2), dtype=np.uint32)
         values, filled = (shingles >> 32).astype(np.uint32), np.flatnonzero(np.diff(bounds))
         signatures, permuted = np.zeros((len(bounds) - 1, rows), np.uint32), np.empty_like(values)
         for row, (factor, shift) in enumerate(permutations):

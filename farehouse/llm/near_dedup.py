@@ -41,11 +41,11 @@ _MEMBER_WEIGHT = 256
 def near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = 1 << 18
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each of ``docs`` (doc_id, text).
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for all ``docs`` (doc_id, text).
 
     Texts are lower-cased in A to Z. Two are linked if their sets of word shingles are similar
-    enough; a text shorter than a shingle is its own one shingle. ``component_id`` is the smallest id
-    that links reach, and that document is the one kept. Each side of a tile holds about
+    enough; a text shorter than a shingle is its own one shingle. ``component_id`` is the smallest
+    id that links reach, and that document is the one kept. Each side of a tile holds about
     ``tile_shingles`` shingles, which changes no result.
 
     A null or wordless text has no shingles and is linked with nothing; texts of any length are read
@@ -103,9 +103,10 @@ def _sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def describe(texts: pa.Array) -> list:
         shingles, bounds = minhash.shingle_sets(texts)
         signatures = minhash.signatures(shingles, bounds).view(np.uint8)
+        signature_bounds = np.arange(len(bounds)) * signatures.shape[1]
         return [
             from_values(shingles.view(np.int64), bounds),
-            from_bytes(signatures.ravel(), np.arange(len(bounds)) * signatures.shape[1], pa.binary()),
+            from_bytes(signatures.ravel(), signature_bounds, pa.binary()),
         ]
 
     return map_column(texts, "text", describe, "shingles array<bigint>, signature binary")
@@ -206,7 +207,9 @@ def _links(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
             yield pa.record_batch(list(zip(*found)), names=["a", "b"])
 
     by_tile = tiles.join(sets, "doc_id").repartition("bucket", "tile")
-    return map_partitions(by_tile.sortWithinPartitions("bucket", "tile"), link, "a bigint, b bigint")
+    return map_partitions(
+        by_tile.sortWithinPartitions("bucket", "tile"), link, "a bigint, b bigint"
+    )
 
 
 def _tile_links(tile: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[int, int]]:

@@ -83,7 +83,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its ``tokens`` and the ``offsets`` where its pieces start."""
+    """One row per ``sequence_id`` with its ``tokens`` and the ``offsets`` of its pieces."""
     parts = F.expr("sort_array(collect_list(struct(offset, tokens))) AS parts")
     return (
         packed.groupBy("sequence_id")
@@ -97,7 +97,7 @@ def join_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _place(pieces: DataFrame, capacity: int, work: Workspace) -> DataFrame:
-    """Sequences are named by the even id of their first piece, or by odd numbers if opened empty."""
+    """A sequence has the even id of its first piece, or an odd one if it was opened empty."""
     long = pieces.where(f"2 * size > {capacity}")
     placed = [long.selectExpr("id", "id AS sequence_id", "0L AS offset")]
     gaps = long.selectExpr("id", f"{capacity} - size AS size")
@@ -109,9 +109,8 @@ def _place(pieces: DataFrame, capacity: int, work: Workspace) -> DataFrame:
             return reduce(DataFrame.union, placed)
         slots_by_room = _slots_by_room(lengths, rooms, capacity)
         openings = _openings(lengths, max(rooms, default=0), capacity)
-        offers = gaps.selectExpr("id", "size", f"{number_table(slots_by_room)}[size] AS slots").union(
-            _empty_sequences(pieces.sparkSession, openings, opened, capacity)
-        )
+        offers = gaps.selectExpr("id", "size", f"{number_table(slots_by_room)}[size] AS slots")
+        offers = offers.union(_empty_sequences(pieces.sparkSession, openings, opened, capacity))
         opened += openings.total()
         offered: Counter[int] = Counter()
         for room, count in rooms.items():
@@ -136,7 +135,7 @@ def _census(waiting: DataFrame, gaps: DataFrame) -> tuple[Counter[int], Counter[
 
 
 def _slots_by_room(lengths: Counter[int], rooms: Counter[int], capacity: int) -> list[int]:
-    """A gap offers as many slots as it holds of the longest piece that fits, within a fair share."""
+    """A gap offers as many slots as it holds of the longest piece that fits, up to a share."""
     shortest = min(lengths)
     usable = sum(count for room, count in rooms.items() if room >= shortest)
     share = math.ceil(lengths.total() / max(usable, 1))

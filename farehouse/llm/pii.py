@@ -37,7 +37,9 @@ PATTERN_KINDS = KINDS[:4]
 
 _LABELS = ["outside", *KINDS]
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
+    )
 )
 
 
@@ -49,7 +51,9 @@ def fit_tagger(labelled: DataFrame, max_texts: int = 5_000) -> Crf:
     """
     texts = labelled.select("text", "spans").dropna()
     sample = texts.orderBy(F.xxhash64("text", "spans")).limit(max_texts).collect()
-    return _fit((text, [Span(s.kind, s.start, s.end) for s in spans if s]) for text, spans in sample)
+    return _fit(
+        (text, [Span(s.kind, s.start, s.end) for s in spans if s]) for text, spans in sample
+    )
 
 
 @cache
@@ -65,8 +69,9 @@ def redact_pii(docs: DataFrame, model: Crf) -> DataFrame:
     ``by_pattern``. Spans are ordered as ``KINDS``, then by start. All that the patterns find stay;
     the model adds those that overlap none of them. Overlapping spans share the first one's marker.
 
-    A null text stays null and an empty one empty, without spans; texts of any length are read whole.
-    Every row gives one row, by its text alone. Other columns pass through, unless named ``spans``.
+    A null text stays null and an empty one empty, without spans; texts of any length are read
+    whole. Every row gives one row, by its text alone. Other columns pass through, unless named
+    ``spans``.
     """
 
     def redact(texts: pa.Array) -> list[pa.Array]:
@@ -79,8 +84,9 @@ def redact_pii(docs: DataFrame, model: Crf) -> DataFrame:
         texts = pc.replace_with_mask(texts, has_clue, pa.array(redacted, texts.type))
         return [texts, pa.array(spans, _SPANS)]
 
-    columns = "text string, spans array<struct<kind string, start int, end int, by_pattern boolean>>"
-    return map_column(docs.withColumn("text", F.col("text").cast("string")), "text", redact, columns)
+    span = "struct<kind string, start int, end int, by_pattern boolean>"
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    return map_column(docs, "text", redact, f"text string, spans array<{span}>")
 
 
 def find_spans(text: str, model: Crf) -> list[tuple[str, int, int, bool]]:
@@ -95,7 +101,7 @@ def find_spans(text: str, model: Crf) -> list[tuple[str, int, int, bool]]:
 
 
 def model_spans(text: str, model: Crf) -> Iterator[Span]:
-    """What the model alone finds. Where regions overlap, it may find a span or a part of it twice."""
+    """What the model alone finds. Where regions overlap, a span or a part of it may come twice."""
 
     @lru_cache(maxsize=64)
     def decode(region: str) -> list[tuple[int, int, int]]:

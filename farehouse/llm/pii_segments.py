@@ -1,7 +1,7 @@
 """The segments of a text that could be personal data, each with features of its whole span.
 
-Every kind of entity holds a clue: a digit, an at sign, or a capitalised word that is introduced as a
-name. Segments reach a few words around a clue, so plain prose costs no more than one search.
+Every kind of entity holds a clue: a digit, an at sign, or a capitalised word that is introduced as
+a name. Segments reach a few words around a clue, so plain prose costs no more than one search.
 """
 
 import ipaddress

@@ -77,7 +77,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         scan_secrets(docs, repository="doc_id", owner="source")
         .where("reported")
         .groupBy("doc_id")
-        .agg(F.expr(f"sort_array(collect_set(struct(start, {place}, end, kind, verdict))) AS found"))
+        .agg(F.expr(f"sort_array(collect_set(struct(start, {place}, end, kind, verdict))) found"))
     )
     return (
         join_on_equal(docs.select("doc_id"), found, ["doc_id"], "left")
@@ -136,7 +136,8 @@ def _span_report(spans: str, base_kinds: list[str], is_base: str = "true") -> li
         return f"array_join(transform({chosen}, span -> {one}), ',')"
 
     def of_kinds(*kinds: str) -> str:
-        return f"filter({spans}, span -> {is_base} AND span.kind IN ({', '.join(map(repr, kinds))}))"
+        listed = ", ".join(map(repr, kinds))
+        return f"filter({spans}, span -> {is_base} AND span.kind IN ({listed}))"
 
     return [
         *(f"bigint(size({of_kinds(kind)})) AS n_{kind}" for kind in base_kinds),

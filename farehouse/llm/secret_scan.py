@@ -18,7 +18,7 @@ from farehouse.llm.workspace import keep
 
 @dataclass(frozen=True)
 class Detector:
-    """A Java pattern. Its matches count if the value, in ``group``, has ``min_length`` characters."""
+    """A Java pattern. A match counts if its value, in ``group``, is ``min_length`` long."""
 
     kind: str
     pattern: str
@@ -41,7 +41,9 @@ BASE_DETECTORS = (
 WIDE_DETECTORS = (
     Detector("url_password", r"://[^\s:/@]++:([^\s/@]++)@", group=1, min_length=6),
     Detector("bearer", r"Bearer +([A-Za-z0-9._~+/=-]++)", group=1, min_length=16),
-    Detector("private_key", r"PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END", group=1, min_length=40),
+    Detector(
+        "private_key", r"PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END", group=1, min_length=40
+    ),
     Detector(
         "opaque",
         r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*[0-9])(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]++=*",
@@ -61,10 +63,11 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per candidate in ``docs`` (doc_id, text), whose columns name repository and owner.
 
-    The result has ``doc_id``, ``kind``, ``start`` and ``end`` (of the match, in code points, the end
-    exclusive), ``value_sha256``, ``n_repositories``, ``n_owners``, ``verdict`` and ``reported``.
-    The verdict is 'example' for a value that more than ``max_owners`` owners have. Else it is 'weak'
-    for a stand-in or a value with under ``min_bits`` of character entropy, and otherwise 'live'.
+    The result has ``doc_id``, ``kind``, ``start`` and ``end`` (of the match, in code points, the
+    end exclusive), ``value_sha256``, ``n_repositories``, ``n_owners``, ``verdict`` and
+    ``reported``. The verdict is 'example' for a value that more than ``max_owners`` owners have.
+    Else it is 'weak' for a stand-in or a value with under ``min_bits`` of character entropy, and
+    otherwise 'live'.
 
     Null and empty texts have no candidates; texts of any length are scanned whole. Null is one
     owner, and one repository of its owner. A repeated row repeats its candidates but adds no owner
@@ -104,7 +107,8 @@ def kinds_of(detectors: Sequence[Detector]) -> str:
 
 def _candidates(docs: DataFrame, repository: str, owner: str, min_bits: float) -> DataFrame:
     matches = ", ".join(map(_matches, BASE_DETECTORS + WIDE_DETECTORS))
-    looks_random = f"{_bits('value')} >= {min_bits} AND value NOT RLIKE {text_literal(_PLACEHOLDERS)}"
+    is_stand_in = f"value RLIKE {text_literal(_PLACEHOLDERS)}"
+    looks_random = f"{_bits('value')} >= {min_bits} AND NOT {is_stand_in} AS looks_random"
     return (
         docs.selectExpr(
             "doc_id",
@@ -113,14 +117,12 @@ def _candidates(docs: DataFrame, repository: str, owner: str, min_bits: float) -
             "coalesce(CAST(text AS STRING), '') AS text",
         )
         .selectExpr("* EXCEPT (text)", f"inline(concat({matches}))")
-        .selectExpr(
-            "* EXCEPT (value)", "sha2(value, 256) AS value_sha256", f"{looks_random} AS looks_random"
-        )
+        .selectExpr("* EXCEPT (value)", "sha2(value, 256) AS value_sha256", looks_random)
     )
 
 
 def _matches(detector: Detector) -> str:
-    """Spark gives no match positions, so they are summed up from the matches and the gaps between."""
+    """Spark gives no match positions, so they are summed up from the matches and their gaps."""
     pattern = text_literal(detector.pattern)
     steps = "transform(_found, (_match, _at) -> length(_gaps[_at]) + length(_match))"
     located = (

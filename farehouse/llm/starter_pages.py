@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 # For each part of a page: its semantic elements, and its usual class names.
 _MARKINGS = {
-    "content": ("article article main", "content entry-content post story main-content articleBody"),
+    "content": ("article article main", "content entry-content post story articleBody"),
     "menu": ("nav", "menu navbar breadcrumbs main-nav pagination"),
     "header": ("header", "header masthead topbar site-header"),
     "footer": ("footer", "footer site-footer legal bottom"),
@@ -53,7 +53,8 @@ class _Page:
             before += self._chance.choice(["<div>{}</div>", "<p>{}</p>"]).format(self._prose())
         middle = self._article() + self._some("extras", "comments", "advert", "sidebar")
         if self._style != "bare" and self._chance.random() < 0.3:
-            middle = self._chance.choice(["<main>{}</main>", '<div id="main">{}</div>']).format(middle)
+            shell = self._chance.choice(["<main>{}</main>", '<div id="main">{}</div>'])
+            middle = shell.format(middle)
         body = before + middle + self._some("form", "footer", "notice")
         return f"<html><body>{self._frame.format(body)}</body></html>"
 
@@ -61,7 +62,9 @@ class _Page:
         title = self._main("h1", self._words(2, 10)) if self._chance.random() < 0.8 else ""
         if self._style != "bare" and self._chance.random() < 0.15:
             title = self._marked("header", f"{title}<p>{self._words(2, 6)}</p>")
-        body = title + "".join(self._passage() for _ in range(self._chance.choice([1, 1, 3, 6, 12])))
+        body = title + "".join(
+            self._passage() for _ in range(self._chance.choice([1, 1, 3, 6, 12]))
+        )
         if not self._marks_article:
             return self._chance.choice([self._box, self._box, "{}"]).format(body)
         return self._marked("content", body)

@@ -27,7 +27,8 @@ _FORMATS = [
     (
         "card",
         "||card|paid with",
-        "4###############|5### #### #### ####|4###-####-####-####|37## ###### #####|34#############",
+        "4###############|5### #### #### ####|4###-####-####-####|37## ###### #####"
+        "|34#############",
     ),
     (
         "phone",
@@ -48,7 +49,9 @@ _FORMATS = [
     ("name", "||by|with", "{Given} {Word}"),
     ("address", "||at|lives at", "{count} {Word} {Street}|{count} {Word} {Word} {Street}"),
     ("", "|on|since|updated", _DATES),
-    ("", "|Version|version|License, Version|CC BY-SA|Public License, version", "#.#|#|#.##.#|v#.#.#"),
+    (
+        "", "|Version|version|License, Version|CC BY-SA|Public License, version", "#.#|#|#.##.#|v#.#.#"
+    ),
     ("", "order|invoice|ISBN|serial|ticket", "##########|###-###-####|978-#-##-######-#|###-####"),
     ("", "||number", "################|#### #### #### ####|#########|############|###############"),
     ("", "||at", "{byte}.3##.{byte}.9##|9##.{byte}.{byte}.{byte}|#.#.#.#.#|1#:##|1#:##:##|@{word}"),
@@ -72,7 +75,8 @@ def labelled_sentences(count: int, seed: int = 0) -> Iterator[tuple[str, list[Sp
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
             endings = ["", ".", ", {word}", " {word} {word}", ". {Word} {word}", " | {word}"]
-            text += value + _fill(chance.choice(endings + [" {Word}"] * (kind != "name")), chance) + " "
+            endings += [" {Word}"] * (kind != "name")
+            text += f"{value}{_fill(chance.choice(endings), chance)} "
         yield text, spans
 
 

@@ -68,7 +68,9 @@ _PACKETS = pa.schema(
 )
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 20, group_suffixes: int = 1 << 18) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = 20, group_suffixes: int = 1 << 18
+) -> DataFrame:
     """Cut from ``docs`` (doc_id, text) every run of ``min_words`` words that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one, and is judged on
@@ -119,7 +121,9 @@ class _Suffixes:
         sources = by_age[oldest[nodes[by_age]]]
         copies, originals = self[by_age[by_age != sources]], self[sources[by_age != sources]]
         lengths = np.full(len(copies.starts), depth)
-        repeats = _chain(copies.doc_ids, copies.starts, lengths, originals.doc_ids, originals.starts)
+        repeats = _chain(
+            copies.doc_ids, copies.starts, lengths, originals.doc_ids, originals.starts
+        )
         return self[by_age[by_age == sources]], repeats
 
 
@@ -237,21 +241,27 @@ def _plan_prefixes(
             words = Words.of(rows["text"])
             hashes, (firsts, _) = words.fingerprints(), words.windows(depth)
             for length in prefix_lengths(depth):
-                prefixes, n = np.unique(run_fingerprints(hashes, length)[firsts], return_counts=True)
+                prefixes, n = np.unique(
+                    run_fingerprints(hashes, length)[firsts], return_counts=True
+                )
                 common = n >= half_limit * len(firsts) / suffixes
                 columns = np.full(common.sum(), length), prefixes[common].view(np.int64), n[common]
                 yield pa.record_batch(list(columns), names=["length", "prefix", "n"])
 
-    counts = map_partitions(passages.select("text"), count, "length bigint, prefix bigint, n bigint")
+    counts = map_partitions(
+        passages.select("text"), count, "length bigint, prefix bigint, n bigint"
+    )
     totals = counts.groupBy("length", "prefix").agg(F.expr("sum(n) AS n"))
     crowded = work.store(totals.where(f"n >= {half_limit}"))
     sizes = dict(crowded.groupBy("length").count().collect())
     lengths = [n for n in prefix_lengths(depth) if sizes.get(n, 0) <= _LISTED_PREFIXES]
     listed = crowded.where(F.col("length").isin(lengths)).toArrow()
     prefixes = listed["prefix"].to_numpy().view(np.uint64)
+    # Several groups per task even out the tasks, whose groups are chosen by a hash.
+    fewest_groups = 4 * shuffle_partitions(passages.sparkSession)
     return PrefixPlan(
         depth,
-        groups=max(math.ceil(suffixes / group_suffixes), 4 * shuffle_partitions(passages.sparkSession)),
+        groups=max(math.ceil(suffixes / group_suffixes), fewest_groups),
         crowded={n: prefixes[listed["length"].to_numpy() == n] for n in lengths},
     )
 
@@ -267,8 +277,8 @@ def _later_leaves(passages: DataFrame, plan: PrefixPlan) -> DataFrame:
         for packets in sorted_groups(batches, "group"):
             yield from _group_repeats(packets, plan.depth)
 
-    side_by_side = passages.repartitionByRange("likeness", "doc_id").sortWithinPartitions("likeness")
-    packets = map_partitions(side_by_side, send, from_arrow_schema(_PACKETS))
+    alike = passages.repartitionByRange("likeness", "doc_id").sortWithinPartitions("likeness")
+    packets = map_partitions(alike, send, from_arrow_schema(_PACKETS))
     by_group = packets.repartition("group").sortWithinPartitions("group")
     return map_partitions(by_group, build, from_arrow_schema(_REPEATS))
 
@@ -315,7 +325,9 @@ def _group_repeats(batches: Batches, depth: int) -> Iterator[pa.RecordBatch]:
         if len(labels) > limit:
             earliest, repeats = settle()
             yield repeats
-            labels, doc_ids, starts = bytearray(earliest.labels()), [earliest.doc_ids], [earliest.starts]
+            labels, doc_ids, starts = bytearray(
+                earliest.labels()
+            ), [earliest.doc_ids], [earliest.starts]
             limit = max(limit, 2 * len(labels))
         labels += b"".join(map(decompressor.decompress, packets["labels"].to_pylist()))
         doc_ids.append(pc.list_flatten(packets["doc_ids"]).to_numpy())
@@ -348,11 +360,15 @@ def _cut(docs: DataFrame) -> DataFrame:
         words = Words.of(rows["text"])
         text, starts, ends = _covered_runs(words, rows["repeats"])
         first = words.starts[starts]
-        last = np.minimum(np.append(words.starts, len(words.data))[ends], words.text_bounds[text + 1])
+        last = np.minimum(
+            np.append(words.starts, len(words.data))[ends], words.text_bounds[text + 1]
+        )
         edges = np.concatenate([[0], np.column_stack([first, last]).ravel(), [len(words.data)]])
         stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
         runs_before = np.searchsorted(text, np.arange(len(rows) + 1))
-        kept = from_bytes(words.data[stays], words.text_bounds - bounds_of(last - first)[runs_before])
+        kept = from_bytes(
+            words.data[stays], words.text_bounds - bounds_of(last - first)[runs_before]
+        )
         kept = pc.if_else(rows["text"].is_null(), None, kept)
         return (
             rows.set_column(rows.schema.get_field_index("text"), "text", kept)

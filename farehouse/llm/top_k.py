@@ -58,9 +58,9 @@ def top_k(
     """Each query's ``k`` best documents as ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Both sides are as ``quantize`` gives them. A document with the query's own id is no candidate,
-    ties go to the smaller id, and a query with fewer than ``k`` candidates gets all of them. A short
-    or empty vector has weight 0 for the terms it lacks. Scores saturate at the ends of a bigint.
-    If either side is empty, so is the result.
+    ties go to the smaller id, and a query with fewer than ``k`` candidates gets all of them. A
+    short or empty vector has weight 0 for the terms it lacks. Scores saturate at the ends of a
+    bigint. If either side is empty, so is the result.
     """
     shards = max(1, math.ceil(documents.count() / shard_size))
     batches = max(1, math.ceil(queries.count() / batch_size))

@@ -22,7 +22,7 @@ _SECOND_MIXER = np.uint64(0x94D049BB133111EB)
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; ``bounds`` tells which words each text has."""
 
     data: np.ndarray
     text_bounds: np.ndarray

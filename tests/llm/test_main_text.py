@@ -63,11 +63,15 @@ def test_nine_in_ten_held_out_pages_are_extracted_exactly():
 def test_stored_pages_give_exactly_their_article(spark, data_root):
     def article(page):
         inner = page.partition("<article>")[2].partition("</article>")[0].replace("<br>", " ")
-        blocks = (html.unescape(re.sub("<.*?>", "", part)) for part in re.split("</?p>|</h1>", inner))
+        blocks = (
+            html.unescape(re.sub("<.*?>", "", part)) for part in re.split("</?p>|</h1>", inner)
+        )
         return "\n".join(" ".join(block.split()) for block in blocks if block.strip())
 
     folder = str(data_root / "sf0.01")
-    expected = [(i, url, article(page)) for i, url, page in read_table(spark, folder, "pages").collect()]
+    expected = [
+        (i, url, article(page)) for i, url, page in read_table(spark, folder, "pages").collect()
+    ]
     assert_same_rows(page_main_texts(spark, folder), ((*row, len(row[2])) for row in expected))
 
 

@@ -42,7 +42,11 @@ def test_groups_match_brute_force_around_the_threshold_in_many_tiles(spark):
         *(edited(original, seed % 6, seed) for seed in range(120)),
         *(endless[start : start + 100] for start in range(0, 300, 9)),
         *(boilerplate + prose(100 + seed, seed % 20) for seed in range(60)),
-        *(numbers, numbers[:11], numbers[3:], ["Ab", "É"], ["aB\n", "É"], ["ab", "é"], ["ab"], [], []),
+        *(
+            numbers, numbers[:11], numbers[3:], ["Ab", "É"], [
+                "aB\n", "É"
+            ], ["ab", "é"], ["ab"], [], []
+        ),
         *(edited(prose(4, 20_000), edits, 0) for edits in (0, 100)),
     ]
     ids = random.Random(0).sample(range(-500, 500), len(corpus))

@@ -32,7 +32,8 @@ def count_sound_sequences(rows, capacity):
         sequences[row.sequence_id].append((row.offset, row.length))
     for pieces in sequences.values():
         offsets, lengths = zip(*sorted(pieces))
-        assert list(offsets) == list(accumulate(lengths[:-1], initial=0)) and sum(lengths) <= capacity
+        assert list(offsets) == list(accumulate(lengths[:-1], initial=0))
+        assert sum(lengths) <= capacity
     return len(sequences)
 
 
@@ -50,7 +51,9 @@ def test_as_few_sequences_as_sequential_best_fit_within_a_percent(spark, lengths
 
 def test_pieces_hold_each_documents_ids_with_the_short_piece_first(spark, tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
-    odd = [None, "", *(" a" * length for length in (1_022, 1_023, 1_024)), " ".join(prose(0, 30_000))]
+    odd = [
+        None, "", *(" a" * length for length in (1_022, 1_023, 1_024)), " ".join(prose(0, 30_000))
+    ]
     rows = [*enumerate(odd), (7, "twice"), (7, "twice"), (None, "no id")]
     expected = []
     for doc_id, text in rows:
@@ -60,7 +63,9 @@ def test_pieces_hold_each_documents_ids_with_the_short_piece_first(spark, tmp_pa
             expected.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
     packed = packed_sequences(spark, write_table(tmp_path, "documents", rows)).collect()
     assert_same_rows((row[:5] for row in packed), expected)
-    assert count_sound_sequences(packed, 1_024) == best_fit_decreasing([e[3] for e in expected], 1_024)
+    assert count_sound_sequences(packed, 1_024) == best_fit_decreasing(
+        [e[3] for e in expected], 1_024
+    )
 
 
 def test_impossible_lengths_stay_unplaced_and_other_columns_pass_through(spark):

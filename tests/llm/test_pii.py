@@ -60,10 +60,16 @@ def test_the_model_is_right_about_held_out_spans():
     ("text", "expected"),
     [
         ("Ask Dr. Okafor, or ring (202) 555-0143.", ["phone (202) 555-0143", "name Okafor"]),
-        ("Maria Lindqvist lives at 12 Elm Street.", ["name Maria Lindqvist", "address 12 Elm Street"]),
+        (
+            "Maria Lindqvist lives at 12 Elm Street.", [
+                "name Maria Lindqvist", "address 12 Elm Street"
+            ]
+        ),
         ("born on 1984-02-17, SSN 078-05-1120", ["ssn 078-05-1120", "birth_date 1984-02-17"]),
         (f"+1 (202) 555-0143 {CARD} then", [f"card {CARD}", "phone +1 (202) 555-0143"]),
-        ("Version 2.0 of 2019-03-04 cost $1,250.00; see order 5551234567 and 4111111111111112.", []),
+        (
+            "Version 2.0 of 2019-03-04 cost $1,250.00; see order 5551234567 and 4111111111111112.", []
+        ),
     ],
 )
 def test_the_model_adds_what_patterns_miss_and_leaves_look_alikes(text, expected):
@@ -80,7 +86,9 @@ def test_a_long_stretch_of_clues_is_read_in_bounded_regions_without_losing_a_spa
 
 def test_the_report_counts_base_spans_and_lists_all(spark, tmp_path):
     text = "🙂 10.0.0.1 or a@example.com, tel. 202-555-0143"
-    rows = [(1, text), (1, text), (2, None), (None, ""), (3, "x" * 300_000 + " 7" + "1" * 300_000 + "@")]
+    rows = [
+        (1, text), (1, text), (2, None), (None, ""), (3, "x" * 300_000 + " 7" + "1" * 300_000 + "@")
+    ]
     base, nothing = "email:14:27,ip:2:10", (0, 0, 0, 0, hashlib.sha256().hexdigest(), "")
     found = (1, 1, 1, 0, 0, hashlib.sha256(base.encode()).hexdigest(), f"{base},phone:34:46")
     assert_same_rows(

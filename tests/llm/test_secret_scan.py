@@ -9,8 +9,8 @@ from farehouse.operators.scratch import small_frame
 from tests.compare import assert_same_rows
 from tests.llm.builders import texts, write_table
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-RULES = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+RULES = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
 
 def plain_report(text):
@@ -27,7 +27,9 @@ def plain_report(text):
 
 def test_base_spans_match_plain_matching_on_odd_texts(spark, tmp_path):
     odd = [
-        *(None, "", "token=abcde", "token=token: abcdefg", "🙂é PassWord' : \"abc.def\" ſecret=abcdefg"),
+        *(
+            None, "", "token=abcde", "token=token: abcdefg", "🙂é PassWord' : \"abc.def\" ſecret=abcdefg"
+        ),
         *(f"API_KEY={'0a' * 12} {'f' * 23} x{'1' * 24}", f"AKIA{'B' * 15} AKIAAKIA{'7' * 12}"),
         "é secret=abcdef, " * 3_000 + "z" * 200_000,
     ]

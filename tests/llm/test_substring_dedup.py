@@ -46,7 +46,9 @@ def test_a_subtree_has_sorted_leaves_and_their_branching_depths(monkeypatch, ran
 
 
 def test_only_crowded_prefixes_are_extended():
-    found = Words.of(pa.array([f"{first} {n} b c" for first in ("the", "rare") for n in range(200)]))
+    found = Words.of(
+        pa.array([f"{first} {n} b c" for first in ("the", "rare") for n in range(200)])
+    )
     hashes, nothing = found.fingerprints(), np.zeros(0, np.uint64)
     plan = PrefixPlan(4, groups=8, crowded={1: run_fingerprints(hashes, 1)[:1], 2: nothing})
     groups = plan.groups_of(hashes, found.windows(4)[0])
@@ -58,7 +60,11 @@ def test_the_report_matches_brute_force_on_copies_passages_and_periodic_text(spa
     corpus = [
         *(prose(seed, 30) + passage + prose(-seed, seed) for seed in range(3, 60)),
         *(passage[:length] for length in (19, 20, 21)),
-        *(["ha"] * 21, ["ho"] * 20, list("abcde") * 5, long, long[1_000:1_500] + ["x"] + long[-30:]),
+        *(
+            ["ha"] * 21, ["ho"] * 20, list("abcde") * 5, long, long[
+                1_000:1_500
+            ] + ["x"] + long[-30:]
+        ),
         *[["y" * 5_000] + prose(99, 19)] * 2,
     ]
     blanks = random.Random(0).choices([" ", "\n", " \t", "\x0b"], k=len(corpus))

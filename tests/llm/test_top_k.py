@@ -25,17 +25,22 @@ def brute_force(weights, query_ids, k):
 def test_many_shards_and_batches_give_the_exact_result_with_ties_and_odd_vectors(spark, tmp_path):
     vectors = np.random.default_rng(1).integers(-3, 4, (150, 4)) / 128
     sound = [*enumerate(vectors.tolist(), -50), (200, []), (201, [0.5]), (210, [2.0**24] * 5)]
-    unsound = [(300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (None, [1.0])]
+    unsound = [
+        (300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (None, [1.0])
+    ]
     folder = write_table(tmp_path, "embeddings", [*sound, *unsound, sound[0], (201, [0.25])])
     stored = quantize(read_table(spark, folder, "embeddings").selectExpr("*", "'x' AS weights"))
-    found = top_k(stored.where("vec_id % 10 = 0"), stored, 7, block_size=4, shard_size=40, batch_size=6)
+    found = top_k(
+        stored.where("vec_id % 10 = 0"), stored, 7, block_size=4, shard_size=40, batch_size=6
+    )
     weights = {i: [math.floor(64 * x) for x in vector] for i, vector in sound}
     assert_same_rows(found, brute_force(weights, [i for i in weights if i % 10 == 0], 7))
 
 
 def test_clustered_documents_leave_most_blocks_unscored():
     chance = np.random.default_rng(2)
-    vectors = np.repeat(chance.integers(-50, 50, (40, 16)), 32, 0) + chance.integers(3, size=(1280, 16))
+    vectors = np.repeat(chance.integers(-50, 50, (40, 16)), 32, 0)
+    vectors += chance.integers(3, size=(1280, 16))
     ids, asked = np.arange(1280), np.arange(0, 1280, 64)
     index = BlockIndex(ids, vectors, block_size=16)
     hits = index.search(asked, vectors[asked], k=5)
