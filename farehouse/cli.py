@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import tables
 from farehouse.functions.casts import TIME_UNITS
+from farehouse.operators.scratch import cached
 from farehouse.plans.bronze import load
 from farehouse.plans.bronze.convert import convert_rows
 from farehouse.plans.dashboard.datasets import dashboard
@@ -71,7 +72,7 @@ _OPTIONS = {
     "no-training": {"action": "store_true", "help": "leave the fare model as it is"},
     "sample-size": {"type": int, "default": training.SAMPLE_SIZE, "help": "0 takes all trips"},
     "seed": {"type": int, "default": training.SEED, "help": "decides the sample and the split"},
-    "models": {"help": "Parquet table of saved models (default: the last trained model)"},
+    "models": {"help": "Parquet table of saved models (default: those of the lakehouse)"},
     "prefix": {"default": "", "help": "put this before the database names"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "files-per-batch": {"type": int, "help": "work off a backlog in steps of this many files"},
@@ -108,9 +109,7 @@ def list_stage(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def audit_stage(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report on the staged files that match the pattern, without loading them."""
-    stage = _stage(spark, args)
-    inspected = stage.inspect(stage.files(args.pattern))
-    return STAGE_REPORTS[args.name](convert_rows(load.staged_layouts(stage, inspected)))
+    return STAGE_REPORTS[args.name](convert_rows(_staged_rows(spark, args, args.pattern)))
 
 
 def load_bronze(spark: SparkSession, args: Arguments) -> None:
@@ -183,9 +182,7 @@ def promote(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, args: Arguments) -> DataFrame:
     """Account for every staged row and dollar; fails if the layers don't balance."""
-    stage = _stage(spark, args)
-    staged = load.staged_layouts(stage, stage.inspect(stage.files()))
-    return reconcile(_lake(spark, args), staged, args.pattern)
+    return reconcile(_lake(spark, args), _staged_rows(spark, args, ANY_PATH), args.pattern)
 
 
 def export_dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -256,6 +253,12 @@ def _stage(spark: SparkSession, args: Arguments) -> FolderStage:
     return FolderStage(spark, args.stage, verify=args.inspect == "data", time_units=units)
 
 
+def _staged_rows(spark: SparkSession, args: Arguments, pattern: str) -> list[DataFrame]:
+    stage = _stage(spark, args)
+    with cached(stage.inspect(stage.files(pattern))) as inspected:
+        return load.staged_layouts(stage, inspected)
+
+
 def _inputs(lake: Lakehouse, args: Arguments) -> ReportInputs:
     return ReportInputs(lake, args.models)
 

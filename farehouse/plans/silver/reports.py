@@ -32,7 +32,7 @@ def yield_by_load(bronze: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "(bronze_rows - silver_rows) / bronze_rows AS dropped_share")
 
 
-def refunded_revenue(bronze: DataFrame, broadcast_rows: int = 20 * BROADCAST_ROWS) -> DataFrame:
+def refunded_revenue(bronze: DataFrame, broadcast_rows: int = 5 * BROADCAST_ROWS) -> DataFrame:
     """By pickup month, the clean trips that were refunded and the revenue they still add to gold.
 
     A refund repeats a trip with negated amounts. Cleaning drops it for its negative fare but keeps
