@@ -50,7 +50,9 @@ _FORMATS = [
     ("address", "||at|lives at", "{count} {Word} {Street}|{count} {Word} {Word} {Street}"),
     ("", "|on|since|updated", _DATES),
     (
-        "", "|Version|version|License, Version|CC BY-SA|Public License, version", "#.#|#|#.##.#|v#.#.#"
+        "",
+        "|Version|version|License, Version|CC BY-SA|Public License, version",
+        "#.#|#|#.##.#|v#.#.#",
     ),
     ("", "order|invoice|ISBN|serial|ticket", "##########|###-###-####|978-#-##-######-#|###-####"),
     ("", "||number", "################|#### #### #### ####|#########|############|###############"),

@@ -68,7 +68,8 @@ def test_the_model_is_right_about_held_out_spans():
         ("born on 1984-02-17, SSN 078-05-1120", ["ssn 078-05-1120", "birth_date 1984-02-17"]),
         (f"+1 (202) 555-0143 {CARD} then", [f"card {CARD}", "phone +1 (202) 555-0143"]),
         (
-            "Version 2.0 of 2019-03-04 cost $1,250.00; see order 5551234567 and 4111111111111112.", []
+            "Version 2.0 of 2019-03-04 cost $1,250.00; see order 5551234567 and 4111111111111112.",
+            [],
         ),
     ],
 )

@@ -27,9 +27,8 @@ def plain_report(text):
 
 def test_base_spans_match_plain_matching_on_odd_texts(spark, tmp_path):
     odd = [
-        *(
-            None, "", "token=abcde", "token=token: abcdefg", "🙂é PassWord' : \"abc.def\" ſecret=abcdefg"
-        ),
+        *(None, "", "token=abcde", "token=token: abcdefg"),
+        "🙂é PassWord' : \"abc.def\" ſecret=abcdefg",
         *(f"API_KEY={'0a' * 12} {'f' * 23} x{'1' * 24}", f"AKIA{'B' * 15} AKIAAKIA{'7' * 12}"),
         "é secret=abcdef, " * 3_000 + "z" * 200_000,
     ]
