@@ -29,7 +29,7 @@ _CUE_WORDS = {
     "birth": "birth birthday born dob",
     "phone": "call cell fax mobile phone tel telephone",
     "ssn": "security ssn",
-    "reference": "build invoice isbn order ref release serial sku ticket version",
+    "harmless": "build invoice isbn order ref release serial sku ticket version",
 }
 _CUES = {word: cue for cue, words in _CUE_WORDS.items() for word in words.split()}
 _WORD_CLASSES = {
