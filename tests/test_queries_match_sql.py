@@ -62,6 +62,8 @@ UNORDERED = {
     medallion.silver_gold_refresh: medallion_sql.ALL_METRICS,
     medallion.medallion_incremental_update: medallion_sql.ALL_STAGED_METRICS,
     medallion.layer_reconciliation: medallion_sql.LEDGER,
+    medallion.bronze_retract_replaced_file: medallion_sql.RETRACTED_AND_REMAINING,
+    medallion.medallion_named_tables: medallion_sql.ROWS_BY_PHASE,
     streaming.stream_silver_clean: silver_sql.CLEAN_TRIPS,
     streaming.stream_stage_to_gold: streaming_sql.STAGED_METRICS,
     streaming.stream_clock_hour_metrics: streaming_sql.CLOCK_HOUR_METRICS,
