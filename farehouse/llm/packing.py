@@ -86,7 +86,8 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` with its ``tokens`` and the ``offsets`` of its pieces."""
     parts = F.expr("sort_array(collect_list(struct(offset, tokens))) AS parts")
     return (
-        packed.groupBy("sequence_id")
+        packed.where("sequence_id IS NOT NULL")
+        .groupBy("sequence_id")
         .agg(parts)
         .selectExpr(
             "sequence_id",

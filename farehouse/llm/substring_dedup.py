@@ -325,9 +325,8 @@ def _group_repeats(batches: Batches, depth: int) -> Iterator[pa.RecordBatch]:
         if len(labels) > limit:
             earliest, repeats = settle()
             yield repeats
-            labels, doc_ids, starts = bytearray(
-                earliest.labels()
-            ), [earliest.doc_ids], [earliest.starts]
+            labels = bytearray(earliest.labels())
+            doc_ids, starts = [earliest.doc_ids], [earliest.starts]
             limit = max(limit, 2 * len(labels))
         labels += b"".join(map(decompressor.decompress, packets["labels"].to_pylist()))
         doc_ids.append(pc.list_flatten(packets["doc_ids"]).to_numpy())
