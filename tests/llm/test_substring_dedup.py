@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farehouse.llm import suffix_tree
+from farehouse.llm import substring_dedup, suffix_tree
 from farehouse.llm.queries import repeated_passages
 from farehouse.llm.substring_dedup import remove_repeats
 from farehouse.llm.suffix_tree import PrefixPlan, Subtree
@@ -55,6 +55,18 @@ def test_only_crowded_prefixes_are_extended():
     assert len(set(groups[:200])) == 8 and len(set(groups[200:])) == 1
 
 
+def test_a_group_that_outgrows_memory_is_folded_without_losing_a_repeat(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_PENDING_BYTES", 1)
+    passages = (
+        pa.record_batch({"doc_id": [doc_id], "start": [0], "text": ["a b c "]})
+        for doc_id in (5, 3, 9, 1, 7, 8)
+    )
+    plan = PrefixPlan(3, groups=1, crowded={})
+    packets = (packet for rows in passages for packet in substring_dedup._packets(rows, plan))
+    repeats = pa.Table.from_batches(substring_dedup._group_repeats(packets, 3))
+    assert sorted(repeats["doc_id"].to_pylist()) == [3, 5, 7, 8, 9]
+
+
 def test_the_report_matches_brute_force_on_copies_passages_and_periodic_text(spark, tmp_path):
     passage, long = prose(1, 55), prose(2, 400_000)
     corpus = [
