@@ -39,6 +39,15 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return chosen.drop(place).union(docs.where("doc_id IS NULL"))
 
 
+def join_by_id(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide rows with narrow facts that have one row per key, by the same plan at any size.
+
+    Hashing the facts spares sorting the rows. Left alone, Spark would also broadcast the facts if
+    their files are small, though compressed ids take many times that room in memory.
+    """
+    return rows.join(facts.hint("shuffle_hash"), key, how)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

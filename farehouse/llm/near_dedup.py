@@ -30,7 +30,7 @@ from farehouse.llm.batches import (
     to_bytes,
 )
 from farehouse.llm.components import connected_components
-from farehouse.llm.corpus import one_row_per_id, texts_of
+from farehouse.llm.corpus import join_by_id, one_row_per_id, texts_of
 from farehouse.llm.minhash import MinHash
 from farehouse.llm.workspace import Workspace, keep
 
@@ -60,7 +60,8 @@ def near_duplicates(
         )
         distinct = sketches.join(firsts.selectExpr("node AS doc_id"), "doc_id", "left_semi")
         members = _bucket_members(distinct, work)
-        sets = work.store(_sets(texts.join(members.select("doc_id").distinct(), "doc_id"), minhash))
+        candidates = join_by_id(texts, members.select("doc_id").distinct(), "doc_id")
+        sets = work.store(_sets(candidates, minhash))
 
         def verify(groups: DataFrame) -> DataFrame:
             return _links(_tiles(work.store(groups), tile_shingles, work), sets, minhash)
@@ -206,7 +207,7 @@ def _links(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
         if found:
             yield pa.record_batch(list(zip(*found)), names=["a", "b"])
 
-    by_tile = tiles.join(sets, "doc_id").repartition("bucket", "tile")
+    by_tile = tiles.join(sets.hint("merge"), "doc_id").repartition("bucket", "tile")
     return map_partitions(
         by_tile.sortWithinPartitions("bucket", "tile"), link, "a bigint, b bigint"
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm import bpe
 from farehouse.llm.batches import bounds_of, from_bytes, map_slices, ranges, to_values
-from farehouse.llm.corpus import texts_of, unused_name
+from farehouse.llm.corpus import join_by_id, texts_of, unused_name
 from farehouse.llm.expressions import number_table
 from farehouse.llm.workspace import Workspace, keep
 
@@ -79,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     with Workspace(pieces.sparkSession, "packing") as work:
         placed = _place(sizes.where(f"size BETWEEN 1 AND {capacity}"), capacity, work)
         places = keep(placed.withColumnRenamed("id", key), "places")
-    return numbered.join(places, key, "left").drop(key)
+    return join_by_id(numbered, places, key, "left").drop(key)
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ from farehouse.llm.batches import (
     slices,
     sorted_groups,
 )
-from farehouse.llm.corpus import one_row_per_id, shuffle_partitions, texts_of
+from farehouse.llm.corpus import join_by_id, one_row_per_id, shuffle_partitions, texts_of
 from farehouse.llm.suffix_tree import PrefixPlan, Subtree, prefix_lengths
 from farehouse.llm.words import Words, run_fingerprints
 from farehouse.llm.workspace import Workspace, keep
@@ -90,7 +90,7 @@ def remove_repeats(
         passages = work.store(_passages(texts, work.store(_screen(texts, min_words))))
         plan = _plan_prefixes(passages, min_words, group_suffixes, work)
         repeats = keep(_maximal_repeats(_later_leaves(passages, plan)), "repeats")
-    return _cut(docs.join(repeats, "doc_id", "left"))
+    return _cut(join_by_id(docs, repeats, "doc_id", "left"))
 
 
 @dataclass(frozen=True)
@@ -222,7 +222,7 @@ def _passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
         )
 
     schema = "doc_id bigint, start bigint, length bigint, likeness bigint, text string"
-    return map_slices(texts.join(spans, "doc_id"), "text", extract, schema)
+    return map_slices(join_by_id(texts, spans, "doc_id"), "text", extract, schema)
 
 
 def _plan_prefixes(
