@@ -1,7 +1,7 @@
 """Running NumPy code over Arrow batches, a bounded number of bytes at a time."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -45,7 +45,7 @@ def map_slices(
 
 
 def map_column(
-    frame: DataFrame, column: str, function: Callable[[pa.Array], Sequence], produced: str
+    frame: DataFrame, column: str, function: Callable[[pa.Array], Iterable], produced: str
 ) -> DataFrame:
     """Replace a column by the ``produced`` ones, which the function computes from it row by row.
 

@@ -8,6 +8,7 @@ only the segments that the worker has not met yet go to the library. Nothing is
 import base64
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -38,25 +39,34 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(docs: DataFrame, vocabulary: str, offsets: bool = True) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: str, offsets: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Replace ``text`` by ``token_ids`` and, with offsets, ``token_starts`` and ``token_ends``.
 
     ``vocabulary`` is the path of a ``tokenizers`` JSON file or a ``.tiktoken`` rank file. Offsets
     count code points, the end exclusive; tokens that share the bytes of a character each span it.
-    The strings of special tokens are ordinary text.
+    The strings of special tokens are ordinary text. ``round_trip`` decodes the ids again in the
+    same pass, into ``decoded_bytes``.
 
     Every row gives one row, also a repeated one. A null or empty text has no tokens, and a text of
     any length is encoded whole. Other columns pass through, unless named like a result column.
     """
     definition = read_vocabulary(vocabulary)
 
-    def compute(texts: pa.Array) -> list[pa.Array]:
+    def compute(texts: pa.Array) -> Iterator[pa.Array]:
         ids = encoder_for(definition).encode(texts)
-        return [ids, *token_table(definition).offsets(ids)] if offsets else [ids]
-
-    names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
+        yield ids
+        if offsets:
+            yield from token_table(definition).offsets(ids)
+        if round_trip:
+            yield token_table(definition).decode(ids)
+
+    columns = "token_ids array<int>"
+    columns += ", token_starts array<int>, token_ends array<int>" if offsets else ""
+    columns += ", decoded_bytes binary" if round_trip else ""
     texts = docs.withColumn("text", F.col("text").cast("string"))
-    return map_column(texts, "text", compute, ", ".join(f"{name} array<int>" for name in names))
+    return map_column(texts, "text", compute, columns)
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:

@@ -31,15 +31,12 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of its ids and its decoded bytes."""
     vocabulary = bpe.vocabulary_path("byte_bpe_50k.tiktoken")
-    tokens = bpe.encode(_texts(spark, data_dir), vocabulary).selectExpr(
+    return bpe.encode(_texts(spark, data_dir), vocabulary, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(token_ids AS ARRAY<STRING>)), 256) AS ids_sha256",
+        "sha2(decoded_bytes, 256) AS decoded_sha256",
         "bigint(coalesce(try_element_at(token_ends, -1), 0)) AS n_chars",
-        "token_ids",
-    )
-    return bpe.decode(tokens, vocabulary).selectExpr(
-        "doc_id", "n_tokens", "ids_sha256", "sha2(decoded_bytes, 256) AS decoded_sha256", "n_chars"
     )
 
 
