@@ -66,18 +66,20 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets. A source is an owner, and each of its documents a repository.
 
-    Rows that share an id, null included, each report the spans of them all.
+    Every row reports the spans of its own text, also if its id is null or shared. Spans are
+    gathered by text, so no group outgrows one document.
     """
-    docs = read_table(spark, data_dir, "documents")
+    ids = ["doc_id", "text_hash"]
+    docs = read_table(spark, data_dir, "documents").withColumn("text_hash", F.xxhash64("text"))
     place = f"array_position({kinds_of(BASE_DETECTORS + WIDE_DETECTORS)}, kind) AS place"
     found = (
-        scan_secrets(docs, repository="doc_id", owner="source")
+        scan_secrets(docs, repository="doc_id", owner="source", ids=ids)
         .where("reported")
-        .groupBy("doc_id")
+        .groupBy(*ids)
         .agg(F.expr(f"sort_array(collect_set(struct(start, {place}, end, kind, verdict))) found"))
     )
     return (
-        join_on_equal(docs.select("doc_id"), found, ["doc_id"], "left")
+        join_on_equal(docs.select(*ids), found, ids, "left")
         .withColumn("found", F.expr("coalesce(found, array())"))
         .selectExpr(
             "doc_id",

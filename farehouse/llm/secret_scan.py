@@ -60,10 +60,11 @@ def scan_secrets(
     owner: str,
     max_owners: int = 2,
     min_bits: float = 28.0,
+    ids: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """One row per candidate in ``docs`` (doc_id, text), whose columns name repository and owner.
+    """One row per candidate in the ``text`` of ``docs``, whose columns name repository and owner.
 
-    The result has ``doc_id``, ``kind``, ``start`` and ``end`` (of the match, in code points, the
+    The result has the ``ids``, ``kind``, ``start`` and ``end`` (of the match, in code points, the
     end exclusive), ``value_sha256``, ``n_repositories``, ``n_owners``, ``verdict`` and
     ``reported``. The verdict is 'example' for a value that more than ``max_owners`` owners have.
     Else it is 'weak' for a stand-in or a value with under ``min_bits`` of character entropy, and
@@ -73,7 +74,7 @@ def scan_secrets(
     owner, and one repository of its owner. A repeated row repeats its candidates but adds no owner
     or repository. Other columns are ignored.
     """
-    candidates = keep(_candidates(docs, repository, owner, min_bits), "secret-candidates")
+    candidates = keep(_candidates(docs, ids, repository, owner, min_bits), "secret-candidates")
     # Each step merges equal rows within a task first, so a value found everywhere stays cheap.
     ownership = (
         candidates.select("value_sha256", "owner", "repository")
@@ -88,7 +89,7 @@ def scan_secrets(
         " WHEN looks_random THEN 'live' ELSE 'weak' END"
     )
     return candidates.join(keep(ownership, "secret-ownership"), "value_sha256").selectExpr(
-        "doc_id",
+        *map(identifier, ids),
         "kind",
         "start",
         "end",
@@ -105,13 +106,15 @@ def kinds_of(detectors: Sequence[Detector]) -> str:
     return f"array({', '.join(text_literal(detector.kind) for detector in detectors)})"
 
 
-def _candidates(docs: DataFrame, repository: str, owner: str, min_bits: float) -> DataFrame:
+def _candidates(
+    docs: DataFrame, ids: Sequence[str], repository: str, owner: str, min_bits: float
+) -> DataFrame:
     matches = ", ".join(map(_matches, BASE_DETECTORS + WIDE_DETECTORS))
     is_stand_in = f"value RLIKE {text_literal(_PLACEHOLDERS)}"
     looks_random = f"{_bits('value')} >= {min_bits} AND NOT {is_stand_in} AS looks_random"
     return (
         docs.selectExpr(
-            "doc_id",
+            *map(identifier, ids),
             f"CAST({identifier(repository)} AS STRING) AS repository",
             f"CAST({identifier(owner)} AS STRING) AS owner",
             "coalesce(CAST(text AS STRING), '') AS text",

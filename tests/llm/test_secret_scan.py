@@ -39,6 +39,15 @@ def test_base_spans_match_plain_matching_on_odd_texts(spark, tmp_path):
     )
 
 
+def test_rows_that_share_an_id_report_only_their_own_spans(spark, tmp_path):
+    unlike = ["token=abcdef", f"see {'c' * 24}", "nothing here", None]
+    rows = [(doc_id, text) for doc_id in (1, None) for text in unlike]
+    report = secret_spans(spark, write_table(tmp_path, "documents", rows))
+    assert_same_rows(
+        report.drop("n_live", "n_examples"), ((i, *plain_report(text or "")) for i, text in rows)
+    )
+
+
 def test_owners_tell_examples_from_live_credentials(spark):
     copied, private = "Zq8Lm2Xv7Rt4Kp9Wd3Hs6Yb1", "Nf5Gj0Ac8Ue2Oi7Bw4Ty9Mk3"
     rows = [
