@@ -6,7 +6,7 @@ candidates, and no candidate pair is ever written out:
 1. Every bucket's members are tested against its leader, its best connected member. This takes
    linear work and settles most buckets, also one that holds a huge group of close copies.
 2. Where a bucket still spans several components, the members outside the largest are tested against
-   all members, leaving out only texts that have too many shingles of their own to match anything.
+   all members, leaving out only pairs that have too many shingles of their own to be similar.
 
 Both steps cut their buckets into tiles of bounded size, and emit only links that join components.
 """
@@ -69,8 +69,8 @@ def near_duplicates(
         components = connected_components(verify(_leader_groups(members)), work)
         unsettled = _unsettled_buckets(members, components, work)
         if not unsettled.isEmpty():
-            loners = _loners(sets.join(unsettled, "doc_id", "left_semi"), minhash)
-            links = verify(unsettled.join(loners, "doc_id", "left_anti"))
+            own = _own_shingles(sets.join(unsettled, "doc_id", "left_semi"))
+            links = verify(_open_groups(unsettled, own, minhash))
             components = connected_components(components.union(links), work)
         labelled = sketches.join(firsts, "set_hash", "left").join(components, "node", "left")
         verdicts = labelled.selectExpr(
@@ -133,11 +133,12 @@ def _leader_groups(members: DataFrame) -> DataFrame:
         "n_shingles",
         "doc_id AS component",
         "doc_id = leader AS is_probe",
+        "doc_id != leader AS is_target",
     ).distinct()
 
 
 def _unsettled_buckets(members: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
-    """Buckets whose followers span several components; the probes are those outside the largest."""
+    """Buckets whose followers span several components; outsiders are not in the largest."""
     followers = work.store(
         members.where("doc_id != leader")
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -151,39 +152,62 @@ def _unsettled_buckets(members: DataFrame, components: DataFrame, work: Workspac
         .where("n > 1")
     )
     return followers.join(work.store(mixed), "bucket").selectExpr(
-        *followers.columns, "component != largest AS is_probe"
+        *followers.columns, "component != largest AS is_outsider"
     )
 
 
-def _loners(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Texts that share too few shingles with all the others together to be similar to any one.
-
-    Without them, a bucket of unrelated texts around one boilerplate passage costs linear work.
-    """
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """``n_own``, the number of a text's shingles that no other text has, unless it is 0."""
     return (
-        sets.selectExpr("doc_id", "size(shingles) AS size", "explode(shingles) AS shingle")
+        sets.selectExpr("doc_id", "explode(shingles) AS shingle")
         .groupBy("shingle")
-        .agg(F.expr("count(*) AS n"), F.expr("min(doc_id) AS doc_id"), F.expr("min(size) AS size"))
+        .agg(F.expr("count(*) AS n"), F.expr("min(doc_id) AS doc_id"))
         .where("n = 1")
-        .groupBy("doc_id", "size")
-        .count()
-        .where(f"100 * (size - count) < {minhash.similarity_percent}L * size")
-        .select("doc_id")
+        .groupBy("doc_id")
+        .agg(F.expr("count(*) AS n_own"))
+    )
+
+
+def _open_groups(unsettled: DataFrame, own: DataFrame, minhash: MinHash) -> DataFrame:
+    """Two groups per bucket, which hold every pair that may still join two components.
+
+    A text's own shingles add to each of its unions and to no intersection. With too many it matches
+    nothing. It is central if it could match a text that has as many of its own, and in every linked
+    pair the one with fewer is central. So central outsiders probe the whole bucket, and the others
+    only the central members of its largest component. A bucket of texts that each fill one template
+    differently, and just fail to be near copies, thus costs linear work.
+    """
+    shared, percent = "100 * (n_shingles - n_own)", minhash.similarity_percent
+    whole_bucket = "bucket, is_outsider AND is_central, true"
+    fringe = "~bucket, is_outsider AND NOT is_central, is_central AND NOT is_outsider"
+    return (
+        unsettled.join(own, "doc_id", "left")
+        .fillna({"n_own": 0})
+        .where(f"{shared} >= {percent} * n_shingles")
+        .withColumn("is_central", F.expr(f"{shared} >= {percent} * (n_shingles + n_own)"))
+        .selectExpr(
+            "band",
+            "doc_id",
+            "n_shingles",
+            "component",
+            f"stack(2, {whole_bucket}, {fringe}) AS (bucket, is_probe, is_target)",
+        )
+        .where("is_probe OR is_target")
     )
 
 
 def _tiles(groups: DataFrame, tile_shingles: int, work: Workspace) -> DataFrame:
-    """Lay each group out as a grid: its probes in rows, all its members in columns."""
+    """Lay each group out as a grid: its probes in rows, its targets in columns."""
     weight = f"n_shingles + {_MEMBER_WEIGHT}"
     grids = groups.groupBy("bucket").agg(
         F.expr(f"ceil(sum({weight}) FILTER (WHERE is_probe) / {tile_shingles}) AS height"),
-        F.expr(f"ceil(sum({weight}) / {tile_shingles}) AS width"),
+        F.expr(f"ceil(sum({weight}) FILTER (WHERE is_target) / {tile_shingles}) AS width"),
         F.expr("count(*) AS members"),
     )
-    down = "transform(sequence(0L, height - 1), y -> y * width + own_column)"
+    down = "IF(is_target, sequence(own_column, height * width - 1, width), array())"
     across = "IF(is_probe, sequence(own_row * width, own_row * width + width - 1), array())"
     return (
-        groups.join(work.store(grids.where("height > 0 AND members > 1")), "bucket")
+        groups.join(work.store(grids.where("height > 0 AND width > 0 AND members > 1")), "bucket")
         .withColumn("own_row", F.expr("pmod(xxhash64(doc_id), height)"))
         .withColumn("own_column", F.expr("pmod(xxhash64(doc_id), width)"))
         .withColumn("tile", F.expr(f"explode(array_union({down}, {across}))"))
@@ -191,7 +215,7 @@ def _tiles(groups: DataFrame, tile_shingles: int, work: Workspace) -> DataFrame:
             *groups.columns,
             "tile",
             "is_probe AND tile DIV width = own_row AS in_row",
-            "tile % width = own_column AS in_column",
+            "is_target AND tile % width = own_column AS in_column",
         )
     )
 
@@ -214,7 +238,7 @@ def _links(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _tile_links(tile: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[int, int]]:
-    """Test a row of probes against a column of members, skipping pairs already connected."""
+    """Test a row of probes against a column of targets, skipping pairs already connected."""
     ids, component, is_probe, in_row, in_column = (
         np.array(tile[name]) for name in ("doc_id", "component", "is_probe", "in_row", "in_column")
     )

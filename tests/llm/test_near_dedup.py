@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from farehouse.llm import near_dedup
 from farehouse.llm.components import connected_components
 from farehouse.llm.minhash import MinHash
 from farehouse.llm.near_dedup import near_duplicates
@@ -42,11 +43,8 @@ def test_groups_match_brute_force_around_the_threshold_in_many_tiles(spark):
         *(edited(original, seed % 6, seed) for seed in range(120)),
         *(endless[start : start + 100] for start in range(0, 300, 9)),
         *(boilerplate + prose(100 + seed, seed % 20) for seed in range(60)),
-        *(
-            numbers, numbers[:11], numbers[3:], ["Ab", "É"], [
-                "aB\n", "É"
-            ], ["ab", "é"], ["ab"], [], []
-        ),
+        *(numbers, numbers[:11], numbers[3:]),
+        *(["Ab", "É"], ["aB\n", "É"], ["ab", "é"], ["ab"], [], []),
         *(edited(prose(4, 20_000), edits, 0) for edits in (0, 100)),
     ]
     ids = random.Random(0).sample(range(-500, 500), len(corpus))
@@ -56,6 +54,44 @@ def test_groups_match_brute_force_around_the_threshold_in_many_tiles(spark):
     assert_same_rows(found, [*brute_force(rows, 4), (None, 1, None, True)])
 
 
+def filled_in(doc_id, template, own_words):
+    return doc_id, " ".join(template + [f"{doc_id}-{n}" for n in range(own_words)])
+
+
+def test_fillings_of_one_template_that_are_no_near_copies_are_not_paired(spark, monkeypatch):
+    links, laid_out = near_dedup._links, []
+
+    def counted(tiles, *rest):
+        laid_out.append(tiles.count())
+        return links(tiles, *rest)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    # Any two share 100 of 128 shingles.
+    rows = [filled_in(doc_id, prose(1, 104), 14) for doc_id in range(600)]
+    found = near_duplicates(texts(spark, rows), tile_shingles=8_000)
+    assert_same_rows(found, [(doc_id, 114, doc_id, True) for doc_id, _ in rows])
+    assert laid_out[1:] == [0]
+
+
+def test_links_to_texts_with_many_shingles_of_their_own_are_all_found(spark, monkeypatch):
+    bucket_members, leader_groups = near_dedup._bucket_members, near_dedup._leader_groups
+
+    def without_leaders(members, work):
+        return bucket_members(members, work).selectExpr("* EXCEPT (leader)", "-1L AS leader")
+
+    def few_links(members):
+        first_five = members.where("doc_id < 5")
+        return leader_groups(first_five.selectExpr("* EXCEPT (leader)", "0L AS leader"))
+
+    # The first step joins only five texts, which leaves all other links to the second.
+    monkeypatch.setattr(near_dedup, "_bucket_members", without_leaders)
+    monkeypatch.setattr(near_dedup, "_leader_groups", few_links)
+    own_words = {1: [3, 4, 5, 6, 7, 13, 21, 22, 23, 25, 26], 2: [12, 13, 13, 14, 20], 3: [13, 13]}
+    sizes = [(seed, count) for seed, counts in own_words.items() for count in counts]
+    rows = [filled_in(i, prose(seed, 104), count) for i, (seed, count) in enumerate(sizes)]
+    assert_same_rows(near_duplicates(texts(spark, rows), tile_shingles=800), brute_force(rows, 5))
+
+
 def test_the_test_prunes_distant_pairs_and_none_at_the_threshold():
     minhash, own = MinHash(shingle_words=1), [f"w{n}" for n in range(90)]
 
