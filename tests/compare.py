@@ -8,17 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farehouse.sources.exports import EXPORTS
-
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
-    """Run DuckDB SQL with each export in the folder as a view."""
+    """Run DuckDB SQL with each table in the folder as a view."""
     with duckdb.connect() as connection:
-        for name in EXPORTS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
