@@ -216,17 +216,11 @@ def list_superseded(spark: SparkSession, args: Arguments) -> None:
 
 
 def stream_stage(spark: SparkSession, args: Arguments) -> None:
-    """Follow arriving stage files into bronze, or sound ones of the usual layout to gold."""
+    """Follow arriving stage files into bronze, or straight into the gold tables."""
     stage, streams = _stage(spark, args), Streams(_lake(spark, args), args.every)
     chosen = args.pattern, args.files_per_batch
-    await_all(
-        *(
-            layers.start_bronze_load(streams, stage, *chosen)
-            if name == "bronze"
-            else layers.start_stage_to_gold(streams, stage.stream(*chosen))
-            for name in args.names
-        )
-    )
+    starts = {"bronze": layers.start_bronze_load, "stage-to-gold": layers.start_files_to_gold}
+    await_all(*(starts[name](streams, stage, *chosen) for name in args.names))
 
 
 def stream_bronze(spark: SparkSession, args: Arguments) -> None:

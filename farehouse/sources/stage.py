@@ -115,11 +115,6 @@ class FolderStage:
         files = self._watch(reader, pattern, files_per_batch)
         return files.selectExpr(f"{self._file_path} AS file_path")
 
-    def stream(self, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of matching files as they arrive; all must be sound, in the usual layout."""
-        reader = self.spark.readStream.format("parquet").schema(ddl(self._fields))
-        return self._with_lineage(self._watch(reader, pattern, files_per_batch))
-
     def _scans(self, files: DataFrame, place: str) -> list[tuple[DataFrame, int]]:
         """For each layout, a scan of the files' places and the bytes that were listed there."""
         layouts = aggregate(

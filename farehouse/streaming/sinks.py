@@ -54,12 +54,18 @@ class Streams:
         return rows
 
     def append(
-        self, name: str, rows: DataFrame, *targets: Target, rereads: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        *targets: Target,
+        rereads: bool = False,
+        then: Callable[[Lakehouse], object] = lambda lake: None,
     ) -> StreamingQuery:
         """Append each batch to the targets, labelled with its number, so a replay adds nothing.
 
         Without its checkpoint a stream would number its batches anew, and the targets would take
         them for replays. That raises ``StreamConflictError``. ``rereads`` caches each batch.
+        Targets are written in order, and ``then``, which must be safe to repeat, runs after them.
         """
         tables = [(self.lake[target.spec], target.rows_of) for target in targets]
         if not Folder(self.lake.spark, self.lake.stream_checkpoint(name)).names():
@@ -71,6 +77,7 @@ class Streams:
             with cached(batch) if rereads else nullcontext():
                 for table, rows_of in tables:
                     table.append(rows_of(batch), f"{name}_{number}")
+            then(self.lake)
 
         return self.start(name, rows, "append", store)
 

@@ -46,6 +46,21 @@ LOAD_LOG = TableSpec(
     },
 )
 
+# Each attempt at a file by the stream that goes straight to gold. Without a problem, it counted.
+STREAMED_FILES = TableSpec(
+    "bronze",
+    "streamed_files",
+    {
+        "file_path": "string",
+        "size_bytes": "bigint",
+        "row_count": "bigint",
+        "problem": "string",
+        "layout": "string",
+        "folder_entries": "bigint",
+    },
+    unlisted=("layout", "folder_entries"),
+)
+
 LOAD_REJECTS = TableSpec(
     "bronze", "load_rejects", LINEAGE_COLUMNS | {"record": "variant", "errors": ERRORS_TYPE}
 )
@@ -217,6 +232,7 @@ FARE_ERROR_WINDOWS = TableSpec(
 ALL_TABLES = (
     BRONZE_TRIPS,
     LOAD_LOG,
+    STREAMED_FILES,
     LOAD_REJECTS,
     RETRACTED_LOADS,
     DISTINCT_TRIPS,
