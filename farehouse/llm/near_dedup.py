@@ -36,6 +36,8 @@ from farehouse.llm.workspace import Workspace, keep
 
 # What a document weighs in a tile besides its shingles, which also bounds a tile's members.
 _MEMBER_WEIGHT = 256
+# Splitting a bucket in two can add a row of tiles, so it needs outsiders for more rows than this.
+_UNSPLIT_ROWS = 4
 
 
 def near_duplicates(
@@ -70,7 +72,7 @@ def near_duplicates(
         unsettled = _unsettled_buckets(members, components, work)
         if not unsettled.isEmpty():
             own = _own_shingles(sets.join(unsettled, "doc_id", "left_semi"))
-            links = verify(_open_groups(unsettled, own, minhash))
+            links = verify(_open_groups(unsettled, own, minhash, tile_shingles))
             components = connected_components(components.union(links), work)
         labelled = sketches.join(firsts, "set_hash", "left").join(components, "node", "left")
         verdicts = labelled.selectExpr(
@@ -146,13 +148,17 @@ def _unsettled_buckets(members: DataFrame, components: DataFrame, work: Workspac
     )
     mixed = (
         followers.groupBy("bucket", "component")
-        .count()
+        .agg(F.expr("count(*) AS count"), F.expr(f"sum(n_shingles + {_MEMBER_WEIGHT}) AS weight"))
         .groupBy("bucket")
-        .agg(F.expr("max_by(component, struct(count, component)) AS largest"), F.expr("count(*) n"))
+        .agg(
+            F.expr("max_by(component, struct(count, component)) AS largest"),
+            F.expr("sum(weight) - max_by(weight, struct(count, component)) AS outside_weight"),
+            F.expr("count(*) AS n"),
+        )
         .where("n > 1")
     )
     return followers.join(work.store(mixed), "bucket").selectExpr(
-        *followers.columns, "component != largest AS is_outsider"
+        *followers.columns, "component != largest AS is_outsider", "outside_weight"
     )
 
 
@@ -168,23 +174,28 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     )
 
 
-def _open_groups(unsettled: DataFrame, own: DataFrame, minhash: MinHash) -> DataFrame:
-    """Two groups per bucket, which hold every pair that may still join two components.
+def _open_groups(
+    unsettled: DataFrame, own: DataFrame, minhash: MinHash, tile_shingles: int
+) -> DataFrame:
+    """Up to two groups per bucket, which hold every pair that may still join two components.
 
     A text's own shingles add to each of its unions and to no intersection. With too many it matches
     nothing. It is central if it could match a text that has as many of its own, and in every linked
     pair the one with fewer is central. So central outsiders probe the whole bucket, and the others
     only the central members of its largest component. A bucket of texts that each fill one template
-    differently, and just fail to be near copies, thus costs linear work.
+    differently, and just fail to be near copies, thus costs linear work. Where outsiders are few,
+    all count as central, which finds the same links with one group.
     """
     shared, percent = "100 * (n_shingles - n_own)", minhash.similarity_percent
+    is_central = f"{shared} >= {percent} * (n_shingles + n_own)"
+    are_few = f"outside_weight <= {_UNSPLIT_ROWS * tile_shingles}"
     whole_bucket = "bucket, is_outsider AND is_central, true"
     fringe = "~bucket, is_outsider AND NOT is_central, is_central AND NOT is_outsider"
     return (
         unsettled.join(own, "doc_id", "left")
         .fillna({"n_own": 0})
         .where(f"{shared} >= {percent} * n_shingles")
-        .withColumn("is_central", F.expr(f"{shared} >= {percent} * (n_shingles + n_own)"))
+        .withColumn("is_central", F.expr(f"{is_central} OR {are_few}"))
         .selectExpr(
             "band",
             "doc_id",

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from farehouse.llm import near_dedup
 from farehouse.llm.components import connected_components
@@ -73,7 +74,8 @@ def test_fillings_of_one_template_that_are_no_near_copies_are_not_paired(spark,
     assert laid_out[1:] == [0]
 
 
-def test_links_to_texts_with_many_shingles_of_their_own_are_all_found(spark, monkeypatch):
+@pytest.mark.parametrize("tile_shingles", [80, 8_000], ids=["split buckets", "whole buckets"])
+def test_texts_with_many_shingles_of_their_own_lose_no_link(spark, monkeypatch, tile_shingles):
     bucket_members, leader_groups = near_dedup._bucket_members, near_dedup._leader_groups
 
     def without_leaders(members, work):
@@ -89,7 +91,8 @@ def test_links_to_texts_with_many_shingles_of_their_own_are_all_found(spark, mon
     own_words = {1: [3, 4, 5, 6, 7, 13, 21, 22, 23, 25, 26], 2: [12, 13, 13, 14, 20], 3: [13, 13]}
     sizes = [(seed, count) for seed, counts in own_words.items() for count in counts]
     rows = [filled_in(i, prose(seed, 104), count) for i, (seed, count) in enumerate(sizes)]
-    assert_same_rows(near_duplicates(texts(spark, rows), tile_shingles=800), brute_force(rows, 5))
+    found = near_duplicates(texts(spark, rows), tile_shingles=tile_shingles)
+    assert_same_rows(found, brute_force(rows, 5))
 
 
 def test_the_test_prunes_distant_pairs_and_none_at_the_threshold():
