@@ -5,19 +5,18 @@ programming over segments of bounded length picks boundaries and kinds together.
 travels with the tasks; texts are tagged where they are read.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import map_column
-from farehouse.llm.crf import Crf, Example, fit_crf
+from farehouse.llm.crf import Crf, Example, Segment, fit_crf
 from farehouse.llm.pii_patterns import Span, pattern_spans
-from farehouse.llm.pii_segments import CLUE, MAX_TOKENS, candidates, regions
+from farehouse.llm.pii_screen import Screen
+from farehouse.llm.pii_segments import MARGIN, MAX_TOKENS, REGION_TOKENS, candidates, regions
 from farehouse.llm.starter_pii import labelled_sentences
 
 # Each kind with the most tokens that the model lets it have. Patterns find the first four as well.
@@ -36,6 +35,7 @@ KINDS = list(MAX_LENGTHS)
 PATTERN_KINDS = KINDS[:4]
 
 _LABELS = ["outside", *KINDS]
+_REGIONS_AT_ONCE = 1_024
 _SPANS = pa.list_(
     pa.struct(
         {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
@@ -47,7 +47,8 @@ def fit_tagger(labelled: DataFrame, max_texts: int = 5_000) -> Crf:
     """Train on ``text`` and its ``spans``, each a struct of ``kind``, ``start`` and ``end``.
 
     At most ``max_texts`` texts are used, chosen by their hash. Rows with a null are not. A span of
-    an unknown kind, or one that is no candidate segment, counts as ordinary text.
+    an unknown kind, or one that is no candidate segment, counts as ordinary text. The texts are
+    learnt whole and in this process, so its memory grows with the number of their words.
     """
     texts = labelled.select("text", "spans").dropna()
     sample = texts.orderBy(F.xxhash64("text", "spans")).limit(max_texts).collect()
@@ -75,14 +76,11 @@ def redact_pii(docs: DataFrame, model: Crf) -> DataFrame:
     """
 
     def redact(texts: pa.Array) -> list[pa.Array]:
-        has_clue = pc.match_substring_regex(texts, CLUE).fill_null(False)
-        spans: list[list] = [[]] * len(texts)
-        redacted = []
-        for row, text in zip(np.flatnonzero(has_clue), texts.filter(has_clue).to_pylist()):
-            spans[row] = find_spans(text, model)
-            redacted.append(_redacted(text, spans[row]))
-        texts = pc.replace_with_mask(texts, has_clue, pa.array(redacted, texts.type))
-        return [texts, pa.array(spans, _SPANS)]
+        given = texts.to_pylist()
+        filled = [text or "" for text in given]
+        spans = list(map(_with_patterns, filled, _tagged(filled, model)))
+        redacted = [text and _redacted(text, found) for text, found in zip(given, spans)]
+        return [pa.array(redacted, texts.type), pa.array(spans, _SPANS)]
 
     span = "struct<kind string, start int, end int, by_pattern boolean>"
     docs = docs.withColumn("text", F.col("text").cast("string"))
@@ -91,27 +89,50 @@ def redact_pii(docs: DataFrame, model: Crf) -> DataFrame:
 
 def find_spans(text: str, model: Crf) -> list[tuple[str, int, int, bool]]:
     """The spans of one text, as ``redact_pii`` lists them."""
+    return _with_patterns(text, model_spans(text, model))
+
+
+def model_spans(text: str, model: Crf) -> Iterator[Span]:
+    """What the model alone finds, anywhere in the text."""
+    yield from next(_tagged([text], model))
+
+
+def _with_patterns(text: str, tagged: Iterable[Span]) -> list[tuple[str, int, int, bool]]:
     spans = [(*span, True) for span in pattern_spans(text)]
     taken = {position for _, start, end, _ in spans for position in range(start, end)}
-    for span in sorted(model_spans(text, model), key=lambda span: span.start - span.end):
+    for span in sorted(tagged, key=lambda span: span.start - span.end):
         if taken.isdisjoint(range(span.start, span.end)):
             taken.update(range(span.start, span.end))
             spans.append((*span, False))
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
-def model_spans(text: str, model: Crf) -> Iterator[Span]:
-    """What the model alone finds. Where regions overlap, a span or a part of it may come twice."""
-
-    @lru_cache(maxsize=64)
-    def decode(region: str) -> list[tuple[int, int, int]]:
-        tokens, segments = candidates(region)
-        path = model.decode(segments)
-        return [(label, tokens[s.start][0], tokens[s.end - 1][1]) for s, label in path if label]
-
-    for offset, region in regions(text):
-        for label, start, end in decode(region):
-            yield Span(_LABELS[label], offset + start, offset + end)
+def _tagged(texts: Sequence[str], model: Crf) -> Iterator[list[Span]]:
+    """Each text's spans. Of an overlap, each region answers for those that start in its half."""
+    placed = [list(regions(text)) for text in texts]
+    entities = _entities(list(dict.fromkeys(r for parts in placed for _, r in parts)), model)
+    for parts in placed:
+        overlaps = [False, *(a + len(r) > b for (a, r), (b, _) in zip(parts, parts[1:])), False]
+        yield [
+            Span(span.kind, offset + span.start, offset + span.end)
+            for number, (offset, region) in enumerate(parts)
+            for token, span in entities.get(region, ())
+            if MARGIN * overlaps[number] <= token < REGION_TOKENS - MARGIN * overlaps[number + 1]
+        ]
+
+
+def _entities(distinct: Sequence[str], model: Crf) -> dict[str, list[tuple[int, Span]]]:
+    """By region, the spans on its best path, each after the number of its first token."""
+    screen, entities = Screen(model), {}
+    for first in range(0, len(distinct), _REGIONS_AT_ONCE):
+        for region, among in screen.contenders(distinct[first : first + _REGIONS_AT_ONCE]).items():
+            tokens, segments = candidates(region, among)
+            entities[region] = [
+                (s.start, Span(_LABELS[label], tokens[s.start][0], tokens[s.end - 1][1]))
+                for s, label in model.decode(segments)
+                if label
+            ]
+    return entities
 
 
 def _redacted(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
@@ -124,11 +145,13 @@ def _redacted(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
 
 
 def _fit(labelled: Iterable[tuple[str, list[Span]]]) -> Crf:
-    examples = []
+    examples, shared = [], {}
     for text, spans in labelled:
         kinds = {(span.start, span.end): span.kind for span in spans}
         for offset, region in regions(text):
             tokens, segments = candidates(region)
+            # Most segments of prose have the same features, which are then held only once.
+            segments = [Segment(a, b, shared.setdefault(names, names)) for a, b, names in segments]
             truth, outside = {}, set(range(len(tokens)))
             for start, end, _ in segments:
                 kind = kinds.get((offset + tokens[start][0], offset + tokens[end - 1][1]))

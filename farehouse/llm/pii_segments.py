@@ -1,20 +1,25 @@
 """The segments of a text that could be personal data, each with features of its whole span.
 
-Every kind of entity holds a clue: a digit, an at sign, or a capitalised word that is introduced as
-a name. Segments reach a few words around a clue, so plain prose costs no more than one search.
+Segments of bounded length cover every line whole. The lists of words here only give features.
 """
 
 import ipaddress
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate
+from typing import NamedTuple
 
 from farehouse.llm.crf import Segment
 from farehouse.llm.pii_patterns import EMAIL, digits_of, iban_remainder, passes_luhn
 
 MAX_TOKENS = 15
-# Forms of address, common given names and kinds of street.
+MAX_WORDS = 6
+CUE_REACH = 4
+REGION_TOKENS = 400
+# Half the overlap of two regions: room for an entity and all that its features look at.
+MARGIN = MAX_TOKENS + CUE_REACH
+PLAIN = ("plain",)
+# Forms of address, common given names, kinds of street and verbs that follow a speaker.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Mx Prof Señor Señora Sr Sra".split()
 GIVEN_NAMES = """Ahmed Alice Ana Andrew Anna Anne Barbara Bob Carlos Carmen Charles Claire Daniel
 David Elena Elizabeth Emily Emma Fatima George Hans Helen Jack James Jane Jean Jennifer Jessica John
@@ -22,6 +27,7 @@ Jose Joseph Juan Julia Karen Klaus Laura Linda Lisa Lucas Luis Maria Marie Mark
 Mohammed Olivia Patricia Paul Peter Pierre Priya Richard Robert Sarah Sofia Sophie Susan Thomas Wei
 William""".split()
 STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Rd Road Square St Street Way".split()
+SPEECH_VERBS = "added asked explained replied said says told writes wrote".split()
 # Words that tell what the text after them is.
 _CUE_WORDS = {
     "title": " ".join(TITLES).lower(),
@@ -34,93 +40,132 @@ _CUE_WORDS = {
 _CUES = {word: cue for cue, words in _CUE_WORDS.items() for word in words.split()}
 _WORD_CLASSES = {
     word: name
-    for name, words in {"T": TITLES, "G": GIVEN_NAMES, "S": STREET_WORDS}.items()
+    for name, words in {
+        "T": TITLES,
+        "G": GIVEN_NAMES,
+        "S": STREET_WORDS,
+        "V": SPEECH_VERBS,
+        "M": ["at"],
+        "P": ["dot"],
+    }.items()
     for word in words
 }
 
-# In a syntax that both Python and Arrow read.
-CLUE = (
-    r"[0-9]+|@|[\[(]at[\])]"
-    rf"|\b(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(GIVEN_NAMES)}|Dear|[Nn]ame is|[Nn]ame:) [A-Z]"
-)
-_CLUE = re.compile(CLUE)
 _TOKEN = re.compile(r"[^\W_]+|\S")
-# What is read on either side of a clue: up to three words of its line, each of up to 64 characters.
-_SURROUNDINGS = re.compile(r"\S{0,64}(?:[ \t]{1,4}\S{1,64}){0,3}")
-_REACH = 64 + 3 * 68
-_REGION_LENGTH = 1_000
-_MAX_WORDS = 6
+SPACED_TOKEN = re.compile(rf"\s?(?:{_TOKEN.pattern})")
+_LINE = re.compile(r"\S(?:[^\r\n]*\S)?")
+_STRIDE, _OVERLAP = (
+    re.compile(rf"(?:(?:{_TOKEN.pattern})\s*){{0,{count}}}")
+    for count in (REGION_TOKENS - 2 * MARGIN, 2 * MARGIN)
+)
 _DIGIT_RUN = re.compile("d+")
 _ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
 
+class Traits(NamedTuple):
+    """All that segments take from a token, unless it is ``spelt``: part of a count or a check."""
+
+    shape: str
+    cue: str
+    blank: bool
+    opens: bool
+    closes: bool
+    spelt: bool
+
+
+@lru_cache(maxsize=1 << 16)
+def traits_of(spaced: str) -> Traits:
+    """The traits of a ``SPACED_TOKEN``. Its shape comes after a blank if white space does."""
+    word = spaced.lstrip()
+    return _traits(spaced[: -len(word)], _shape(word), _CUES.get(word.lower(), ""))
+
+
+@lru_cache(maxsize=1 << 12)
+def _traits(space: str, shape: str, cue: str) -> Traits:
+    return Traits(
+        shape=" " * len(space) + shape,
+        cue=cue,
+        blank=space == " ",
+        opens=shape.isalnum() or shape in "(+",
+        closes=shape.isalnum(),
+        spelt=shape[0] in "dx@:",
+    )
+
+
 def regions(text: str) -> Iterator[tuple[int, str]]:
-    """The surroundings of all clues, merged where they touch, each with its offset in the text.
+    """Every line that is not blank, with its offset in the text.
 
-    A very long stretch comes as several regions, which overlap by as many words as an entity has.
+    A line of over ``REGION_TOKENS`` comes as several regions, which overlap by two margins.
     """
-    start = end = 0
-    for clue in _CLUE.finditer(text):
-        before = text[max(clue.start() - _REACH, 0) : clue.start()][::-1]
-        first = clue.start() - _SURROUNDINGS.match(before).end()
-        if first > end or first - start > _REGION_LENGTH:
-            if end:
-                yield start, text[start:end]
-            start = first
-        end = max(end, _SURROUNDINGS.match(text, clue.end()).end())
-    if end:
+    for line in _LINE.finditer(text):
+        start, end = line.span()
+        while end - start > REGION_TOKENS:
+            following = _STRIDE.match(text, start, end).end()
+            cut = _OVERLAP.match(text, following, end).end()
+            if cut == end:
+                break
+            yield start, text[start:cut].rstrip()
+            start = following
         yield start, text[start:end]
 
 
-def candidates(region: str) -> tuple[list[tuple[int, int]], list[Segment]]:
-    """The (start, end) of a region's tokens, and the segments over those tokens."""
+def candidates(
+    region: str, among: Iterable[tuple[int, int]] | None = None
+) -> tuple[list[tuple[int, int]], list[Segment]]:
+    """The (start, end) of a region's tokens, and the segments over those tokens.
+
+    With ``among``, the segments are those and the single tokens.
+    """
     tokens = [match.span() for match in _TOKEN.finditer(region)]
-    words = [region[start:end] for start, end in tokens]
-    in_clue = {position for clue in _CLUE.finditer(region) for position in range(*clue.span())}
-    clues_before = list(accumulate((not in_clue.isdisjoint(range(*t)) for t in tokens), initial=0))
-    # Each token's shape comes after a blank if white space precedes it.
-    shapes = [" " * region[a - 1 : a].isspace() + _shape(w) for (a, _), w in zip(tokens, words)]
-    cues = [_CUES.get(word.lower(), "") for word in words]
+    traits = list(map(traits_of, SPACED_TOKEN.findall(region)))
+    shapes, cues = [token.shape for token in traits], [token.cue for token in traits]
+    lengths = range(1, MAX_TOKENS + 1) if among is None else [1]
+    bounds = {(start, start + n) for n in lengths for start in range(len(tokens) - n + 1)}
     segments = []
-    for end in range(1, len(tokens) + 1):
-        for start in reversed(range(max(end - MAX_TOKENS, 0), end)):
-            span = region[tokens[start][0] : tokens[end - 1][1]]
-            if span.count(" ") >= _MAX_WORDS:
-                break
-            has_edges = (span[0].isalnum() or span[0] in "(+") and span[-1].isalnum()
-            if has_edges and clues_before[end] > clues_before[start]:
-                cue = next(filter(None, reversed(cues[max(start - 4, 0) : start])), "")
-                segments.append(Segment(start, end, _span_features(span, shapes, start, end, cue)))
-            elif end - start == 1:
-                segments.append(Segment(start, end, ("plain",)))
+    for start, end in sorted(bounds.union(among or ()), key=lambda pair: (pair[1], -pair[0])):
+        span = region[tokens[start][0] : tokens[end - 1][1]]
+        if traits[start].opens and traits[end - 1].closes and span.count(" ") < MAX_WORDS:
+            cue = next(filter(None, reversed(cues[max(start - CUE_REACH, 0) : start])), "")
+            inner = inner_features(span, shapes[start:end], cue)
+            around = feature_before(shapes, start), feature_after(shapes, end)
+            segments.append(Segment(start, end, inner + around))
+        elif end - start == 1:
+            segments.append(Segment(start, end, PLAIN))
     return tokens, segments
 
 
-def _span_features(span: str, shapes: list[str], start: int, end: int, cue: str) -> tuple[str, ...]:
-    shape = "".join(shapes[start:end]).lstrip()
+def inner_features(span: str, shapes: Sequence[str], cue: str) -> tuple[str, ...]:
+    """The features of a segment's own tokens. Without a spelt one, ``span`` makes no difference."""
+    shape = "".join(shapes).lstrip()
     outline = _DIGIT_RUN.sub("d", shape)
     digits = digits_of(span)
-    glued_before = start > 0 and shapes[start][0] != " "
-    glued_after = end < len(shapes) and shapes[end][0] != " "
-    before = "".join(shapes[max(start - 1 - glued_before, 0) : start]).lstrip()
-    after = "".join(shapes[end : end + 1 + glued_after])
     return (
         "span",
         f"shape={shape}",
         f"outline={outline}",
         f"digits={min(len(digits), 20)}",
         f"check={_passed_check(span, digits)}",
-        f"first={shapes[start].lstrip()}",
-        f"last={shapes[end - 1].lstrip()}",
+        f"first={shapes[0].lstrip()}",
+        f"last={shapes[-1].lstrip()}",
         f"lower={' a' in ' ' + shape}",
-        f"before={glued_before}/{_DIGIT_RUN.sub('d', before)}",
-        f"after={_DIGIT_RUN.sub('d', after)}",
         f"cue={cue}",
         f"cue={cue}/{outline}",
     )
 
 
-@lru_cache(maxsize=1 << 12)
+def feature_before(shapes: Sequence[str], start: int) -> str:
+    """The token before a segment, or two if it touches the segment."""
+    glued = start > 0 and shapes[start][0] != " "
+    before = "".join(shapes[max(start - 1 - glued, 0) : start]).lstrip()
+    return f"before={glued}/{_DIGIT_RUN.sub('d', before)}"
+
+
+def feature_after(shapes: Sequence[str], end: int) -> str:
+    """The token after a segment, or two if it touches the segment."""
+    glued = end < len(shapes) and shapes[end][0] != " "
+    return f"after={_DIGIT_RUN.sub('d', ''.join(shapes[end : end + 1 + glued]))}"
+
+
 def _shape(word: str) -> str:
     if word.isdigit():
         return "d" * min(len(word), 7)

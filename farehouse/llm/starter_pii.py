@@ -6,10 +6,11 @@ import string
 from collections.abc import Iterator
 
 from farehouse.llm.pii_patterns import Span, digits_of, iban_remainder, passes_luhn
-from farehouse.llm.pii_segments import GIVEN_NAMES, STREET_WORDS, TITLES
+from farehouse.llm.pii_segments import GIVEN_NAMES, SPEECH_VERBS, STREET_WORDS, TITLES
 
 # For each kind: the words that may lead up to it, and its formats. ``#`` is a digit, ``%`` a
-# hexadecimal one, and a name in braces one of the fillers below. The kind "" is harmless.
+# hexadecimal one, and a name in braces one of the fillers below. The kind "" is harmless, and a
+# speaker is a name that only the verb after it shows to be one.
 _DATES = "{year}-0#-1#|1#/0#/{year}|2#.0#.{year}|1# {Word} {year}|{Word} 1#, {year}"
 _FORMATS = [
     (
@@ -18,6 +19,11 @@ _FORMATS = [
         "{word}@{word}.com|{word}.{word}##@{word}#.{word}.org|{word}.##@{word}#.{word}.com"
         "|{word} [at] {word} [dot] com|{word}(at){word}.net|{word}.{word} (at) {word}.org",
     ),
+    (
+        "email",
+        "||mail|write to|contact:",
+        "{word} at {word} dot com|{word}.{word} at {word} dot org",
+    ),
     (
         "ip",
         "||from|host",
@@ -47,6 +53,7 @@ _FORMATS = [
     ("birth_date", "born|born on|DOB:|date of birth:|birthday", _DATES),
     ("name", "{Title}|{Title}.|Dear|my name is|Name:", "{Word} {Word}|{Given} {Word}|{Word}"),
     ("name", "||by|with", "{Given} {Word}"),
+    ("speaker", "||as", "{Word} {Word}"),
     ("address", "||at|lives at", "{count} {Word} {Street}|{count} {Word} {Word} {Street}"),
     ("", "|on|since|updated", _DATES),
     (
@@ -60,6 +67,20 @@ _FORMATS = [
     ("", "|about|in|page", "{count}|{year}|{year}-{year}|$#,###.##|##.#|{count} {Word}|##-##"),
     ("", "||", "{count} {Word} {Word}|{count} {count} {count} {count}|{word}#|{word} @ {count}"),
     ("", "|token =|key", '"{hash}"|{hash}|password={hash}|AKIA#{WORD}#{WORD}|{WORD}-####'),
+    ("", "||the|by|at", "{Word} {Word}|{Word} {Word} {Word}|{WORD} {WORD} {WORD}|{WORD} {Word}"),
+    (
+        "",
+        "||{word}|{Word}.",
+        "{Word}|{Word}. {Word}|{word} at {word} {word} {word}|{word} at {word}. {Word}"
+        "|{word} {verb}|{Word} {verb}|{word} dot {word}|{word}*** at&&& {word}.$$$ {Word}",
+    ),
+    (
+        "",
+        "|{word}|{Word}|{word} {word}",
+        "{word} at {word}|{word} at at {word}|{word} {word} at {word}|at {word} at {word} {word}"
+        "|{word} at {word}, {word} {word}|{word} {word} {word} {word} {word}",
+    ),
+    ("", "|{word}.|{word}.***", "{Street}|{Street} {word}|{Street}$$$|{Street}.&&&|{Word}***"),
 ]
 
 
@@ -74,7 +95,10 @@ def labelled_sentences(count: int, seed: int = 0) -> Iterator[tuple[str, list[Sp
             lead = f"{prose or '{word}' * bool(text)} {chance.choice(leads.split('|'))}"
             text += "".join(f"{word} " for word in _fill(lead, chance).split())
             value = _with_checksum(kind, _fill(chance.choice(formats.split("|")), chance))
-            if kind:
+            if kind == "speaker":
+                spans.append(Span("name", len(text), len(text) + len(value)))
+                value += _fill(" {verb}", chance)
+            elif kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
             endings = ["", ".", ", {word}", " {word} {word}", ". {Word} {word}", " | {word}"]
             endings += [" {Word}"] * (kind != "name")
@@ -95,6 +119,7 @@ def _fill(pattern: str, chance: random.Random) -> str:
         "{Title}": lambda: chance.choice(TITLES),
         "{Given}": lambda: chance.choice(GIVEN_NAMES),
         "{Street}": lambda: chance.choice(STREET_WORDS),
+        "{verb}": lambda: chance.choice(SPEECH_VERBS),
         "{byte}": lambda: chance.randrange(256),
         "{count}": lambda: int(10 ** chance.uniform(0, 4)),
         "{year}": lambda: chance.randint(1930, 2025),

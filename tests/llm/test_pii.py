@@ -7,14 +7,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farehouse.llm.pii import find_spans, fit_tagger, model_spans, redact_pii, starter_tagger
+from farehouse.llm.pii import KINDS, find_spans, fit_tagger, model_spans, redact_pii, starter_tagger
 from farehouse.llm.pii_patterns import pattern_spans
-from farehouse.llm.pii_segments import regions
+from farehouse.llm.pii_segments import candidates, regions
 from farehouse.llm.queries import personal_data_spans
 from farehouse.llm.starter_pii import labelled_sentences
 from farehouse.operators.scratch import small_frame
 from tests.compare import assert_same_rows
-from tests.llm.builders import texts, write_table
+from tests.llm.builders import prose, texts, write_table
 
 CARD = "4111 1111 1111 1111"
 
@@ -65,6 +65,10 @@ def test_the_model_is_right_about_held_out_spans():
                 "name Maria Lindqvist", "address 12 Elm Street"
             ]
         ),
+        ("Kwame Okafor wrote", ["name Kwame Okafor"]),
+        ("Mme Élodie Durand", ["name Élodie Durand"]),
+        ("jo at example dot com", ["email jo at example dot com"]),
+        ("She wrote that we look at the Apache License. Then stop.", []),
         ("born on 1984-02-17, SSN 078-05-1120", ["ssn 078-05-1120", "birth_date 1984-02-17"]),
         (f"+1 (202) 555-0143 {CARD} then", [f"card {CARD}", "phone +1 (202) 555-0143"]),
         (
@@ -113,3 +117,32 @@ def test_own_labels_teach_a_new_format(spark):
     columns = {"text": "string", "spans": "array<struct<kind: string, start: int, end: int>>"}
     model = fit_tagger(small_frame(spark, [*rows, ("id 123 ok", []), (None, None)], columns))
     assert list(model_spans("id 777/AB ok", model)) == [("ssn", 3, 9)]
+
+
+def test_own_labels_teach_names_that_nothing_introduces(spark):
+    rows = [("we met Kwame Okafor there", [{"kind": "name", "start": 7, "end": 19}])] * 10
+    columns = {"text": "string", "spans": "array<struct<kind: string, start: int, end: int>>"}
+    model = fit_tagger(small_frame(spark, rows, columns))
+    redacted = redact_pii(texts(spark, [(1, "they saw Øyvind Šimek today")]), model)
+    assert redacted.first().text == "they saw [NAME] today"
+
+
+def test_a_name_is_found_once_wherever_a_long_line_is_cut():
+    for before in range(350, 410):
+        text = "so " * before + "Mme Élodie Durand" + " so" * 100
+        start = 3 * before + 4
+        assert list(model_spans(text, starter_tagger())) == [("name", start, start + 13)]
+
+
+def test_the_spans_are_those_of_decoding_every_segment():
+    sentences = [text for text, _ in labelled_sentences(300, seed=2)]
+    lines = [*sentences, *(" ".join([*prose(n, 5), s]) for n, s in enumerate(sentences))]
+    text, model, expected = "\n".join([*lines, "dead::beef", "Dr\tLi\tWu"]), starter_tagger(), []
+    for offset, region in regions(text):
+        tokens, segments = candidates(region)
+        expected += [
+            (KINDS[label - 1], offset + tokens[s.start][0], offset + tokens[s.end - 1][1])
+            for s, label in model.decode(segments)
+            if label
+        ]
+    assert list(model_spans(text, model)) == expected
