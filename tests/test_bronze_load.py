@@ -4,8 +4,11 @@ import hashlib
 import os
 from datetime import timezone
 from math import nan
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from farehouse.operators.scratch import materialize
 from farehouse.plans.bronze.convert import bad_values
@@ -19,6 +22,7 @@ from farehouse.plans.bronze.load import (
     quarantined_rows,
 )
 from farehouse.schemas import PICKUP, SOURCE_LAYOUT, TRIP_COLUMNS
+from farehouse.sources import inspection
 from farehouse.sources.exports import EXPORTS
 from farehouse.sources.listing import list_tree, named_partitions
 from farehouse.sources.stage import FolderStage
@@ -83,6 +87,42 @@ def test_a_file_that_arrives_during_a_load_waits_for_the_next(spark, root):
     assert rows.select("vendorID").collect() == [("1",)]
 
 
+def test_the_row_groups_of_one_file_are_decoded_once_each_in_several_tasks(
+    spark, root, tmp_path, monkeypatch
+):
+    file, calls = deliver(root, JANUARY_FILE, *range(24)), tmp_path / "calls"
+    pq.write_table(pq.ParquetFile(file).read(), file, row_group_size=1)
+
+    class Watched(pq.ParquetFile):
+        def iter_batches(self, row_groups=None, **options):
+            with calls.open("a") as log:
+                for group in row_groups or range(self.num_row_groups):
+                    log.write(f"{TaskContext.get().partitionId()} {group}\n")
+            return super().iter_batches(row_groups=row_groups, **options)
+
+    monkeypatch.setattr(inspection, "pq", SimpleNamespace(ParquetFile=Watched))
+    stage = FolderStage(spark, str(root))
+    facts = stage.inspect(stage.files()).select("content_hash", "row_count", "problem")
+    assert facts.collect() == [(hashlib.md5(file.read_bytes()).hexdigest(), 24, None)]
+    tasks, groups = zip(*(line.split() for line in calls.read_text().splitlines()))
+    assert sorted(map(int, groups)) == list(range(24))
+    assert len(set(tasks)) >= min(spark.sparkContext.defaultParallelism, 2)
+
+
+def test_damage_in_one_row_group_fails_the_whole_file(spark, root):
+    file = deliver(root, JANUARY_FILE, *range(6))
+    pq.write_table(pq.ParquetFile(file).read(), file, row_group_size=1)
+    page = pq.ParquetFile(file).metadata.row_group(4).column(0).data_page_offset
+    # This damage is made up for the test.
+    with file.open("r+b") as content:
+        content.seek(page)
+        content.write(b"\xff" * 16)
+    stage = FolderStage(spark, str(root))
+    [facts] = stage.inspect(stage.files()).collect()
+    assert facts.problem.startswith("unreadable data pages")
+    assert facts.layout is None and facts.row_count is None
+
+
 def test_a_load_goes_by_path_skips_bad_rows_and_replaces_bronze(spark, lake, root):
     deliver(root, JANUARY_FILE, 1, "n/a", "2.5", 1)
     deliver(root, f"{MARCH}/odd [name] {{a,b}} 100%+*.parquet", 4)
