@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from farehouse.llm.corpus import read_table
 from farehouse.llm.quality import RESULT_COLUMNS, QualityModel, fit_quality_model, judge_quality
+from farehouse.operators.joins import BROADCAST_ROWS
 from farehouse.operators.scratch import small_frame
 from tests.compare import assert_same_rows
 from tests.llm.builders import prose, texts, words
@@ -80,6 +82,34 @@ def test_other_junk_still_goes_when_one_kind_is_a_third_of_the_rows(spark, flood
     assert_same_rows(judged.where("kept").select("doc_id"), [(n,) for n in range(360)])
 
 
+def graded_corpus(spark, good, junk):
+    """Made up for the test: trusted prose, then untrusted prose that ends in more or less spam."""
+    rows = [
+        (n, " ".join(prose(n, 40) + SPAM[: (n >= good) * (5 + n % 7)])) for n in range(good + junk)
+    ]
+    return texts(spark, rows), small_frame(spark, [(n, int(n < good)) for n, _ in rows], LABELS)
+
+
+def test_no_label_is_crowded_out_by_more_than_can_be_broadcast(spark):
+    docs, labels = graded_corpus(spark, good=300, junk=100)
+    of_other_documents = spark.range(1_000, 1_000 + 2 * BROADCAST_ROWS + 100_000).selectExpr(
+        "id AS doc_id", "int(id % 8 < 5) AS quality"
+    )
+    model = fit_quality_model(docs, labels, buckets=1_024)
+    assert any(model.weights) and model.threshold > -10
+    assert fit_quality_model(docs, labels.union(of_other_documents), buckets=1_024) == model
+
+
+def test_every_held_out_text_places_the_threshold(spark):
+    docs, labels = graded_corpus(spark, good=2_000, junk=8_000)
+    model = fit_quality_model(docs, labels, buckets=1_024)
+    held_out = docs.join(labels, "doc_id").where("quality = 0 OR pmod(hash(doc_id), 100) < 20")
+    scores = judge_quality(held_out, model).selectExpr("quality", "round(log_ratio, 3)").collect()
+    junk, good = ([score for quality, score in scores if quality == kind] for kind in (0, 1))
+    midway = (np.percentile(good, 1) + np.median(junk)) / 2
+    assert model.threshold == pytest.approx(midway, abs=1e-12)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, " ".join(prose(3, 50)))] * 2 + [(None, None)]])
 def test_without_trusted_documents_only_the_base_rules_reject(spark, rows):
     docs = texts(spark, rows, "trusted")
