@@ -1,5 +1,6 @@
 """Rewrites a silver table that many appends have fragmented into few files per pickup month."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 from farehouse.functions.hashing import row_hash
 from farehouse.functions.wall_clock import month_start
 from farehouse.operators.grouping import aggregate
-from farehouse.operators.joins import look_up
+from farehouse.operators.joins import join_on_equal
 from farehouse.operators.scratch import materialize
+from farehouse.operators.settings import session_setting
 from farehouse.schemas import PICKUP
 from farehouse.sources.folders import Folder
 from farehouse.sources.lakehouse import Table
 
 FILE_BYTES = 256 << 20
+# About the most rows that one task sorts. They take over ten times their stored size in memory.
+RUN_ROWS = 500_000
 
 _MONTH = f"{month_start(PICKUP)} AS pickup_month"
 
@@ -28,22 +32,29 @@ def compact(silver: Table, file_bytes: int = FILE_BYTES) -> bool:
 
     The new files take the old ones' place at once, and only if both hold the same rows. Rows are
     dealt by where they lay, so even a month that is mostly copies of one trip is spread evenly.
+
+    A file consists of runs that are sorted by pickup time, each over its own span of time, so a
+    filter on that time can skip pages. No task sorts more than one run, however large the files.
     """
     writes = silver.required_writes()
     if [write.kind for write in writes] == ["compact"]:
         return False
     rows = silver.read(writes)
     files = aggregate(rows, ["_metadata.file_path", "_metadata.file_size AS size"], "count(*) AS n")
-    [[row_bytes]] = files.selectExpr("coalesce(sum(size) / sum(n), 1)").collect()
+    totals = files.selectExpr("coalesce(sum(n), 0)", "coalesce(sum(size) / sum(n), 1)")
+    [[row_count, row_bytes]] = totals.collect()
     file_rows = max(int(file_bytes / row_bytes), 1)
-    months = aggregate(rows, [_MONTH], f"ceil(count(*) / {file_rows}) AS files")
-    placed = rows.selectExpr("*", _MONTH, "xxhash64(_metadata.file_path, _metadata.row_index) lot")
-    dealt = look_up(placed, materialize(months, "month-files"), ["pickup_month"])
-    by_file = dealt.repartition("pickup_month", F.expr("pmod(lot, files)"))
+    months = _numbered_files(rows, file_rows)
+    [[file_count]] = months.selectExpr("coalesce(sum(files), 1)").collect()
+    placed = rows.selectExpr("*", "hash(_metadata.file_path, _metadata.row_index) AS lot")
+    runs = _sorted_runs(placed, row_count).selectExpr("*", _MONTH)
+    dealt = join_on_equal(runs, F.broadcast(months), ["pickup_month"])
+    by_file = dealt.repartitionById(file_count, F.expr("int(first_file + pmod(lot, files))"))
 
     write = silver.next_write("compact", writes[-1].label)
-    in_order = by_file.sortWithinPartitions("pickup_month", PICKUP)
-    folder = silver.prepare(in_order, write, "pickup_month", file_rows + file_rows // 4)
+    # Unless a task may open several files, Spark sorts all its rows by folder before writing.
+    with session_setting(silver.spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        folder = silver.prepare(by_file, write, "pickup_month", file_rows + file_rows // 4)
     if _fingerprint(silver.scan([folder])) != _fingerprint(rows):
         raise CompactionError(f"the rewritten rows of {silver.spec} differ from the stored ones")
     silver.commit(write)
@@ -78,6 +89,20 @@ def files_by_month(silver: Table) -> DataFrame:
     )
 
 
+def _numbered_files(rows: DataFrame, file_rows: int) -> DataFrame:
+    """One row per calendar month: how many ``files`` it fills, and the number of the first."""
+    months = aggregate(rows, [_MONTH], f"ceil(count(*) / {file_rows}) AS files")
+    first = "sum(files) OVER (ORDER BY pickup_month) - files AS first_file"
+    return materialize(months.selectExpr("*", first), "month-files")
+
+
+def _sorted_runs(placed: DataFrame, row_count: int) -> DataFrame:
+    """Ranges of pickup times, each sorted. The lots split a time that very many rows share."""
+    cores = placed.sparkSession.sparkContext.defaultParallelism
+    ranges = placed.repartitionByRange(max(math.ceil(row_count / RUN_ROWS), cores), PICKUP, "lot")
+    return ranges.sortWithinPartitions(PICKUP)
+
+
 def _fingerprint(rows: DataFrame) -> tuple:
     """The count and the sum of the rows' hashes, which no order changes."""
     hashes = f"cast({row_hash(rows.columns)} AS decimal(28, 0))"

@@ -13,12 +13,14 @@ from farehouse.plans.gold.metrics import HOURLY, PAYMENT, GoldConflictError, mer
 from farehouse.plans.medallion.backfill import BackfillConflictError, backfill_month
 from farehouse.plans.medallion.retraction import retract_replaced_files
 from farehouse.plans.medallion.run import update
+from farehouse.plans.silver import compaction
 from farehouse.plans.silver.clean import append_to_silver, clean_trips
 from farehouse.plans.silver.compaction import compact, files_by_month, read_month
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.stage import FolderStage
 from tests.builders import JANUARY_FILE, at, frame, source_row, trip, write_file
 from tests.compare import assert_same_rows, rows_of
+from tests.task_sizes import record_largest_tasks
 
 FEBRUARY_FILE = JANUARY_FILE.replace("puMonth=1", "puMonth=2")
 
@@ -133,6 +135,27 @@ def test_compaction_keeps_every_row_and_splits_only_large_months(spark, lake, st
     assert read_month(silver, date(2019, 3, 1)).isEmpty()
 
 
+def test_compaction_fills_a_large_file_without_sorting_it_in_one_task(spark, lake, monkeypatch):
+    silver = lake[tables.SILVER_TRIPS]
+    times = [f"2019-01-{day:02} {hour:02}:00" for day in range(1, 31) for hour in range(20)]
+    append_to_silver(lake, frame(spark, [*map(trip, times), *[trip()] * 400]), "first")
+    before = rows_of(silver.read())
+    monkeypatch.setattr(compaction, "RUN_ROWS", 40, raising=False)
+    largest = record_largest_tasks(spark, monkeypatch, "sortWithinPartitions", "fare_amount")
+
+    assert compact(silver)
+    assert 0 < max(largest) <= 80
+    assert_same_rows(silver.read(), before)
+    assert_same_rows(files_by_month(silver).select("total_trips", "data_files"), [(1_000, 1)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_an_empty_table_is_compacted_to_an_empty_one(spark, lake):
+    silver = lake[tables.SILVER_TRIPS]
+    append_to_silver(lake, frame(spark, []), "first")
+    assert compact(silver) and silver.read().isEmpty()
+
+
 @pytest.mark.parametrize(
     ("saved_fare", "winner", "model_id"), [(20.0, "candidate", 8), (14.0, "incumbent", 7)]
 )
