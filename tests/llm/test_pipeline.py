@@ -5,6 +5,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from farehouse.llm.bpe import vocabulary_path
+from farehouse.llm.corpus import read_table
 from farehouse.operators.scratch import small_frame
 from tests.llm.builders import DOCUMENT_COLUMNS, prose, write_table
 
@@ -49,6 +50,18 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(
     }
 
 
+def test_junk_goes_when_its_labels_are_a_tiny_part_of_the_label_table(spark, tmp_path):
+    clean = {n: text_of(n) for n in range(60)}
+    junk = {n: " $$$ ".join(prose(n, 120)) for n in range(100, 130)}
+    of_other_documents = spark.range(1_000, 3_000_000)
+    labelled = spark.range(60).union(spark.range(100, 101)).union(of_other_documents)
+    labels = labelled.selectExpr("id AS doc_id", "int(id != 100) AS quality")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    folder = write_table(tmp_path, "documents", (clean | junk).items())
+    kept = corpus_pipeline.drop_low_quality(spark, read_table(spark, folder, "documents"), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == list(clean)
+
+
 def test_no_rows_give_no_rows_in_every_stage(spark, tmp_path):
     folder = write_table(tmp_path, "labels", [])
     for _, stage in corpus_pipeline.STAGES:
