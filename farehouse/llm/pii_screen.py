@@ -8,27 +8,29 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 
+from farehouse.llm.batches import bounds_of, ranges
 from farehouse.llm.crf import Crf
 from farehouse.llm.pii_segments import (
     CUE_REACH,
     MAX_TOKENS,
     MAX_WORDS,
     PLAIN,
-    SPACED_TOKEN,
     Traits,
     feature_after,
     feature_before,
     inner_features,
     traits_of,
 )
+from farehouse.llm.pii_tokens import grouped_tokens
 
 # Sums in another order than the decoder's may differ by rounding.
 _ROUNDING = 1e-6
+# Prose has few distinct keys, so hash tables start with room for this many, not one for each place.
+_USUAL_KEYS = 1 << 12
 # Stands between regions, as often as any feature looks back.
 _GAP = Traits("", "", False, False, False, False)
 
@@ -46,11 +48,12 @@ class Screen:
         self._names = sorted(model.weights)
         self._reduced = lru_cache(maxsize=1 << 16)(self._reduced_key)
         self._inner = lru_cache(maxsize=1 << 16)(self._inner_scores)
+        self._outer = lru_cache(maxsize=1 << 16)(self._outer_scores)
 
     def contenders(self, regions: Sequence[str]) -> dict[str, set[tuple[int, int]]]:
         """The (start, end) tokens of the segments that may be entities, by region if it has any."""
         tokens = _Tokens(regions)
-        before, after = self._context_scores(tokens)
+        contexts, before, after = self._context_scores(tokens)
         plain = self._scores(PLAIN)
         blanks, spelt = (np.cumsum(np.r_[0, flags]) for flags in (tokens.blank, tokens.spelt))
         starts = np.flatnonzero(tokens.kinds)
@@ -60,6 +63,8 @@ class Screen:
         for length in range(1, MAX_TOKENS + 1):
             fits = tokens.kinds[starts + length - 1] > 0
             fits &= blanks[starts + length] - blanks[starts + 1] < MAX_WORDS
+            if length == 2:
+                fits &= tokens.opens[starts]
             starts = starts[fits]
             if not len(starts):
                 break
@@ -69,37 +74,41 @@ class Screen:
             merged = [numbers.setdefault(self._reduced(key), len(numbers)) for key in keys]
             keys, key_ids = list(numbers), np.array(merged)[key_ids]
             has_edges = tokens.opens[starts] & tokens.closes[ends - 1]
-            scores = np.array(list(map(self._inner, keys))).T.take(key_ids, axis=1)
-            scores += before.take(starts, axis=1)
-            scores += after.take(ends, axis=1)
+            # Segments with the same key and surroundings are one case, which is scored once.
+            codes = (key_ids * len(before) + contexts[starts]) * len(after) + contexts[ends + 1]
+            cases, distinct = pd.factorize(codes, size_hint=_USUAL_KEYS)
+            inside, first, last = np.unravel_index(distinct, (len(keys), len(before), len(after)))
+            scores = np.array(list(map(self._inner, keys)))[inside] + before[first] + after[last]
             if length == 1:
-                scores[:, ~has_edges] = plain[:, None]
-                ordinary = np.bincount(ends, scores[0], len(blanks)).cumsum()
+                cases[~has_edges] = len(scores)
+                scores = np.vstack([scores, plain])
+                ordinary = np.bincount(ends, scores[cases, 0], len(blanks)).cumsum()
             favour = np.where(length <= np.array(self._model.max_lengths), self._favour, -np.inf)
-            scores += favour[:, None]
+            best = (scores + favour)[:, 1:].max(axis=1)[cases]
             to_beat = ordinary[ends] - ordinary[starts] + (length - 1) * self._stay
             # Shapes alone do not give the features of a segment whose spelling counts.
-            may_win = (scores[1:].max(axis=0) > to_beat - _ROUNDING) | (spelt[ends] > spelt[starts])
+            may_win = (best > to_beat - _ROUNDING) | (spelt[ends] > spelt[starts])
             kept = starts[may_win & (has_edges | (length == 1))]
             owners = np.searchsorted(tokens.firsts, kept, side="right") - 1
             for owner, start in zip(owners.tolist(), (kept - tokens.firsts[owners]).tolist()):
                 found[regions[owner]].add((start, start + length))
         return found
 
-    def _context_scores(self, tokens: "_Tokens") -> tuple[np.ndarray, np.ndarray]:
-        """By label and place: what a segment scores for starting there, and for ending there."""
+    def _context_scores(self, tokens: "_Tokens") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each place's context, the three shapes up to it, and both ``_outer_scores`` of each."""
         places = np.arange(len(tokens.kinds))
         keys, key_ids = [()], np.zeros_like(places)
         for back in (2, 1, 0):
             keys, key_ids = tokens.extend(keys, key_ids, places - back)
-        before, after = [], []
-        for key in keys:
-            shapes = [*filter(None, key[:2]), key[2] or " "]
-            before.append(self._scores([feature_before(shapes, len(shapes) - 1)]))
-            after.append(self._scores([feature_after([*filter(None, key[1:])], 0)]))
+        before, after = zip(*map(self._outer, keys))
+        return key_ids, np.array(before), np.array(after)
+
+    def _outer_scores(self, key: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """By label: the score for starting at the third shape, and for ending with the first."""
+        shapes = [*filter(None, key[:2]), key[2] or " "]
         return (
-            np.array(before).T.take(key_ids, axis=1),
-            np.array(after).T.take(np.roll(key_ids, -1), axis=1),
+            self._scores([feature_before(shapes, len(shapes) - 1)]),
+            self._scores([feature_after([*filter(None, key[1:])], 0)]),
         )
 
     def _reduced_key(self, key: tuple[str, ...]) -> tuple[str, ...]:
@@ -124,16 +133,13 @@ class _Tokens:
     """The tokens of regions in a row. ``kinds`` index their ``traits``, and 0 is a gap."""
 
     def __init__(self, regions: Sequence[str]):
-        gap = [""] * CUE_REACH
-        runs = [gap, *(SPACED_TOKEN.findall(region) + gap for region in regions)]
-        words, numbers = list(chain.from_iterable(runs)), {_GAP: 0}
-        kinds = {
-            word: numbers.setdefault(traits_of(word) if word else _GAP, len(numbers))
-            for word in set(words)
-        }
+        samples, groups, counts = grouped_tokens(regions)
+        numbers = {_GAP: 0}
+        kinds = [numbers.setdefault(traits_of(sample), len(numbers)) for sample in samples]
         self.traits = list(numbers)
-        self.kinds = np.fromiter(map(kinds.__getitem__, words), int, len(words))
-        self.firsts = np.cumsum(list(map(len, runs)))
+        self.firsts = CUE_REACH + bounds_of(counts + CUE_REACH)
+        self.kinds = np.zeros(self.firsts[-1], int)
+        self.kinds[ranges(self.firsts[:-1], counts)] = np.array(kinds, int)[groups]
         flags = np.array([(t.blank, t.opens, t.closes, t.spelt) for t in self.traits])
         self.blank, self.opens, self.closes, self.spelt = flags.T.take(self.kinds, axis=1)
 
@@ -150,6 +156,6 @@ class _Tokens:
     ) -> tuple[list[tuple], np.ndarray]:
         """Append the shape at each place to its key: the distinct new keys, and each place's."""
         pairs = key_ids * len(self.traits) + self.kinds[places]
-        key_ids, distinct = pd.factorize(pairs)
+        key_ids, distinct = pd.factorize(pairs, size_hint=_USUAL_KEYS)
         parts = (divmod(pair, len(self.traits)) for pair in distinct.tolist())
         return [(*keys[key], self.traits[kind].shape) for key, kind in parts], key_ids

@@ -50,6 +50,7 @@ _WORD_CLASSES = {
     }.items()
     for word in words
 }
+LISTED_WORDS = [*_CUES, *_WORD_CLASSES]
 
 _TOKEN = re.compile(r"[^\W_]+|\S")
 SPACED_TOKEN = re.compile(rf"\s?(?:{_TOKEN.pattern})")
@@ -119,6 +120,7 @@ def candidates(
     tokens = [match.span() for match in _TOKEN.finditer(region)]
     traits = list(map(traits_of, SPACED_TOKEN.findall(region)))
     shapes, cues = [token.shape for token in traits], [token.cue for token in traits]
+    spelt = [token.spelt for token in traits]
     lengths = range(1, MAX_TOKENS + 1) if among is None else [1]
     bounds = {(start, start + n) for n in lengths for start in range(len(tokens) - n + 1)}
     segments = []
@@ -126,7 +128,8 @@ def candidates(
         span = region[tokens[start][0] : tokens[end - 1][1]]
         if traits[start].opens and traits[end - 1].closes and span.count(" ") < MAX_WORDS:
             cue = next(filter(None, reversed(cues[max(start - CUE_REACH, 0) : start])), "")
-            inner = inner_features(span, shapes[start:end], cue)
+            spelling = span if any(spelt[start:end]) else ""
+            inner = inner_features(spelling, tuple(shapes[start:end]), cue)
             around = feature_before(shapes, start), feature_after(shapes, end)
             segments.append(Segment(start, end, inner + around))
         elif end - start == 1:
@@ -134,10 +137,11 @@ def candidates(
     return tokens, segments
 
 
-def inner_features(span: str, shapes: Sequence[str], cue: str) -> tuple[str, ...]:
+@lru_cache(maxsize=1 << 12)
+def inner_features(span: str, shapes: tuple[str, ...], cue: str) -> tuple[str, ...]:
     """The features of a segment's own tokens. Without a spelt one, ``span`` makes no difference."""
     shape = "".join(shapes).lstrip()
-    outline = _DIGIT_RUN.sub("d", shape)
+    outline = _outline(shape)
     digits = digits_of(span)
     return (
         "span",
@@ -157,13 +161,18 @@ def feature_before(shapes: Sequence[str], start: int) -> str:
     """The token before a segment, or two if it touches the segment."""
     glued = start > 0 and shapes[start][0] != " "
     before = "".join(shapes[max(start - 1 - glued, 0) : start]).lstrip()
-    return f"before={glued}/{_DIGIT_RUN.sub('d', before)}"
+    return f"before={glued}/{_outline(before)}"
 
 
 def feature_after(shapes: Sequence[str], end: int) -> str:
     """The token after a segment, or two if it touches the segment."""
     glued = end < len(shapes) and shapes[end][0] != " "
-    return f"after={_DIGIT_RUN.sub('d', ''.join(shapes[end : end + 1 + glued]))}"
+    return f"after={_outline(''.join(shapes[end : end + 1 + glued]))}"
+
+
+@lru_cache(maxsize=1 << 12)
+def _outline(shape: str) -> str:
+    return _DIGIT_RUN.sub("d", shape)
 
 
 def _shape(word: str) -> str:

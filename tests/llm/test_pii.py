@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from farehouse.llm.pii import KINDS, find_spans, fit_tagger, model_spans, redact_pii, starter_tagger
 from farehouse.llm.pii_patterns import pattern_spans
-from farehouse.llm.pii_segments import candidates, regions
+from farehouse.llm.pii_segments import candidates, regions, traits_of
 from farehouse.llm.queries import personal_data_spans
 from farehouse.llm.starter_pii import labelled_sentences
 from farehouse.operators.scratch import small_frame
@@ -146,3 +147,10 @@ def test_the_spans_are_those_of_decoding_every_segment():
             if label
         ]
     assert list(model_spans(text, model)) == expected
+
+
+def test_the_words_of_plain_prose_are_not_examined_one_by_one():
+    words, model = map("".join, product("bcdfghklmn", repeat=4)), starter_tagger()
+    traits_of.cache_clear()
+    assert list(model_spans(" ".join(words), model)) == []
+    assert traits_of.cache_info().misses < 200
