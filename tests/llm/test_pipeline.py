@@ -62,6 +62,16 @@ def test_junk_goes_when_its_labels_are_a_tiny_part_of_the_label_table(spark, tmp
     assert sorted(row.doc_id for row in kept.collect()) == list(clean)
 
 
+def test_junk_goes_whichever_ids_the_trusted_documents_have(spark, tmp_path):
+    alike = spark.range(1_000, 20_000).where("pmod(hash(id), 100) = 50").head(60)
+    clean = {row.id: text_of(n) for n, row in enumerate(alike)}
+    junk = {n: " $$$ ".join(prose(n, 120)) for n in range(100, 130)}
+    write_table(tmp_path, "labels", [(n, int(n in clean)) for n in clean | junk])
+    folder = write_table(tmp_path, "documents", (clean | junk).items())
+    kept = corpus_pipeline.drop_low_quality(spark, read_table(spark, folder, "documents"), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(clean)
+
+
 def test_no_rows_give_no_rows_in_every_stage(spark, tmp_path):
     folder = write_table(tmp_path, "labels", [])
     for _, stage in corpus_pipeline.STAGES:

@@ -103,13 +103,31 @@ def test_no_label_is_crowded_out_by_more_than_can_be_broadcast(spark):
 def test_every_held_out_text_places_the_threshold(spark):
     docs, labels = graded_corpus(spark, good=2_000, junk=8_000)
     model = fit_quality_model(docs, labels, buckets=1_024)
-    held_out = docs.join(labels, "doc_id").where("quality = 0 OR pmod(hash(doc_id), 100) < 20")
-    scores = judge_quality(held_out, model).selectExpr("quality", "round(log_ratio, 3)").collect()
+    labelled, scores = docs.join(labels, "doc_id"), []
+    for fold in range(5):
+        others = labelled.where(f"pmod(hash(text), 5) != {fold}")
+        held_out = labelled.where(f"pmod(hash(text), 5) = {fold}")
+        judged = judge_quality(held_out, fit_quality_model(docs, others, buckets=1_024))
+        scores += judged.selectExpr("quality", "round(log_ratio, 3)").collect()
+    assert len(scores) == 10_000
     junk, good = ([score for quality, score in scores if quality == kind] for kind in (0, 1))
     midway = (np.percentile(good, 1) + np.median(junk)) / 2
     assert model.threshold == pytest.approx(midway, abs=1e-12)
 
 
+def test_every_trusted_document_is_counted_in_the_target(spark):
+    # Made up for the test: no two texts share a word, so only its own counts can raise one's score.
+    docs = texts(spark, [(n, " ".join(f"w{n}x{i}" for i in range(20))) for n in range(100)])
+    model = fit_quality_model(docs, small_frame(spark, [(n, 1) for n in range(50)], LABELS))
+    raised = judge_quality(docs, model).where("log_ratio > 0")
+    assert_same_rows(raised.select("doc_id"), [(n,) for n in range(50)])
+
+
+def test_a_single_trusted_text_places_no_threshold(spark):
+    docs, labels = graded_corpus(spark, good=1, junk=30)
+    assert judge_quality(docs, fit_quality_model(docs, labels)).where("NOT kept").isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, " ".join(prose(3, 50)))] * 2 + [(None, None)]])
 def test_without_trusted_documents_only_the_base_rules_reject(spark, rows):
     docs = texts(spark, rows, "trusted")
