@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.hashing import row_hash
-from farehouse.functions.wall_clock import month_start
+from farehouse.functions.wall_clock import date_of, month_start
 from farehouse.operators.grouping import aggregate
 from farehouse.operators.joins import join_on_equal
 from farehouse.operators.scratch import materialize
@@ -20,6 +20,7 @@ FILE_BYTES = 256 << 20
 # About the most rows that one task sorts. They take over ten times their stored size in memory.
 RUN_ROWS = 500_000
 
+_DATE = f"{date_of(PICKUP)} AS pickup_date"
 _MONTH = f"{month_start(PICKUP)} AS pickup_month"
 
 
@@ -33,29 +34,36 @@ def compact(silver: Table, file_bytes: int = FILE_BYTES) -> bool:
     The new files take the old ones' place at once, and only if both hold the same rows. Rows are
     dealt by where they lay, so even a month that is mostly copies of one trip is spread evenly.
 
-    A file consists of runs that are sorted by pickup time, each over its own span of time, so a
-    filter on that time can skip pages. No task sorts more than one run, however large the files.
+    A file consists of runs, each over a span of pickup dates, so a filter on the pickup time can
+    skip pages. No task sorts more than one run, however large the files.
+
+    The old files are read twice: for each date's totals, which give the layout and the fingerprint,
+    and for the rewrite.
     """
     writes = silver.required_writes()
     if [write.kind for write in writes] == ["compact"]:
         return False
     rows = silver.read(writes)
-    files = aggregate(rows, ["_metadata.file_path", "_metadata.file_size AS size"], "count(*) AS n")
-    totals = files.selectExpr("coalesce(sum(n), 0)", "coalesce(sum(size) / sum(n), 1)")
-    [[row_count, row_bytes]] = totals.collect()
-    file_rows = max(int(file_bytes / row_bytes), 1)
-    months = _numbered_files(rows, file_rows)
-    [[file_count]] = months.selectExpr("coalesce(sum(files), 1)").collect()
-    placed = rows.selectExpr("*", "hash(_metadata.file_path, _metadata.row_index) AS lot")
-    runs = _sorted_runs(placed, row_count).selectExpr("*", _MONTH)
-    dealt = join_on_equal(runs, F.broadcast(months), ["pickup_month"])
-    by_file = dealt.repartitionById(file_count, F.expr("int(first_file + pmod(lot, files))"))
+    dates = _date_totals(rows)
+    months = _numbered_files(dates, file_bytes)
+    [[row_count, hashes, file_rows, file_count]] = months.selectExpr(
+        "coalesce(sum(trips), 0)",
+        "sum(hashes)",
+        "coalesce(max(file_rows), 1)",
+        "coalesce(sum(files), 1)",
+    ).collect()
+    runs = _sorted_runs(_placed(rows, dates), row_count).selectExpr("*", _MONTH)
+    dealt = join_on_equal(runs, F.broadcast(months), ["pickup_month"]).selectExpr(
+        *rows.columns, "pickup_month", "int(first_file + place % files) AS file"
+    )
+    by_file = dealt.repartitionById(file_count, "file")
 
     write = silver.next_write("compact", writes[-1].label)
     # Unless a task may open several files, Spark sorts all its rows by folder before writing.
     with session_setting(silver.spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
         folder = silver.prepare(by_file, write, "pickup_month", file_rows + file_rows // 4)
-    if _fingerprint(silver.scan([folder])) != _fingerprint(rows):
+    rewritten = silver.scan([folder])
+    if rewritten.selectExpr(*_fingerprint(rewritten)).first() != (row_count, hashes):
         raise CompactionError(f"the rewritten rows of {silver.spec} differ from the stored ones")
     silver.commit(write)
     silver.remove_own_superseded()
@@ -89,21 +97,46 @@ def files_by_month(silver: Table) -> DataFrame:
     )
 
 
-def _numbered_files(rows: DataFrame, file_rows: int) -> DataFrame:
-    """One row per calendar month: how many ``files`` it fills, and the number of the first."""
-    months = aggregate(rows, [_MONTH], f"ceil(count(*) / {file_rows}) AS files")
-    first = "sum(files) OVER (ORDER BY pickup_month) - files AS first_file"
-    return materialize(months.selectExpr("*", first), "month-files")
+def _date_totals(rows: DataFrame) -> DataFrame:
+    """One row per pickup date: its fingerprint, and the ``bytes`` of the files that begin with it.
+
+    The calendar bounds these rows, so they come in one partition and need no further shuffle.
+    """
+    sizes = "sum(_metadata.file_size) FILTER (WHERE _metadata.row_index = 0) AS bytes"
+    dates = aggregate(rows, [_DATE], *_fingerprint(rows), sizes)
+    return materialize(dates, "date-totals").coalesce(1)
+
+
+def _numbered_files(dates: DataFrame, file_bytes: int) -> DataFrame:
+    """Each calendar month's totals, how many ``files`` it fills, and the number of the first."""
+    sums = (f"sum({name}) AS {name}" for name in ("trips", "hashes", "bytes"))
+    months = aggregate(dates, ["trunc(pickup_date, 'month') AS pickup_month"], *sums)
+    row_bytes = "sum(bytes) OVER () / sum(trips) OVER ()"
+    return (
+        months.selectExpr("*", f"greatest(floor({file_bytes} / ({row_bytes})), 1) AS file_rows")
+        .selectExpr("*", "ceil(trips / file_rows) AS files")
+        .selectExpr("*", "sum(files) OVER (ORDER BY pickup_month) - files AS first_file")
+    )
+
+
+def _placed(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add each row's ``place`` in date order, which is drawn by lot among its date's places."""
+    first = "sum(trips) OVER (ORDER BY pickup_date) - trips AS first_place"
+    spans = F.broadcast(dates.selectExpr("pickup_date", "trips", first))
+    dated = rows.selectExpr("*", _DATE, "hash(_metadata.file_path, _metadata.row_index) AS lot")
+    place = "first_place + pmod(lot, trips) AS place"
+    return join_on_equal(dated, spans, ["pickup_date"]).selectExpr(*rows.columns, place)
 
 
 def _sorted_runs(placed: DataFrame, row_count: int) -> DataFrame:
-    """Ranges of pickup times, each sorted. The lots split a time that very many rows share."""
+    """Equal ranges of places, each sorted. ``repartitionByRange`` would scan for its bounds."""
     cores = placed.sparkSession.sparkContext.defaultParallelism
-    ranges = placed.repartitionByRange(max(math.ceil(row_count / RUN_ROWS), cores), PICKUP, "lot")
+    run_count = max(math.ceil(row_count / RUN_ROWS), cores)
+    run_rows = max(math.ceil(row_count / run_count), 1)
+    ranges = placed.repartitionById(run_count, F.expr(f"int(place div {run_rows})"))
     return ranges.sortWithinPartitions(PICKUP)
 
 
-def _fingerprint(rows: DataFrame) -> tuple:
-    """The count and the sum of the rows' hashes, which no order changes."""
-    hashes = f"cast({row_hash(rows.columns)} AS decimal(28, 0))"
-    return rows.selectExpr("count(*)", f"sum({hashes})").first()
+def _fingerprint(rows: DataFrame) -> tuple[str, str]:
+    """Aggregates for the count and the sum of the rows' hashes, which add up in any order."""
+    return "count(*) AS trips", f"sum(cast({row_hash(rows.columns)} AS decimal(28, 0))) AS hashes"

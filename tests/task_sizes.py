@@ -1,4 +1,6 @@
-"""Observes how many rows single tasks are given."""
+"""Observes how many rows tasks are given."""
+
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -17,3 +19,18 @@ def record_largest_tasks(spark, monkeypatch, method: str, column: str) -> list[i
 
     monkeypatch.setattr(frame_type, method, observed)
     return largest
+
+
+def rows_read_by(spark, work) -> int:
+    """How many rows the jobs of a function read from files, by Spark's own task metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -14,13 +14,13 @@ from farehouse.plans.medallion.backfill import BackfillConflictError, backfill_m
 from farehouse.plans.medallion.retraction import retract_replaced_files
 from farehouse.plans.medallion.run import update
 from farehouse.plans.silver import compaction
-from farehouse.plans.silver.clean import append_to_silver, clean_trips
-from farehouse.plans.silver.compaction import compact, files_by_month, read_month
+from farehouse.plans.silver.clean import append_to_silver, clean_trips, with_time_features
+from farehouse.plans.silver.compaction import CompactionError, compact, files_by_month, read_month
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.stage import FolderStage
-from tests.builders import JANUARY_FILE, at, frame, source_row, trip, write_file
+from tests.builders import JANUARY_FILE, at, awkward_trips, frame, source_row, trip, write_file
 from tests.compare import assert_same_rows, rows_of
-from tests.task_sizes import record_largest_tasks
+from tests.task_sizes import record_largest_tasks, rows_read_by
 
 FEBRUARY_FILE = JANUARY_FILE.replace("puMonth=1", "puMonth=2")
 
@@ -150,6 +150,43 @@ def test_compaction_fills_a_large_file_without_sorting_it_in_one_task(spark, lak
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_compaction_reads_the_old_files_twice_and_the_new_ones_once(spark, lake):
+    append_to_silver(lake, frame(spark, [trip(), trip("2019-02-01 00:00")] * 500), "first")
+    assert 3_000 <= rows_read_by(spark, lambda: compact(lake[tables.SILVER_TRIPS])) < 3_100
+
+
+def test_compaction_keeps_repeated_trips_and_those_without_a_pickup_time(spark, lake):
+    silver = lake[tables.SILVER_TRIPS]
+    rows = [*awkward_trips(), trip() | {"tpep_pickup_datetime": None}]
+    for label, load in {"first": rows, "empty": [], "again": rows}.items():
+        silver.append(with_time_features(frame(spark, load)), label)
+    before = rows_of(silver.read())
+
+    assert compact(silver)
+    assert_same_rows(silver.read(), before)
+    files = {row.pickup_month: row.data_files for row in files_by_month(silver).collect()}
+    assert None in files and set(files.values()) == {1}
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda rows: rows.where("fare_amount > 1"),
+        lambda rows: rows.union(rows),
+        lambda rows: rows.replace(1.0, 2.0, "fare_amount"),
+    ],
+    ids=["lost", "doubled", "one lost and one doubled"],
+)
+def test_a_rewrite_with_other_rows_leaves_the_table_as_it_was(spark, lake, monkeypatch, spoil):
+    silver = lake[tables.SILVER_TRIPS]
+    append_to_silver(lake, frame(spark, [trip(fare_amount=1.0), trip(fare_amount=2.0)]), "first")
+    prepare = silver.prepare
+    monkeypatch.setattr(silver, "prepare", lambda rows, *rest: prepare(spoil(rows), *rest))
+    with pytest.raises(CompactionError):
+        compact(silver)
+    assert fares(silver) == [1.0, 2.0]
+
+
 def test_an_empty_table_is_compacted_to_an_empty_one(spark, lake):
     silver = lake[tables.SILVER_TRIPS]
     append_to_silver(lake, frame(spark, []), "first")
