stream_trips_once: cache only batches that are read again

Symptom: The first batch, usually the whole backlog, was copied into Spark's cache and then read from it just once.
Evidence: On 3 million trips, filling the cache was a stage of its own and took 20.5 of the query's 80 JVM CPU seconds (unscaled).
Fix: A batch is cached only when there are stored trips to compare it with, which is when it is read several times; Streams.append now asks its rereads function before each batch.
Effect: at 1 GB of input CPU 580 -> 445 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 1.32 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3211 -> 1581 s, shuffle 20.57 -> 20.86 GB, spill 9.06 -> 0.00 GB, read 20.07 -> 7.88 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 513 -> 342 s, shuffle 3.46 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 1.32 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -58,13 +58,14 @@ class Streams:
         name: str,
         rows: DataFrame,
         *targets: Target,
-        rereads: bool = False,
+        rereads: Callable[[], bool] = lambda: False,
         then: Callable[[Lakehouse], object] = lambda lake: None,
     ) -> StreamingQuery:
         """Append each batch to the targets, labelled with its number, so a replay adds nothing.
 
         Without its checkpoint a stream would number its batches anew, and the targets would take
-        them for replays. That raises ``StreamConflictError``. ``rereads`` caches each batch.
+        them for replays. That raises ``StreamConflictError``. ``rereads`` tells before each batch
+        whether it will be read more than once; only then is it cached.
         Targets are written in order, and ``then``, which must be safe to repeat, runs after them.
         """
         tables = [(self.lake[target.spec], target.rows_of) for target in targets]
@@ -74,7 +75,7 @@ class Streams:
                     raise StreamConflictError(f"{name} has fed {table.spec} but has no checkpoint")
 
         def store(batch: DataFrame, number: int) -> None:
-            with cached(batch) if rereads else nullcontext():
+            with cached(batch) if rereads() else nullcontext():
                 for table, rows_of in tables:
                     table.append(rows_of(batch), f"{name}_{number}")
             then(self.lake)

@@ -18,17 +18,24 @@ from farehouse.tables import DISTINCT_TRIPS
 
 
 def start_trips_once(streams: Streams, bronze: DataFrame) -> StreamingQuery:
-    """Insert the arriving trips that the table of distinct trips doesn't hold yet."""
+    """Insert the arriving trips that the table of distinct trips doesn't hold yet.
+
+    The first batch, often the whole backlog, has no stored trips to be compared with. It is read
+    in one pass, and so is not cached.
+    """
     table = streams.lake[DISTINCT_TRIPS]
 
+    def has_history() -> bool:
+        return bool(table.writes())
+
     def first_copies(batch: DataFrame) -> DataFrame:
-        fresh = unseen_trips(batch, table.read()) if table.writes() else batch.distinct()
+        fresh = unseen_trips(batch, table.read()) if has_history() else batch.distinct()
         # Rebalancing keeps each date in few files, and still splits a date with very many trips.
         clustered = fresh.hint("rebalance", "pickup_date")
         return clustered.sortWithinPartitions("pickup_month", "pickup_date")
 
     target = Target(DISTINCT_TRIPS, first_copies)
-    return streams.append("trips_once", with_dates(bronze), target, rereads=True)
+    return streams.append("trips_once", with_dates(bronze), target, rereads=has_history)
 
 
 def with_dates(bronze: DataFrame) -> DataFrame:
