personal_data_spans: score only where an entity can win

Symptom: Finding personal data cost 458 CPU seconds a GB, nearly all of it in Python and on ordinary words.
Evidence: In a profile, half the time went to featuring and decoding every token of any line with one possible entity, and a third to growing each segment of plain prose to full length.
Fix: A bound from the model's weights, kept for the whole task, now drops a segment once no continuation can win, and the decoder adds up the ordinary tokens between contenders in the same order as before, so spans and ties are unchanged.
Effect: at 0.6 GB of input CPU 445 -> 300 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3542 -> 2055 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 80 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 215 -> 183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,10 +6,10 @@ model of Sarawagi and Cohen (2004); if every segment has length 1, it is the lin
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import chain
-from operator import add
+from itertools import chain, pairwise
+from operator import add, attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -45,22 +45,37 @@ class Crf:
     max_lengths: Sequence[int]
     _known_scores: dict = field(default_factory=dict, repr=False, compare=False)
 
-    def decode(self, segments: Sequence[Segment]) -> list[tuple[Segment, int]]:
-        """The best labelling. Segments come ordered by end, and include every single item."""
+    def decode(
+        self, segments: Sequence[Segment], ordinary: Sequence[float] = ()
+    ) -> list[tuple[Segment, int]]:
+        """The best labelling. Segments come ordered by end, and include every single item.
+
+        Given each item's ``ordinary`` score, that under the first label, items which can have no
+        other label may be in no segment. A run of them comes back as one segment without features.
+        """
         labels = range(len(self.transitions))
-        into = list(zip(*self.transitions))
+        into, stay = list(zip(*self.transitions)), self.transitions[0][0]
         # By position and label: the best path that ends there, and the best way to go on from it.
-        ending, last, entering = [[0.0] * len(labels)], [[]], [[0.0] * len(labels)]
-        for segment in segments:
-            if segment.end == len(ending):
-                if segment.end > 1:
-                    entering.append([max(map(add, ending[-1], weights)) for weights in into])
-                ending.append([-math.inf] * len(labels))
-                last.append([segment] * len(labels))
-            for label, score in enumerate(map(add, entering[segment.start], self._scores(segment))):
-                if score > ending[-1][label]:
-                    ending[-1][label], last[-1][label] = score, segment
-        path, position, scores = [], len(ending) - 1, ending[-1]
+        ending, last, entering = {0: [0.0] * len(labels)}, {}, {0: [0.0] * len(labels)}
+        gaps = set(_gaps(segments, len(ordinary))) if ordinary else ()
+        for segment in sorted([*segments, *gaps], key=attrgetter("end")):
+            start, end, _ = segment
+            if start not in entering:
+                entering[start] = [max(map(add, ending[start], weights)) for weights in into]
+            if end not in ending:
+                ending[end], last[end] = [-math.inf] * len(labels), [segment] * len(labels)
+            best = ending[end]
+            if segment in gaps:
+                # Added item by item, so that sums round and ties fall as with single segments.
+                best[0] = entering[start][0] + ordinary[start]
+                for score in ordinary[start + 1 : end]:
+                    best[0] = best[0] + stay + score
+                continue
+            for label, score in enumerate(map(add, entering[start], self.scores(segment))):
+                if score > best[label]:
+                    best[label], last[end][label] = score, segment
+        path, position = [], max(ending)
+        scores = ending[position]
         while position:
             label = scores.index(max(scores))
             path.append((last[position][label], label))
@@ -68,7 +83,8 @@ class Crf:
             scores = list(map(add, ending[position], into[label]))
         return path[::-1]
 
-    def _scores(self, segment: Segment) -> list[float]:
+    def scores(self, segment: Segment) -> list[float]:
+        """The segment's score under each label."""
         key = length, features = segment.end - segment.start, segment.features
         if key not in self._known_scores:
             if len(self._known_scores) == _REMEMBERED_SCORES:
@@ -79,6 +95,14 @@ class Crf:
         return self._known_scores[key]
 
 
+def _gaps(segments: Sequence[Segment], count: int) -> Iterator[Segment]:
+    """Of so many items, the runs that no segment covers."""
+    covered = sorted({segment.start for segment in segments})
+    for before, after in pairwise([-1, *covered, count]):
+        if before + 1 < after:
+            yield Segment(before + 1, after, ())
+
+
 def fit_crf(
     examples: Sequence[Example], max_lengths: Sequence[int], penalty: float = 0.1, steps: int = 60
 ) -> Crf:

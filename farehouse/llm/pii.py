@@ -74,11 +74,12 @@ def redact_pii(docs: DataFrame, model: Crf) -> DataFrame:
     whole. Every row gives one row, by its text alone. Other columns pass through, unless named
     ``spans``.
     """
+    screen = Screen(model)
 
     def redact(texts: pa.Array) -> list[pa.Array]:
         given = texts.to_pylist()
         filled = [text or "" for text in given]
-        spans = list(map(_with_patterns, filled, _tagged(filled, model)))
+        spans = list(map(_with_patterns, filled, _tagged(filled, screen)))
         redacted = [text and _redacted(text, found) for text, found in zip(given, spans)]
         return [pa.array(redacted, texts.type), pa.array(spans, _SPANS)]
 
@@ -94,7 +95,7 @@ def find_spans(text: str, model: Crf) -> list[tuple[str, int, int, bool]]:
 
 def model_spans(text: str, model: Crf) -> Iterator[Span]:
     """What the model alone finds, anywhere in the text."""
-    yield from next(_tagged([text], model))
+    yield from next(_tagged([text], Screen(model)))
 
 
 def _with_patterns(text: str, tagged: Iterable[Span]) -> list[tuple[str, int, int, bool]]:
@@ -107,10 +108,10 @@ def _with_patterns(text: str, tagged: Iterable[Span]) -> list[tuple[str, int, in
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
-def _tagged(texts: Sequence[str], model: Crf) -> Iterator[list[Span]]:
+def _tagged(texts: Sequence[str], screen: Screen) -> Iterator[list[Span]]:
     """Each text's spans. Of an overlap, each region answers for those that start in its half."""
     placed = [list(regions(text)) for text in texts]
-    entities = _entities(list(dict.fromkeys(r for parts in placed for _, r in parts)), model)
+    entities = _entities(list(dict.fromkeys(r for parts in placed for _, r in parts)), screen)
     for parts in placed:
         overlaps = [False, *(a + len(r) > b for (a, r), (b, _) in zip(parts, parts[1:])), False]
         yield [
@@ -121,15 +122,16 @@ def _tagged(texts: Sequence[str], model: Crf) -> Iterator[list[Span]]:
         ]
 
 
-def _entities(distinct: Sequence[str], model: Crf) -> dict[str, list[tuple[int, Span]]]:
+def _entities(distinct: Sequence[str], screen: Screen) -> dict[str, list[tuple[int, Span]]]:
     """By region, the spans on its best path, each after the number of its first token."""
-    screen, entities = Screen(model), {}
+    entities = {}
     for first in range(0, len(distinct), _REGIONS_AT_ONCE):
-        for region, among in screen.contenders(distinct[first : first + _REGIONS_AT_ONCE]).items():
+        contests = screen.contenders(distinct[first : first + _REGIONS_AT_ONCE])
+        for region, (among, ordinary) in contests.items():
             tokens, segments = candidates(region, among)
             entities[region] = [
                 (s.start, Span(_LABELS[label], tokens[s.start][0], tokens[s.end - 1][1]))
-                for s, label in model.decode(segments)
+                for s, label in screen.model.decode(segments, ordinary)
                 if label
             ]
     return entities

@@ -1,28 +1,37 @@
 """Scores every segment of many regions at once, to spare the decoder those that cannot win.
 
 A segment on the best path scores at least what its tokens would score as ordinary text, whatever
-labels lie beside it. That bound comes from the model's own weights, so it loses no span.
+labels lie beside it. A segment is made longer only while the best weights that it could still meet
+would reach that. Both bounds come from the model's own weights, so they lose no span.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 
 from farehouse.llm.batches import bounds_of, ranges
-from farehouse.llm.crf import Crf
+from farehouse.llm.crf import Crf, Segment
+from farehouse.llm.pii_patterns import digits_of
 from farehouse.llm.pii_segments import (
     CUE_REACH,
+    MAX_DIGITS,
     MAX_TOKENS,
     MAX_WORDS,
+    OPEN_FEATURES,
     PLAIN,
     Traits,
     feature_after,
     feature_before,
+    growing_features,
     inner_features,
+    staying_features,
     traits_of,
 )
 from farehouse.llm.pii_tokens import grouped_tokens
@@ -31,93 +40,164 @@ from farehouse.llm.pii_tokens import grouped_tokens
 _ROUNDING = 1e-6
 # Prose has few distinct keys, so hash tables start with room for this many, not one for each place.
 _USUAL_KEYS = 1 << 12
+# A screen lasts as long as its task, so each of its caches is held to a few megabytes.
+_REMEMBERED_KEYS = 1 << 14
 # Stands between regions, as often as any feature looks back.
 _GAP = Traits("", "", False, False, False, False)
 
 
+class Contest(NamedTuple):
+    """The (start, end) tokens of a region's possible entities, and each token's ordinary score."""
+
+    among: set[tuple[int, int]]
+    ordinary: list[float]
+
+
 class Screen:
     """The bound for one model, whose first label is that of ordinary tokens."""
 
     def __init__(self, model: Crf):
-        self._model = model
+        self.model = model
         moves = np.array(model.transitions)
         self._stay = moves[0, 0]
         # The most that transitions can favour a label; at a region's edge there are none.
         self._favour = (moves - moves[:, :1]).max(axis=0, initial=0)
         self._favour += (moves - moves[:1]).max(axis=1, initial=0)
         self._names = sorted(model.weights)
-        self._reduced = lru_cache(maxsize=1 << 16)(self._reduced_key)
-        self._inner = lru_cache(maxsize=1 << 16)(self._inner_scores)
-        self._outer = lru_cache(maxsize=1 << 16)(self._outer_scores)
-
-    def contenders(self, regions: Sequence[str]) -> dict[str, set[tuple[int, int]]]:
-        """The (start, end) tokens of the segments that may be entities, by region if it has any."""
-        tokens = _Tokens(regions)
-        contexts, before, after = self._context_scores(tokens)
-        plain = self._scores(PLAIN)
-        blanks, spelt = (np.cumsum(np.r_[0, flags]) for flags in (tokens.blank, tokens.spelt))
+        self._reduced = lru_cache(maxsize=_REMEMBERED_KEYS)(self._reduced_key)
+        self._inner = lru_cache(maxsize=_REMEMBERED_KEYS)(self._inner_scores)
+        self._outer = lru_cache(maxsize=_REMEMBERED_KEYS)(self._outer_scores)
+        self._ceiling = lru_cache(maxsize=_REMEMBERED_KEYS)(self._ceiling_scores)
+        self._open = sum(self._weights_of(kind).max(axis=0) for kind in OPEN_FEATURES)
+        # Shapes are scored as if they had no digits and passed no check. This is what each number
+        # of digits adds to that, and the most that a check can take from an ordinary token.
+        digits = np.array([self._scores([f"digits={count}"]) for count in range(MAX_DIGITS + 1)])
+        self._by_digits = digits - digits[0]
+        self._check_loss = self._scores(["check="])[0] - self._weights_of("check=")[:, 0].min()
+
+    def __reduce__(self) -> tuple:
+        """Only the model travels to a task, which fills caches of its own."""
+        return Screen, (self.model,)
+
+    def contenders(self, regions: Sequence[str]) -> dict[str, Contest]:
+        """What is left to decode, for each region with a segment that may be an entity."""
+        tokens, found = _Tokens(regions), defaultdict(set)
+        for length, starts in self._contending_starts(tokens):
+            owners = np.searchsorted(tokens.firsts, starts, side="right") - 1
+            for owner, start in zip(owners.tolist(), (starts - tokens.firsts[owners]).tolist()):
+                found[owner].add((start, start + length))
+        contests = map(Contest, found.values(), self._ordinary_scores(tokens, list(found)))
+        return {regions[owner]: contest for owner, contest in zip(found, contests)}
+
+    def _contending_starts(self, tokens: "_Tokens") -> Iterator[tuple[int, np.ndarray]]:
+        """Each length, with the places at which an entity of that length may start."""
+        contexts, (before, after) = tokens.contexts, self._context_scores(tokens)
+        blanks, spelt, digits = map(bounds_of, (tokens.blank, tokens.spelt, tokens.digits))
+        near_spelt = np.flatnonzero(_ahead(spelt)[-1] > spelt)
+        checkable = tokens.checkable_lengths(near_spelt)
         starts = np.flatnonzero(tokens.kinds)
         # Segments with the same cue and shapes share a key, which grows by a token in each step.
-        keys, key_ids = [(kind.cue,) for kind in tokens.traits], tokens.cue_kinds()[starts]
-        found = defaultdict(set)
+        cues = [(kind.cue,) for kind in tokens.traits]
+        keys, key_ids = self._merged(*tokens.extend(cues, tokens.cues[starts], starts))
         for length in range(1, MAX_TOKENS + 1):
-            fits = tokens.kinds[starts + length - 1] > 0
-            fits &= blanks[starts + length] - blanks[starts + 1] < MAX_WORDS
-            if length == 2:
-                fits &= tokens.opens[starts]
-            starts = starts[fits]
             if not len(starts):
                 break
             ends = starts + length
-            keys, key_ids = tokens.extend(keys, key_ids[fits], ends - 1)
-            numbers: dict[tuple[str, ...], int] = {}
-            merged = [numbers.setdefault(self._reduced(key), len(numbers)) for key in keys]
-            keys, key_ids = list(numbers), np.array(merged)[key_ids]
             has_edges = tokens.opens[starts] & tokens.closes[ends - 1]
-            # Segments with the same key and surroundings are one case, which is scored once.
-            codes = (key_ids * len(before) + contexts[starts]) * len(after) + contexts[ends + 1]
+            is_spelt = spelt[ends] > spelt[starts]
+            # Segments with the same key, digits and surroundings are one case, scored once.
+            sizes = len(keys), MAX_DIGITS + 1, len(before), len(after)
+            parts = key_ids, digits[ends] - digits[starts], contexts[starts], contexts[ends + 1]
+            codes = np.ravel_multi_index(parts, sizes, mode="clip")
             cases, distinct = pd.factorize(codes, size_hint=_USUAL_KEYS)
-            inside, first, last = np.unravel_index(distinct, (len(keys), len(before), len(after)))
-            scores = np.array(list(map(self._inner, keys)))[inside] + before[first] + after[last]
+            inside, count, first, last = np.unravel_index(distinct, sizes)
+            scores = np.array(list(map(self._inner, keys)))[inside] + self._by_digits[count]
+            scores += before[first] + after[last]
             if length == 1:
                 cases[~has_edges] = len(scores)
-                scores = np.vstack([scores, plain])
-                ordinary = np.bincount(ends, scores[cases, 0], len(blanks)).cumsum()
-            favour = np.where(length <= np.array(self._model.max_lengths), self._favour, -np.inf)
-            best = (scores + favour)[:, 1:].max(axis=1)[cases]
-            to_beat = ordinary[ends] - ordinary[starts] + (length - 1) * self._stay
-            # Shapes alone do not give the features of a segment whose spelling counts.
-            may_win = (best > to_beat - _ROUNDING) | (spelt[ends] > spelt[starts])
-            kept = starts[may_win & (has_edges | (length == 1))]
-            owners = np.searchsorted(tokens.firsts, kept, side="right") - 1
-            for owner, start in zip(owners.tolist(), (kept - tokens.firsts[owners]).tolist()):
-                found[regions[owner]].add((start, start + length))
-        return found
-
-    def _context_scores(self, tokens: "_Tokens") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each place's context, the three shapes up to it, and both ``_outer_scores`` of each."""
-        places = np.arange(len(tokens.kinds))
-        keys, key_ids = [()], np.zeros_like(places)
-        for back in (2, 1, 0):
-            keys, key_ids = tokens.extend(keys, key_ids, places - back)
-        before, after = zip(*map(self._outer, keys))
-        return key_ids, np.array(before), np.array(after)
+                scores = np.vstack([scores, self._scores(PLAIN)])
+                least = scores[:, 0][cases] + self._stay - self._check_loss * is_spelt
+                ordinary = np.bincount(ends, least, len(blanks)).cumsum()
+                # By start: what the ceiling of any longer segment must exceed.
+                needed = _ahead(ordinary)[2:].min(axis=0) - ordinary - (self._stay + _ROUNDING)
+                needed[:-1] -= before[:, 1:].max(axis=1)[contexts]
+                needed[near_spelt] -= self._by_digits.max()
+            to_beat = ordinary[ends] - ordinary[starts] - (self._stay + _ROUNDING)
+            may_win = self._as_entity(scores, length)[cases] > to_beat
+            # Shapes and digits alone do not tell whether a segment passes a check.
+            may_win |= is_spelt & (length <= checkable[starts])
+            yield length, starts[may_win & (has_edges | (length == 1))]
+
+            grows = tokens.opens[starts] & (tokens.kinds[ends] > 0)
+            if length >= MAX_WORDS:
+                grows &= blanks[ends + 1] - blanks[starts + 1] < MAX_WORDS
+            starts = starts[grows]
+            keys, key_ids = self._merged(*tokens.extend(keys, key_ids[grows], starts + length))
+            ceilings = self._as_entity(list(map(self._ceiling, keys)), length + 1)
+            hopeful = (ceilings[key_ids] > needed[starts]) | (length < checkable[starts])
+            starts, key_ids = starts[hopeful], key_ids[hopeful]
+
+    def _as_entity(self, scores: Sequence[np.ndarray], length: int) -> np.ndarray:
+        """Each row's best score, transitions included, among the entities that can be this long."""
+        favour = np.where(length <= np.array(self.model.max_lengths), self._favour, -np.inf)
+        return (np.reshape(scores, (-1, len(favour))) + favour)[:, 1:].max(axis=1)
+
+    def _merged(self, keys: list[tuple], key_ids: np.ndarray) -> tuple[list[tuple], np.ndarray]:
+        """The keys, with those that the model cannot tell apart made one."""
+        numbers: dict[tuple[str, ...], int] = {}
+        merged = [numbers.setdefault(self._reduced(key), len(numbers)) for key in keys]
+        return list(numbers), np.array(merged, int)[key_ids]
+
+    def _ordinary_scores(self, tokens: "_Tokens", owners: list[int]) -> list[list[float]]:
+        """Each token's score in these regions: the decoder's own, unless the token is spelt."""
+        counts, contexts, keys = tokens.counts[owners], tokens.contexts, tokens.context_keys
+        places = ranges(tokens.firsts[owners], counts)
+        parts = tokens.cues[places], contexts[places], contexts[places + 2]
+        codes = np.ravel_multi_index(parts, (len(tokens.traits), len(keys), len(keys)))
+        _, samples, cases = np.unique(codes, return_index=True, return_inverse=True)
+        scores = []
+        for place in places[samples].tolist():
+            token, features = tokens.traits[tokens.kinds[place]], PLAIN
+            if token.opens and token.closes:
+                inner = inner_features("", (token.shape,), tokens.traits[tokens.cues[place]].cue)
+                features = *inner, _before(keys[contexts[place]]), _after(keys[contexts[place + 2]])
+            scores.append(self.model.scores(Segment(0, 1, features))[0])
+        by_token = np.array(scores)[cases]
+        return [by_token[start:end].tolist() for start, end in pairwise(bounds_of(counts))]
+
+    def _context_scores(self, tokens: "_Tokens") -> tuple[np.ndarray, np.ndarray]:
+        """Both ``_outer_scores`` of each context."""
+        before, after = zip(*map(self._outer, tokens.context_keys))
+        return np.array(before), np.array(after)
 
     def _outer_scores(self, key: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
         """By label: the score for starting at the third shape, and for ending with the first."""
-        shapes = [*filter(None, key[:2]), key[2] or " "]
-        return (
-            self._scores([feature_before(shapes, len(shapes) - 1)]),
-            self._scores([feature_after([*filter(None, key[1:])], 0)]),
-        )
+        return self._scores([_before(key)]), self._scores([_after(key)])
+
+    def _ceiling_scores(self, key: tuple[str, ...]) -> np.ndarray:
+        """By label: the most that shapes which begin so can score, with the feature after them."""
+        scores = self._scores(staying_features(key[1:], key[0])) + self._open
+        for beginning in filter(self._is_begun, growing_features(key[1:], key[0])):
+            scores += self._weights_of(beginning).max(axis=0)
+        return scores
+
+    def _weights_of(self, beginning: str) -> np.ndarray:
+        """A row for each feature that begins so, and one of zeros for those the model lacks."""
+        first = bisect_left(self._names, beginning)
+        end = bisect_right(self._names, beginning, first, key=lambda name: name[: len(beginning)])
+        known = map(self.model.weights.get, self._names[first:end])
+        return np.array([[0.0] * len(self._favour), *known])
+
+    def _is_begun(self, beginning: str) -> bool:
+        """Whether the model has a feature that begins so."""
+        place = bisect_left(self._names, beginning)
+        return place < len(self._names) and self._names[place].startswith(beginning)
 
     def _reduced_key(self, key: tuple[str, ...]) -> tuple[str, ...]:
         """Of shapes that begin no feature of the model, only the ends and any lower case count."""
         cue, shape = key[0], "".join(key[1:]).lstrip()
-        for start in (f"shape={shape}", f"outline={shape}", f"cue={cue}/{shape}"):
-            place = bisect_left(self._names, start)
-            if place < len(self._names) and self._names[place].startswith(start):
-                return key
+        if any(map(self._is_begun, growing_features(key[1:], cue))):
+            return key
         # No shape holds a line break, so this one stays unknown however it goes on.
         return cue, key[1].lstrip(), "\n" + " a" * (" a" in f" {shape}"), key[-1].lstrip()
 
@@ -125,23 +205,51 @@ class Screen:
         return self._scores(inner_features("", key[1:], key[0]))
 
     def _scores(self, features: Sequence[str]) -> np.ndarray:
-        rows = filter(None, map(self._model.weights.get, features))
+        rows = filter(None, map(self.model.weights.get, features))
         return np.array(list(map(sum, zip([0.0] * len(self._favour), *rows))))
 
 
+def _before(context: tuple[str, ...]) -> str:
+    """The feature before a segment that starts at the third shape."""
+    shapes = [*filter(None, context[:2]), context[2] or " "]
+    return feature_before(shapes, len(shapes) - 1)
+
+
+def _after(context: tuple[str, ...]) -> str:
+    """The feature after a segment that ends with the first shape."""
+    return feature_after([*filter(None, context[1:])], 0)
+
+
+def _ahead(totals: np.ndarray) -> np.ndarray:
+    """A view of running totals whose row n has them n places on, up to ``MAX_TOKENS``."""
+    return sliding_window_view(np.pad(totals, (0, MAX_TOKENS), "edge"), len(totals))
+
+
 class _Tokens:
-    """The tokens of regions in a row. ``kinds`` index their ``traits``, and 0 is a gap."""
+    """The tokens of regions in a row. ``kinds`` index their ``traits``, and 0 is a gap.
+
+    ``contexts`` index the ``context_keys``: the three shapes up to each place.
+    """
 
     def __init__(self, regions: Sequence[str]):
         samples, groups, counts = grouped_tokens(regions)
         numbers = {_GAP: 0}
-        kinds = [numbers.setdefault(traits_of(sample), len(numbers)) for sample in samples]
-        self.traits = list(numbers)
+        traits = list(map(traits_of, samples))
+        kinds = [numbers.setdefault(kind, len(numbers)) for kind in traits]
+        digits = [len(digits_of(word)) if kind.spelt else 0 for word, kind in zip(samples, traits)]
+        self.traits, self.counts = list(numbers), counts
         self.firsts = CUE_REACH + bounds_of(counts + CUE_REACH)
-        self.kinds = np.zeros(self.firsts[-1], int)
-        self.kinds[ranges(self.firsts[:-1], counts)] = np.array(kinds, int)[groups]
+        self.kinds, self.digits = np.zeros((2, self.firsts[-1]), int)
+        filled = ranges(self.firsts[:-1], counts)
+        self.kinds[filled], self.digits[filled] = np.array([kinds, digits], int).take(groups, 1)
         flags = np.array([(t.blank, t.opens, t.closes, t.spelt) for t in self.traits])
         self.blank, self.opens, self.closes, self.spelt = flags.T.take(self.kinds, axis=1)
+        self.cues = self.cue_kinds()
+        places = np.arange(len(self.kinds))
+        keys, key_ids = [(kind.shape,) for kind in self.traits], np.roll(self.kinds, 2)
+        for back in (1, 0):
+            keys, key_ids = self.extend(keys, key_ids, places - back)
+        self.context_keys, self.contexts = keys, key_ids
 
     def cue_kinds(self) -> np.ndarray:
         """For each place, the kind of the nearest cue before it, or 0."""
@@ -151,6 +259,18 @@ class _Tokens:
             nearest = np.where(nearest, nearest, np.roll(cues, back))
         return nearest
 
+    def checkable_lengths(self, starts: np.ndarray) -> np.ndarray:
+        """By place: the longest segment from there that may pass a check; 0 if not in ``starts``.
+
+        None does once it holds both a blank and a lower-case word.
+        """
+        is_lower = np.array([kind.shape.lstrip() == "a" for kind in self.traits])[self.kinds]
+        blanks, words = (np.flatnonzero(np.r_[flags, True]) for flags in (self.blank, is_lower))
+        blank, word = blanks[blanks.searchsorted(starts + 1)], words[words.searchsorted(starts)]
+        lengths = np.zeros_like(self.kinds)
+        lengths[starts] = np.maximum(blank, word) - starts
+        return lengths
+
     def extend(
         self, keys: list[tuple], key_ids: np.ndarray, places: np.ndarray
     ) -> tuple[list[tuple], np.ndarray]:

@@ -14,11 +14,14 @@ from farehouse.llm.pii_patterns import EMAIL, digits_of, iban_remainder, passes_
 
 MAX_TOKENS = 15
 MAX_WORDS = 6
+MAX_DIGITS = 20
 CUE_REACH = 4
 REGION_TOKENS = 400
 # Half the overlap of two regions: room for an entity and all that its features look at.
 MARGIN = MAX_TOKENS + CUE_REACH
 PLAIN = ("plain",)
+# The kinds of features that can take any value as a segment goes on.
+OPEN_FEATURES = ("last=", "lower=", "after=")
 # Forms of address, common given names, kinds of street and verbs that follow a speaker.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Mx Prof Señor Señora Sr Sra".split()
 GIVEN_NAMES = """Ahmed Alice Ana Andrew Anna Anne Barbara Bob Carlos Carmen Charles Claire Daniel
@@ -115,16 +118,20 @@ def candidates(
 ) -> tuple[list[tuple[int, int]], list[Segment]]:
     """The (start, end) of a region's tokens, and the segments over those tokens.
 
-    With ``among``, the segments are those and the single tokens.
+    With ``among``, the segments are those and the single tokens within them.
     """
     tokens = [match.span() for match in _TOKEN.finditer(region)]
     traits = list(map(traits_of, SPACED_TOKEN.findall(region)))
     shapes, cues = [token.shape for token in traits], [token.cue for token in traits]
     spelt = [token.spelt for token in traits]
-    lengths = range(1, MAX_TOKENS + 1) if among is None else [1]
-    bounds = {(start, start + n) for n in lengths for start in range(len(tokens) - n + 1)}
+    if among is None:
+        lengths = range(1, MAX_TOKENS + 1)
+        bounds = {(start, start + n) for n in lengths for start in range(len(tokens) - n + 1)}
+    else:
+        bounds = set(among)
+        bounds |= {(token, token + 1) for pair in bounds for token in range(*pair)}
     segments = []
-    for start, end in sorted(bounds.union(among or ()), key=lambda pair: (pair[1], -pair[0])):
+    for start, end in sorted(bounds, key=lambda pair: (pair[1], -pair[0])):
         span = region[tokens[start][0] : tokens[end - 1][1]]
         if traits[start].opens and traits[end - 1].closes and span.count(" ") < MAX_WORDS:
             cue = next(filter(None, reversed(cues[max(start - CUE_REACH, 0) : start])), "")
@@ -147,7 +154,7 @@ def inner_features(span: str, shapes: tuple[str, ...], cue: str) -> tuple[str, .
         "span",
         f"shape={shape}",
         f"outline={outline}",
-        f"digits={min(len(digits), 20)}",
+        f"digits={min(len(digits), MAX_DIGITS)}",
         f"check={_passed_check(span, digits)}",
         f"first={shapes[0].lstrip()}",
         f"last={shapes[-1].lstrip()}",
@@ -157,6 +164,18 @@ def inner_features(span: str, shapes: tuple[str, ...], cue: str) -> tuple[str, .
     )
 
 
+def staying_features(shapes: tuple[str, ...], cue: str) -> tuple[str, ...]:
+    """The inner features that stay the same however a segment without spelling goes on."""
+    return "span", "digits=0", "check=", f"first={shapes[0].lstrip()}", f"cue={cue}"
+
+
+def growing_features(shapes: tuple[str, ...], cue: str) -> tuple[str, ...]:
+    """The inner features whose names only get longer as a segment goes on."""
+    shape = "".join(shapes).lstrip()
+    outline = _outline(shape)
+    return f"shape={shape}", f"outline={outline}", f"cue={cue}/{outline}"
+
+
 def feature_before(shapes: Sequence[str], start: int) -> str:
     """The token before a segment, or two if it touches the segment."""
     glued = start > 0 and shapes[start][0] != " "
@@ -185,6 +204,7 @@ def _shape(word: str) -> str:
 
 
 def _passed_check(span: str, digits: str) -> str:
+    """No span with both a blank and a lower-case word passes one, which the screen relies on."""
     packed = span.replace(" ", "").replace("-", "")
     if packed == digits:
         return "luhn" if 13 <= len(digits) <= 19 and passes_luhn(digits) else ""

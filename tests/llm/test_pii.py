@@ -1,6 +1,7 @@
 """Patterns against plain matching, and the model on unseen text. All personal data is made up."""
 
 import hashlib
+import random
 import re
 from itertools import product
 
@@ -8,9 +9,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from farehouse.llm import pii_screen
+from farehouse.llm.crf import Crf
 from farehouse.llm.pii import KINDS, find_spans, fit_tagger, model_spans, redact_pii, starter_tagger
 from farehouse.llm.pii_patterns import pattern_spans
-from farehouse.llm.pii_segments import candidates, regions, traits_of
+from farehouse.llm.pii_segments import (
+    OPEN_FEATURES,
+    candidates,
+    growing_features,
+    inner_features,
+    regions,
+    staying_features,
+    traits_of,
+)
 from farehouse.llm.queries import personal_data_spans
 from farehouse.llm.starter_pii import labelled_sentences
 from farehouse.operators.scratch import small_frame
@@ -154,3 +165,88 @@ def test_the_words_of_plain_prose_are_not_examined_one_by_one():
     traits_of.cache_clear()
     assert list(model_spans(" ".join(words), model)) == []
     assert traits_of.cache_info().misses < 200
+
+
+def jumbled_lines(count, seed):
+    """Cues, signs and odd white space around account numbers and addresses, all made up."""
+    pieces = [*"aZ7²中.,@:(+-%\t\xa0   ", " so", " at", " dot", " Dr", " Maria", " born", "1984"]
+    pieces += ["fe80::a", "10.0.0.1", "jo@example.com", CARD, CARD.replace(" ", ""), "1" * 25]
+    pieces += ["GB82 WEST 1234 5698 7654 32"]
+    draw = random.Random(seed)
+    return ["".join(["so ", *draw.choices(pieces, k=12), " so so"]) for _ in range(count)]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda weight, noise: weight,
+        lambda weight, noise: weight + noise,
+        lambda weight, noise: round(weight + noise / 2) / 10,
+    ],
+    ids=["starter", "other weights", "many ties"],
+)
+def test_the_screen_changes_no_span_whatever_the_weights(change):
+    starter, draw = starter_tagger(), random.Random(0)
+
+    def changed(row):
+        return [change(weight, draw.gauss(0, 1)) for weight in row]
+
+    weights = {name: changed(row) for name, row in starter.weights.items()}
+    model = Crf(weights, list(map(changed, starter.transitions)), starter.max_lengths)
+    lines = [*jumbled_lines(150, seed=0), " ".join([*prose(0, 50), *["at"] * 40, *prose(1, 50)])]
+    text, expected = "\n".join([*lines, "", " ", "7", "@"]), []
+    for offset, region in regions(text):
+        tokens, segments = candidates(region)
+        expected += [
+            (KINDS[label - 1], offset + tokens[s.start][0], offset + tokens[s.end - 1][1])
+            for s, label in model.decode(segments)
+            if label
+        ]
+    assert expected and list(model_spans(text, model)) == expected
+
+
+def test_no_span_with_a_blank_and_a_lower_case_word_passes_a_check():
+    passed = set()
+    for line in jumbled_lines(150, seed=1):
+        tokens, segments = candidates(line)
+        for start, end, features in segments:
+            checks = {name for name in features if name.startswith("check=")} - {"check="}
+            has_blank = " " in line[tokens[start][0] : tokens[end - 1][1]]
+            assert not (checks and has_blank and "lower=True" in features)
+            passed |= checks
+    assert passed == {"check=luhn", "check=email", "check=iban", "check=ip"}
+
+
+def test_the_beginning_of_a_segment_foresees_each_of_its_features():
+    shapes = (" C", " ddd", "-", "dd", " a")
+    whole = set(inner_features("", shapes, "name"))
+    for length in range(1, len(shapes) + 1):
+        staying = set(staying_features(shapes[:length], "name"))
+        beginnings = growing_features(shapes[:length], "name") + OPEN_FEATURES
+        assert staying <= whole and all(name.startswith(beginnings) for name in whole - staying)
+
+
+def test_the_decoder_scores_only_the_tokens_near_a_possible_entity(monkeypatch):
+    decode, scored = Crf.decode, []
+
+    def observed(model, segments, *rest):
+        scored.extend(segments)
+        return decode(model, segments, *rest)
+
+    monkeypatch.setattr(Crf, "decode", observed)
+    text = "so " * 100 + "Mme Élodie Durand" + " so" * 100 + " 42" + " so" * 100
+    assert list(model_spans(text, starter_tagger())) == [("name", 304, 317)]
+    far_from_the_name = [(s.start, s.end) for s in scored if not 95 <= s.start <= 107]
+    assert far_from_the_name == [(203, 204)]
+
+
+def test_segments_of_plain_prose_are_given_up_early(monkeypatch):
+    extend, extended = pii_screen._Tokens.extend, []
+
+    def observed(tokens, keys, key_ids, places):
+        extended.append(len(places))
+        return extend(tokens, keys, key_ids, places)
+
+    monkeypatch.setattr(pii_screen._Tokens, "extend", observed)
+    assert list(model_spans("so " * 300, starter_tagger())) == []
+    assert sum(extended) < 6 * 300
